@@ -54,7 +54,10 @@ def number_class(raw: Column) -> Column:
 
 def numeric_value(number: Column) -> Column:
     """A stored number as ``bigint``; null unless it is space-padded, signed digits that fit."""
-    return F.when(number.rlike(_INTEGER_TEXT), number.try_cast("bigint"))
+    value = number.try_cast("bigint")
+    # The cast also ignores tabs and the like, but an ordinary number has no room for any.
+    is_ordinary = (F.octet_length(number) == FULL_LENGTH) & (value >= 10 ** (FULL_LENGTH - 1))
+    return F.when(is_ordinary | number.rlike(_INTEGER_TEXT), value)
 
 
 def sum_of_squares(first: Column, second: Column) -> Column:

@@ -6,12 +6,15 @@ codes, so both directions of a pair have the same key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringback.functions.numbers import PLACEHOLDER
 from ringback.functions.times import epoch_micros, is_under, is_valid_epoch
-from ringback.operators.timeline import Step, Timeline, earlier, overall, so_far
+from ringback.operators.changes import merge_marked_copies
+from ringback.operators.timeline import Measure, Timeline, earlier, overall, so_far
 from ringback.schemas import CODE_FIELDS, CODES, NUMBERS, PAIR, PAIR_FIELDS
 
 # A pair's calls are ordered by time; simultaneous ones by caller, then by their codes.
@@ -89,34 +92,61 @@ def stamp_from_high(stamp: Column) -> Column:
     return stamp % 2 == 1
 
 
-def drop_copies(rows: DataFrame) -> DataFrame:
-    """Each row once: a file that was loaded twice must not look like an instant redial."""
-    return rows.distinct()
-
-
-def pair_timeline(calls: DataFrame, collapse: Step = drop_copies) -> Timeline:
+def pair_timeline(calls: DataFrame, **more: Measure) -> Timeline:
     """Each pair's distinct calls in order, each related to its predecessor.
 
-    Adds ``previous_us``, ``gap_us`` and ``turned`` (the predecessor went the other way), which are
-    null for a pair's first call, and ``reciprocal`` (the pair's calls ever go both ways).
+    Copies go first, so that a file which was loaded twice does not look like instant redials. Adds
+    ``previous_us``, ``gap_us`` and ``turned`` (the predecessor went the other way), which are null
+    for a pair's first call, ``reciprocal`` (the pair's calls ever go both ways), and any ``more``.
     """
+    return _with_predecessors(Timeline.of_distinct(calls, PAIR, *CALL_ORDER), **more)
+
+
+def changing_pair_timeline(calls: DataFrame, **more: Measure) -> Timeline:
+    """The ``pair_timeline`` of calls that are ``marked_new`` or not."""
+    timeline = Timeline.of(calls, PAIR, *CALL_ORDER, collapse=merge_marked_copies)
+    return _with_predecessors(timeline, **more)
+
+
+def _with_predecessors(timeline: Timeline, **more: Measure) -> Timeline:
     previous = F.col("previous_stamp")
-    return (
-        Timeline.of(calls, PAIR, *CALL_ORDER, collapse=collapse)
-        .annotate(
-            previous_stamp=earlier(F.max, call_stamp()),
-            any_from_high=overall(F.max, "from_high"),
-            all_from_high=overall(F.min, "from_high"),
-        )
-        .with_columns(
-            previous_us=stamp_time(previous),
-            gap_us=F.col("time_us") - stamp_time(previous),
-            turned=stamp_from_high(previous) != F.col("from_high"),
-            reciprocal=F.col("any_from_high") & ~F.col("all_from_high"),
-        )
+    return timeline.annotate(
+        previous_stamp=earlier(F.max, call_stamp()), **direction_measures(), **more
+    ).with_columns(
+        previous_us=stamp_time(previous),
+        gap_us=F.col("time_us") - stamp_time(previous),
+        turned=stamp_from_high(previous) != F.col("from_high"),
+        reciprocal=goes_both_ways(),
     )
 
 
+def direction_measures() -> dict[str, Measure]:
+    """The measures that ``goes_both_ways`` reads."""
+    return {
+        "any_from_high": overall(F.max, "from_high"),
+        "all_from_high": overall(F.min, "from_high"),
+    }
+
+
+def goes_both_ways() -> Column:
+    """Whether the calls under the ``direction_measures`` include both directions; never null."""
+    return (F.col("any_from_high") & ~F.col("all_from_high")).eqNullSafe(True)
+
+
+def last_call_measures(reach: Callable[..., Measure]) -> dict[str, Measure]:
+    """The measures that ``last_call_from`` reads, with ``earlier`` or ``so_far`` as their reach."""
+    time_us, from_high = F.col("time_us"), F.col("from_high")
+    return {
+        "last_from_low": reach(F.max, F.when(~from_high, time_us)),
+        "last_from_high": reach(F.max, F.when(from_high, time_us)),
+    }
+
+
+def last_call_from(high_side: Column) -> Column:
+    """When the pair's high number last called where ``high_side`` holds, else its low number."""
+    return F.when(high_side, F.col("last_from_high")).otherwise(F.col("last_from_low"))
+
+
 def moment_timeline(calls: DataFrame) -> Timeline:
     """Each pair's distinct times in order, with ``low_called`` and ``high_called`` at that time."""
     return Timeline.of(
@@ -130,9 +160,9 @@ def moment_timeline(calls: DataFrame) -> Timeline:
     )
 
 
-def reciprocal_timeline(call_events: DataFrame) -> Timeline:
+def reciprocal_timeline(call_events: DataFrame, **more: Measure) -> Timeline:
     """The ``pair_timeline`` of just the pairs that call each other."""
-    return pair_timeline(paired_calls(without_self_calls(call_events))).where("reciprocal")
+    return pair_timeline(paired_calls(without_self_calls(call_events)), **more).where("reciprocal")
 
 
 def follows_within(interval_seconds: int) -> Column:
@@ -145,16 +175,6 @@ def is_repeat(interval_seconds: int) -> Column:
     return F.col("reciprocal") & follows_within(interval_seconds)
 
 
-def with_same_way_gap(timeline: Timeline) -> Timeline:
-    """Add ``same_way_gap_us``, the time since the caller's previous call to the same number."""
-    time_us, from_high = F.col("time_us"), F.col("from_high")
-    previous = F.when(from_high, F.col("last_from_high")).otherwise(F.col("last_from_low"))
-    return timeline.annotate(
-        last_from_low=earlier(F.max, F.when(~from_high, time_us)),
-        last_from_high=earlier(F.max, F.when(from_high, time_us)),
-    ).with_columns(same_way_gap_us=time_us - previous)
-
-
 def with_run_start(timeline: Timeline, interval_seconds: int) -> Timeline:
     """Add ``run_start_us``, shared by the calls that are joined by gaps under the interval."""
     opening_time = F.when(~follows_within(interval_seconds), F.col("time_us"))
@@ -162,21 +182,22 @@ def with_run_start(timeline: Timeline, interval_seconds: int) -> Timeline:
 
 
 def repeats_before_and_after(calls: DataFrame, interval_seconds: int) -> DataFrame:
-    """Judge calls with and without a load, in one pass.
+    """Judge calls in pair form with and without those that are ``marked_new``, in one pass.
 
-    ``calls`` are in pair form with ``is_old``, which is false for the rows of the load. Gives each
-    distinct call with ``is_old``, ``was_repeat`` (among the old calls alone) and ``is_repeat``.
+    Gives each distinct call with ``is_new``, ``is_repeat``, and ``was_repeat`` among the old alone.
     """
-    old = F.col("is_old")
-    timeline = pair_timeline(
-        calls, collapse=lambda rows: rows.groupBy(*CALL).agg(F.max(old).alias("is_old"))
-    ).annotate(
+    old, from_high = ~F.col("is_new"), F.col("from_high")
+    timeline = changing_pair_timeline(
+        calls,
         previous_old_us=earlier(F.max, F.when(old, F.col("time_us"))),
-        old_from_high=overall(F.max, old & F.col("from_high")),
-        old_from_low=overall(F.max, old & ~F.col("from_high")),
+        old_from_high=overall(F.max, old & from_high),
+        old_from_low=overall(F.max, old & ~from_high),
     )
     was_close = is_under(F.col("time_us") - F.col("previous_old_us"), interval_seconds)
     was_repeat = old & F.col("old_from_high") & F.col("old_from_low") & was_close.eqNullSafe(True)
     return timeline.rows().select(
-        *CALL, old, was_repeat.alias("was_repeat"), is_repeat(interval_seconds).alias("is_repeat")
+        *CALL,
+        "is_new",
+        is_repeat(interval_seconds).alias("is_repeat"),
+        was_repeat.alias("was_repeat"),
     )

@@ -3,51 +3,84 @@
 *Edges* are directed rows of ``source`` and ``target``. *Links* have the same columns but are
 undirected and listed once, with the lesser node as the source. No step gathers a hub's neighbours:
 messages are pre-aggregated, and joins on a hub are salted. State is written to the shared folder
-as the iterations go, so plans stay short and the loss of an executor costs little.
+every few steps, so plans stay short and the loss of an executor costs little.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import math
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringback.operators.skew import find_busy_keys, spread_join
+from ringback.operators.skew import find_busy_keys, keep_keys, spread_join
 from ringback.sources.workspace import materialize, materialize_measuring
 
-# Iterations that need no decision in between run as one job of this many steps.
-_STEPS_PER_JOB = 5
+# So many steps run as one job before their outcome is stored.
+STEPS_PER_JOB = 5
 
+# The search for core numbers looks for chain reactions after so many jobs without an end.
+JOBS_PER_SHORTCUT = 8
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Give each ``node`` a ``component``: some node that stands for all it is connected to.
 
-    Each pass merges every node into its neighbour of least hash, which shrinks the graph by a steady
-    factor. The number of passes thus grows with the logarithm of its size, not with its diameter.
+class _Messenger:
+    """Sends rows keyed by ``node`` along edges, again and again.
+
+    The edges are partitioned, sorted and cached once, so that a step does not shuffle them.
     """
-    levels = []
-    links, size = materialize_measuring(links, F.count("*"))
-    for level in count():
 
-        def drawn(node: str, seed: int = level) -> Column:
-            return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("node"))
+    def __init__(self, edges: DataFrame, max_edges: float = math.inf) -> None:
+        senders = edges.withColumnRenamed("source", "node")
+        self._hubs = find_busy_keys(senders, ["node"], max_edges)
+        on = self._hubs.join_columns
+        self._routes = self._hubs.spread(senders).repartition(*on).sortWithinPartitions(*on)
 
-        winner = F.min(F.least(drawn("source"), drawn("target")))["node"]
-        merged = materialize(
-            _both_ways(links).groupBy(F.col("source").alias("node")).agg(winner.alias("component"))
-        )
-        levels.append((merged, 2 * size))
+    def __enter__(self) -> _Messenger:
+        self._routes.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._routes.unpersist()
+
+    def send(self, values: DataFrame) -> DataFrame:
+        """One row per edge, with the source's values and the target as ``node``."""
+        on = self._hubs.join_columns
+        joined = self._routes.join(self._hubs.replicate(values).hint("merge"), on)
+        return joined.drop(*on).withColumnRenamed("target", "node")
+
+    def tally(self, values: DataFrame) -> DataFrame:
+        """The ``count`` of each value that reaches each node, in a graph with edges both ways."""
+        arrived = self.send(values)
+        if not self._hubs:
+            # Then one shuffle can serve this count, the node's choice and the next step's join.
+            arrived = arrived.repartition("node")
+        return arrived.groupBy(values.columns).count()
+
+
+def degrees(links: DataFrame) -> DataFrame:
+    """Each ``node`` with its number of links as ``degree``."""
+    return _both_ways(links).groupBy("source").count().toDF("node", "degree")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Give each ``node`` a ``component``: some node that stands for all that it is connected to.
+
+    Every node merges into the one that draws the least lot within a few links of it, and the same
+    is done to the smaller graph that results. Each pass shrinks a chain by a steady factor, so the
+    number of passes grows with the logarithm of the graph's diameter.
+    """
+    passes = []
+    links, size = materialize_measuring(links, F.count("*"))
+    while size or not passes:
+        merged = _merge_neighbourhoods(links, size, seed=len(passes))
+        passes.append((merged, 2 * size))
         ends = _with_ends(links, merged, "component", size)
         remaining = _as_links(ends, "source_component", "target_component").distinct()
         links, size = materialize_measuring(remaining, F.count("*"))
-        if not size:
-            break
 
-    components, _ = levels.pop()
-    for merged, max_nodes in reversed(levels):
+    components, _ = passes.pop()
+    for merged, max_nodes in reversed(passes):
         final = components.toDF("component", "final")
         components = spread_join(merged, final, ["component"], "left", max_nodes).select(
             "node", F.coalesce("final", "component").alias("component")
@@ -55,36 +88,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     return materialize(components)
 
 
-def degrees(links: DataFrame) -> DataFrame:
-    """Each ``node`` with its number of links as ``degree``."""
-    return _both_ways(links).groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
-
-
 def core_numbers(links: DataFrame) -> DataFrame:
-    """Each ``node``'s ``core``: the greatest k for which it lies in a subgraph of degrees k or more.
+    """Each ``node``'s ``core``: the greatest k for which it is in a subgraph of degrees k or more.
 
     Starting from the degrees, each node's bound falls to the greatest k such that k neighbours have
     a bound of at least k. Where that changes nothing any more, the bounds are the core numbers.
     """
-    # A node's neighbours have few different bounds: at most about the root of twice the links.
+    # A node's neighbours have few different bounds: at most about twice the root of all links.
     from_highest = Window.partitionBy("node").orderBy(F.desc("core"))
     supported = F.least("core", F.sum("count").over(from_highest))
-    bounds, total = materialize_measuring(degrees(links).toDF("node", "core"), F.sum("core"))
-    with _messenger(_both_ways(links)) as send:
-        while True:
-            for _ in range(_STEPS_PER_JOB):
-                bounds = (
-                    send(bounds)
-                    .groupBy("node", "core")
-                    .count()
-                    .select("node", supported.alias("core"))
-                    .groupBy("node")
-                    .agg(F.max("core").alias("core"))
-                )
+    bounds, total = degrees(links).toDF("node", "core"), None
+    with _Messenger(_both_ways(links)) as messenger:
+        for job in count(1):
+            for _ in range(STEPS_PER_JOB):
+                candidates = messenger.tally(bounds).select("node", supported.alias("core"))
+                bounds = candidates.groupBy("node").agg(F.max("core").alias("core"))
             previous_total = total
             bounds, total = materialize_measuring(bounds, F.sum("core"))
             if total == previous_total:
-                return bounds
+                break
+            if job % JOBS_PER_SHORTCUT == 0:
+                bounds = _after_chain_reactions(links, bounds)
+    return bounds
 
 
 def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
@@ -93,50 +118,60 @@ def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
     A node starts with itself as its label and votes along with its neighbours. Ties go to the least
     label, so the outcome does not depend on how the data is partitioned.
     """
-    nodes = materialize(degrees(links).select("node"))
-    labels = nodes.withColumn("label", F.col("node"))
+    labels = materialize(degrees(links).select("node", F.col("node").alias("label")))
     commonest = F.min(F.struct(-F.col("count"), "label"))["label"]
-    with _messenger(_both_ways(links).union(labels)) as send:
+    with _Messenger(_both_ways(links).union(labels)) as messenger:
         for step in range(1, iterations + 1):
-            votes = send(labels).groupBy("node", "label").count()
-            labels = votes.groupBy("node").agg(commonest.alias("label"))
-            if step % _STEPS_PER_JOB == 0 or step == iterations:
+            labels = messenger.tally(labels).groupBy("node").agg(commonest.alias("label"))
+            if step % STEPS_PER_JOB == 0 or step == iterations:
                 labels = materialize(labels)
     return labels
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int, damping: float, spare_name: str) -> DataFrame:
     """Each ``node`` with its ``in_degree`` and its PageRank ``score``; the scores add up to one.
 
-    A node without outgoing edges divides its score among all nodes.
+    A *sink*, a node without outgoing edges, divides its score among all nodes. The sinks' total is
+    carried by one more node, the *pool*, which gets a copy of whatever a sink gets and has an edge
+    to everyone. So a step is just a join and a sum. ``spare_name`` must not be the name of any
+    node.
     """
     ends = edges.unpivot([], ["source", "target"], "end", "node")
-    nodes, size = materialize_measuring(
+    nodes, size, sinks = materialize_measuring(
         ends.groupBy("node").agg(
             F.count_if(F.col("end") == "target").alias("in_degree"),
             F.count_if(F.col("end") == "source").alias("out_degree"),
         ),
         F.count("*"),
+        F.count_if(F.col("out_degree") == 0),
+    )
+    pool, even_share = F.lit(spare_name), 1 / max(size, 1)
+
+    # Along a route goes ``weight`` times the source's score, plus a fixed ``grant``.
+    route = ("source", "target", "weight", "grant", "target_out_degree")
+    along_edges = _with_ends(edges, nodes, "out_degree").select(
+        "source", "target", damping / F.col("source_out_degree"), F.lit(0.0), "target_out_degree"
+    )
+    from_pool = nodes.select(
+        pool, "node", F.lit(damping * even_share), F.lit((1 - damping) * even_share), "out_degree"
+    )
+    receivers = F.when(F.col("target_out_degree") == 0, F.array("target", pool))
+    routes = materialize(
+        along_edges.union(from_pool)
+        .toDF(*route)
+        .withColumn("target", F.explode(receivers.otherwise(F.array("target"))))
+        .drop("target_out_degree")
     )
-    even_share = 1 / max(size, 1)
-    scores = nodes.withColumn("score", F.lit(even_share))
-    is_sink = F.col("out_degree") == 0
-    share = (F.col("score") / F.col("out_degree")).alias("share")
-    with _messenger(edges) as send:
-        for _ in range(iterations):
-            scores, stranded = materialize_measuring(scores, F.sum(F.when(is_sink, F.col("score"))))
-            base = (1 - damping + damping * stranded) * even_share
-            scores = (
-                send(scores.where(~is_sink).select("node", share))
-                .unionByName(nodes, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(
-                    F.max("in_degree").alias("in_degree"),
-                    F.max("out_degree").alias("out_degree"),
-                    (base + damping * F.zeroifnull(F.sum("share"))).alias("score"),
-                )
-            )
-        return materialize(scores.drop("out_degree"))
+
+    pool_score = nodes.limit(1).select(pool, F.lit(sinks * even_share))
+    scores = nodes.select("node", F.lit(even_share).alias("score")).union(pool_score)
+    received = F.sum(F.col("weight") * F.col("score") + F.col("grant"))
+    with _Messenger(routes) as messenger:
+        for step in range(1, iterations + 1):
+            scores = messenger.send(scores).groupBy("node").agg(received.alias("score"))
+            if step % STEPS_PER_JOB == 0 or step == iterations:
+                scores = materialize(scores)
+    return nodes.join(scores, "node").drop("out_degree")
 
 
 def triangles_per_link(links: DataFrame) -> DataFrame:
@@ -147,24 +182,63 @@ def triangles_per_link(links: DataFrame) -> DataFrame:
     intersecting the successors at the two ends of a link.
     """
     weighed = materialize(_with_ends(links, materialize(degrees(links)), "degree"))
+    source, target = F.col("source"), F.col("target")
     upward = F.col("source_degree") <= F.col("target_degree")
     successors = materialize(
-        weighed.groupBy(F.when(upward, F.col("source")).otherwise(F.col("target")).alias("first"))
-        .agg(F.collect_list(F.when(upward, F.col("target")).otherwise(F.col("source"))).alias("ahead"))
+        weighed.groupBy(F.when(upward, source).otherwise(target).alias("first")).agg(
+            F.collect_list(F.when(upward, target).otherwise(source)).alias("ahead")
+        )
     )
     pointed = successors.where(F.size("ahead") > 1).withColumn("second", F.explode("ahead"))
     triangles = spread_join(pointed, successors.toDF("second", "beyond"), ["second"]).select(
         "first", "second", F.explode(F.array_intersect("ahead", "beyond")).alias("third")
     )
-    sides = triangles.select(
-        F.stack(F.lit(3), "first", "second", "first", "third", "second", "third").alias("a", "b")
+    sides = F.stack(F.lit(3), "first", "second", "first", "third", "second", "third")
+    counts = (
+        _as_links(triangles.select(sides.alias("one", "other")), "one", "other")
+        .groupBy(source, target)
+        .agg(F.count("*").alias("triangles"))
     )
-    counts = _as_links(sides, "a", "b").groupBy("source", "target").agg(F.count("*").alias("triangles"))
     return weighed.join(counts, ["source", "target"], "left").fillna({"triangles": 0})
 
 
+def _merge_neighbourhoods(links: DataFrame, size: int, seed: int) -> DataFrame:
+    """Give each ``node``, as ``component``, the node of least lot within one job's steps of it."""
+    lot = F.struct(F.xxhash64(F.lit(seed), "node"), "node")
+    lots = degrees(links).select("node", lot.alias("lot"))
+    edges = _both_ways(links).union(lots.select("node", "node"))
+    with _Messenger(edges, max_edges=4 * size) as messenger:
+        for _ in range(STEPS_PER_JOB):
+            lots = messenger.send(lots).groupBy("node").agg(F.min("lot").alias("lot"))
+        return materialize(lots.select("node", F.col("lot.node").alias("component")))
+
+
+def _after_chain_reactions(links: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Lower at once the bounds that would otherwise fall one after another, as along a chain.
+
+    A node is *brittle* if it has no more supporters than its bound needs. If one node of a
+    connected set of brittle nodes with the same bound lacks supporters, then none of them can keep
+    that bound.
+    """
+    core = F.col("core")
+    brittle = materialize(
+        _with_ends(_both_ways(links), bounds, "core")
+        .groupBy(F.col("source").alias("node"), F.col("source_core").alias("core"))
+        .agg(F.count_if(F.col("target_core") >= F.col("source_core")).alias("supporters"))
+        .where(F.col("supporters") <= core)
+    )
+    alike = _with_ends(links, brittle, "core").where(F.col("source_core") == F.col("target_core"))
+    members = connected_components(alike.select("source", "target"))
+    failing = members.join(brittle.where(F.col("supporters") < core), "node")
+    falling = keep_keys(members, failing.select("component").distinct())
+    return bounds.join(falling, "node", "left").select(
+        "node", (core - F.col("component").isNotNull().cast("int")).alias("core")
+    )
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select(F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target"))
+    both = F.stack(F.lit(2), "source", "target", "target", "source")
+    return links.select(both.alias("source", "target"))
 
 
 def _as_links(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -173,31 +247,12 @@ def _as_links(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:
     )
 
 
-def _with_ends(links: DataFrame, nodes: DataFrame, value: str, max_rows: float = float("inf")) -> DataFrame:
-    """Add the ``value`` of both ends of each link, as ``source_VALUE`` and ``target_VALUE``."""
-    joined = links
+def _with_ends(
+    edges: DataFrame, nodes: DataFrame, value: str, max_edges: float = math.inf
+) -> DataFrame:
+    """Add the ``value`` of both ends of each edge, as ``source_VALUE`` and ``target_VALUE``."""
+    joined = edges
     for end in ("source", "target"):
         lookup = nodes.select(F.col("node").alias(end), F.col(value).alias(f"{end}_{value}"))
-        joined = find_busy_keys(links, [end], max_rows).join(joined, lookup)
+        joined = find_busy_keys(edges, [end], max_edges).join(joined, lookup)
     return joined
-
-
-@contextmanager
-def _messenger(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that sends each ``node``'s row along its edges, to arrive under the target's name.
-
-    The edges are partitioned and sorted once, so that an iteration shuffles only the nodes' rows.
-    """
-    senders = edges.withColumnRenamed("source", "node")
-    hubs = find_busy_keys(senders, ["node"])
-    on = hubs.join_columns
-    routes = hubs.spread(senders).repartition(*on).sortWithinPartitions(*on).persist()
-
-    def send(values: DataFrame) -> DataFrame:
-        arrived = routes.join(hubs.replicate(values), on).drop(*on)
-        return arrived.withColumnRenamed("target", "node")
-
-    try:
-        yield send
-    finally:
-        routes.unpersist()

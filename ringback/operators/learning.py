@@ -45,7 +45,10 @@ def fit_probability(examples: DataFrame, features: Features, label: Column) -> C
 def standardized(rows: DataFrame, features: Features) -> dict[str, Column]:
     """The features in standard deviations from their mean over ``rows``; a constant one is 0."""
     moments = rows.agg(
-        *(F.struct(F.avg(value), F.stddev_pop(value)).alias(name) for name, value in features.items())
+        *(
+            F.struct(F.avg(value), F.stddev_pop(value)).alias(name)
+            for name, value in features.items()
+        )
     ).first()
     scaled = {}
     for name, value in features.items():
@@ -63,7 +66,9 @@ def fit_clusters(rows: DataFrame, features: Features, clusters: int) -> Column:
     if rows.isEmpty():
         return F.lit(0)
     vectors = rows.select(array_to_vector(_values(features)).alias("features"))
-    model = KMeans(k=clusters, seed=_CLUSTERING_SEED, maxIter=30, tol=1e-2).fit(vectors)
+    # The default solver fails when there are fewer different points than clusters.
+    k_means = KMeans(k=clusters, seed=_CLUSTERING_SEED, maxIter=30, tol=1e-2, solver="row")
+    model = k_means.fit(vectors)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     distances = F.array(
         *(

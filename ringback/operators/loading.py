@@ -14,16 +14,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ringback.operators.parsing import COUNTERS, counter_columns, parse_lines
-from ringback.operators.skew import spread_join
+from ringback.operators.skew import keep_keys, key_bytes
 from ringback.schemas import RECORD
 from ringback.sources.batch_table import new_label
 from ringback.sources.call_store import FILE_LOAD, CallStore
 
 log = logging.getLogger(__name__)
 
-# Accepted paths are broadcast up to this many bytes in all; beyond it the lines are shuffled.
-MAX_BROADCAST_PATH_BYTES = 64 * 1024**2
-
 VERDICTS = ("accepted", "rejected", "skipped")
 
 
@@ -50,7 +47,7 @@ class Load:
 def load_lines(store: CallStore, lines: DataFrame, files: DataFrame | None = None) -> Load:
     """Load the files among ``lines`` that the store's ledger does not know yet.
 
-    ``files`` may list further paths without any line, so that empty files get recorded too.
+    ``files`` may list each file once, so that those without any line get recorded too.
     """
     load = store_new_rows(store, lines, files)
     if load.totals["accepted"]:
@@ -61,7 +58,7 @@ def load_lines(store: CallStore, lines: DataFrame, files: DataFrame | None = Non
 def store_new_rows(store: CallStore, lines: DataFrame, files: DataFrame | None = None) -> Load:
     """The first half of ``load_lines``: everything but the ledger entries."""
     store.recover()
-    load = judge_files(store, lines, files, skip=store.ledger_entries())
+    load = judge_files(store, lines, files, skip=store.recorded_files())
     if load.totals["accepted"]:
         store.store_rows(load.records, load.label)
     return load
@@ -87,10 +84,7 @@ def judge_files(
 
     rows = parsed.where("loadable").select("file_path", *RECORD)
     accepted = report.where(F.col("verdict") == "accepted").select("file_path")
-    if totals.pop("accepted_path_bytes") <= MAX_BROADCAST_PATH_BYTES:
-        records = rows.join(F.broadcast(accepted), "file_path", "semi")
-    else:
-        records = spread_join(rows, accepted, ["file_path"], "semi")
+    records = keep_keys(rows, accepted, size=totals.pop("accepted_path_bytes"))
 
     _log_findings(totals, report_path)
     return Load(label, report_path, report, totals, records)
@@ -101,11 +95,11 @@ def _verdicts(parsed: DataFrame, files: DataFrame | None, skip: DataFrame | None
         *counter_columns(), F.count("bad_field").alias("ill_typed_lines")
     )
     if files is not None:
-        counted = counted.join(files.select("file_path").distinct(), "file_path", "full").fillna(0)
+        counted = counted.join(files, "file_path", "full").fillna(0)
     verdict = F.when(F.col("ill_typed_lines") > 0, "rejected").otherwise("accepted")
     if skip is None:
         return counted.withColumn("verdict", verdict)
-    skipped = skip.select("file_path").distinct().withColumn("verdict", F.lit("skipped"))
+    skipped = skip.withColumn("verdict", F.lit("skipped"))
     return counted.join(skipped, "file_path", "left").withColumn(
         "verdict", F.coalesce("verdict", verdict)
     )
@@ -113,7 +107,7 @@ def _verdicts(parsed: DataFrame, files: DataFrame | None, skip: DataFrame | None
 
 def _write_report(verdicts: DataFrame, path: str) -> dict[str, int]:
     verdict = F.col("verdict")
-    path_bytes = F.when(verdict == "accepted", F.octet_length("file_path"))
+    path_bytes = F.when(verdict == "accepted", key_bytes("file_path"))
     observation = Observation()
     verdicts.observe(
         observation,
@@ -126,7 +120,11 @@ def _write_report(verdicts: DataFrame, path: str) -> dict[str, int]:
 
 def _log_findings(totals: dict[str, int], report_path: str) -> None:
     if totals["skipped"]:
-        log.warning("Skipped %d files that are already loaded; see %s", totals["skipped"], report_path)
+        log.warning(
+            "Skipped %d files that are already loaded; see %s", totals["skipped"], report_path
+        )
     if totals["rejected"]:
-        log.warning("Rejected %d files with ill-typed lines; see %s", totals["rejected"], report_path)
+        log.warning(
+            "Rejected %d files with ill-typed lines; see %s", totals["rejected"], report_path
+        )
     log.info("Load totals: %s", ", ".join(f"{name}={total}" for name, total in totals.items()))

@@ -1,7 +1,8 @@
 """A forward as-of join that never pairs up the rows of a key.
 
 Questions and candidates are merged into one timeline, and each question takes the least value among
-the candidates after it. A range join would instead compare all of a busy key's rows with each other.
+the candidates after it. A range join would instead compare all of a busy key's rows with each
+other.
 """
 
 from __future__ import annotations
@@ -23,15 +24,17 @@ def least_ahead(
     """Give each question the least ``value`` among its key's candidates with a later ``time_us``.
 
     With ``inclusive``, candidates at the very same time count too. The value is null without a
-    candidate, and a null key matches nothing. To get the *next* candidate, use its time, or a struct
-    that starts with its time, as the value.
+    candidate, and a null key matches nothing. To get the *next* candidate, use its time, or a
+    struct that starts with its time, as the value.
     """
     moment = [*key, "time_us"]
     candidates = candidates.select(*moment, value).dropna(subset=list(key))
     busy = find_busy_keys(questions.select(*key).union(candidates.select(*key)), key)
-    is_busy = busy.matches() if busy.complete else F.lit(True)
+    is_busy = busy.may_match()
     answered = _answer(
-        questions.where(~is_busy), candidates.where(~is_busy), BusyKeys(tuple(key)), value, inclusive
+        questions.where(~is_busy), candidates.where(~is_busy), BusyKeys(
+            tuple(key)
+        ), value, inclusive
     )
     if not busy:
         return answered

@@ -5,16 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringback.functions.lines import field, line_shape, parse_code, parse_seconds, split_fields
+from ringback.functions.lines import (
+    SEPARATOR,
+    field,
+    line_shape,
+    narrowed_fields,
+    parse_code,
+    parse_seconds,
+    split_fields,
+)
 from ringback.functions.numbers import normal_number, number_class
 
-# The fields whose text has to fit a column type, by their place on the line.
-TYPED_FIELDS = {
-    1: "idp_recieved",
-    4: "event_type_bscm",
-    5: "service_key",
-    6: "ext_basic_service_code",
-}
+# The fields whose text has to fit a column type: place on the line, column and parser.
+_TYPED_FIELDS = (
+    (1, "idp_recieved", parse_seconds),
+    (4, "event_type_bscm", parse_code),
+    (5, "service_key", parse_code),
+    (6, "ext_basic_service_code", parse_code),
+)
 
 # The loader's counters, with the line shape or the number class that each one counts.
 LINE_COUNTERS = {
@@ -33,12 +41,10 @@ COUNTERS = ("lines", *LINE_COUNTERS, *NUMBER_COUNTERS)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the ``fields`` of ``line_text``, its ``shape``, and ``raw_calling`` and ``raw_called``."""
+    """Add the ``fields`` of ``line_text``, its ``shape``, ``raw_calling`` and ``raw_called``."""
     fields = F.col("fields")
-    # Spark copies a plain column's expression into every filter that uses it. As the output of a
-    # generator, the line is split only once.
-    split_once = F.explode(F.array(split_fields(F.col("line_text"))))
-    return lines.withColumn("fields", split_once).withColumns(
+    split = split_fields(F.col("line_text")).alias("fields")
+    return lines.select("*", _computed_once(split)).withColumns(
         {
             "shape": line_shape(fields),
             "raw_calling": field(fields, 2),
@@ -52,6 +58,21 @@ def is_good() -> Column:
     return F.col("shape") == "good"
 
 
+def is_wide() -> Column:
+    """Whether a split line has seven or eight fields."""
+    return F.col("shape").isin("dropped_7", "dropped_8")
+
+
+def narrow_wide_lines(lines: DataFrame) -> DataFrame:
+    """Delete the surplus fields from the ``line_text`` of wide lines; ``was_wide`` marks them."""
+    narrowed = F.concat_ws(SEPARATOR, narrowed_fields(F.col("fields")))
+    return (
+        split_lines(lines)
+        .withColumn("line_text", F.when(is_wide(), narrowed).otherwise(F.col("line_text")))
+        .select(*lines.columns, is_wide().alias("was_wide"))
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split lines and add the six call-table columns, ``bad_field`` and ``loadable``.
 
@@ -60,15 +81,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     typed = [
-        F.when(is_good(), (parse_seconds if number == 1 else parse_code)(field(fields, number))).alias(name)
-        for number, name in TYPED_FIELDS.items()
+        F.when(is_good(), parse(field(fields, place))).alias(name)
+        for place, name, parse in _TYPED_FIELDS
     ]
     first_misfit = F.coalesce(
-        *(F.when(F.col(name).isNull(), number) for number, name in TYPED_FIELDS.items())
+        *(F.when(F.col(name).isNull(), place) for place, name, _ in _TYPED_FIELDS)
     )
     return (
         split_lines(lines)
-        .select("*", F.inline(F.array(F.struct(*typed))))
+        .select("*", _computed_once(*typed))
         .withColumns(
             {
                 "calling_number": normal_number(F.col("raw_calling")),
@@ -89,3 +110,8 @@ def counter_columns() -> list[Column]:
         for kind in NUMBER_COUNTERS.values()
     ]
     return [count.alias(name) for name, count in zip(COUNTERS, [F.count("*"), *shapes, *classes])]
+
+
+def _computed_once(*columns: Column) -> Column:
+    """Columns as a generator's output; Spark redoes a plain column in every filter on it."""
+    return F.inline(F.array(F.struct(*columns)))

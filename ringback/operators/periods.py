@@ -21,14 +21,14 @@ from ringback.sources.workspace import materialize, materialize_measuring
 
 
 def with_period_start(timeline: Timeline, period_us: int) -> DataFrame:
-    """The key, order, ``gap_us`` and ``period_start_us`` of each row of a timeline by ``time_us``."""
+    """The key, order, ``gap_us`` and ``period_start_us`` of a timeline by ``time_us``."""
     if period_us <= 0:
         raise ValueError("a period must have a positive length")
     key, order = list(timeline.key), timeline.order
     columns = [*key, *order, "gap_us"]
     # The rows lie like this already, so Spark neither shuffles nor sorts them again.
-    in_order = timeline.whole.select(columns).repartition(*key).sortWithinPartitions(*key, F.asc_nulls_last("time_us"), *map(F.asc_nulls_last, order[1:]))
-    walked = _walk(in_order, period_us)
+    by_key = timeline.whole.select(columns).repartition(*key)
+    walked = _walk(by_key.sortWithinPartitions(*key, *map(F.asc_nulls_last, order)), period_us)
     if timeline.segmented is None:
         return walked
 
@@ -100,5 +100,6 @@ def _openers(rows: DataFrame, key: Sequence[str], period_us: int) -> DataFrame:
         pointers = (
             find_busy_keys(nodes, pointer, size)
             .join(alive, onward, "left")
-            .select(*moment, (opens | F.col("reached")).alias("opens"), F.col("onward_us").alias("jump_us"))
+            .withColumns({"opens": opens | F.col("reached"), "jump_us": F.col("onward_us")})
+            .select(nodes.columns)
         )

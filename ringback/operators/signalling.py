@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringback.functions.packets import first_text, is_attempt, is_report
+from ringback.functions.paths import probe_name
 from ringback.functions.times import SECOND_US, parse_epoch_text
 from ringback.operators.lookahead import least_ahead
 
 
+def probe() -> Column:
+    """The ``probe`` that captured a packet."""
+    return probe_name(F.col("source_file")).alias("probe")
+
+
 def timed_packets(packets: DataFrame) -> DataFrame:
     """The packets that have a readable time, as ``time_us``."""
     timed = packets.withColumn("time_us", parse_epoch_text(F.col("time_epoch")))
@@ -38,8 +44,8 @@ def with_release(
     """Add ``release``: the ``time_us`` and ``details`` of the report that ended each attempt.
 
     Switches reuse call references, so this is the earliest report with the attempt's
-    ``call_reference`` from zero to ``within_seconds`` later; ties go to the least ``details``. It is
-    null if there is none. One report may end several attempts.
+    ``call_reference`` from zero to ``within_seconds`` later; ties go to the least ``details``. It
+    is null if there is none. One report may end several attempts.
     """
     candidates = reports.withColumn("release", F.struct("time_us", *details))
     matched = least_ahead(attempts, candidates, ["call_reference"], "release", inclusive=True)

@@ -14,6 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringback.session import shuffle_partitions
+from ringback.sources.workspace import materialize_measuring
+
 # Session setting: keys with fewer rows than this are never worth dividing.
 MIN_BUSY_ROWS_SETTING = "spark.ringback.minBusyKeyRows"
 DEFAULT_MIN_BUSY_ROWS = 50_000
@@ -24,6 +27,10 @@ MAX_BUSY_KEYS = 4096
 # A busy key is divided into shares of which this many make an average shuffle partition.
 SHARES_PER_PARTITION = 4
 
+# A set of keys is broadcast up to this measured size, which counts some overhead for each.
+MAX_BROADCAST_BYTES = 64 * 1024**2
+_BYTES_PER_ENTRY = 32
+
 LANE = "_lane"
 
 _SAMPLED_ROWS_PER_BUSY_KEY = 100
@@ -51,6 +58,10 @@ class BusyKeys:
         """Whether a row has one of the listed keys; never null."""
         return F.xxhash64(*self.key).isin(*self.hashes) if self else F.lit(False)
 
+    def may_match(self) -> Column:
+        """Like ``matches``, but true for every row if the list of busy keys is not complete."""
+        return self.matches() if self.complete else F.lit(True)
+
     @property
     def join_columns(self) -> list[str]:
         """The columns on which ``spread`` rows meet ``replicate``d ones."""
@@ -78,7 +89,7 @@ class BusyKeys:
 
 def share_count(spark: SparkSession) -> int:
     """Into how many shares a table's rows are divided at most."""
-    return SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return SHARES_PER_PARTITION * shuffle_partitions(spark)
 
 
 def find_busy_keys(rows: DataFrame, key: Sequence[str], max_rows: float = math.inf) -> BusyKeys:
@@ -122,3 +133,25 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows`` with a lookup of one row per key, salting only the keys that are busy."""
     return find_busy_keys(rows, key, max_rows).join(rows, lookup, how)
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame, size: int | None = None) -> DataFrame:
+    """The rows that match one of the distinct ``keys`` in all of its columns.
+
+    The keys are broadcast if they are small, so that the rows are not shuffled at all. Otherwise
+    this is a ``spread_join``. Their ``size`` is measured here unless the caller has it from
+    ``key_bytes``.
+    """
+    if size is None:
+        keys, size = materialize_measuring(keys, F.sum(key_bytes(*keys.columns)))
+    if size <= MAX_BROADCAST_BYTES:
+        kept = rows.join(F.broadcast(keys), keys.columns, "semi")
+    else:
+        kept = spread_join(rows, keys, keys.columns, "semi")
+    return kept.select(rows.columns)
+
+
+def key_bytes(*key: str) -> Column:
+    """About how many bytes a row's key adds to a broadcast."""
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in key))
+    return F.octet_length(as_text) + _BYTES_PER_ENTRY

@@ -109,12 +109,21 @@ class Timeline:
         ``collapse`` step that merges them. It shares the one shuffle of the ordinary keys, and
         runs as a pre-aggregation for the busy ones.
         """
-        if busy is None:
-            busy = find_busy_keys(rows, key)
-        # If the busy keys are too many to list, every key is treated as one of them.
-        is_busy = busy.matches() if busy.complete else F.lit(True)
-        whole = collapse(rows.where(~is_busy).repartition(*key))
-        segmented = _cut(collapse(rows.where(is_busy)), order[0]) if busy else None
+        ordinary, crowded = _divide(rows, key, busy)
+        segmented = None if crowded is None else _cut(collapse(crowded), order[0])
+        return cls(tuple(key), order, collapse(ordinary), segmented)
+
+    @classmethod
+    def of_distinct(cls, rows: DataFrame, key: Sequence[str], *order: str) -> Timeline:
+        """Arrange rows whose key is not null, keeping one of each set of identical rows."""
+        ordinary, crowded = _divide(rows, key, None)
+        segmented = None if crowded is None else _cut(crowded.distinct(), order[0])
+        # Copies are neighbours in the sort that the measures need anyway, so no hash table is
+        # built.
+        others = [name for name in rows.columns if name not in (*key, *order)]
+        in_order = Window.partitionBy(*key, *others).orderBy(*map(F.asc_nulls_last, order))
+        is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+        whole = ordinary.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
         return cls(tuple(key), order, whole, segmented)
 
     def annotate(self, within: Sequence[str] = (), **measures: Measure) -> Timeline:
@@ -134,6 +143,10 @@ class Timeline:
         """Keep some rows; later measures see only those."""
         return self._each(lambda rows: rows.where(condition))
 
+    def with_ties(self, *ties: str) -> Timeline:
+        """Order the rows of one position by other columns."""
+        return replace(self, order=(self.order[0], *ties))
+
     def reorder(self, *order: str, collapse: Step) -> Timeline:
         """Arrange the same keys by another position. Ordinary keys are not shuffled again."""
         collapsed = self._each(collapse)
@@ -175,6 +188,16 @@ def annotate_segments(
     )
 
 
+def _divide(
+    rows: DataFrame, key: Sequence[str], busy: BusyKeys | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, partitioned by key, and those of busy keys if there are any."""
+    if busy is None:
+        busy = find_busy_keys(rows, key)
+    is_busy = busy.may_match()
+    return rows.where(~is_busy).repartition(*key), rows.where(is_busy) if busy else None
+
+
 def _window(partition: Sequence[str], order: Sequence[str], reach: Reach) -> WindowSpec:
     window = Window.partitionBy(*partition)
     start = Window.unboundedPreceding
@@ -224,4 +247,6 @@ def _cut(rows: DataFrame, position: str) -> DataFrame:
     )
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     numbered = Bucketizer(splits=splits, inputCol=position, outputCol=_SEGMENT).transform(stored)
-    return numbered.withColumn(_SEGMENT, F.coalesce(F.col(_SEGMENT).cast("int"), F.lit(len(splits))))
+    return numbered.withColumn(
+        _SEGMENT, F.coalesce(F.col(_SEGMENT).cast("int"), F.lit(len(splits)))
+    )

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ringback.functions.times import SECOND_US, utc_date, utc_hour_of_day
 from ringback.operators.calls import complete_rows, reciprocal_timeline, without_placeholder
+from ringback.operators.skew import keep_keys
 from ringback.schemas import NUMBERS
 from ringback.sources.batch_table import BatchTable
 from ringback.sources.tables import read_table
-from ringback.sources.workspace import job_folder, materialize
+from ringback.sources.workspace import job_folder
 
 DAILY_SKETCHES = "call_date date, day_rows bigint, callers binary, pairs binary"
 GAP_PERCENTS = (10, 25, 50, 75, 90, 99)
@@ -71,7 +72,9 @@ def approx_active_numbers(
     )
 
 
-def active_between(spark: SparkSession, sketch_dir: str, first_day: str, last_day: str) -> DataFrame:
+def active_between(
+    spark: SparkSession, sketch_dir: str, first_day: str, last_day: str
+) -> DataFrame:
     """Estimate the distinct callers and pairs of a range of days from the stored daily sketches."""
     days = BatchTable(spark, sketch_dir, DAILY_SKETCHES).read()
     return days.where(F.col("call_date").between(first_day, last_day)).agg(
@@ -108,21 +111,21 @@ def approx_gap_quantiles(
 def approx_heavy_numbers(spark: SparkSession, tables_dir: str, *, one_in: int = 1000) -> DataFrame:
     """Find the callers, callees and pairs that occur in at least one of ``one_in`` call rows.
 
-    A sample of fixed size proposes about ``6 * one_in`` candidates at most, and one scan counts just
-    those. The table's many light items are never shuffled.
+    A sample of fixed size proposes about ``6 * one_in`` candidates at most, and one scan counts
+    just those. The table's many light items are never shuffled.
     """
     rows = read_table(spark, tables_dir, "call_events").select(*NUMBERS).dropna()
     total = rows.count()
     fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_ITEM * one_in / max(total, 1))
-    candidates = materialize(
+    candidates = (
         _items(rows.sample(fraction, _SAMPLE_SEED))
         .groupBy("kind", "item")
         .count()
         .where(F.col("count") * one_in * 2 >= total * fraction)
+        .drop("count")
     )
     return (
-        _items(rows)
-        .join(candidates, ["kind", "item"], "semi")
+        keep_keys(_items(rows), candidates)
         .groupBy("kind", "item")
         .agg(F.count("*").alias("estimated_rows"))
         .where(F.col("estimated_rows") * one_in >= total)

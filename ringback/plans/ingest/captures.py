@@ -112,7 +112,9 @@ def ingest_packets(
 
 
 def _extraction(
-    packets: DataFrame, capture_folder: str, extract_folder: str, keep: Column, fields: Sequence[str]
+    packets: DataFrame, capture_folder: str, extract_folder: str, keep: Column, fields: Sequence[
+        str
+    ]
 ) -> _Extraction:
     source = F.col("source_file")
     captured = packets.where(is_capture(source, capture_folder))

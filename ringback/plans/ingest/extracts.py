@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from ringback.defaults import EXTRACT_FOLDER
 from ringback.operators.loading import judge_files, load_lines
+from ringback.operators.parsing import narrow_wide_lines
 from ringback.schemas import RECORD
 from ringback.sources.call_store import CallStore
 from ringback.sources.tables import read_table
-from ringback.sources.text_files import read_extracts
+from ringback.sources.text_files import LedgerNaming, read_extracts
+from ringback.sources.workspace import materialize
 
 
 def load_extract_folder(
@@ -18,17 +20,21 @@ def load_extract_folder(
     tables_dir: str | None,
     *,
     landing_dir: str,
-    extract_folder: str = EXTRACT_FOLDER,
+    recorded_as: LedgerNaming = EXTRACT_FOLDER,
     store_dir: str | None = None,
+    repair_wide: bool = False,
 ) -> DataFrame:
     """Load the text extracts in ``landing_dir``: each file once, and wholly or not at all.
 
-    Files that the ledger lists under ``extract_folder`` are skipped with a warning, and rejected
+    Files that the ledger lists, under ``recorded_as``, are skipped with a warning, and rejected
     files stay out of it so that they can be mended and loaded later. Without ``tables_dir`` the
-    store starts empty. Returns the rows that this run appended.
+    store starts empty. With ``repair_wide``, lines of seven or eight fields are narrowed instead of
+    dropped. Returns the rows that this run appended.
     """
     store = CallStore(spark, store_dir, tables_dir)
-    load = load_lines(store, read_extracts(spark, landing_dir, extract_folder))
+    # Read once, so that the lines that are loaded are the very ones that were checked.
+    lines = materialize(read_extracts(spark, landing_dir, recorded_as))
+    load = load_lines(store, narrow_wide_lines(lines) if repair_wide else lines)
     return store.rows_of(load.label)
 
 
@@ -57,7 +63,8 @@ def reload_extracts_without_doubles(
     store = CallStore(spark, store_dir, tables_dir)
     load = judge_files(store, read_table(spark, tables_dir, "extract_lines"))
 
-    # One aggregation instead of an anti join, so that copies on both sides merge before the shuffle.
+    # One aggregation instead of an anti join, so that copies on both sides merge before the
+    # shuffle.
     offered = load.records.withColumn("stored", F.lit(False))
     stored = store.calls().select(*RECORD).dropna().withColumn("stored", F.lit(True))
     missing = (
@@ -76,6 +83,6 @@ def reload_extracts_without_doubles(
     inserted = spark.read.schema(missing.schema).parquet(report_path)
 
     store.store_rows(inserted, load.label)
-    unrecorded = load.files_with("accepted").join(store.ledger_entries(), "file_path", "anti")
+    unrecorded = load.files_with("accepted").join(store.recorded_files(), "file_path", "anti")
     store.record_files(unrecorded, load.label)
     return inserted

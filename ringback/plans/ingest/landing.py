@@ -31,7 +31,9 @@ def scan_landing_folders(
     )
 
     path = F.col("file_path")
-    capture, extract = paths.is_capture(path, capture_folder), paths.is_extract(path, extract_folder)
+    capture, extract = paths.is_capture(path, capture_folder), paths.is_extract(
+        path, extract_folder
+    )
     kind = (
         F.when(capture, "capture")
         .when(extract, "extract")

@@ -60,8 +60,8 @@ def cluster_calls_by_pair(
     """Rewrite the call table into a new folder so that all calls of a pair lie together.
 
     This takes the place of an index on the two numbers. The table is partitioned by ``slice``, a
-    hash of the unordered pair, and its files are sorted by pair; a large slice has many files. It is
-    entered in the catalog, with column statistics, for ``look_up_pair`` and for SQL.
+    hash of the unordered pair, and its files are sorted by pair; a large slice has many files. It
+    is entered in the catalog, with column statistics, for ``look_up_pair`` and for SQL.
     """
     folder = job_folder(spark, output_dir, "calls-by-pair")
     name = table_name or f"calls_by_pair_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"

@@ -35,8 +35,8 @@ def upsert_pair_state(
 ) -> DataFrame:
     """Build the pair table from the calls before ``cut_off_day``, then merge in the later calls.
 
-    Returns each pair's calls by direction, first and last time, and repeats, just as one computation
-    over all calls would give them.
+    Returns each pair's calls by direction, first and last time, and repeats, just as one
+    computation over all calls would give them.
     """
     state = KeyedTable(spark, job_folder(spark, output_dir, "pair-state"), PAIR_STATE, key=PAIR)
     calls = paired_calls(without_self_calls(read_table(spark, tables_dir, "call_events")))

@@ -1,6 +1,6 @@
 """What the maintenance jobs return, in DuckDB SQL."""
 
-from ringback.operators.sql import CODES, EVENT, calls, events
+from ringback.operators.sql import CODES, EVENT, INTERVAL_US, calls, events
 from ringback.schemas import NUMBERS, RECORD
 
 EVENTS_WITH_COPIES = f"""
@@ -19,6 +19,16 @@ SELECT low_number, high_number,
 FROM calls WHERE low_number <> high_number GROUP BY ALL
 """
 
+SERVICE_SILENCES = f"""
+WITH {events("call_event")},
+steps AS (
+    SELECT service_key, us, lag(us) OVER (PARTITION BY service_key ORDER BY us) AS previous_us
+    FROM call_event WHERE us IS NOT NULL AND service_key IS NOT NULL)
+SELECT service_key, make_timestamp(previous_us) AS silent_from, make_timestamp(us) AS silent_until,
+       us - previous_us AS silence_us
+FROM steps WHERE us - previous_us >= {INTERVAL_US}
+"""
+
 
 def _profile(column: str) -> str:
     is_text = column in NUMBERS

@@ -1,4 +1,4 @@
-"""A profile of the call table's columns."""
+"""Profiles of the call table: its columns, and the holes in its history."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from ringback.defaults import INTERVAL_SECONDS
+from ringback.functions.times import epoch_micros
+from ringback.operators.silences import silences
 from ringback.sources.tables import literal_table, read_table
 
 
@@ -42,6 +45,18 @@ def call_table_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def call_table_outages(
+    spark: SparkSession, tables_dir: str, *, interval_seconds: int = INTERVAL_SECONDS
+) -> DataFrame:
+    """Find the stretches of an interval or more in which a network service has no call at all.
+
+    For a busy service each is an outage or a lost load, and the reports around it are too low.
+    """
+    time_us = epoch_micros(F.col("idp_recieved")).alias("time_us")
+    times = read_table(spark, tables_dir, "call_events").select("service_key", time_us).dropna()
+    return silences(times, ["service_key"], interval_seconds)
+
+
 def _cell(column: StructField) -> Column:
     value, nothing = F.col(column.name), F.lit(None)
     is_text = isinstance(column.dataType, StringType)

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.defaults import INTERVAL_SECONDS
 from ringback.functions.times import SECOND_US, is_under, utc_hour_of_day
 from ringback.operators.calls import (
-    follows_within,
+    last_call_from,
+    last_call_measures,
     pair_timeline,
     paired_calls,
     reciprocal_timeline,
-    with_same_way_gap,
     without_placeholder,
     without_self_calls,
 )
 from ringback.operators.learning import fit_clusters, standardized
+from ringback.operators.timeline import earlier
 from ringback.schemas import PAIR
 from ringback.sources.tables import read_table
 from ringback.sources.workspace import materialize
@@ -39,9 +42,10 @@ def segment_callers(
     kinds are k-means clusters, numbered from the quietest to the busiest.
     """
     from_high = F.col("from_high")
-    redial = is_under(F.col("same_way_gap_us"), interval_seconds)
+    redial = is_under(F.col("time_us") - last_call_from(from_high), interval_seconds)
     call_events = without_placeholder(read_table(spark, tables_dir, "call_events"))
-    pairs = with_same_way_gap(pair_timeline(paired_calls(without_self_calls(call_events)))).rows(
+    between_two = paired_calls(without_self_calls(call_events))
+    pairs = pair_timeline(between_two, **last_call_measures(earlier)).rows(
         lambda calls: calls.groupBy(*PAIR).agg(
             F.count_if(~from_high).alias("low_calls"),
             F.count_if(from_high).alias("high_calls"),
@@ -50,7 +54,9 @@ def segment_callers(
         )
     )
     sides = F.stack(
-        F.lit(2), "low_number", "low_calls", "low_redials", "high_number", "high_calls", "high_redials"
+        F.lit(
+            2
+        ), "low_number", "low_calls", "low_redials", "high_number", "high_calls", "high_redials"
     )
     returned = F.least("low_calls", "high_calls") > 0
     callers = materialize(
@@ -70,7 +76,9 @@ def segment_callers(
         "redialling": F.col("redial_share"),
         "being_called_back": F.col("returned_share"),
     }
-    return callers.withColumn("segment", fit_clusters(callers, standardized(callers, traits), segments))
+    return callers.withColumn(
+        "segment", fit_clusters(callers, standardized(callers, traits), segments)
+    )
 
 
 def score_unusual_pairs(
@@ -78,7 +86,7 @@ def score_unusual_pairs(
     tables_dir: str,
     *,
     interval_seconds: int = INTERVAL_SECONDS,
-    night_hours: tuple[int, ...] = (0, 1, 2, 3, 4),
+    night_hours: Sequence[int] = (0, 1, 2, 3, 4),
 ) -> DataFrame:
     """Score reciprocal pairs by how unusual they are, so that analysts see the worst first.
 

@@ -30,7 +30,7 @@ _FIT = """
 
 
 class Histogram(NamedTuple):
-    """Ascending bins of values: each one's share of all values, and their mean and variance in it."""
+    """Ascending bins, each with its share of the values and their mean and variance."""
 
     shares: np.ndarray
     means: np.ndarray
@@ -50,8 +50,8 @@ def fit_repeat_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn where quick repeats end and ordinary calls begin, and suggest that as the interval.
 
     Fits two normal distributions to the logarithms of the reciprocal pairs' gaps of a second or
-    more. ``interval_seconds`` is the gap that is equally likely to belong to either; it is null if no
-    such gap lies between the means. With too few gaps, only their number is given.
+    more. ``interval_seconds`` is the gap that is equally likely to belong to either; it is null if
+    no such gap lies between the means. With too few gaps, only their number is given.
 
     Spark reduces the gaps to a fine histogram in one pass, so iterating costs no further scans.
     """
@@ -84,7 +84,9 @@ def fit_mixture(histogram: Histogram) -> Mixture:
     finds the spike that a dialler with a fixed delay leaves.
     """
     values = histogram.means
-    places = np.searchsorted(np.cumsum(histogram.shares), _START_QUANTILES).clip(max=values.size - 1)
+    places = np.searchsorted(np.cumsum(histogram.shares), _START_QUANTILES).clip(
+        max=values.size - 1
+    )
     anchors = values[np.unique([*places, histogram.shares.argmax()])]
     starts = [values <= anchor for anchor in anchors]
     starts += [np.abs(values - anchor) <= 2 * MIN_DEVIATION for anchor in anchors]

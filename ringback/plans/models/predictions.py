@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringback.defaults import CUT_OFF_DAY, INTERVAL_SECONDS
 from ringback.functions.times import DAY_US, HOUR_US, SECOND_US, WEEK_US, is_under, midnight_micros
 from ringback.operators.calls import (
-    drop_copies,
+    CALL_ORDER,
     follows_within,
     moment_timeline,
     number_on,
@@ -36,7 +36,7 @@ def predict_repeat_call(
     cut_off_day: str = CUT_OFF_DAY,
     interval_seconds: int = INTERVAL_SECONDS,
 ) -> DataFrame:
-    """Predict, at each moment at which a pair is in a call, whether another follows in the interval.
+    """Predict, whenever a pair is in a call, whether another follows within the interval.
 
     A logistic regression on the pair's history so far is fitted before ``cut_off_day`` and scores
     the moments from then on. ``followed`` is what really happened.
@@ -65,7 +65,9 @@ def predict_repeat_call(
     settled = moments.where(time_us <= cut_off_us - interval_seconds * SECOND_US)
     probability = fit_probability(settled, _stored(history), F.col("followed"))
     return moments.where(time_us >= cut_off_us).select(
-        *PAIR, F.timestamp_micros(time_us).alias("ce_ts"), "followed", probability.alias("probability")
+        *PAIR, F.timestamp_micros(time_us).alias("ce_ts"), "followed", probability.alias(
+            "probability"
+        )
     )
 
 
@@ -81,13 +83,15 @@ def predict_reciprocation(
     cut_off_us = midnight_micros(cut_off_day)
     pairs = _pairs_as_of(_subscriber_calls(spark, tables_dir), cut_off_us - WEEK_US, cut_off_us)
     from_high = F.col("low_calls") == 0
+    answered = F.when(from_high, F.col("low_calls_next")).otherwise(F.col("high_calls_next"))
     one_way = pairs.where(from_high | (F.col("high_calls") == 0)).select(
         "as_of_us",
         number_on(from_high).alias("calling_number"),
         number_on(~from_high).alias("called_number"),
         (F.col("low_calls") + F.col("high_calls")).alias("calls_before"),
+        "first_us",
         "last_us",
-        F.when(from_high, F.col("low_calls_next")).otherwise(F.col("high_calls_next")).alias("called_back"),
+        answered.alias("called_back"),
     )
 
     habits = _habits(pairs)
@@ -99,7 +103,9 @@ def predict_reciprocation(
     examples = materialize(described.select(*one_way.columns, *_named(features)))
 
     is_current = F.col("as_of_us") == cut_off_us
-    probability = fit_probability(examples.where(~is_current), _stored(features), F.col("called_back"))
+    probability = fit_probability(
+        examples.where(~is_current), _stored(features), F.col("called_back")
+    )
     return examples.where(is_current).select(
         *NUMBERS, "calls_before", "called_back", probability.alias("probability")
     )
@@ -151,12 +157,13 @@ def _pairs_as_of(calls: DataFrame, *times_us: int) -> DataFrame:
     time_us, from_high, as_of = F.col("time_us"), F.col("from_high"), F.col("as_of_us")
     before = time_us < as_of
     week_after = ~before & (time_us < as_of + WEEK_US)
-    pairs = Timeline.of(calls, PAIR, "time_us", collapse=drop_copies).rows(
+    pairs = Timeline.of_distinct(calls, PAIR, *CALL_ORDER).rows(
         lambda rows: rows.withColumn("as_of_us", F.explode(F.lit(list(times_us))))
         .groupBy(*PAIR, as_of)
         .agg(
             F.count_if(before & ~from_high).alias("low_calls"),
             F.count_if(before & from_high).alias("high_calls"),
+            F.min(F.when(before, time_us)).alias("first_us"),
             F.max(F.when(before, time_us)).alias("last_us"),
             F.bool_or(week_after & ~from_high).alias("low_calls_next"),
             F.bool_or(week_after & from_high).alias("high_calls_next"),
@@ -188,6 +195,7 @@ def _one_way_features() -> Features:
     caller_prefix, callee_prefix = (F.substring(n, 1, _SHARED_PREFIX_LENGTH) for n in NUMBERS)
     return {
         "log_calls": F.log("calls_before"),
+        "tried_on_another_occasion": F.col("last_us") - F.col("first_us") >= HOUR_US,
         "log_hours_since": F.log1p((F.col("as_of_us") - F.col("last_us")) / HOUR_US),
         "shares_prefix": caller_prefix == callee_prefix,
         "caller_reach": F.log("caller.callees"),

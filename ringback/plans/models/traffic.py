@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.defaults import CUT_OFF_DAY
-from ringback.functions.paths import probe_name
 from ringback.functions.times import HOUR_US, midnight_micros, whole_units
-from ringback.operators.signalling import timed_packets
+from ringback.operators.signalling import probe, timed_packets
 from ringback.sources.tables import read_table
 from ringback.sources.workspace import materialize
 
@@ -22,17 +21,14 @@ def forecast_probe_traffic(
     """Forecast each probe's packets for every hour of the week from the cut-off.
 
     An ``actual`` count far below the forecast points to lost captures. One probe's hours are too
-    noisy to show a rhythm, so the forecast is the whole network's weekly rhythm times the probe's own
-    level over the last ``history_weeks``.
+    noisy to show a rhythm, so the forecast is the whole network's weekly rhythm times the probe's
+    own level over the last ``history_weeks``.
     """
     hour = F.col("hour")
     cut_off_hour = midnight_micros(cut_off_day) // HOUR_US
     hourly = materialize(
         timed_packets(read_table(spark, tables_dir, "packets"))
-        .groupBy(
-            probe_name(F.col("source_file")).alias("probe"),
-            (whole_units(F.col("time_us"), HOUR_US) - cut_off_hour).alias("hour"),
-        )
+        .groupBy(probe(), (whole_units(F.col("time_us"), HOUR_US) - cut_off_hour).alias("hour"))
         .agg(F.count("*").alias("packets"))
     )
     is_recent = hour.between(-history_weeks * WEEK_HOURS, -1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringback.functions.numbers import PLACEHOLDER
 from ringback.operators import graph
 from ringback.operators.calls import without_placeholder, without_self_calls
 from ringback.operators.skew import spread_join
@@ -36,8 +37,8 @@ def reciprocal_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reciprocal_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how deep each linked number sits in a group whose members all call one another.
 
-    ``core`` is the greatest k such that the number belongs to a set in which everyone has k links or
-    more. A help line has many ``contacts`` but a low core; a close-knit firm has a high one.
+    ``core`` is the greatest k such that the number belongs to a set in which everyone has k links
+    or more. A help line has many ``contacts`` but a low core; a close-knit firm has a high one.
     """
     links = _links(spark, tables_dir)
     return (
@@ -51,7 +52,9 @@ def reciprocal_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def reciprocal_communities(spark: SparkSession, tables_dir: str, *, iterations: int = 10) -> DataFrame:
+def reciprocal_communities(
+    spark: SparkSession, tables_dir: str, *, iterations: int = 10
+) -> DataFrame:
     """Split the linked numbers into small communities, such as families, by label propagation."""
     labels = graph.propagate_labels(_links(spark, tables_dir), iterations)
     return spread_join(labels, labels.groupBy("label").count(), ["label"]).select(
@@ -64,9 +67,9 @@ def reciprocal_communities(spark: SparkSession, tables_dir: str, *, iterations:
 def rank_called_numbers(
     spark: SparkSession, tables_dir: str, *, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Score numbers by PageRank over who calls whom. A caller counts once, however often it dials."""
+    """Score numbers by PageRank over who calls whom. Redials add nothing to it."""
     edges = materialize(_dialled(spark, tables_dir).distinct())
-    return graph.page_rank(edges, iterations, damping).select(
+    return graph.page_rank(edges, iterations, damping, spare_name=PLACEHOLDER).select(
         F.col("node").alias("phone_number"), F.col("in_degree").alias("callers"), "score"
     )
 

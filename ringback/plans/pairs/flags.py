@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from ringback.defaults import INTERVAL_SECONDS
 from ringback.functions.times import DAY_US, SECOND_US, is_under
-from ringback.operators.calls import event_columns, follows_within, reciprocal_timeline
+from ringback.operators.calls import (
+    event_columns,
+    follows_within,
+    last_call_from,
+    last_call_measures,
+    reciprocal_timeline,
+)
 from ringback.operators.periods import with_period_start
 from ringback.operators.timeline import so_far
 from ringback.schemas import PAIR
@@ -49,17 +55,10 @@ def repeats_known_at_call_time(
     Reports judge with hindsight. A live system could act only on the ``known`` repeats, and with a
     memory of ``recent_days`` only on those ``known_recently``.
     """
-    time_us, from_high = F.col("time_us"), F.col("from_high")
-    repeats = (
-        reciprocal_timeline(read_table(spark, tables_dir, "call_events"))
-        .annotate(
-            last_from_low=so_far(F.max, F.when(~from_high, time_us)),
-            last_from_high=so_far(F.max, F.when(from_high, time_us)),
-        )
-        .where(follows_within(interval_seconds))
-        .rows()
-    )
-    reverse_us = F.when(from_high, F.col("last_from_low")).otherwise(F.col("last_from_high"))
+    call_events = read_table(spark, tables_dir, "call_events")
+    timeline = reciprocal_timeline(call_events, **last_call_measures(so_far))
+    repeats = timeline.where(follows_within(interval_seconds)).rows()
+    time_us, reverse_us = F.col("time_us"), last_call_from(~F.col("from_high"))
     return repeats.select(
         *event_columns(),
         F.timestamp_micros(reverse_us).alias("last_reverse_ts"),

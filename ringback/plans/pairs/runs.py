@@ -1,4 +1,4 @@
-"""Sequences of calls: bursts, redials and the wait for a call back."""
+"""Sequences of calls: bursts, redials, the wait for a call back, and calls passed on."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.defaults import INTERVAL_SECONDS
+from ringback.functions.times import is_under
 from ringback.operators.calls import (
     call_stamp,
+    directed_calls,
     follows_within,
     moment_timeline,
     number_on,
@@ -16,11 +18,14 @@ from ringback.operators.calls import (
     reciprocal_timeline,
     stamp_from_high,
     with_run_start,
+    without_placeholder,
     without_self_calls,
 )
+from ringback.operators.lookahead import least_ahead
 from ringback.operators.timeline import later
-from ringback.schemas import PAIR
+from ringback.schemas import NUMBERS, PAIR
 from ringback.sources.tables import read_table
+from ringback.sources.workspace import materialize
 
 
 def call_bursts(
@@ -57,8 +62,8 @@ def one_way_redials(
 ) -> DataFrame:
     """Find the callers who redial a number that never calls back, which the repeat rule ignores.
 
-    A redial comes under the interval after the previous call. ``longest_run`` is the most calls in a
-    row that are joined by such gaps.
+    A redial comes under the interval after the previous call. ``longest_run`` is the most calls in
+    a row that are joined by such gaps.
     """
 
     def per_pair(calls: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def one_way_redials(
 
 
 def callback_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find for every try when the other side next called, and how often the caller tried before that.
+    """Find for every try when the other side next called, and how many tries came between.
 
     A try is a distinct caller, callee and time. Without a callback the time and delay are null, and
     ``tries_until_callback`` counts all the later tries.
@@ -126,3 +131,30 @@ def callback_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("callback_us") - time_us).alias("delay_us"),
         "tries_until_callback",
     )
+
+
+def relayed_calls(spark: SparkSession, tables_dir: str, *, within_seconds: int = 60) -> DataFrame:
+    """Find the numbers that pass calls on: soon after being called, they dial a third number.
+
+    A relay lets two parties reach each other without ever forming a pair, so the repeat rule misses
+    them. A received try is ``relayed`` if the number's next try, under ``within_seconds`` later,
+    goes to someone other than the caller; of simultaneous next tries, that to the least number
+    counts.
+    """
+    call_events = without_placeholder(read_table(spark, tables_dir, "call_events"))
+    tries = materialize(
+        directed_calls(without_self_calls(call_events)).select(*NUMBERS, "time_us").distinct()
+    )
+    received = tries.withColumnRenamed("called_number", "phone_number")
+    placed = tries.withColumnRenamed("calling_number", "phone_number").withColumn(
+        "next_try", F.struct("time_us", "called_number")
+    )
+    prompt = is_under(F.col("next_try.time_us") - F.col("time_us"), within_seconds)
+    onward = F.col("next_try.called_number") != F.col("calling_number")
+    return (
+        least_ahead(received, placed, ["phone_number"], "next_try", inclusive=False)
+        .groupBy("phone_number")
+        .agg(F.count("*").alias("received"), F.count_if(prompt & onward).alias("relayed"))
+        .where(F.col("relayed") > 0)
+        .withColumn("relayed_share", F.col("relayed") / F.col("received"))
+    )

@@ -164,3 +164,35 @@ SELECT phone_number, count(*) FILTER (role = 'self') AS self_calls,
        make_timestamp(min(us)) AS first_ts, make_timestamp(max(us)) AS last_ts
 FROM sides GROUP BY ALL
 """
+
+RELAYS = f"""
+WITH {calls(table=SUBSCRIBER_ROWS)},
+tries AS (
+    SELECT DISTINCT calling_number, called_number, us FROM calls_paired
+    WHERE low_number <> high_number),
+placed AS (SELECT calling_number, us, min(called_number) AS called_number FROM tries GROUP BY ALL)
+SELECT got.called_number AS phone_number, count(*) AS received,
+       count(*) FILTER (onward.us - got.us < 60000000
+                        AND onward.called_number <> got.calling_number) AS relayed,
+       relayed / received AS relayed_share
+FROM tries got ASOF LEFT JOIN placed onward
+    ON onward.calling_number = got.called_number AND got.us < onward.us
+GROUP BY got.called_number HAVING relayed > 0
+"""
+
+WEEKLY_TURNOVER = f"""
+WITH {calls()},
+weeks AS (
+    SELECT low_number, high_number, date_trunc('week', call_date)::DATE AS week_start, count(*) AS n
+    FROM calls WHERE is_repeat GROUP BY ALL),
+judged AS (
+    SELECT *, week_start - (
+        SELECT max(old.week_start) FROM weeks old WHERE old.week_start < own.week_start
+        AND old.low_number = own.low_number AND old.high_number = own.high_number) AS days
+    FROM weeks own)
+SELECT week_start, count(*) FILTER (days IS NULL) AS new_pairs,
+       count(*) FILTER (days = 7) AS continuing_pairs,
+       count(*) FILTER (days > 7) AS returning_pairs, sum(n)::BIGINT AS repeats,
+       coalesce(sum(n) FILTER (days = 7), 0)::BIGINT AS repeats_of_continuing
+FROM judged GROUP BY ALL
+"""

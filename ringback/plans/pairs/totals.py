@@ -1,4 +1,4 @@
-"""Repeat calls added up by interval, day, service and pair."""
+"""Repeat calls added up by interval, day, service, pair and week."""
 
 from __future__ import annotations
 
@@ -12,11 +12,12 @@ from ringback.functions.times import is_under, utc_date
 from ringback.operators.calls import (
     follows_within,
     is_repeat,
+    last_call_from,
+    last_call_measures,
     number_on,
     pair_timeline,
     paired_calls,
     reciprocal_timeline,
-    with_same_way_gap,
     without_placeholder,
 )
 from ringback.operators.timeline import earlier
@@ -136,9 +137,11 @@ def repeats_without_echoes(
     *echo* comes under ``echo_seconds`` after the previous call of the same caller and callee.
     """
     time_us, echo = F.col("time_us"), F.col("echo")
+    same_way_gap_us = time_us - last_call_from(F.col("from_high"))
+    call_events = read_table(spark, tables_dir, "call_events")
     calls = (
-        with_same_way_gap(pair_timeline(paired_calls(read_table(spark, tables_dir, "call_events"))))
-        .with_columns(echo=is_under(F.col("same_way_gap_us"), echo_seconds).eqNullSafe(True))
+        pair_timeline(paired_calls(call_events), **last_call_measures(earlier))
+        .with_columns(echo=is_under(same_way_gap_us, echo_seconds).eqNullSafe(True))
         .annotate(last_clean_us=earlier(F.max, F.when(~echo, time_us)))
         .rows()
     )
@@ -150,3 +153,40 @@ def repeats_without_echoes(
         F.count_if(is_repeat(interval_seconds)).alias("repeats"),
         F.count_if(F.col("reciprocal") & ~echo & still_close).alias("clean_repeats"),
     )
+
+
+def weekly_repeat_pair_turnover(
+    spark: SparkSession, tables_dir: str, *, interval_seconds: int = INTERVAL_SECONDS
+) -> DataFrame:
+    """Tell by week whether repeats come from the same pairs as before or from fresh ones.
+
+    A pair with repeats in a UTC week, from Monday, is ``new`` if it never had any, ``continuing``
+    if it had some the week before, and else ``returning``. A standing watch list works only as far
+    as ``repeats_of_continuing`` covers the repeats.
+    """
+    week, previous_week = F.col("week_start"), F.col("previous_week")
+
+    def pair_weeks(repeats: DataFrame) -> DataFrame:
+        week_start = F.trunc(utc_date(F.col("time_us")), "week").alias("week_start")
+        return (
+            repeats.groupBy(*PAIR, week_start)
+            .agg(F.count("*").alias("repeats"))
+            .withColumn("previous_week", F.lag(week).over(Window.partitionBy(*PAIR).orderBy(week)))
+        )
+
+    days_since = F.datediff(week, previous_week)
+    return (
+        reciprocal_timeline(read_table(spark, tables_dir, "call_events"))
+        .where(follows_within(interval_seconds))
+        .rows(pair_weeks)
+        .groupBy(week)
+        .agg(
+            F.count_if(previous_week.isNull()).alias("new_pairs"),
+            F.count_if(days_since == 7).alias("continuing_pairs"),
+            F.count_if(days_since > 7).alias("returning_pairs"),
+            F.sum("repeats").alias("repeats"),
+            F.sum(F.when(days_since == 7, F.col("repeats")).otherwise(0)).alias(
+                "repeats_of_continuing"
+            ),
+        )
+    )

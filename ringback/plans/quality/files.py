@@ -10,7 +10,7 @@ from ringback.functions.paths import probe_name
 from ringback.functions.times import parse_epoch_text
 from ringback.operators.lookahead import least_ahead
 from ringback.operators.parsing import parse_lines, split_lines
-from ringback.operators.skew import spread_join
+from ringback.operators.skew import keep_keys, spread_join
 from ringback.operators.timeline import Timeline, so_far
 from ringback.schemas import RECORD
 from ringback.sources.tables import read_table
@@ -108,7 +108,7 @@ def content_fingerprints(lines: DataFrame) -> DataFrame:
         return settled
     unsettled = files.where(~F.col("dense")).select("file_path")
     ranked = (
-        Timeline.of(spread_join(lines, unsettled, ["file_path"], "semi"), ["file_path"], "line_no")
+        Timeline.of(keep_keys(lines, unsettled), ["file_path"], "line_no")
         .annotate(rank=so_far(F.sum, F.lit(1)))
         .rows()
     )
@@ -118,8 +118,8 @@ def content_fingerprints(lines: DataFrame) -> DataFrame:
 def late_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how long after its last record each extract arrived.
 
-    A file was ``overtaken`` if one of the same probe that starts later arrived earlier. Reports made
-    in between were then based on a history with a hole in it.
+    A file was ``overtaken`` if one of the same probe that starts later arrived earlier. Reports
+    made in between were then based on a history with a hole in it.
     """
     time_us = parse_epoch_text(field(F.col("fields"), 1))
     spans = (

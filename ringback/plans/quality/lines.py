@@ -5,13 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringback.defaults import INTERVAL_SECONDS
 from ringback.functions.lines import SEPARATOR, field, narrowed_fields
 from ringback.functions.numbers import normal_number
-from ringback.operators.parsing import counter_columns, is_good, parse_lines, split_lines
+from ringback.functions.times import utc_date
+from ringback.operators.calls import paired_calls, repeats_before_and_after
+from ringback.operators.parsing import (
+    counter_columns,
+    is_good,
+    is_wide,
+    narrow_wide_lines,
+    parse_lines,
+    split_lines,
+)
 from ringback.schemas import EXTRACT_LINES
 from ringback.sources.batch_table import BatchTable
 from ringback.sources.tables import read_table
-from ringback.sources.workspace import job_folder
+from ringback.sources.workspace import job_folder, materialize
 
 
 def ingest_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +99,7 @@ def repair_wide_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return (
         split_lines(read_table(spark, tables_dir, "extract_lines"))
-        .where(F.col("shape").isin("dropped_7", "dropped_8"))
+        .where(is_wide())
         .withColumn("kept", narrowed_fields(F.col("fields")))
         .select(
             "file_path",
@@ -99,3 +109,27 @@ def repair_wide_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.when(recovered, repaired).alias("repaired_line"),
         )
     )
+
+
+def repeats_gained_by_repair(
+    spark: SparkSession, tables_dir: str, *, interval_seconds: int = INTERVAL_SECONDS
+) -> DataFrame:
+    """Tell by day how many calls and repeats are missed because the loader drops wide lines.
+
+    Compares the well-typed lines of all extracts, with and without the repaired ones, by exact
+    pair. A recovered call can also turn other calls into repeats, so this shows whether repair
+    pays.
+    """
+    lines = narrow_wide_lines(read_table(spark, tables_dir, "extract_lines"))
+    records = parse_lines(lines).where("loadable")
+    calls = materialize(paired_calls(records, F.col("was_wide").alias("is_new")))
+    return (
+        repeats_before_and_after(calls, interval_seconds)
+        .groupBy(utc_date(F.col("time_us")).alias("call_date"))
+        .agg(
+            F.count_if(~F.col("is_new")).alias("calls"),
+            F.count_if("was_repeat").alias("repeats"),
+            F.count_if("is_new").alias("calls_gained"),
+            F.count_if(F.col("is_repeat") & ~F.col("was_repeat")).alias("repeats_gained"),
+        )
+    )

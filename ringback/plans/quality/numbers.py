@@ -17,13 +17,13 @@ from ringback.functions.times import is_under
 from ringback.operators.calls import complete_rows, follows_within
 from ringback.operators.groups import group_num, grouped_timeline
 from ringback.operators.parsing import is_good, split_lines
-from ringback.operators.timeline import earlier, overall
+from ringback.operators.timeline import overall
 from ringback.schemas import PAIR
 from ringback.sources.tables import read_table
 
 
 def normalize_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Map every raw spelling of a number on a good line to its normal form, with class and counts."""
+    """Map every raw number on a good line to its normal form, with its class and counts."""
     raw = F.col("number")
     return (
         _good_lines(spark, tables_dir)
@@ -43,8 +43,8 @@ def normalize_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def non_numeric_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the stored numbers that cannot be read as integers.
 
-    They have no sum-of-squares key, so the standard reports never flag their calls. That matters for
-    those with ``reciprocal_contacts``.
+    They have no sum-of-squares key, so the standard reports never flag their calls. That matters
+    for those with ``reciprocal_contacts``.
     """
     number = F.col("number")
     return (
@@ -96,12 +96,10 @@ def group_key_collisions(
     Firms with consecutive numbers collide most. ``repeats_in_group`` minus ``repeats_alone`` is how
     many of a pair's calls the standard reports flag only because of strangers' calls.
     """
-    timeline = (
-        grouped_timeline(complete_rows(read_table(spark, tables_dir, "call_events")))
-        .annotate(within=PAIR, previous_in_pair=earlier(F.max, "time_us"))
-        .annotate(pairs_in_group=overall(F.sum, F.col("previous_in_pair").isNull().cast("int")))
-        .where(F.col("pairs_in_group") > 1)
-    )
+    timeline = grouped_timeline(
+        complete_rows(read_table(spark, tables_dir, "call_events")),
+        pairs_in_group=overall(F.sum, F.col("previous_in_pair").isNull().cast("int")),
+    ).where(F.col("pairs_in_group") > 1)
     close_in_pair = is_under(F.col("time_us") - F.col("previous_in_pair"), interval_seconds)
     return timeline.rows(
         lambda rows: rows.groupBy(

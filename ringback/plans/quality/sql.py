@@ -70,6 +70,22 @@ SELECT file_path, line_no, len(f)::INT AS field_count, NOT list_contains(h, '')
 FROM six
 """
 
+DAILY_GAIN_FROM_REPAIR = f"""
+WITH repaired AS (SELECT repaired_line AS line_text FROM ({REPAIRED_LINES}) WHERE recovered),
+sound AS (WITH {parsed_lines()} SELECT {RECORD} FROM parsed WHERE good AND bad_field IS NULL),
+mended AS (
+    WITH {parsed_lines("repaired")} SELECT {RECORD} FROM parsed WHERE good AND bad_field IS NULL),
+together AS (SELECT * FROM sound UNION ALL SELECT * FROM mended),
+{calls("old_calls", "sound")}, {calls("new_calls", "together")},
+versions AS (
+    SELECT call_date, is_repeat, -1 AS sign FROM old_calls
+    UNION ALL SELECT call_date, is_repeat, 1 FROM new_calls)
+SELECT call_date, count(*) FILTER (sign < 0) AS calls,
+       count(*) FILTER (sign < 0 AND is_repeat) AS repeats, sum(sign)::BIGINT AS calls_gained,
+       sum(sign * is_repeat::INT)::BIGINT AS repeats_gained
+FROM versions GROUP BY ALL
+"""
+
 NUMBER_SPELLINGS = f"""
 WITH {_RAW_NUMBERS}
 SELECT raw AS raw_number, normal_number, number_class,

@@ -18,8 +18,9 @@ from ringback.operators.calls import (
     repeats_before_and_after,
     without_self_calls,
 )
+from ringback.operators.changes import marked_new
 from ringback.operators.loading import load_lines
-from ringback.operators.skew import spread_join
+from ringback.operators.skew import keep_keys
 from ringback.plans.ingest.captures import ingest_packets
 from ringback.plans.reports.requests import (
     REQUEST_KINDS,
@@ -86,14 +87,14 @@ def load_and_report_daily(
     store = CallStore(spark, store_dir, tables_dir)
     load_lines(store, read_table(spark, tables_dir, "extract_lines"))
 
-    calls = paired_calls(store.calls(), F.col("file_path").isNull().alias("is_old"))
+    calls = paired_calls(store.calls(), F.col("file_path").isNotNull().alias("is_new"))
     days = (
         repeats_before_and_after(calls, interval_seconds)
         .groupBy(utc_date(F.col("time_us")).alias("call_date"))
         .agg(
             F.count("*").alias("calls"),
             F.count_if("is_repeat").alias("repeats"),
-            F.count_if("is_old").alias("calls_before"),
+            F.count_if(~F.col("is_new")).alias("calls_before"),
             F.count_if("was_repeat").alias("repeats_before"),
         )
     )
@@ -137,11 +138,10 @@ def refresh_flags_after_load(
 
 def added_repeats(old: DataFrame, new: DataFrame, interval_seconds: int) -> DataFrame:
     """The calls that are repeats once the call rows ``new`` join ``old``, and were not before."""
-    old_calls = paired_calls(without_self_calls(old), F.lit(True).alias("is_old"))
-    new_calls = paired_calls(without_self_calls(new), F.lit(False).alias("is_old"))
-    touched = spread_join(old_calls, new_calls.select(*PAIR).distinct(), PAIR, "semi")
+    old_calls, new_calls = (paired_calls(without_self_calls(rows)) for rows in (old, new))
+    touched = keep_keys(old_calls, new_calls.select(*PAIR).distinct())
     return (
-        repeats_before_and_after(touched.unionByName(new_calls), interval_seconds)
+        repeats_before_and_after(marked_new(new_calls, touched), interval_seconds)
         .where(F.col("is_repeat") & ~F.col("was_repeat"))
-        .select(*event_columns(), (~F.col("is_old")).alias("is_new"))
+        .select(*event_columns(), "is_new")
     )

@@ -1,7 +1,8 @@
 """The main query and the three reports made from it.
 
 All apply the rule of ``ringback.operators.groups``: a call between numbers that call each other is
-flagged if it comes strictly under ``interval_seconds`` after the previous call of its group.
+flagged if it comes strictly under ``interval_seconds`` after the previous call of its group. With
+``exact_pairs``, unrelated pairs never share a group.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ def flag_reciprocal_calls(
     tables_dir: str,
     *,
     interval_seconds: int = INTERVAL_SECONDS,
+    exact_pairs: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """List the calls between numbers that call each other, flagging those that come too soon.
@@ -40,7 +42,7 @@ def flag_reciprocal_calls(
     written to the new folder ``output_dir`` as Parquet files that, taken by name, are in order of
     time and caller.
     """
-    events = grouped_timeline(read_table(spark, tables_dir, "call_events")).rows()
+    events = grouped_timeline(read_table(spark, tables_dir, "call_events"), exact_pairs).rows()
     # A global sort reads its input twice, the first time to choose its ranges.
     flagged = materialize(
         events.select(
@@ -57,10 +59,14 @@ def flag_reciprocal_calls(
 
 
 def count_repeat_calls(
-    spark: SparkSession, tables_dir: str, *, interval_seconds: int = INTERVAL_SECONDS
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    interval_seconds: int = INTERVAL_SECONDS,
+    exact_pairs: bool = False,
 ) -> DataFrame:
     """The ``count`` report: print how many calls are flagged, and return that as one row."""
-    timeline = grouped_timeline(read_table(spark, tables_dir, "call_events"))
+    timeline = grouped_timeline(read_table(spark, tables_dir, "call_events"), exact_pairs)
     count = timeline.where(follows_within(interval_seconds)).rows().count()
     print(count)
     return literal_table(spark, [(count,)], "repeat_calls bigint")
@@ -71,10 +77,11 @@ def export_repeat_calls(
     tables_dir: str,
     *,
     interval_seconds: int = INTERVAL_SECONDS,
+    exact_pairs: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The ``changedir`` report: write the flagged calls as comma-separated text to a new folder."""
-    timeline = grouped_timeline(read_table(spark, tables_dir, "call_events"))
+    timeline = grouped_timeline(read_table(spark, tables_dir, "call_events"), exact_pairs)
     flagged = timeline.where(follows_within(interval_seconds)).rows()
     return _export(flagged, job_folder(spark, output_dir, "repeat-calls"))
 
@@ -84,13 +91,14 @@ def export_calls_except_repeats(
     tables_dir: str,
     *,
     interval_seconds: int = INTERVAL_SECONDS,
+    exact_pairs: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The ``all`` report: write every distinct call that is not flagged to a new folder.
 
     That includes self-calls, one-way calls and calls with missing values.
     """
-    timeline = event_timeline(read_table(spark, tables_dir, "call_events"))
+    timeline = event_timeline(read_table(spark, tables_dir, "call_events"), exact_pairs)
     unflagged = timeline.where(~follows_within(interval_seconds)).rows()
     return _export(unflagged, job_folder(spark, output_dir, "calls-except-repeats"))
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.defaults import CAPTURE_FOLDER, INTERVAL_SECONDS
 from ringback.functions.packets import ATTEMPT_FIELDS, attempt_obstacles, field_text, occurrences
-from ringback.functions.paths import is_capture, probe_name
-from ringback.functions.times import SECOND_US, is_under, whole_units
-from ringback.operators.signalling import timed_packets
+from ringback.functions.paths import is_capture
+from ringback.functions.times import utc_date
+from ringback.operators.signalling import probe, timed_packets
+from ringback.operators.silences import silences
+from ringback.schemas import FRAME
 from ringback.sources.tables import read_table
 
 
@@ -46,31 +48,37 @@ def probe_silences(
     capture_folder: str = CAPTURE_FOLDER,
     interval_seconds: int = INTERVAL_SECONDS,
 ) -> DataFrame:
-    """Find the stretches of at least an interval in which a probe captured nothing.
+    """Find the stretches of an interval or more in which a probe captured nothing.
 
-    Repeats may have been missed there. No such stretch fits inside a period of the interval's
-    length, so only each period's first and last time leave the scan.
+    Repeats may have been missed there. Nothing is reported before a probe's first packet or after
+    its last.
     """
-    source, time_us = F.col("source_file"), F.col("time_us")
-    packets = read_table(spark, tables_dir, "packets").where(is_capture(source, capture_folder))
-    periods = (
+    captured = is_capture(F.col("source_file"), capture_folder)
+    packets = timed_packets(read_table(spark, tables_dir, "packets").where(captured))
+    return silences(packets.select(probe(), "time_us"), ["probe"], interval_seconds)
+
+
+def retransmitted_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count by probe and day the frames that equal another in their time and in every field.
+
+    ``copies_within_capture`` point to a mirrored port. ``copies_across_captures`` count the further
+    captures of the probe that hold a frame, and point to captures that overlap.
+    """
+    packets = read_table(spark, tables_dir, "packets")
+    content = F.to_json(F.struct(*packets.drop(*FRAME).columns))
+    day = ["probe", "frame_date"]
+    return (
         timed_packets(packets)
         .groupBy(
-            probe_name(source).alias("probe"),
-            whole_units(time_us, interval_seconds * SECOND_US).alias("period"),
+            probe(),
+            utc_date(F.col("time_us")).alias("frame_date"),
+            F.unhex(F.sha2(content, 256)).alias("digest"),
         )
-        .agg(F.min(time_us).alias("first_us"), F.max(time_us).alias("last_us"))
-    )
-    silence_us = F.col("first_us") - F.col("previous_us")
-    # However busy a probe is, it has one row per period here: 48 a day by default.
-    by_period = Window.partitionBy("probe").orderBy("period")
-    return (
-        periods.withColumn("previous_us", F.lag("last_us").over(by_period))
-        .where(~is_under(silence_us, interval_seconds))
-        .select(
-            "probe",
-            F.timestamp_micros("previous_us").alias("silent_from"),
-            F.timestamp_micros("first_us").alias("silent_until"),
-            silence_us.alias("silence_us"),
+        .agg(F.count("*").alias("frames"), F.count_distinct("source_file").alias("captures"))
+        .groupBy(day)
+        .agg(
+            F.sum("frames").alias("frames"),
+            F.sum(F.col("frames") - F.col("captures")).alias("copies_within_capture"),
+            F.sum(F.col("captures") - 1).alias("copies_across_captures"),
         )
     )

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.defaults import INTERVAL_SECONDS, RELEASE_WITHIN_SECONDS
 from ringback.functions.numbers import normal_number
 from ringback.functions.packets import cause_code, cause_piece, first_text, is_present
-from ringback.functions.times import is_under
+from ringback.functions.times import SECOND_US, is_under, utc_date
 from ringback.operators.lookahead import least_ahead
-from ringback.operators.signalling import call_attempts, release_reports, with_release
+from ringback.operators.signalling import call_attempts, probe, release_reports, with_release
 from ringback.schemas import FRAME, NUMBERS
 from ringback.sources.tables import read_table
 
 # Stands for a release cause that is missing or malformed, where causes are grouped.
 UNREADABLE_CAUSE = -1
 
+_SECONDS_TEXT = r"\A[0-9]{1,6}\z"
+
 
 def decode_release_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode every release cause in the packets into its seven-bit code.
@@ -47,7 +49,7 @@ def decode_release_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def call_outcomes(
     spark: SparkSession, tables_dir: str, *, within_seconds: int = RELEASE_WITHIN_SECONDS
 ) -> DataFrame:
-    """Match each call attempt with the time and cause of its release; both null if none was seen."""
+    """Match each call attempt with the time and cause of its release, if one was seen."""
     packets = read_table(spark, tables_dir, "packets")
     attempts = call_attempts(packets).select(*FRAME, "call_reference", "time_us")
     reports = release_reports(packets).withColumn("cause", cause_code(F.col("raw_cause")))
@@ -76,8 +78,7 @@ def redials_by_release_cause(
         .withColumn("calling_number", normal_number(F.col("raw_calling")))
         .withColumn("called_number", normal_number(F.col("raw_called")))
     )
-    cause = F.coalesce(cause_code(F.col("raw_cause")), F.lit(UNREADABLE_CAUSE))
-    reports = release_reports(between_numbers).select(*NUMBERS, "time_us", cause.alias("cause"))
+    reports = release_reports(between_numbers).select(*NUMBERS, "time_us", _cause_group())
     attempts = call_attempts(between_numbers).withColumn("next_try_us", F.col("time_us"))
 
     redialled = is_under(F.col("next_try_us") - F.col("time_us"), interval_seconds)
@@ -86,3 +87,60 @@ def redials_by_release_cause(
         .groupBy("cause")
         .agg(F.count("*").alias("reports"), F.count_if(redialled).alias("redialled"))
     )
+
+
+def ringing_by_release_cause(
+    spark: SparkSession, tables_dir: str, *, brief_seconds: int = 2
+) -> DataFrame:
+    """Tell for each release cause how long the calls had rung.
+
+    ``timed_reports`` have a readable ringing time. ``brief_rings`` ended within ``brief_seconds``:
+    many of them under a normal cause mean that callers ring once to be called back.
+    """
+    text, seconds = first_text("call_attempt_elapsed"), F.col("seconds")
+    return (
+        release_reports(read_table(spark, tables_dir, "packets"))
+        .withColumn("seconds", F.when(text.rlike(_SECONDS_TEXT), text.try_cast("int")))
+        .groupBy(_cause_group())
+        .agg(
+            F.count("*").alias("reports"),
+            F.count(seconds).alias("timed_reports"),
+            F.count_if(seconds <= brief_seconds).alias("brief_rings"),
+            (F.sum(seconds) / F.count(seconds)).alias("mean_seconds"),
+            F.max(seconds).alias("longest_seconds"),
+        )
+    )
+
+
+def orphan_release_reports(
+    spark: SparkSession, tables_dir: str, *, within_seconds: int = RELEASE_WITHIN_SECONDS
+) -> DataFrame:
+    """Count by probe and day the release reports whose attempt no probe captured.
+
+    Each orphan is a call that the call table lacks, so their share estimates the capture loss. An
+    attempt must have the report's call reference and lie at most ``within_seconds`` before it.
+    """
+    packets = read_table(spark, tables_dir, "packets")
+    time_us = F.col("time_us")
+    # With time running backwards, the next attempt is the latest earlier one.
+    backwards = (-time_us).alias("time_us")
+    reports = release_reports(packets).dropna(subset="call_reference")
+    reports = reports.select(
+        probe(), utc_date(time_us).alias("report_date"), "call_reference", backwards
+    )
+    attempts = call_attempts(packets).select(
+        "call_reference", backwards, (-time_us).alias("attempt_us")
+    )
+
+    has_attempt = F.col("attempt_us") - time_us <= within_seconds * SECOND_US
+    return (
+        least_ahead(reports, attempts, ["call_reference"], "attempt_us", inclusive=True)
+        .groupBy("probe", "report_date")
+        .agg(
+            F.count("*").alias("reports"), (F.count("*") - F.count_if(has_attempt)).alias("orphans")
+        )
+    )
+
+
+def _cause_group() -> Column:
+    return F.coalesce(cause_code(F.col("raw_cause")), F.lit(UNREADABLE_CAUSE)).alias("cause")

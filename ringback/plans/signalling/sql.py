@@ -8,6 +8,7 @@ from ringback.operators.sql import (
     SIGNALS,
     cause,
     elements,
+    micros,
     normal,
     probe,
 )
@@ -77,3 +78,44 @@ judged AS (
     FROM dialled r WHERE raw_cause IS NOT NULL)
 SELECT cause, count(*) AS reports, count(*) FILTER (again) AS redialled FROM judged GROUP BY ALL
 """
+
+RINGING_BY_CAUSE = f"""
+WITH {SIGNALS},
+rung AS (
+    SELECT coalesce({cause("raw_cause")}, -1) AS cause, CASE
+        WHEN regexp_full_match(raw_elapsed, '[0-9]{{1,6}}') THEN TRY_CAST(raw_elapsed AS INT)
+        END AS seconds
+    FROM reports)
+SELECT cause, count(*) AS reports, count(seconds) AS timed_reports,
+       count(*) FILTER (seconds <= 2) AS brief_rings, sum(seconds) / count(seconds) AS mean_seconds,
+       max(seconds) AS longest_seconds
+FROM rung GROUP BY ALL
+"""
+
+ORPHAN_REPORTS = f"""
+WITH {SIGNALS},
+judged AS (
+    SELECT {probe("source_file")} AS probe, make_timestamp(us)::DATE AS report_date, NOT EXISTS (
+        SELECT 1 FROM attempts a
+        WHERE a.call_reference = r.call_reference
+        AND r.us - a.us BETWEEN 0 AND {RELEASE_US}) AS lone
+    FROM reports r WHERE call_reference IS NOT NULL)
+SELECT probe, report_date, count(*) AS reports, count(*) FILTER (lone) AS orphans
+FROM judged GROUP BY ALL
+"""
+
+FRAME_COPIES = f"""
+WITH timed AS (
+    SELECT {probe("source_file")} AS probe,
+           make_timestamp({micros("time_epoch")})::DATE AS frame_date, * EXCLUDE (frame_number)
+    FROM packets WHERE frame_date IS NOT NULL),
+by_capture AS (SELECT DISTINCT * FROM timed),
+by_probe AS (SELECT DISTINCT * EXCLUDE (source_file) FROM timed)
+SELECT probe, frame_date, a.n AS frames, a.n - b.n AS copies_within_capture,
+       b.n - c.n AS copies_across_captures
+FROM (SELECT probe, frame_date, count(*) AS n FROM timed GROUP BY ALL) a
+JOIN (SELECT probe, frame_date, count(*) AS n FROM by_capture GROUP BY ALL) b
+    USING (probe, frame_date)
+JOIN (SELECT probe, frame_date, count(*) AS n FROM by_probe GROUP BY ALL) c
+    USING (probe, frame_date)
+"""

@@ -11,6 +11,11 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Iterations and micro-batches run the same stages over and over; let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -18,3 +23,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` add to those that ``spark-submit`` supplies."""
     merged = {**_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("ringback").config(map=merged).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, which the jobs take as their measure of width."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

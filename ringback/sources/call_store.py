@@ -45,6 +45,10 @@ class CallStore:
         """Every ledger row. The inherited ledger may name a file several times."""
         return self._with_inherited(self.ledger.read(), "load_ledger")
 
+    def recorded_files(self) -> DataFrame:
+        """The ``file_path`` of every file in the ledger, once."""
+        return self.ledger_entries().select("file_path").distinct()
+
     def rows_of(self, *labels: str) -> DataFrame:
         """The rows, with their ``file_path``, that were stored under the given labels."""
         return self.loaded.read_batch(*labels).drop("frame_number")
@@ -65,7 +69,7 @@ class CallStore:
             if label.startswith(FILE_LOAD) and label not in recorded:
                 log.warning("Recording the files of the interrupted load %s", label)
                 files = self.rows_of(label).select("file_path").distinct()
-                self.record_files(files.join(self.ledger_entries(), "file_path", "anti"), label)
+                self.record_files(files.join(self.recorded_files(), "file_path", "anti"), label)
 
     def _with_inherited(self, own: DataFrame, table: str) -> DataFrame:
         if self._tables_dir is None:

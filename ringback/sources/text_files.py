@@ -12,29 +12,33 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.functions.paths import EXTRACT_SUFFIX, file_name, path_in
+from ringback.session import shuffle_partitions
 from ringback.sources.filesystem import qualified, temporary_folder
 from ringback.sources.tables import MAX_BYTES_PER_BATCH
 
 ArrowTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+# How the ledger names a landed file: by a folder, or by a function of the file's name.
+LedgerNaming = str | Callable[[Column], Column]
+
 # Only a line feed ends a line; a carriage return is white space within it.
 _READ_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{EXTRACT_SUFFIX}"}
 
 
-def read_extracts(spark: SparkSession, folder: str, recorded_as: str) -> DataFrame:
-    """The ``file_path`` and ``line_text`` of every line of the ``*.txt`` files in ``folder``.
+def read_extracts(spark: SparkSession, folder: str, recorded_as: LedgerNaming) -> DataFrame:
+    """``file_path``, ``file_size`` and ``line_text`` for each line of the ``*.txt`` in ``folder``.
 
-    Files are named as lying in ``recorded_as``, so the ledger stays valid when the folder is
-    reached by another route.
+    Paths follow ``recorded_as`` and not ``folder``, so the ledger stays valid when the folder is
+    reached by another route. Spark passes over names that start with a dot or an underscore.
     """
     return _named_lines(spark.read.options(**_READ_OPTIONS).text(folder), recorded_as)
 
 
-def watch_extracts(spark: SparkSession, folder: str, recorded_as: str) -> DataFrame:
+def watch_extracts(spark: SparkSession, folder: str, recorded_as: LedgerNaming) -> DataFrame:
     """Like ``read_extracts``, as a stream in which each file comes whole, however old it is."""
     reader = spark.readStream.options(
         maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d", **_READ_OPTIONS
@@ -42,12 +46,26 @@ def watch_extracts(spark: SparkSession, folder: str, recorded_as: str) -> DataFr
     return _named_lines(reader.text(folder), recorded_as)
 
 
-def _named_lines(text: DataFrame, recorded_as: str) -> DataFrame:
+def has_doubled_files(lines: DataFrame) -> bool:
+    """Whether a micro-batch of ``watch_extracts`` holds more of some file than the file does.
+
+    If one new name has a pattern character such as ``[`` or ``*``, Spark's file stream reads all
+    the other files of that micro-batch twice.
+    """
+    read_bytes = F.sum(F.octet_length("line_text") + 1)
+    files = lines.groupBy("file_path", "file_size").agg(read_bytes.alias("read_bytes"))
+    return not files.where(F.col("read_bytes") > F.col("file_size") + 1).isEmpty()
+
+
+def _named_lines(text: DataFrame, recorded_as: LedgerNaming) -> DataFrame:
     # Spark reports names as in a URI, where a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(
-        path_in(recorded_as, name).alias("file_path"), F.col("value").alias("line_text")
+    path = recorded_as(name) if callable(recorded_as) else path_in(recorded_as, name)
+    lines = text.select(
+        path.alias("file_path"), "_metadata.file_size", F.col("value").alias("line_text")
     )
+    # Extracts are small. Left alone, each task would take a few dozen and write a tiny file.
+    return lines.coalesce(shuffle_partitions(text.sparkSession))
 
 
 def write_extracts(lines: DataFrame, order: str, files: DataFrame, folder: str) -> int:

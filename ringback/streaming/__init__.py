@@ -6,6 +6,7 @@ again with the same folder goes on where it stopped. By default a job ends once
 with ``poll_seconds`` it keeps running.
 
 No row is dropped for being late, so there are no watermarks and nothing may ever be forgotten.
-Spark's state store therefore holds only totals by key. What has to be known of single events lies in
-an ``EventLog`` on shared storage, of which a micro-batch reads only the times around its own rows.
+Spark's state store therefore holds only totals by key. What has to be known of single events lies
+in an ``EventLog`` on shared storage, of which a micro-batch reads only the times around its own
+rows.
 """

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from ringback.defaults import INTERVAL_SECONDS
 from ringback.functions.times import SECOND_US
 from ringback.operators.calls import directed_calls, with_run_start, without_self_calls
+from ringback.operators.changes import marked_new, merge_marked_copies
 from ringback.operators.timeline import Timeline, earlier
 from ringback.schemas import NUMBER_FIELDS, NUMBERS
 from ringback.sources.batch_table import DELETED, KeyedTable
 from ringback.sources.tables import stream_table
 from ringback.sources.workspace import job_folder, materialize
-from ringback.streaming.event_log import EventLog, Vicinity, marked_new, merge_marked_copies
+from ringback.streaming.event_log import EventLog, Vicinity
 from ringback.streaming.runner import run_stream
 
 BURSTS = f"{NUMBER_FIELDS}, start_us bigint, end_us bigint, tries bigint"
@@ -28,11 +29,11 @@ def stream_redial_bursts(
     output_dir: str | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the bursts in which one caller dials one number, and return those of ``min_tries`` or more.
+    """Keep the bursts in which one caller dials one number; return those of ``min_tries`` up.
 
-    A burst is a longest run of distinct times whose gaps are all under the interval. It is stored as
-    one row however long it gets. Short bursts are stored too, since a late try may extend them or
-    join two into one.
+    A burst is a longest run of distinct times whose gaps are all under the interval. It is stored
+    as one row however long it gets. Short bursts are stored too, since a late try may extend them
+    or join two into one.
     """
     folder = job_folder(spark, output_dir, "redial-bursts")
     table = KeyedTable(spark, f"{folder}/bursts", BURSTS, key=[*NUMBERS, "start_us"])
@@ -64,11 +65,13 @@ def stream_redial_bursts(
 def burst_changes(stored: DataFrame, new_tries: DataFrame, interval_seconds: int) -> DataFrame:
     """The bursts that new tries make or extend, and deletions of the stored ones that they absorb.
 
-    Under one key, ``end_us`` never falls from one version to the next. Reading only the versions that
-    overlap some times therefore never yields a stale one.
+    Under one key, ``end_us`` never falls from one version to the next. Reading only the versions
+    that overlap some times therefore never yields a stale one.
     """
     time_us = F.col("time_us")
-    single_tries = new_tries.select(*NUMBERS, time_us, time_us.alias("end_us"), F.lit(1).alias("tries"))
+    single_tries = new_tries.select(
+        *NUMBERS, time_us, time_us.alias("end_us"), F.lit(1).alias("tries")
+    )
     spans = materialize(marked_new(single_tries, stored.withColumnRenamed("start_us", "time_us")))
     timeline = (
         Timeline.of(spans, NUMBERS, "time_us")

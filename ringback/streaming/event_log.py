@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.functions.times import DAY_US, whole_units
+from ringback.operators.skew import keep_keys
 from ringback.sources.batch_table import BatchTable
 
 # A filter gets at most this many time ranges; the closest ones are joined to keep to it.
@@ -41,7 +42,9 @@ class Vicinity:
 
     def overlaps(self, start: Column, end: Column, unit_us: int = 1) -> Column:
         """Whether the span from ``start`` to ``end``, counted in ``unit_us``, meets a range."""
-        meets = [(end >= first // unit_us) & (start <= last // unit_us) for first, last in self.ranges]
+        meets = [
+            (end >= first // unit_us) & (start <= last // unit_us) for first, last in self.ranges
+        ]
         return reduce(operator.or_, meets, F.lit(False))
 
     def contains(self, time: Column, unit_us: int = 1) -> Column:
@@ -58,26 +61,17 @@ class EventLog:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.table = BatchTable(spark, path, f"{schema}, epoch_day int", partition_by=["epoch_day"])
 
-    def within(self, vicinity: Vicinity) -> DataFrame:
-        """The logged rows in a vicinity, copies included."""
+    def within(self, vicinity: Vicinity, keys: DataFrame | None = None) -> DataFrame:
+        """The logged rows in a vicinity, copies included; only those of ``keys``, if given."""
         rows = self.table.read()
-        if self.table.labels():
-            on_days = vicinity.contains(F.col("epoch_day"), DAY_US)
-            rows = rows.where(on_days & vicinity.contains(F.col("time_us")))
-        return rows.drop("epoch_day")
+        if not self.table.labels():
+            return rows.drop("epoch_day")
+        on_days = vicinity.contains(F.col("epoch_day"), DAY_US)
+        rows = rows.where(on_days & vicinity.contains(F.col("time_us"))).drop("epoch_day")
+        return rows if keys is None else keep_keys(rows, keys)
 
     def append(self, batch: DataFrame, label: str) -> None:
         """Log a micro-batch, once."""
-        self.table.append(batch.withColumn("epoch_day", whole_units(F.col("time_us"), DAY_US)), label)
-
-
-def marked_new(batch: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of both, with ``is_new`` true for those of the batch."""
-    return batch.withColumn("is_new", F.lit(True)).unionByName(
-        known.withColumn("is_new", F.lit(False))
-    )
-
-
-def merge_marked_copies(rows: DataFrame) -> DataFrame:
-    """Each of the ``marked_new`` rows once. It stays new only if no copy of it was known."""
-    return rows.groupBy(rows.drop("is_new").columns).agg(F.bool_and("is_new").alias("is_new"))
+        self.table.append(
+            batch.withColumn("epoch_day", whole_units(F.col("time_us"), DAY_US)), label
+        )

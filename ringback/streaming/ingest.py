@@ -12,12 +12,18 @@ from ringback.functions.paths import probe_name
 from ringback.functions.times import HOUR_US, floor_to, parse_epoch_text
 from ringback.operators.loading import load_lines
 from ringback.operators.parsing import counter_columns, is_good, parse_lines, split_lines
+from ringback.operators.skew import keep_keys
 from ringback.schemas import FRAME, RECORD
 from ringback.sources.batch_table import BatchTable, KeyedTable
 from ringback.sources.call_store import CallStore
 from ringback.sources.tables import stream_table
-from ringback.sources.text_files import watch_extracts
-from ringback.sources.workspace import job_folder
+from ringback.sources.text_files import (
+    LedgerNaming,
+    has_doubled_files,
+    read_extracts,
+    watch_extracts,
+)
+from ringback.sources.workspace import job_folder, materialize
 from ringback.streaming.runner import run_stream
 
 PACKET_QUARANTINE = "source_file string, frame_number bigint, status string, line_text string"
@@ -32,18 +38,26 @@ def watch_extract_folder(
     tables_dir: str | None,
     *,
     landing_dir: str,
-    extract_folder: str = EXTRACT_FOLDER,
+    recorded_as: LedgerNaming = EXTRACT_FOLDER,
     store_dir: str | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Load text extracts as they land in ``landing_dir``: each once, and wholly or not at all.
 
-    Files must be moved into the folder complete. Every micro-batch is an ordinary load, so the ledger
-    keeps a replayed one from doubling anything. Returns all rows that were loaded into the store.
+    Files must be moved into the folder complete. Every micro-batch is an ordinary load, so the
+    ledger keeps a replayed one from doubling anything. Returns all rows that were loaded into the
+    store.
     """
     store = CallStore(spark, store_dir, tables_dir)
-    lines = watch_extracts(spark, landing_dir, extract_folder)
-    run_stream(lines, lambda batch, _: load_lines(store, batch), store.path, "extracts", poll_seconds)
+
+    def load(lines: DataFrame, _: str) -> None:
+        if has_doubled_files(lines):
+            arrived = lines.select("file_path").distinct()
+            lines = materialize(keep_keys(read_extracts(spark, landing_dir, recorded_as), arrived))
+        load_lines(store, lines)
+
+    feed = watch_extracts(spark, landing_dir, recorded_as)
+    run_stream(feed, load, store.path, "extracts", poll_seconds)
     return store.loaded.read().select("file_path", *RECORD)
 
 
@@ -68,18 +82,24 @@ def stream_ingest_packets(
     loadable = F.col("loadable")
     status = F.when(loadable, "loaded").when(is_good(), "bad_type").otherwise("bad_shape")
     judged = parse_lines(lines).select(
-        *FRAME, status.alias("status"), F.when(~loadable, F.col("line_text")).alias("line_text"), *RECORD
+        *FRAME, status.alias("status"), F.when(
+            ~loadable, F.col("line_text")
+        ).alias("line_text"), *RECORD
     )
 
     def store_batch(batch: DataFrame, label: str) -> None:
         loaded = F.col("status") == "loaded"
-        store.loaded.append(batch.where(loaded).withColumnRenamed("source_file", "file_path"), label)
+        store.loaded.append(
+            batch.where(loaded).withColumnRenamed("source_file", "file_path"), label
+        )
         quarantine.append(batch.where(~loaded), label)
 
     run_stream(judged, store_batch, store.path, "packets", poll_seconds)
     streamed = store.loaded.read().dropna(subset="frame_number")
     return streamed.select(
-        F.col("file_path").alias("source_file"), "frame_number", F.lit("loaded").alias("status"), *RECORD
+        F.col("file_path").alias(
+            "source_file"
+        ), "frame_number", F.lit("loaded").alias("status"), *RECORD
     ).unionByName(quarantine.read().drop("line_text"), allowMissingColumns=True)
 
 

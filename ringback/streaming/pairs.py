@@ -10,20 +10,21 @@ from ringback.functions.times import SECOND_US
 from ringback.operators.calls import (
     CALL,
     CALL_FIELDS,
+    changing_pair_timeline,
     event_columns,
     follows_within,
     number_on,
-    pair_timeline,
     paired_calls,
     without_self_calls,
 )
-from ringback.operators.skew import spread_join
+from ringback.operators.changes import marked_new
+from ringback.operators.skew import keep_keys, spread_join
 from ringback.operators.timeline import so_far
 from ringback.schemas import EVENT, EVENT_FIELDS, PAIR, PAIR_FIELDS
 from ringback.sources.batch_table import DELETED, KeyedTable
 from ringback.sources.tables import stream_table
 from ringback.sources.workspace import job_folder, materialize
-from ringback.streaming.event_log import EventLog, Vicinity, marked_new, merge_marked_copies
+from ringback.streaming.event_log import EventLog, Vicinity
 from ringback.streaming.runner import run_stream
 
 RECIPROCAL_PAIRS = f"""
@@ -40,8 +41,8 @@ def stream_reciprocal_pairs(
 ) -> DataFrame:
     """Keep a table of the pairs that have called both ways: who opened, when, and since when both.
 
-    The state is two times per pair, the earliest of each direction. Copies cannot change them, and a
-    late row simply moves them. If both sides opened at once, the low number is the ``opener``.
+    The state is two times per pair, the earliest of each direction. Copies cannot change them, and
+    a late row simply moves them. If both sides opened at once, the low number is the ``opener``.
     """
     folder = job_folder(spark, output_dir, "reciprocal-pairs")
     table = KeyedTable(spark, f"{folder}/reciprocal_pairs", RECIPROCAL_PAIRS, key=PAIR)
@@ -111,12 +112,13 @@ class RepeatTracker:
     def merge(self, batch: DataFrame, label: str) -> None:
         """Take in a batch of calls in pair form."""
         pairs = self._touched_pairs(batch)
-        close = spread_join(self._newly_close(batch, pairs), pairs, PAIR)
+        close = spread_join(self._newly_close(batch, pairs.select(*PAIR)), pairs, PAIR)
         reciprocal, changed = F.bit_count("ways") == 2, F.col("ways") != F.col("ways_before")
-        turned = pairs.where(reciprocal & changed)
-        released = self._waiting.read(lambda rows: spread_join(rows, turned, PAIR, "semi"))
+        turned = pairs.where(reciprocal & changed).select(*PAIR)
+        released = self._waiting.read(lambda rows: keep_keys(rows, turned))
 
-        # Each table is written before those that it was computed from, so a replay finds them intact.
+        # Each table is written before those that it was computed from, so a replay finds them
+        # intact.
         self.repeats.upsert(
             released.unionByName(close.where(reciprocal).select(released.columns))
             .groupBy(*CALL)
@@ -141,12 +143,11 @@ class RepeatTracker:
 
     def _newly_close(self, batch: DataFrame, pairs: DataFrame) -> DataFrame:
         """The close calls that are new or have a new predecessor."""
-        nearby = self._log.within(Vicinity(batch, self._interval_seconds * SECOND_US))
-        calls = marked_new(batch, spread_join(nearby, pairs, PAIR, "semi"))
+        nearby = self._log.within(Vicinity(batch, self._interval_seconds * SECOND_US), pairs)
+        last_new = so_far(F.max, F.when(F.col("is_new"), F.col("time_us")))
         affected = F.col("last_new_us") >= F.col("previous_us")
         return materialize(
-            pair_timeline(calls, collapse=merge_marked_copies)
-            .annotate(last_new_us=so_far(F.max, F.when(F.col("is_new"), F.col("time_us"))))
+            changing_pair_timeline(marked_new(batch, nearby), last_new_us=last_new)
             .where(follows_within(self._interval_seconds) & affected)
             .rows()
             .select(*CALL, "previous_us")

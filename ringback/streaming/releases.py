@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from ringback.defaults import RELEASE_WITHIN_SECONDS
 from ringback.functions.packets import is_attempt, is_report
 from ringback.functions.times import SECOND_US
+from ringback.operators.changes import marked_new
 from ringback.operators.signalling import timed_packets, with_call_reference, with_release
 from ringback.schemas import FRAME
 from ringback.sources.batch_table import DELETED, KeyedTable
 from ringback.sources.tables import stream_table
 from ringback.sources.workspace import job_folder
-from ringback.streaming.event_log import EventLog, Vicinity, marked_new
+from ringback.streaming.event_log import EventLog, Vicinity
 from ringback.streaming.runner import run_stream
 
 _SIGNAL = ("call_reference", "time_us")
@@ -58,4 +59,6 @@ def stream_unreleased_calls(
         .where(F.col("call_reference").isNotNull() & (F.col("is_attempt") | F.col("is_report")))
     )
     run_stream(signals, settle, folder, "unreleased-calls", poll_seconds)
-    return table.read().select(*FRAME, "call_reference", F.timestamp_micros("time_us").alias("start_ts"))
+    return table.read().select(
+        *FRAME, "call_reference", F.timestamp_micros("time_us").alias("start_ts")
+    )

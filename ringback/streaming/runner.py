@@ -7,20 +7,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringback.session import shuffle_partitions
 from ringback.sources.workspace import materialize, scratch_scope
 
 Sink = Callable[[DataFrame, str], object]
 
-# State by pair outgrows the heap, so it is kept on disk unless the session says otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run_stream(rows: DataFrame, sink: Sink, folder: str, name: str, poll_seconds: int | None) -> None:
+def run_stream(
+    rows: DataFrame, sink: Sink, folder: str, name: str, poll_seconds: int | None
+) -> None:
     """Hand the new or changed rows of each micro-batch to ``sink``, until the stream ends.
 
     The sink also gets a label, which is the same when a micro-batch is replayed after a failure.
@@ -41,7 +38,7 @@ def run_stream(rows: DataFrame, sink: Sink, folder: str, name: str, poll_seconds
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    with _default_state_settings(rows.sparkSession):
+    with _default_settings(rows.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -50,11 +47,18 @@ def run_stream(rows: DataFrame, sink: Sink, folder: str, name: str, poll_seconds
 
 
 @contextmanager
-def _default_state_settings(spark: SparkSession) -> Iterator[None]:
+def _default_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need to hold only that long."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = {
+        # State by pair outgrows the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Spark would otherwise start one task for each new file, just to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark),
+    }
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -60,7 +60,8 @@ FROM windowed GROUP BY ALL HAVING count(*) >= 10
 
 RECIPROCAL_PAIRS = f"""
 WITH {calls()},
-firsts AS (SELECT calling_number AS a, called_number AS b, min(us) AS us FROM calls_paired GROUP BY ALL)
+firsts AS (
+    SELECT calling_number AS a, called_number AS b, min(us) AS us FROM calls_paired GROUP BY ALL)
 SELECT up.a AS low_number, up.b AS high_number,
        CASE WHEN up.us <= down.us THEN up.a ELSE up.b END AS opener,
        make_timestamp(least(up.us, down.us)) AS first_ts,

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.functions.numbers import PLACEHOLDER
-from ringback.functions.times import HOUR_US, SECOND_US, floor_to
+from ringback.functions.times import HOUR_US, SECOND_US, floor_to, whole_units
 from ringback.operators.calls import directed_calls
-from ringback.operators.skew import spread_join
+from ringback.operators.changes import marked_new, merge_marked_copies
+from ringback.operators.skew import keep_keys
 from ringback.schemas import CODE_FIELDS, NUMBER_FIELDS, NUMBERS
 from ringback.sources.batch_table import KeyedTable
 from ringback.sources.tables import stream_table
 from ringback.sources.workspace import job_folder
-from ringback.streaming.event_log import EventLog, Vicinity, marked_new, merge_marked_copies
+from ringback.streaming.event_log import EventLog, Vicinity
 from ringback.streaming.runner import run_stream
 
 LOGGED_CALLS = f"{NUMBER_FIELDS}, time_us bigint, {CODE_FIELDS}"
@@ -93,16 +94,15 @@ def stream_caller_rate_alerts(
     key = ["calling_number", "window_start"]
     table = KeyedTable(spark, f"{folder}/rate_alerts", RATE_ALERTS, key=key)
     log = EventLog(spark, f"{folder}/rate_alerts_log", LOGGED_CALLS)
+    window_us = window_seconds * SECOND_US
     window = F.window(
         F.timestamp_micros("time_us"), f"{window_seconds} seconds", f"{slide_seconds} seconds"
     )
 
     def restate(batch: DataFrame, label: str) -> None:
-        nearby = log.within(Vicinity(batch, window_seconds * SECOND_US))
-        callers = batch.select("calling_number").distinct()
-        known = spread_join(nearby, callers, ["calling_number"], "semi")
+        calls = marked_new(batch, log.within(Vicinity(batch, window_us)))
         windows = (
-            merge_marked_copies(marked_new(batch, known))
+            merge_marked_copies(_near_rush(calls, window_us, min_calls))
             .withColumn("window", window)
             .groupBy(*NUMBERS, F.col("window.start").alias("window_start"))
             .agg(F.bool_or("is_new").alias("is_new"), F.count("*").alias("calls"))
@@ -116,7 +116,25 @@ def stream_caller_rate_alerts(
         table.upsert(windows.where(F.col("is_new") & (F.col("calls") >= min_calls)), label)
         log.append(batch, label)
 
-    calls = directed_calls(stream_table(spark, tables_dir, "call_events"))
-    by_subscribers = calls.where(F.col("calling_number") != PLACEHOLDER)
+    feed = directed_calls(stream_table(spark, tables_dir, "call_events"))
+    by_subscribers = feed.where(F.col("calling_number") != PLACEHOLDER)
     run_stream(by_subscribers, restate, folder, "rate-alerts", poll_seconds)
     return table.read()
+
+
+def _near_rush(calls: DataFrame, window_us: int, min_calls: int) -> DataFrame:
+    """The calls that can be part of an alert, so that only these are copied into their windows.
+
+    Time is cut into blocks of a window's length. A window lies within two adjacent blocks, and if
+    it raises an alert, one of them holds at least half of its calls.
+    """
+    block = F.col("block")
+    blocked = calls.withColumn("block", whole_units(F.col("time_us"), window_us))
+    suspects = (
+        blocked.groupBy("calling_number", block)
+        .count()
+        .where(F.col("count") * 2 >= min_calls)
+        .select("calling_number", F.explode(F.sequence(block - 1, block + 1)).alias("block"))
+        .distinct()
+    )
+    return keep_keys(blocked, suspects).drop("block")
