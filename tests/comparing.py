@@ -21,17 +21,17 @@ def query(tables_dir: str, sql: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """A result as plain tuples, with timestamps as epoch microseconds."""
+    """A result as plain tuples, with timestamps as epoch microseconds and NaN as text."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [
         column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
     ]
-    return list(zip(*(column.to_pylist() for column in columns)))
+    return list(zip(*(map(_comparable, column.to_pylist()) for column in columns)))
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
@@ -54,6 +54,10 @@ def assert_matches_sql(result: DataFrame, tables_dir: str, sql: str) -> None:
         assert got[:-1] == wanted[:-1] and math.isclose(got[-1], wanted[-1]), f"{got} != {wanted}"
 
 
+def _comparable(value):
+    return "NaN" if isinstance(value, float) and math.isnan(value) else value
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))
