@@ -61,11 +61,11 @@ def numeric_value(number: Column) -> Column:
 
 
 def sum_of_squares(first: Column, second: Column) -> Column:
-    """The direction-free group key of the standard reports; null unless both are numeric.
+    """The direction-free group key of the standard reports, from two ``numeric_value``s.
 
     It is computed in doubles, so different pairs of numbers can share a key.
     """
-    a, b = numeric_value(first).cast("double"), numeric_value(second).cast("double")
+    a, b = first.cast("double"), second.cast("double")
     return a * a + b * b
 
 

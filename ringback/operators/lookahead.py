@@ -1,8 +1,7 @@
 """A forward as-of join that never pairs up the rows of a key.
 
 Questions and candidates are merged into one timeline, and each question takes the least value among
-the candidates after it. A range join would instead compare all of a busy key's rows with each
-other.
+the candidates after it. A range join would instead compare all of a busy key's rows pairwise.
 """
 
 from __future__ import annotations
@@ -14,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ringback.operators.skew import BusyKeys, find_busy_keys, spread_join
 from ringback.operators.timeline import Timeline, later
+from ringback.sources.workspace import materialize_measuring
 
+# Orders the rows of one time: questions have 0, and candidates come after or before them.
 _TURN = "_turn"
 
 
@@ -27,35 +28,27 @@ def least_ahead(
     candidate, and a null key matches nothing. To get the *next* candidate, use its time, or a
     struct that starts with its time, as the value.
     """
-    moment = [*key, "time_us"]
-    candidates = candidates.select(*moment, value).dropna(subset=list(key))
-    busy = find_busy_keys(questions.select(*key).union(candidates.select(*key)), key)
-    is_busy = busy.may_match()
-    answered = _answer(
-        questions.where(~is_busy), candidates.where(~is_busy), BusyKeys(
-            tuple(key)
-        ), value, inclusive
+    moment, is_question = [*key, "time_us"], F.col(_TURN) == 0
+    offers = candidates.select(*moment, value, F.lit(1 if inclusive else -1).alias(_TURN))
+    merged, size = materialize_measuring(
+        questions.withColumn(_TURN, F.lit(0)).unionByName(
+            offers.dropna(subset=list(key)), allowMissingColumns=True
+        ),
+        F.count("*"),
     )
-    if not busy:
-        return answered
 
-    # Retransmissions can pile any number of rows on one moment, so each moment is asked only once.
-    crowded = questions.where(is_busy)
-    best = candidates.where(is_busy).groupBy(moment).agg(F.min(value).alias(value))
-    answers = _answer(crowded.select(moment).distinct(), best, busy, value, inclusive)
-    return answered.unionByName(spread_join(crowded, answers, moment, "left"))
+    def answer(rows: DataFrame, busy: BusyKeys, columns: Sequence[str]) -> DataFrame:
+        timeline = Timeline.of(rows, key, "time_us", _TURN, busy=busy)
+        answered = timeline.annotate(_ahead=later(F.min, value)).where(is_question)
+        return answered.rows().select(*columns, F.col("_ahead").alias(value))
 
+    busy = find_busy_keys(merged, key, size)
+    ordinary = answer(merged.where(~busy.may_match()), BusyKeys(busy.key), questions.columns)
+    if not busy:
+        return ordinary
 
-def _answer(
-    questions: DataFrame, candidates: DataFrame, busy: BusyKeys, value: str, inclusive: bool
-) -> DataFrame:
-    merged = questions.withColumn(_TURN, F.lit(0)).unionByName(
-        candidates.withColumn(_TURN, F.lit(1 if inclusive else -1)), allowMissingColumns=True
-    )
-    return (
-        Timeline.of(merged, busy.key, "time_us", _TURN, busy=busy)
-        .annotate(_ahead=later(F.min, value))
-        .where(F.col(_TURN) == 0)
-        .rows()
-        .select(*questions.columns, F.col("_ahead").alias(value))
-    )
+    # Retransmissions can pile any number of rows on one moment, so each moment is asked only once.
+    crowded = merged.where(busy.may_match())
+    moments = crowded.groupBy(*moment, _TURN).agg(F.min(value).alias(value))
+    askers = crowded.where(is_question).select(questions.columns)
+    return ordinary.unionByName(spread_join(askers, answer(moments, busy, moment), moment, "left"))

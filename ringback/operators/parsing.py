@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringback.functions.columns import computed_once
 from ringback.functions.lines import (
     SEPARATOR,
     field,
@@ -44,7 +45,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     """Add the ``fields`` of ``line_text``, its ``shape``, ``raw_calling`` and ``raw_called``."""
     fields = F.col("fields")
     split = split_fields(F.col("line_text")).alias("fields")
-    return lines.select("*", _computed_once(split)).withColumns(
+    return lines.select("*", computed_once(split)).withColumns(
         {
             "shape": line_shape(fields),
             "raw_calling": field(fields, 2),
@@ -89,7 +90,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         split_lines(lines)
-        .select("*", _computed_once(*typed))
+        .select("*", computed_once(*typed))
         .withColumns(
             {
                 "calling_number": normal_number(F.col("raw_calling")),
@@ -110,8 +111,3 @@ def counter_columns() -> list[Column]:
         for kind in NUMBER_COUNTERS.values()
     ]
     return [count.alias(name) for name, count in zip(COUNTERS, [F.count("*"), *shapes, *classes])]
-
-
-def _computed_once(*columns: Column) -> Column:
-    """Columns as a generator's output; Spark redoes a plain column in every filter on it."""
-    return F.inline(F.array(F.struct(*columns)))

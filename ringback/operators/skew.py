@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringback.session import shuffle_partitions
@@ -24,7 +24,7 @@ DEFAULT_MIN_BUSY_ROWS = 50_000
 # The most keys that are listed in a plan, as 64-bit hashes.
 MAX_BUSY_KEYS = 4096
 
-# A busy key is divided into shares of which this many make an average shuffle partition.
+# A key is busy if it holds more than one share; this many make an average shuffle partition.
 SHARES_PER_PARTITION = 4
 
 # A set of keys is broadcast up to this measured size, which counts some overhead for each.
@@ -33,6 +33,7 @@ _BYTES_PER_ENTRY = 32
 
 LANE = "_lane"
 
+_LANES_PER_SHARE = 4
 _SAMPLED_ROWS_PER_BUSY_KEY = 100
 _SAMPLE_SEED = 11
 
@@ -41,13 +42,12 @@ _SAMPLE_SEED = 11
 class BusyKeys:
     """The values of the ``key`` columns that hold more rows than one task should get.
 
-    ``rows`` estimates their rows together, and ``lanes`` says into how many shares the largest
-    must be divided. ``complete`` is false if there were more such keys than can be listed.
+    In a join, each is divided into ``lanes`` parts. ``complete`` is false if there were more such
+    keys than can be listed.
     """
 
     key: tuple[str, ...]
     hashes: tuple[int, ...] = ()
-    rows: int = 0
     lanes: int = 1
     complete: bool = True
 
@@ -87,11 +87,6 @@ class BusyKeys:
         return self.spread(rows).join(self.replicate(lookup), self.join_columns, how).drop(LANE)
 
 
-def share_count(spark: SparkSession) -> int:
-    """Into how many shares a table's rows are divided at most."""
-    return SHARES_PER_PARTITION * shuffle_partitions(spark)
-
-
 def find_busy_keys(rows: DataFrame, key: Sequence[str], max_rows: float = math.inf) -> BusyKeys:
     """Sample ``rows`` for keys that hold more than one share of them.
 
@@ -113,13 +108,13 @@ def find_busy_keys(rows: DataFrame, key: Sequence[str], max_rows: float = math.i
         .orderBy(F.desc("rows"), "key_hash")
         .take(MAX_BUSY_KEYS + 1)
     )
-    share = max(min_rows, largest.pop(None, 0) / share_count(spark))
+    average_partition = largest.pop(None, 0) / shuffle_partitions(spark)
+    share = max(min_rows, average_partition / SHARES_PER_PARTITION)
     busy = {key_hash: size for key_hash, size in largest.items() if size >= share}
     return BusyKeys(
         key=tuple(key),
         hashes=tuple(busy),
-        rows=math.ceil(sum(busy.values())),
-        lanes=math.ceil(SHARES_PER_PARTITION * max(busy.values(), default=0) / share),
+        lanes=math.ceil(_LANES_PER_SHARE * max(busy.values(), default=0) / share),
         complete=len(busy) < MAX_BUSY_KEYS,
     )
 

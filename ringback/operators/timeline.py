@@ -20,13 +20,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ringback.operators.skew import BusyKeys, find_busy_keys, share_count
-from ringback.sources.workspace import materialize_measuring
+from ringback.operators.skew import BusyKeys, find_busy_keys
+from ringback.session import shuffle_partitions
+from ringback.sources.workspace import materialize, materialize_measuring
 
 Aggregate = Callable[[Column | str], Column]
 Step = Callable[[DataFrame], DataFrame]
 
 _SEGMENT = "_segment"
+_SEGMENTS_PER_PARTITION = 16
 _MAX_SEGMENTS = 32_768
 _SAMPLED_ROWS_PER_SEGMENT = 100
 _SAMPLE_SEED = 13
@@ -175,17 +177,14 @@ def annotate_segments(
 ) -> DataFrame:
     """``Timeline.annotate`` for the ``segmented`` rows alone."""
     segment = [*key, _SEGMENT]
-    outside = {name: f"_outside_{name}" for name in measures}
-    combined = {
-        name: _COMBINE[measure.aggregate](F.col(name), F.col(outside[name]))
-        for name, measure in measures.items()
-    }
-    return (
-        rows.withColumns(_windowed(measures, segment, order))
-        .join(_outside_segments(rows, key, measures).withColumnsRenamed(outside), segment, "left")
-        .withColumns(combined)
-        .drop(*outside.values())
-    )
+    carried = {name: f"_carried_{name}" for name in measures}
+    # Once stored, the summaries are broadcast if their size allows, and else joined by segment.
+    summaries = materialize(_carried_into_segments(rows, key, measures).withColumnsRenamed(carried))
+    local = {name: m for name, m in measures.items() if m.reach is not Reach.OVERALL}
+    results = {name: F.col(carried[name]) for name in measures}
+    for name, within_segment in _windowed(local, segment, order).items():
+        results[name] = _COMBINE[measures[name].aggregate](within_segment, results[name])
+    return rows.join(summaries, segment, "left").withColumns(results).drop(*carried.values())
 
 
 def _divide(
@@ -218,29 +217,24 @@ def _windowed(
     return {name: m.aggregate(m.value).over(windows[m.reach]) for name, m in measures.items()}
 
 
-def _outside_segments(
+def _carried_into_segments(
     rows: DataFrame, key: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    """For each segment, what the key's other segments contribute to each measure."""
+    """Each measure over the whole segments that all rows of a segment have within their reach."""
     totals = rows.groupBy(*key, _SEGMENT).agg(
         *(m.aggregate(m.value).alias(name) for name, m in measures.items())
     )
-    before = _window(key, [_SEGMENT], Reach.EARLIER)
-    after = _window(key, [_SEGMENT], Reach.LATER)
-
-    def outside(name: str, measure: Measure) -> Column:
-        total = measure.aggregate(name)
-        if measure.reach is Reach.OVERALL:
-            return _COMBINE[measure.aggregate](total.over(before), total.over(after))
-        return total.over(after if measure.reach is Reach.LATER else before)
-
-    return totals.withColumns({name: outside(name, measure) for name, measure in measures.items()})
+    of_totals = {
+        name: Measure(m.aggregate, name, Reach.EARLIER if m.reach is Reach.SO_FAR else m.reach)
+        for name, m in measures.items()
+    }
+    return totals.withColumns(_windowed(of_totals, key, [_SEGMENT]))
 
 
 def _cut(rows: DataFrame, position: str) -> DataFrame:
     """Number evenly filled ranges of the position. Null positions form the last segment."""
     stored, count = materialize_measuring(rows.drop(_SEGMENT), F.count("*"))
-    segments = min(share_count(rows.sparkSession), _MAX_SEGMENTS)
+    segments = min(_SEGMENTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SEGMENTS)
     fraction = min(1.0, segments * _SAMPLED_ROWS_PER_SEGMENT / max(count, 1))
     cuts = stored.sample(fraction, _SAMPLE_SEED).approxQuantile(
         position, [step / segments for step in range(1, segments)], 0.25 / segments

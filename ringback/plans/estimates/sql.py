@@ -1,4 +1,12 @@
-"""What the heavy-hitter job returns, in DuckDB SQL. The sketches are tested by their error."""
+"""The exact answers that the estimates are held against, in DuckDB SQL."""
+
+from ringback.operators.sql import SUBSCRIBER_ROWS, calls
+
+SORTED_GAPS_BY_HOUR = f"""
+WITH {calls(table=SUBSCRIBER_ROWS)}
+SELECT hour(make_timestamp(us)) AS hour_of_day, list(gap_us ORDER BY gap_us) AS gaps
+FROM calls WHERE reciprocal AND gap_us IS NOT NULL GROUP BY ALL
+"""
 
 HEAVY_ITEMS = """
 WITH known AS (

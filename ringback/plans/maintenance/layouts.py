@@ -13,6 +13,7 @@ from ringback.functions.times import epoch_micros, utc_date
 from ringback.operators.calls import without_self_calls
 from ringback.operators.groups import report_columns
 from ringback.schemas import CALL_EVENTS, CODES, EVENT_FIELDS, NUMBERS, PAIR
+from ringback.session import shuffle_partitions
 from ringback.sources.batch_table import BatchTable
 from ringback.sources.tables import read_table
 from ringback.sources.workspace import job_folder
@@ -67,11 +68,15 @@ def cluster_calls_by_pair(
     name = table_name or f"calls_by_pair_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
     call_events = read_table(spark, tables_dir, "call_events")
     slices = max(MIN_SLICES, math.ceil(call_events.count() / ROWS_PER_SLICE))
+    order = ["slice", *PAIR, "idp_recieved"]
     (
         call_events.select("*", *pair_columns())
         .withColumn("slice", _slice_of(F.col("low_number"), F.col("high_number"), slices))
-        .hint("rebalance", "slice")
-        .sortWithinPartitions("slice", *PAIR, "idp_recieved")
+        # The input partition divides even a mass of identical rows among several ranges.
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(spark), *order, "origin")
+        .drop("origin")
+        .sortWithinPartitions(*order)
         .writeTo(name)
         .using("parquet")
         .option("path", folder)

@@ -50,13 +50,13 @@ def predict_repeat_call(
         .annotate(
             last_from_low=earlier(F.max, F.when(F.col("low_called"), time_us)),
             last_from_high=earlier(F.max, F.when(F.col("high_called"), time_us)),
-            next_us=later(F.min, time_us),
         )
         .with_columns(gap_us=time_us - F.greatest("last_from_low", "last_from_high"))
         .annotate(
             moments=so_far(F.sum, F.lit(1)),
             close_moments=so_far(F.sum, follows_within(interval_seconds).cast("int")),
         )
+        .annotate(next_us=later(F.min, time_us))
         .rows()
         .select(*PAIR, time_us, followed.alias("followed"), *_named(history))
     )

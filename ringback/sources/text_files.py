@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.functions.paths import EXTRACT_SUFFIX, file_name, path_in
-from ringback.session import shuffle_partitions
 from ringback.sources.filesystem import qualified, temporary_folder
 from ringback.sources.tables import MAX_BYTES_PER_BATCH
 
@@ -61,11 +60,17 @@ def _named_lines(text: DataFrame, recorded_as: LedgerNaming) -> DataFrame:
     # Spark reports names as in a URI, where a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     path = recorded_as(name) if callable(recorded_as) else path_in(recorded_as, name)
-    lines = text.select(
-        path.alias("file_path"), "_metadata.file_size", F.col("value").alias("line_text")
+    # Gathers the many small files into full partitions, and keeps the splits of a large one apart.
+    return (
+        text.select(
+            path.alias("file_path"),
+            "_metadata.file_size",
+            "_metadata.file_block_start",
+            F.col("value").alias("line_text"),
+        )
+        .repartition("file_path", "file_block_start")
+        .drop("file_block_start")
     )
-    # Extracts are small. Left alone, each task would take a few dozen and write a tiny file.
-    return lines.coalesce(shuffle_partitions(text.sparkSession))
 
 
 def write_extracts(lines: DataFrame, order: str, files: DataFrame, folder: str) -> int:

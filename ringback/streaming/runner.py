@@ -40,15 +40,15 @@ def run_stream(
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
     with _default_settings(rows.sparkSession):
         query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 @contextmanager
 def _default_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need to hold only that long."""
+    """Fill in, while a stream runs, the settings that the session leaves open."""
     defaults = {
         # State by pair outgrows the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,

@@ -6,8 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from ringback.operators.sql import SUBSCRIBER_ROWS, calls
-from ringback.plans.estimates import sketches
+from ringback.plans.estimates import sketches, sql
 from tests.comparing import query, rows_of
 from tests.tables import call, number
 
@@ -39,11 +38,7 @@ def test_active_numbers_are_close_to_the_true_counts(spark, tables_dir, tmp_path
 
 
 def test_gap_quantiles_have_about_the_right_rank(spark, tables_dir):
-    exact = f"""
-        WITH {calls(table=SUBSCRIBER_ROWS)}
-        SELECT hour(make_timestamp(us)), list(gap_us ORDER BY gap_us) FROM calls
-        WHERE reciprocal AND gap_us IS NOT NULL GROUP BY ALL"""
-    gaps_by_hour = dict(rows_of(query(tables_dir, exact)))
+    gaps_by_hour = dict(rows_of(query(tables_dir, sql.SORTED_GAPS_BY_HOUR)))
     estimates = sorted(rows_of(sketches.approx_gap_quantiles(spark, tables_dir)))
 
     assert [row[:3] for row in estimates] == [

@@ -1,7 +1,10 @@
 """Every batch job whose result SQL can state, compared with that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from ringback.operators.skew import MIN_BUSY_ROWS_SETTING
 from ringback.plans.estimates import sketches
 from ringback.plans.estimates import sql as estimates_sql
 from ringback.plans.ingest import captures, extracts, landing
@@ -88,20 +91,35 @@ NEEDS_CAPTURES = {
     nightly.captures_to_reports,
 }
 
-pytestmark = pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
+
+def compare(spark, tables_dir, job):
+    assert_matches_sql(job(spark, tables_dir), tables_dir, SQL_OF[job])
 
 
-def test_on_sample_tables(spark, sample_tables, job):
-    assert_matches_sql(job(spark, sample_tables), sample_tables, SQL_OF[job])
+@pytest.fixture(scope="module", params=["sample_tables", "odd_tables", "empty_tables"])
+def tables(request):
+    return request.param
 
 
-def test_on_odd_rows_with_busy_keys(spark, odd_tables, small_keys_are_busy, job):
-    assert_matches_sql(job(spark, odd_tables), odd_tables, SQL_OF[job])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """The selected jobs' comparisons, run side by side since planning uses only one core."""
+    tables_dir, session = request.getfixturevalue(tables), spark.newSession()
+    if tables == "odd_tables":
+        session.conf.set(MIN_BUSY_ROWS_SETTING, 5)
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    jobs = [params["job"] for params in selected if params["tables"] == tables]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {job: pool.submit(compare, session, tables_dir, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_tables, job):
-    if job in NEEDS_CAPTURES:
+@pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, tables, job):
+    if tables == "empty_tables" and job in NEEDS_CAPTURES:
         with pytest.raises(captures.NoCapturesError):
-            job(spark, empty_tables)
+            comparisons[job].result()
     else:
-        assert_matches_sql(job(spark, empty_tables), empty_tables, SQL_OF[job])
+        comparisons[job].result()

@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 
 from ringback.defaults import CUT_OFF_DAY
-from ringback.functions.times import HOUR_US, WEEK_US, midnight_micros
-from ringback.operators.sql import INTERVAL_US, SIGNALS, SUBSCRIBER_ROWS, calls, probe
+from ringback.functions.times import WEEK_US, midnight_micros
+from ringback.plans.models import sql
 from ringback.plans.models.behaviour import score_unusual_pairs, segment_callers
 from ringback.plans.models.interval import fit_repeat_interval
 from ringback.plans.models.predictions import predict_reciprocation, predict_repeat_call
@@ -18,55 +18,13 @@ from tests.comparing import assert_matches_sql, query, rows_of
 from tests.tables import attempt, call, number
 
 CUT_OFF_US = midnight_micros(CUT_OFF_DAY)
-CALLS = f"""
-    WITH {calls("every_call", SUBSCRIBER_ROWS)},
-    calls AS (SELECT * FROM every_call WHERE low_number <> high_number)"""
-HOURLY_PACKETS = f"""
-    WITH {SIGNALS}, hourly AS (
-        SELECT {probe("source_file")} AS probe, us - us % {HOUR_US} AS us, count(*) AS packets
-        FROM signals WHERE us IS NOT NULL GROUP BY ALL)"""
 
 # For each model: its estimated column with the bounds of that, and SQL for the other columns.
 FACTS = {
-    predict_repeat_call: (
-        ("probability", 0, 1),
-        f"""{CALLS}
-        SELECT low_number, high_number, make_timestamp(us) AS ce_ts, coalesce(lead(us) OVER (
-            PARTITION BY low_number, high_number ORDER BY us) - us < {INTERVAL_US}, false)
-            AS followed
-        FROM calls WHERE us >= {CUT_OFF_US} GROUP BY low_number, high_number, us""",
-    ),
-    predict_reciprocation: (
-        ("probability", 0, 1),
-        f"""{CALLS}, ways AS (
-            SELECT calling_number, called_number, min(us) AS first_us,
-                   count(*) FILTER (us < {CUT_OFF_US}) AS calls_before
-            FROM calls GROUP BY ALL)
-        SELECT own.* EXCLUDE (first_us),
-               coalesce(back.first_us < {CUT_OFF_US + WEEK_US}, false) AS called_back
-        FROM ways own LEFT JOIN ways back
-            ON back.calling_number = own.called_number AND back.called_number = own.calling_number
-        WHERE own.calls_before > 0 AND coalesce(back.calls_before, 0) = 0""",
-    ),
-    segment_callers: (
-        ("segment", 0, 4),
-        f"""{CALLS}, spaced AS (
-            SELECT *, us - lag(us) OVER (
-                PARTITION BY calling_number, called_number ORDER BY us) AS since_us
-            FROM calls)
-        SELECT calling_number, count(*) AS calls, count(DISTINCT called_number) AS callees,
-               count(*) FILTER (since_us < {INTERVAL_US}) / count(*) AS redial_share,
-               count(DISTINCT called_number) FILTER (reciprocal) / callees AS returned_share
-        FROM spaced GROUP BY calling_number""",
-    ),
-    forecast_probe_traffic: (
-        ("forecast", 0, 1e6),
-        f"""{HOURLY_PACKETS}, hours AS (
-            SELECT DISTINCT probe, {CUT_OFF_US} + unnest(range(168)) * {HOUR_US} AS us
-            FROM hourly WHERE us < {CUT_OFF_US})
-        SELECT probe, make_timestamp(us) AS hour_start, coalesce(packets, 0) AS actual
-        FROM hours LEFT JOIN hourly USING (probe, us)""",
-    ),
+    predict_repeat_call: ("probability", 0, 1, sql.FOLLOWED_MOMENTS),
+    predict_reciprocation: ("probability", 0, 1, sql.ONE_WAY_PAIRS_AT_CUT_OFF),
+    segment_callers: ("segment", 0, 4, sql.CALLER_TRAITS),
+    forecast_probe_traffic: ("forecast", 0, 1e6, sql.PACKETS_IN_FORECAST_WEEK),
 }
 
 
@@ -94,9 +52,9 @@ def test_rows_and_known_columns(spark, request, job, tables):
     tables_dir = request.getfixturevalue(tables)
     if tables == "odd_tables":
         request.getfixturevalue("small_keys_are_busy")
-    (estimate, least, most), sql = FACTS[job]
+    estimate, least, most, facts = FACTS[job]
     result = job(spark, tables_dir)
-    assert_matches_sql(result.drop(estimate), tables_dir, sql)
+    assert_matches_sql(result.drop(estimate), tables_dir, facts)
     assert all(least <= value <= most for (value,) in rows_of(result.select(estimate)))
 
 
@@ -140,7 +98,7 @@ def test_callers_who_are_all_alike_share_one_segment(spark, make_tables):
 def test_the_forecast_beats_last_week_and_ignores_later_packets(spark, sample_tables, make_tables):
     hours = sorted(rows_of(forecast_probe_traffic(spark, sample_tables)))
     counts = {
-        row[:2]: row[2] for row in rows_of(query(sample_tables, f"{HOURLY_PACKETS} FROM hourly"))
+        row[:2]: row[2] for row in rows_of(query(sample_tables, sql.HOURLY_PACKETS))
     }
     own_error = sum((actual - forecast) ** 2 for *_, actual, forecast in hours)
     naive_error = sum((row[2] - counts.get((row[0], row[1] - WEEK_US), 0)) ** 2 for row in hours)
@@ -218,13 +176,6 @@ def test_planted_machines_are_among_the_most_unusual_pairs(spark, sample_tables,
 def test_every_reciprocal_pair_gets_a_score(spark, request, tables, small_keys_are_busy):
     tables_dir = request.getfixturevalue(tables)
     scores = score_unusual_pairs(spark, tables_dir)
-    assert_matches_sql(
-        scores.select("low_number", "high_number", "calls", "repeat_share", "turn_share"),
-        tables_dir,
-        f"""{CALLS}
-        SELECT low_number, high_number, count(*) AS calls,
-               count(*) FILTER (is_repeat) / count(gap_us) AS repeat_share,
-               count(*) FILTER (turned) / count(gap_us) AS turn_share
-        FROM calls WHERE reciprocal GROUP BY ALL""",
-    )
+    traits = scores.select("low_number", "high_number", "calls", "repeat_share", "turn_share")
+    assert_matches_sql(traits, tables_dir, sql.PAIR_TRAITS)
     assert all(0 <= row.score < math.inf for row in scores.collect())
