@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringback.sources.tables import literal_table
+from ringback.sources.literals import literal_table
 
 Features = Mapping[str, Column]
 

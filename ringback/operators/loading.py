@@ -90,6 +90,16 @@ def judge_files(
     return Load(label, report_path, report, totals, records)
 
 
+def rows_around(call_rows: DataFrame, records: DataFrame) -> DataFrame:
+    """The call rows that could equal one of the records: no nulls, and in one of their minutes.
+
+    Extracts usually cover far less time than the call table, so most of it need not be shuffled.
+    """
+    minute = F.rint(F.col("idp_recieved") / 60).alias("minute")
+    complete = call_rows.select(*RECORD, minute).dropna()
+    return keep_keys(complete, records.select(minute).distinct()).drop("minute")
+
+
 def _verdicts(parsed: DataFrame, files: DataFrame | None, skip: DataFrame | None) -> DataFrame:
     counted = parsed.groupBy("file_path").agg(
         *counter_columns(), F.count("bad_field").alias("ill_typed_lines")

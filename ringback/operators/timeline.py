@@ -120,8 +120,7 @@ class Timeline:
         """Arrange rows whose key is not null, keeping one of each set of identical rows."""
         ordinary, crowded = _divide(rows, key, None)
         segmented = None if crowded is None else _cut(crowded.distinct(), order[0])
-        # Copies are neighbours in the sort that the measures need anyway, so no hash table is
-        # built.
+        # Copies are neighbours in the sort that the measures need anyway; no hash table is built.
         others = [name for name in rows.columns if name not in (*key, *order)]
         in_order = Window.partitionBy(*key, *others).orderBy(*map(F.asc_nulls_last, order))
         is_first = F.row_number().over(in_order) == F.rank().over(in_order)
@@ -241,6 +240,5 @@ def _cut(rows: DataFrame, position: str) -> DataFrame:
     )
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     numbered = Bucketizer(splits=splits, inputCol=position, outputCol=_SEGMENT).transform(stored)
-    return numbered.withColumn(
-        _SEGMENT, F.coalesce(F.col(_SEGMENT).cast("int"), F.lit(len(splits)))
-    )
+    number = F.coalesce(F.col(_SEGMENT).cast("int"), F.lit(len(splits)))
+    return numbered.withColumn(_SEGMENT, number)

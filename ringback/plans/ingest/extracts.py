@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.defaults import EXTRACT_FOLDER
-from ringback.operators.loading import judge_files, load_lines
+from ringback.operators.loading import judge_files, load_lines, rows_around
 from ringback.operators.parsing import narrow_wide_lines
 from ringback.schemas import RECORD
 from ringback.sources.call_store import CallStore
@@ -17,7 +17,7 @@ from ringback.sources.workspace import materialize
 
 def load_extract_folder(
     spark: SparkSession,
-    tables_dir: str | None,
+    tables_dir: str,
     *,
     landing_dir: str,
     recorded_as: LedgerNaming = EXTRACT_FOLDER,
@@ -26,10 +26,9 @@ def load_extract_folder(
 ) -> DataFrame:
     """Load the text extracts in ``landing_dir``: each file once, and wholly or not at all.
 
-    Files that the ledger lists, under ``recorded_as``, are skipped with a warning, and rejected
-    files stay out of it so that they can be mended and loaded later. Without ``tables_dir`` the
-    store starts empty. With ``repair_wide``, lines of seven or eight fields are narrowed instead of
-    dropped. Returns the rows that this run appended.
+    Files that the ledger lists, under ``recorded_as``, are skipped with a warning. Rejected files
+    stay out of it, so that they can be mended and loaded later. With ``repair_wide``, lines of
+    seven or eight fields are narrowed instead of dropped. Returns the rows that this run appended.
     """
     store = CallStore(spark, store_dir, tables_dir)
     # Read once, so that the lines that are loaded are the very ones that were checked.
@@ -63,10 +62,9 @@ def reload_extracts_without_doubles(
     store = CallStore(spark, store_dir, tables_dir)
     load = judge_files(store, read_table(spark, tables_dir, "extract_lines"))
 
-    # One aggregation instead of an anti join, so that copies on both sides merge before the
-    # shuffle.
-    offered = load.records.withColumn("stored", F.lit(False))
-    stored = store.calls().select(*RECORD).dropna().withColumn("stored", F.lit(True))
+    offered = materialize(load.records).withColumn("stored", F.lit(False))
+    stored = rows_around(store.calls(), offered).withColumn("stored", F.lit(True))
+    # Not an anti join, so that the copies on both sides merge before the shuffle.
     missing = (
         offered.unionByName(stored, allowMissingColumns=True)
         .groupBy(*RECORD)

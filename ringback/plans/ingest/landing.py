@@ -79,7 +79,7 @@ def merge_markers_into_ledger(
         .agg(F.min("loaded_at").alias("loaded_at"))
     )
 
-    listed = read_table(spark, tables_dir, "load_ledger").groupBy("file_path").count()
+    listed = store.inherited("load_ledger").groupBy("file_path").count()
     origin = (
         F.when(F.col("marked").isNull(), "ledger")
         .when(F.col("count").isNull(), "marker")

@@ -9,7 +9,8 @@ from pyspark.sql.types import StringType, StructField
 from ringback.defaults import INTERVAL_SECONDS
 from ringback.functions.times import epoch_micros
 from ringback.operators.silences import silences
-from ringback.sources.tables import literal_table, read_table
+from ringback.sources.literals import literal_table
+from ringback.sources.tables import read_table
 
 
 def call_table_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:

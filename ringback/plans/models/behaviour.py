@@ -54,9 +54,13 @@ def segment_callers(
         )
     )
     sides = F.stack(
-        F.lit(
-            2
-        ), "low_number", "low_calls", "low_redials", "high_number", "high_calls", "high_redials"
+        F.lit(2),
+        "low_number",
+        "low_calls",
+        "low_redials",
+        "high_number",
+        "high_calls",
+        "high_redials",
     )
     returned = F.least("low_calls", "high_calls") > 0
     callers = materialize(

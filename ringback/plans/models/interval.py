@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ringback.functions.times import SECOND_US
 from ringback.operators.calls import reciprocal_timeline, without_placeholder
-from ringback.sources.tables import literal_table, read_table
+from ringback.sources.literals import literal_table
+from ringback.sources.tables import read_table
 
 MIN_GAPS = 100
 MIN_DEVIATION = 0.1

@@ -65,9 +65,10 @@ def predict_repeat_call(
     settled = moments.where(time_us <= cut_off_us - interval_seconds * SECOND_US)
     probability = fit_probability(settled, _stored(history), F.col("followed"))
     return moments.where(time_us >= cut_off_us).select(
-        *PAIR, F.timestamp_micros(time_us).alias("ce_ts"), "followed", probability.alias(
-            "probability"
-        )
+        *PAIR,
+        F.timestamp_micros(time_us).alias("ce_ts"),
+        "followed",
+        probability.alias("probability"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ringback.functions.lines import field
 from ringback.functions.paths import probe_name
 from ringback.functions.times import parse_epoch_text
+from ringback.operators.loading import rows_around
 from ringback.operators.lookahead import least_ahead
 from ringback.operators.parsing import parse_lines, split_lines
 from ringback.operators.skew import keep_keys, spread_join
@@ -29,7 +30,8 @@ def reconcile_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = read_table(spark, tables_dir, "extract_lines")
     records = materialize(parse_lines(lines).where("loadable").select("file_path", *RECORD))
-    stored = read_table(spark, tables_dir, "call_events").dropna().groupBy(*RECORD).count()
+    call_events = read_table(spark, tables_dir, "call_events")
+    stored = rows_around(call_events, records).groupBy(*RECORD).count()
     matches = (
         spread_join(records, stored, RECORD, "left")
         .groupBy("file_path")

@@ -31,7 +31,8 @@ from ringback.plans.reports.requests import (
 from ringback.schemas import EVENT_FIELDS, PAIR
 from ringback.sources.batch_table import BatchTable, KeyedTable, new_label
 from ringback.sources.call_store import CallStore
-from ringback.sources.tables import literal_table, read_table
+from ringback.sources.literals import literal_table
+from ringback.sources.tables import read_table
 
 DAILY_REPORT = """
     call_date date, calls bigint, repeats bigint, calls_before bigint, repeats_before bigint
@@ -117,7 +118,7 @@ def refresh_flags_after_load(
     ``is_new`` is false for an older call that the load turned into a repeat.
     """
     store = CallStore(spark, store_dir, tables_dir)
-    inherited = read_table(spark, tables_dir, "call_events")
+    inherited = store.inherited("call_events")
     repeats = BatchTable(
         spark, f"{store.path}/repeats_within_{interval_seconds}", f"{EVENT_FIELDS}, is_new boolean"
     )

@@ -22,7 +22,8 @@ from ringback.operators.groups import (
     grouped_timeline,
     report_columns,
 )
-from ringback.sources.tables import literal_table, read_table
+from ringback.sources.literals import literal_table
+from ringback.sources.tables import read_table
 from ringback.sources.workspace import job_folder, materialize
 
 log = logging.getLogger(__name__)

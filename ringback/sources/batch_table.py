@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringback.sources.filesystem import create_marker, list_names
-from ringback.sources.tables import literal_table
+from ringback.sources.literals import literal_table
 
 DELETED = "deleted"
 
@@ -106,7 +106,7 @@ class BatchTable:
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = f"{self._schema}, batch string"
         if not commits:
-            return literal_table(self.spark, [], schema).limit(0)
+            return literal_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*map(self._folder, commits))
         return rows.select(*(field.name for field in self._fields), "batch")

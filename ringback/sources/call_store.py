@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringback.schemas import CALL_EVENTS, LOAD_LEDGER
+from ringback.schemas import CALL_EVENTS, LOAD_LEDGER, TABLES
 from ringback.sources.batch_table import BatchTable, KeyedTable
-from ringback.sources.tables import read_table
+from ringback.sources.filesystem import exists
+from ringback.sources.literals import literal_table
 from ringback.sources.workspace import job_folder
 
 log = logging.getLogger(__name__)
@@ -21,29 +22,40 @@ LOADED_CALLS = f"file_path string, frame_number bigint, {CALL_EVENTS}"
 FILE_LOAD = "load"
 
 
+def holds_store(spark: SparkSession, folder: str) -> bool:
+    """Whether a ``CallStore`` has written to a folder."""
+    return any(exists(spark, f"{folder}/{table}/_commits") for table in ("calls", "ledger"))
+
+
 class CallStore:
     """A call table and its ledger in ``store_dir``; both are created by their first write.
 
-    With ``tables_dir``, the store continues the ``call_events`` and ``load_ledger`` found there.
-    These are read in place and are never copied or changed.
+    The store continues the ``call_events`` and ``load_ledger`` of ``tables_dir``, which are read in
+    place and never copied or changed. They may be missing only if that is the store's own folder.
     """
 
-    def __init__(
-        self, spark: SparkSession, store_dir: str | None, tables_dir: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, store_dir: str | None, tables_dir: str) -> None:
         self.spark = spark
         self.path = job_folder(spark, store_dir, "call-store")
         self.loaded = BatchTable(spark, f"{self.path}/calls", LOADED_CALLS)
         self.ledger = KeyedTable(spark, f"{self.path}/ledger", LOAD_LEDGER, key=["file_path"])
-        self._tables_dir = tables_dir
+        self._tables_dir = tables_dir.rstrip("/")
+
+    def inherited(self, name: str) -> DataFrame:
+        """The ``call_events`` or the ``load_ledger`` that the store started from."""
+        path = f"{self._tables_dir}/{name}.parquet"
+        if self._tables_dir == self.path and not exists(self.spark, path):
+            return literal_table(self.spark, [], TABLES[name])
+        return self.spark.read.schema(TABLES[name]).parquet(path)
 
     def calls(self) -> DataFrame:
         """Every call row with the ``file_path`` it was loaded from; null for inherited rows."""
-        return self._with_inherited(self.loaded.read(), "call_events")
+        inherited = self.inherited("call_events")
+        return self.loaded.read().unionByName(inherited, allowMissingColumns=True)
 
     def ledger_entries(self) -> DataFrame:
         """Every ledger row. The inherited ledger may name a file several times."""
-        return self._with_inherited(self.ledger.read(), "load_ledger")
+        return self.ledger.read().unionByName(self.inherited("load_ledger"))
 
     def recorded_files(self) -> DataFrame:
         """The ``file_path`` of every file in the ledger, once."""
@@ -70,9 +82,3 @@ class CallStore:
                 log.warning("Recording the files of the interrupted load %s", label)
                 files = self.rows_of(label).select("file_path").distinct()
                 self.record_files(files.join(self.recorded_files(), "file_path", "anti"), label)
-
-    def _with_inherited(self, own: DataFrame, table: str) -> DataFrame:
-        if self._tables_dir is None:
-            return own
-        inherited = read_table(self.spark, self._tables_dir, table)
-        return own.unionByName(inherited, allowMissingColumns=True)

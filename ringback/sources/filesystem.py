@@ -20,6 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at a path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     file_system, hadoop_path = _resolve(spark, folder)

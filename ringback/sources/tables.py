@@ -2,37 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ringback.schemas import TABLES
+from ringback.schemas import RECORD, TABLES
+from ringback.sources.call_store import CallStore, holds_store
 
-# The most input that one micro-batch takes on, so that a backlog is worked off in steps.
-MAX_BYTES_PER_BATCH = 64 * 1024**3
+# A micro-batch takes on at most so much input, so a backlog is worked off in steps, and no file is
+# passed over for its age.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 1024**3, "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
+    """Read an input table with its declared schema.
+
+    If ``tables_dir`` also serves as a store, the calls and the ledger include what was loaded.
+    """
+    if name in ("call_events", "load_ledger") and holds_store(spark, tables_dir):
+        store = CallStore(spark, tables_dir, tables_dir)
+        return store.calls().select(*RECORD) if name == "call_events" else store.ledger_entries()
     return spark.read.schema(TABLES[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of its files, with its declared schema."""
+    reader = spark.readStream.schema(TABLES[name]).options(**FILE_STREAM_OPTIONS)
     # A file stream wants a folder or a pattern; the braces also let the table be a single file.
-    return (
-        spark.readStream.schema(TABLES[name])
-        .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-        .option("maxFileAge", "36500d")
-        .parquet(f"{tables_dir}/{{{name}.parquet}}")
-    )
-
-
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few rows of constants, built in the JVM so that no Python worker has to serve them."""
-    row_type = StructType.fromDDL(schema)
-    structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
-    constants = F.array(*structs).cast(f"array<{row_type.simpleString()}>")
-    return spark.range(1, numPartitions=1).select(F.inline(constants))
+    return reader.parquet(f"{tables_dir}/{{{name}.parquet}}")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ringback.functions.paths import EXTRACT_SUFFIX, file_name, path_in
 from ringback.sources.filesystem import qualified, temporary_folder
-from ringback.sources.tables import MAX_BYTES_PER_BATCH
+from ringback.sources.tables import FILE_STREAM_OPTIONS
 
 ArrowTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -39,9 +39,7 @@ def read_extracts(spark: SparkSession, folder: str, recorded_as: LedgerNaming) -
 
 def watch_extracts(spark: SparkSession, folder: str, recorded_as: LedgerNaming) -> DataFrame:
     """Like ``read_extracts``, as a stream in which each file comes whole, however old it is."""
-    reader = spark.readStream.options(
-        maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d", **_READ_OPTIONS
-    )
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS, **_READ_OPTIONS)
     return _named_lines(reader.text(folder), recorded_as)
 
 

@@ -35,7 +35,7 @@ LINE_QUALITY = """
 
 def watch_extract_folder(
     spark: SparkSession,
-    tables_dir: str | None,
+    tables_dir: str,
     *,
     landing_dir: str,
     recorded_as: LedgerNaming = EXTRACT_FOLDER,
@@ -45,8 +45,7 @@ def watch_extract_folder(
     """Load text extracts as they land in ``landing_dir``: each once, and wholly or not at all.
 
     Files must be moved into the folder complete. Every micro-batch is an ordinary load, so the
-    ledger keeps a replayed one from doubling anything. Returns all rows that were loaded into the
-    store.
+    ledger keeps a replayed one from doubling anything. Returns all the store's loaded rows.
     """
     store = CallStore(spark, store_dir, tables_dir)
 
@@ -81,26 +80,23 @@ def stream_ingest_packets(
     lines = attempts.select(*FRAME, extract_line(ATTEMPT_FIELDS).alias("line_text"))
     loadable = F.col("loadable")
     status = F.when(loadable, "loaded").when(is_good(), "bad_type").otherwise("bad_shape")
-    judged = parse_lines(lines).select(
-        *FRAME, status.alias("status"), F.when(
-            ~loadable, F.col("line_text")
-        ).alias("line_text"), *RECORD
-    )
+    bad_line = F.when(~loadable, F.col("line_text")).alias("line_text")
+    judged = parse_lines(lines).select(*FRAME, status.alias("status"), bad_line, *RECORD)
 
     def store_batch(batch: DataFrame, label: str) -> None:
-        loaded = F.col("status") == "loaded"
-        store.loaded.append(
-            batch.where(loaded).withColumnRenamed("source_file", "file_path"), label
-        )
-        quarantine.append(batch.where(~loaded), label)
+        is_loaded = F.col("status") == "loaded"
+        calls = batch.where(is_loaded).withColumnRenamed("source_file", "file_path")
+        store.loaded.append(calls, label)
+        quarantine.append(batch.where(~is_loaded), label)
 
     run_stream(judged, store_batch, store.path, "packets", poll_seconds)
-    streamed = store.loaded.read().dropna(subset="frame_number")
-    return streamed.select(
-        F.col("file_path").alias(
-            "source_file"
-        ), "frame_number", F.lit("loaded").alias("status"), *RECORD
-    ).unionByName(quarantine.read().drop("line_text"), allowMissingColumns=True)
+    return (
+        store.loaded.read()
+        .dropna(subset="frame_number")
+        .withColumnRenamed("file_path", "source_file")
+        .select(*FRAME, F.lit("loaded").alias("status"), *RECORD)
+        .unionByName(quarantine.read().drop("line_text"), allowMissingColumns=True)
+    )
 
 
 def stream_line_quality(

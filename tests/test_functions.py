@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringback.functions import lines, numbers, packets, paths, times
-from ringback.sources.tables import literal_table
+from ringback.sources.literals import literal_table
 
 PLACEHOLDER = numbers.PLACEHOLDER
 

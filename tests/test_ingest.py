@@ -4,6 +4,7 @@ import logging
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ringback.plans.ingest.captures import (
     NoCapturesError,
@@ -17,6 +18,8 @@ from ringback.plans.ingest.extracts import (
     reload_extracts_without_doubles,
 )
 from ringback.plans.ingest.landing import merge_markers_into_ledger
+from ringback.plans.quality.files import reconcile_loads
+from ringback.plans.reports.standard import count_repeat_calls
 from ringback.schemas import RECORD
 from ringback.sources.call_store import CallStore
 from tests.comparing import assert_same_rows, rows_of
@@ -111,7 +114,7 @@ def test_a_rejected_file_can_be_mended_and_loaded_later(spark, tmp_path, store_d
 
     def load():
         return rows_of(
-            load_extract_folder(spark, None, landing_dir=str(landing), store_dir=store_dir)
+            load_extract_folder(spark, store_dir, landing_dir=str(landing), store_dir=store_dir)
         )
 
     assert load() == [("/extracts/a.txt", *call(1.0, 1, 2))]
@@ -124,12 +127,12 @@ def test_a_rejected_file_can_be_mended_and_loaded_later(spark, tmp_path, store_d
     assert load() == [("/extracts/b.txt", *call(3.0, 1, 2))]
     assert "Skipped 1 files" in caplog.text
     assert load() == []
-    assert ledger_names(CallStore(spark, store_dir)) == ["a.txt", "b.txt"]
+    assert ledger_names(CallStore(spark, store_dir, store_dir)) == ["a.txt", "b.txt"]
 
 
-def test_wide_lines_are_loaded_on_request(spark, tmp_path):
+def test_wide_lines_are_loaded_on_request(spark, empty_tables, tmp_path):
     (tmp_path / "a.txt").write_text(f"1.0,{number(1)},{number(2)},12,2,2,17\n")
-    loaded = load_extract_folder(spark, None, landing_dir=str(tmp_path), repair_wide=True)
+    loaded = load_extract_folder(spark, empty_tables, landing_dir=str(tmp_path), repair_wide=True)
     assert rows_of(loaded.drop("file_path")) == [call(1.0, 1, 2)]
 
 
@@ -161,6 +164,21 @@ def test_merged_markers_stop_a_second_load(spark, extracts, store_dir):
     first = rows_of(merge_markers_into_ledger(spark, extracts, store_dir=store_dir))
     second = rows_of(merge_markers_into_ledger(spark, extracts, store_dir=store_dir))
     assert_same_rows(second, first)
-    ledger = CallStore(spark, store_dir).ledger
+    ledger = CallStore(spark, store_dir, store_dir).ledger
     assert ledger.read_batch(ledger.labels()[-1]).isEmpty()
     assert load_pending_extracts(spark, extracts, store_dir=store_dir).count() == 2
+
+
+def test_other_jobs_see_what_was_loaded_into_the_tables_folder(spark, make_tables):
+    tables_dir = make_tables(
+        call_events=[call(1.0, 1, 2)], extract_lines=extract("/extracts/a.txt", line(2.0, 2, 1))
+    )
+    assert rows_of(count_repeat_calls(spark, tables_dir)) == [(0,)]
+    assert load_pending_extracts(spark, tables_dir, store_dir=tables_dir).count() == 2
+    assert rows_of(count_repeat_calls(spark, tables_dir)) == [(1,)]
+    assert reconcile_loads(spark, tables_dir).first().status == "complete"
+
+
+def test_a_mistyped_tables_folder_does_not_pass_for_an_empty_ledger(spark, tmp_path, store_dir):
+    with pytest.raises(AnalysisException, match="does not exist"):
+        CallStore(spark, store_dir, str(tmp_path / "mistyped")).recorded_files()

@@ -11,7 +11,7 @@ from ringback.plans.maintenance import layouts
 from ringback.plans.maintenance.pair_state import PAIR_STATE, merge_newer_calls, upsert_pair_state
 from ringback.schemas import CALL_EVENTS, PAIR
 from ringback.sources.batch_table import BatchTable, KeyedTable
-from ringback.sources.tables import literal_table
+from ringback.sources.literals import literal_table
 from tests.comparing import assert_same_rows, query, rows_of
 from tests.tables import call, number
 

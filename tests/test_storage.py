@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ringback.sources import batch_table, text_files
 from ringback.sources.batch_table import BatchTable, KeyedTable
-from ringback.sources.tables import literal_table
+from ringback.sources.literals import literal_table
 from ringback.sources.text_files import read_extracts, write_extracts
 from ringback.sources.workspace import materialize, scratch_scope, shared_root
 from tests.comparing import assert_same_rows, rows_of
@@ -85,9 +85,9 @@ def test_a_giant_file_is_written_in_pieces_and_comes_out_in_order(spark, tmp_pat
     place = F.col("id") * 7919 % 3000
     name = F.when(F.col("id") % 10 == 0, "/x/small é+%41.txt").otherwise("/x/giant.txt")
     lines = spark.range(3000).select(
-        name.alias("file_path"), place.alias("place"), F.format_string(
-            " %d\r", place
-        ).alias("line_text")
+        name.alias("file_path"),
+        place.alias("place"),
+        F.format_string(" %d\r", place).alias("line_text"),
     )
     names = ["empty.txt", "giant.txt", "small é+%41.txt"]
     files = some(*((f"/x/{name}",) for name in names), schema="file_path string")

@@ -5,8 +5,9 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ringback.sources import tables
 from ringback.sources.call_store import CallStore
+from ringback.sources.literals import literal_table
+from ringback.sources.tables import FILE_STREAM_OPTIONS
 from ringback.streaming import bursts, event_log, ingest, pairs, releases, sql, traffic
 from ringback.streaming.event_log import EventLog, Vicinity
 from tests import odd_rows
@@ -47,7 +48,7 @@ def test_catching_up_with_the_sample_tables(spark, sample_tables, job):
 def test_odd_rows_in_any_order_with_stops_and_crashes(
     spark, make_tables, tmp_path, monkeypatch, fail_commit, small_keys_are_busy, job
 ):
-    monkeypatch.setattr(tables, "MAX_BYTES_PER_BATCH", 1)
+    monkeypatch.setitem(FILE_STREAM_OPTIONS, "maxBytesPerTrigger", 1)
     source, expected, crash_points = STREAMS[job]
     rows, tables_dir = odd_rows.tables()[source], make_tables()
     folder = {"store_dir" if job is ingest.stream_ingest_packets else "output_dir": str(tmp_path)}
@@ -102,7 +103,7 @@ def test_landing_files_are_loaded_once_despite_a_crash(spark, tmp_path, fail_com
 
     def watch():
         loaded = ingest.watch_extract_folder(
-            spark, None, landing_dir=str(landing), store_dir=store_dir
+            spark, store_dir, landing_dir=str(landing), store_dir=store_dir
         )
         return [row[:2] for row in rows_of(loaded)]
 
@@ -119,20 +120,20 @@ def test_landing_files_are_loaded_once_despite_a_crash(spark, tmp_path, fail_com
     with pytest.raises(StreamingQueryException, match="made-up"):
         watch()
     assert_same_rows(watch(), [*first, ("/extracts/b.txt", 4.0), ("/extracts/b [2].txt", 5.0)])
-    assert CallStore(spark, store_dir).ledger_entries().count() == 3
+    assert CallStore(spark, store_dir, store_dir).ledger_entries().count() == 3
 
 
 def test_a_vicinity_covers_its_batch_with_few_ranges(spark, monkeypatch):
     monkeypatch.setattr(event_log, "MAX_RANGES", 3)
     times = [day * DAY_US + Random(day).randrange(DAY_US) for day in (0, 500, 501, 503, 900, 902)]
-    batch = tables.literal_table(spark, [(at,) for at in times], "time_us bigint")
+    batch = literal_table(spark, [(at,) for at in times], "time_us bigint")
     spans = [(times[0], times[0]), (times[1], times[3]), (times[4], times[5])]
     assert Vicinity(batch, 10).ranges == [(first - 10, last + 10) for first, last in spans]
 
 
 def test_the_log_is_read_only_around_a_batch(spark, tmp_path):
     def at(*times):
-        return tables.literal_table(spark, [(time,) for time in times], "time_us bigint")
+        return literal_table(spark, [(time,) for time in times], "time_us bigint")
 
     log = EventLog(spark, str(tmp_path), "time_us bigint")
     log.append(at(5, DAY_US - 11, DAY_US - 10, DAY_US + 10, 9 * DAY_US), "first")
