@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,7 +19,7 @@ Features = Mapping[str, Column]
 _WEIGHT_DECIMALS = 6
 
 # A feature that varies less than this is constant, up to floating-point error.
-_LEAST_DEVIATION = 1e-12
+_LEAST_VARIANCE = 1e-10
 
 _CLUSTERING_SEED = 19
 
@@ -42,19 +43,20 @@ def fit_probability(examples: DataFrame, features: Features, label: Column) -> C
     return 1 / (1 + F.exp(-margin))
 
 
-def standardized(rows: DataFrame, features: Features) -> dict[str, Column]:
+def standardized(rows: DataFrame, features: Features, weight: Column | float = 1.0) -> Features:
     """The features in standard deviations from their mean over ``rows``; a constant one is 0."""
-    moments = rows.agg(
-        *(
-            F.struct(F.avg(value), F.stddev_pop(value)).alias(name)
-            for name, value in features.items()
-        )
-    ).first()
+
+    def weighted_mean(value: Column) -> Column:
+        return F.sum(value * weight) / F.sum(F.lit(weight))
+
+    moments = [
+        F.array(weighted_mean(value), weighted_mean(value**2)) for value in features.values()
+    ]
     scaled = {}
-    for name, value in features.items():
-        mean, deviation = moments[name]
-        varies = deviation is not None and deviation > _LEAST_DEVIATION
-        scaled[name] = (value - mean) / deviation if varies else F.lit(0.0)
+    for (name, value), (mean, mean_square) in zip(features.items(), rows.agg(*moments).first()):
+        variance = 0.0 if mean is None else mean_square - mean**2
+        varies = variance > _LEAST_VARIANCE
+        scaled[name] = (value - mean) / math.sqrt(variance) if varies else F.lit(0.0)
     return scaled
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ringback.operators.parsing import COUNTERS, counter_columns, parse_lines
@@ -23,6 +23,11 @@ log = logging.getLogger(__name__)
 
 VERDICTS = ("accepted", "rejected", "skipped")
 
+_WARNINGS = {
+    "skipped": "Skipped %d files that are already loaded, such as %s; all are listed in %s",
+    "rejected": "Rejected %d files with ill-typed lines, such as %s; all are listed in %s",
+}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -79,14 +84,12 @@ def judge_files(
     parsed = parse_lines(lines)
     verdicts = _verdicts(parsed, files, skip)
     report_path = f"{store.path}/load_reports/{label}"
-    totals = _write_report(verdicts, report_path)
+    totals, accepted_bytes = _report(verdicts, report_path)
     report = store.spark.read.schema(verdicts.schema).parquet(report_path)
 
     rows = parsed.where("loadable").select("file_path", *RECORD)
     accepted = report.where(F.col("verdict") == "accepted").select("file_path")
-    records = keep_keys(rows, accepted, size=totals.pop("accepted_path_bytes"))
-
-    _log_findings(totals, report_path)
+    records = keep_keys(rows, accepted, size=accepted_bytes)
     return Load(label, report_path, report, totals, records)
 
 
@@ -115,26 +118,27 @@ def _verdicts(parsed: DataFrame, files: DataFrame | None, skip: DataFrame | None
     )
 
 
-def _write_report(verdicts: DataFrame, path: str) -> dict[str, int]:
-    verdict = F.col("verdict")
-    path_bytes = F.when(verdict == "accepted", key_bytes("file_path"))
+def _report(verdicts: DataFrame, path: str) -> tuple[dict[str, int], int]:
+    """Store and log the verdicts. Gives their totals and the size of the accepted paths."""
+
+    def only(name: str, value: Column) -> Column:
+        return F.when(F.col("verdict") == name, value)
+
+    examined = F.col("verdict") != "skipped"
     observation = Observation()
-    verdicts.observe(
+    observed = verdicts.observe(
         observation,
-        *(F.count_if(verdict == name).alias(name) for name in VERDICTS),
-        *(F.sum(F.when(verdict != "skipped", F.col(name))).alias(name) for name in COUNTERS),
-        F.sum(path_bytes).alias("accepted_path_bytes"),
-    ).write.parquet(path)
-    return {name: total or 0 for name, total in observation.get.items()}
-
-
-def _log_findings(totals: dict[str, int], report_path: str) -> None:
-    if totals["skipped"]:
-        log.warning(
-            "Skipped %d files that are already loaded; see %s", totals["skipped"], report_path
-        )
-    if totals["rejected"]:
-        log.warning(
-            "Rejected %d files with ill-typed lines; see %s", totals["rejected"], report_path
-        )
+        *(F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS),
+        *(F.sum(F.when(examined, F.col(name))).alias(name) for name in COUNTERS),
+        *(F.min(only(name, F.col("file_path"))).alias(f"first_{name}") for name in _WARNINGS),
+        F.sum(only("accepted", key_bytes("file_path"))).alias("accepted_bytes"),
+    )
+    observed.write.parquet(path)
+
+    found = observation.get
+    totals = {name: found[name] or 0 for name in (*VERDICTS, *COUNTERS)}
+    for name, warning in _WARNINGS.items():
+        if totals[name]:
+            log.warning(warning, totals[name], found[f"first_{name}"], path)
     log.info("Load totals: %s", ", ".join(f"{name}={total}" for name, total in totals.items()))
+    return totals, found["accepted_bytes"] or 0

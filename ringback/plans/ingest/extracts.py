@@ -9,9 +9,10 @@ from ringback.defaults import EXTRACT_FOLDER
 from ringback.operators.loading import judge_files, load_lines, rows_around
 from ringback.operators.parsing import narrow_wide_lines
 from ringback.schemas import RECORD
+from ringback.sources.batch_table import new_label
 from ringback.sources.call_store import CallStore
 from ringback.sources.tables import read_table
-from ringback.sources.text_files import LedgerNaming, read_extracts
+from ringback.sources.text_files import LedgerNaming, read_extracts, read_markers
 from ringback.sources.workspace import materialize
 
 
@@ -26,17 +27,26 @@ def load_extract_folder(
 ) -> DataFrame:
     """Load the text extracts in ``landing_dir``: each file once, and wholly or not at all.
 
-    Files that the ledger lists, under ``recorded_as``, are skipped with a warning. Rejected files
-    stay out of it, so that they can be mended and loaded later. With ``repair_wide``, lines of
-    seven or eight fields are narrowed instead of dropped. Returns the rows that this run appended.
+    A file is skipped with a warning if the ledger lists it under ``recorded_as``, or if a hidden
+    marker lies beside it. Rejected files stay out of the ledger, so that they can be mended and
+    loaded later. With ``repair_wide``, lines of seven or eight fields are narrowed instead of
+    dropped. Returns the rows that this run appended.
     """
     store = CallStore(spark, store_dir, tables_dir)
+    adopt_markers(store, landing_dir, recorded_as)
     # Read once, so that the lines that are loaded are the very ones that were checked.
     lines = materialize(read_extracts(spark, landing_dir, recorded_as))
     load = load_lines(store, narrow_wide_lines(lines) if repair_wide else lines)
     return store.rows_of(load.label)
 
 
+def adopt_markers(store: CallStore, landing_dir: str, recorded_as: LedgerNaming) -> None:
+    """Enter in the ledger the files that an older loader has marked in ``landing_dir``."""
+    marked = read_markers(store.spark, landing_dir, recorded_as)
+    if marked is not None:
+        store.record_missing(marked, new_label("markers"))
+
+
 def load_pending_extracts(
     spark: SparkSession, tables_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
@@ -81,6 +91,5 @@ def reload_extracts_without_doubles(
     inserted = spark.read.schema(missing.schema).parquet(report_path)
 
     store.store_rows(inserted, load.label)
-    unrecorded = load.files_with("accepted").join(store.recorded_files(), "file_path", "anti")
-    store.record_files(unrecorded, load.label)
+    store.record_missing(load.files_with("accepted"), load.label)
     return inserted

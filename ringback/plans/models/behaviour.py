@@ -24,8 +24,11 @@ from ringback.schemas import PAIR
 from ringback.sources.tables import read_table
 from ringback.sources.workspace import materialize
 
-# A pair's oddities get half their weight at this many gaps; with fewer, chance explains them.
-_HALF_WEIGHT_GAPS = 10
+# A pair's traits are taken half seriously at this many gaps.
+_HALF_CONFIDENCE_GAPS = 10
+
+# Gaps that differ by less than about this fraction are all equally like clockwork.
+_LEAST_SPREAD = 0.05
 
 
 def segment_callers(
@@ -55,12 +58,8 @@ def segment_callers(
     )
     sides = F.stack(
         F.lit(2),
-        "low_number",
-        "low_calls",
-        "low_redials",
-        "high_number",
-        "high_calls",
-        "high_redials",
+        *("low_number", "low_calls", "low_redials"),
+        *("high_number", "high_calls", "high_redials"),
     )
     returned = F.least("low_calls", "high_calls") > 0
     callers = materialize(
@@ -92,12 +91,13 @@ def score_unusual_pairs(
     interval_seconds: int = INTERVAL_SECONDS,
     night_hours: Sequence[int] = (0, 1, 2, 3, 4),
 ) -> DataFrame:
-    """Score reciprocal pairs by how unusual they are, so that analysts see the worst first.
+    """Score reciprocal pairs by how unusual their timing and turn-taking are, the worst first.
 
-    Six traits are measured in standard deviations above the average pair: ``heavy`` traffic,
-    ``rapid`` repeats, ``clockwork`` gaps, ``ping_pong`` turn-taking, ``one_sided`` calling and
-    ``nocturnal`` calling (in the UTC ``night_hours``). The score is the length of that vector,
-    damped for pairs with few calls. ``main_reason`` is its largest part, null if none stands out.
+    Five traits are measured in standard deviations above the usual: ``rapid`` repeats,
+    ``clockwork`` gaps, ``ping_pong`` turn-taking, ``one_sided`` calling and ``nocturnal`` calling
+    (in the UTC ``night_hours``). The score is the length of that vector, and ``main_reason`` its
+    largest part, if any. A pair with few calls shows any trait by chance, so it is scored down and
+    has little say in what is usual. Calls with the placeholder are left out.
     """
     call_events = without_placeholder(read_table(spark, tables_dir, "call_events"))
     pairs = materialize(
@@ -113,22 +113,24 @@ def score_unusual_pairs(
         )
     )
     traits = {
-        "heavy": F.log("calls"),
         "rapid": F.col("repeat_share"),
-        "clockwork": -F.col("log_gap_spread"),
+        "clockwork": -F.log(F.col("log_gap_spread") + _LEAST_SPREAD),
         "ping_pong": F.col("turn_share"),
         "one_sided": F.col("imbalance"),
-        "nocturnal": F.col("night_share"),
-    }
-    excesses = {
-        name: F.greatest(value, F.lit(0.0)) for name, value in standardized(pairs, traits).items()
+        "nocturnal": F.sqrt("night_share"),
     }
     gaps = F.col("calls") - 1
-    score = F.sqrt(sum(F.col(name) ** 2 for name in traits)) * gaps / (gaps + _HALF_WEIGHT_GAPS)
+    confidence = gaps / (gaps + _HALF_CONFIDENCE_GAPS)
+    deviations = standardized(pairs, traits, weight=confidence**2)
+    excesses = {name: F.greatest(value, F.lit(0.0)) for name, value in deviations.items()}
+
+    score = confidence * F.sqrt(sum(F.col(name) ** 2 for name in traits))
     largest = F.nullifzero(F.greatest(*traits))
     main_reason = F.coalesce(*(F.when(F.col(name) == largest, name) for name in traits))
-    return pairs.withColumns(excesses).select(
-        *pairs.columns, score.alias("score"), main_reason.alias("main_reason")
+    return (
+        pairs.withColumns(excesses)
+        .select(*pairs.columns, score.alias("score"), main_reason.alias("main_reason"))
+        .orderBy(F.desc("score"), *PAIR)
     )
 
 

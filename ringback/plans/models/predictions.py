@@ -1,4 +1,7 @@
-"""Predicting what a pair will do next. Nothing from the cut-off on is learnt from."""
+"""Predicting what a pair will do next.
+
+Nothing from the cut-off on is learnt from. Self-calls and calls with the placeholder are left out.
+"""
 
 from __future__ import annotations
 

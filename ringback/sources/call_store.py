@@ -74,11 +74,14 @@ class CallStore:
         entries = files.select("file_path", F.current_timestamp().alias("loaded_at"))
         self.ledger.upsert(entries, label)
 
+    def record_missing(self, files: DataFrame, label: str) -> None:
+        """Like ``record_files``, but leave the entries that the ledger has as they are."""
+        self.record_files(files.join(self.recorded_files(), "file_path", "anti"), label)
+
     def recover(self) -> None:
         """Finish the loads that stopped after storing their rows but before recording the files."""
         recorded = set(self.ledger.labels())
         for label in self.loaded.labels():
             if label.startswith(FILE_LOAD) and label not in recorded:
                 log.warning("Recording the files of the interrupted load %s", label)
-                files = self.rows_of(label).select("file_path").distinct()
-                self.record_files(files.join(self.recorded_files(), "file_path", "anti"), label)
+                self.record_missing(self.rows_of(label).select("file_path").distinct(), label)

@@ -11,12 +11,12 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringback.functions.paths import EXTRACT_SUFFIX, file_name, path_in
-from ringback.sources.filesystem import qualified, temporary_folder
+from ringback.functions.paths import EXTRACT_SUFFIX, file_name, marked_name, path_in
+from ringback.sources.filesystem import any_match, qualified, temporary_folder
 from ringback.sources.tables import FILE_STREAM_OPTIONS
 
 ArrowTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -54,14 +54,37 @@ def has_doubled_files(lines: DataFrame) -> bool:
     return not files.where(F.col("read_bytes") > F.col("file_size") + 1).isEmpty()
 
 
+def read_markers(spark: SparkSession, folder: str, recorded_as: LedgerNaming) -> DataFrame | None:
+    """The ``file_path`` of each extract that a hidden ``.NAME`` marks as loaded, if any does."""
+    if not any_match(spark, f"{folder}/.*{EXTRACT_SUFFIX}"):
+        return None
+    file_system, location = _arrow_location(spark, folder)
+
+    def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = file_system.get_file_info(FileSelector(location))
+        yield pa.record_batch({"name": [entry.base_name for entry in entries]})
+
+    name = F.col("name")
+    return (
+        spark.range(1, numPartitions=1)
+        .mapInArrow(list_folder, "name string")
+        .where(name.startswith(".") & name.endswith(EXTRACT_SUFFIX))
+        .select(_ledger_path(marked_name(name), recorded_as))
+    )
+
+
+def _ledger_path(name: Column, recorded_as: LedgerNaming) -> Column:
+    path = recorded_as(name) if callable(recorded_as) else path_in(recorded_as, name)
+    return path.alias("file_path")
+
+
 def _named_lines(text: DataFrame, recorded_as: LedgerNaming) -> DataFrame:
     # Spark reports names as in a URI, where a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    path = recorded_as(name) if callable(recorded_as) else path_in(recorded_as, name)
     # Gathers the many small files into full partitions, and keeps the splits of a large one apart.
     return (
         text.select(
-            path.alias("file_path"),
+            _ledger_path(name, recorded_as),
             "_metadata.file_size",
             "_metadata.file_block_start",
             F.col("value").alias("line_text"),

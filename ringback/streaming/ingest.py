@@ -13,6 +13,7 @@ from ringback.functions.times import HOUR_US, floor_to, parse_epoch_text
 from ringback.operators.loading import load_lines
 from ringback.operators.parsing import counter_columns, is_good, parse_lines, split_lines
 from ringback.operators.skew import keep_keys
+from ringback.plans.ingest.extracts import adopt_markers
 from ringback.schemas import FRAME, RECORD
 from ringback.sources.batch_table import BatchTable, KeyedTable
 from ringback.sources.call_store import CallStore
@@ -48,6 +49,7 @@ def watch_extract_folder(
     ledger keeps a replayed one from doubling anything. Returns all the store's loaded rows.
     """
     store = CallStore(spark, store_dir, tables_dir)
+    adopt_markers(store, landing_dir, recorded_as)
 
     def load(lines: DataFrame, _: str) -> None:
         if has_doubled_files(lines):

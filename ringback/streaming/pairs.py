@@ -134,9 +134,10 @@ class RepeatTracker:
     def _touched_pairs(self, batch: DataFrame) -> DataFrame:
         way = F.when(F.col("from_high"), 2).otherwise(1)
         seen = batch.groupBy(*PAIR).agg(F.bit_or(way).alias("seen"))
+        known = self._directions.read(lambda rows: keep_keys(rows, seen.select(*PAIR)))
         before = F.zeroifnull("ways")
         return materialize(
-            seen.join(self._directions.read(), list(PAIR), "left").select(
+            seen.join(known, list(PAIR), "left").select(
                 *PAIR, before.alias("ways_before"), before.bitwiseOR(F.col("seen")).alias("ways")
             )
         )

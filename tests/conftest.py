@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
             # Far from UTC and with summer time, so that a dependence on the zone would show.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.stage.maxConsecutiveAttempts": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         }

@@ -182,3 +182,12 @@ def test_other_jobs_see_what_was_loaded_into_the_tables_folder(spark, make_table
 def test_a_mistyped_tables_folder_does_not_pass_for_an_empty_ledger(spark, tmp_path, store_dir):
     with pytest.raises(AnalysisException, match="does not exist"):
         CallStore(spark, store_dir, str(tmp_path / "mistyped")).recorded_files()
+
+
+def test_a_file_with_a_marker_beside_it_is_not_loaded(spark, empty_tables, tmp_path, caplog):
+    for name in ("marked.txt", "plain.txt"):
+        (tmp_path / name).write_text(line(1.0, 1, 2))
+    (tmp_path / ".marked.txt").touch()
+    loaded = load_extract_folder(spark, empty_tables, landing_dir=str(tmp_path))
+    assert rows_of(loaded.select("file_path")) == [("/extracts/plain.txt",)]
+    assert "such as /extracts/marked.txt" in caplog.text

@@ -179,3 +179,12 @@ def test_every_reciprocal_pair_gets_a_score(spark, request, tables, small_keys_a
     traits = scores.select("low_number", "high_number", "calls", "repeat_share", "turn_share")
     assert_matches_sql(traits, tables_dir, sql.PAIR_TRAITS)
     assert all(0 <= row.score < math.inf for row in scores.collect())
+
+
+def test_a_quiet_machine_stands_out_by_its_timing_alone(spark, sample_tables, make_tables):
+    random = Random(8)
+    noon = CUT_OFF_US / 1e6 + 12 * 3600
+    daily = [call(noon - 86400 * n + random.random(), *random.sample([0, 1], 2)) for n in range(25)]
+    rows = rows_of(query(sample_tables, "FROM call_events")) + daily
+    worst = score_unusual_pairs(spark, make_tables(call_events=rows)).take(3)
+    assert (number(0), "clockwork") in [(row.low_number, row.main_reason) for row in worst]
