@@ -30,9 +30,8 @@ def find_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(
-                import_module(module.name), inspect.isfunction
-            ):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            for name, function in functions:
                 parameters = inspect.getfullargspec(function).args
                 if not name.startswith("_") and parameters == ["spark", "tables_dir"]:
                     jobs[name] = function

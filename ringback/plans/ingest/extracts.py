@@ -86,10 +86,7 @@ def reload_extracts_without_doubles(
         .where(~F.col("stored"))
         .drop("stored")
     )
-    report_path = f"{load.report_path}-records"
-    missing.write.parquet(report_path)
-    inserted = spark.read.schema(missing.schema).parquet(report_path)
-
+    inserted = materialize(missing)
     store.store_rows(inserted, load.label)
     store.record_missing(load.files_with("accepted"), load.label)
     return inserted

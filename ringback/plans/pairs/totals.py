@@ -175,6 +175,7 @@ def weekly_repeat_pair_turnover(
         )
 
     days_since = F.datediff(week, previous_week)
+    continued_repeats = F.when(days_since == 7, F.col("repeats")).otherwise(0)
     return (
         reciprocal_timeline(read_table(spark, tables_dir, "call_events"))
         .where(follows_within(interval_seconds))
@@ -185,8 +186,6 @@ def weekly_repeat_pair_turnover(
             F.count_if(days_since == 7).alias("continuing_pairs"),
             F.count_if(days_since > 7).alias("returning_pairs"),
             F.sum("repeats").alias("repeats"),
-            F.sum(F.when(days_since == 7, F.col("repeats")).otherwise(0)).alias(
-                "repeats_of_continuing"
-            ),
+            F.sum(continued_repeats).alias("repeats_of_continuing"),
         )
     )

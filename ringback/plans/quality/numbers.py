@@ -101,10 +101,9 @@ def group_key_collisions(
         pairs_in_group=overall(F.sum, F.col("previous_in_pair").isNull().cast("int")),
     ).where(F.col("pairs_in_group") > 1)
     close_in_pair = is_under(F.col("time_us") - F.col("previous_in_pair"), interval_seconds)
+    pair = ["group_id", *PAIR, group_num().alias("group_num"), "pairs_in_group"]
     return timeline.rows(
-        lambda rows: rows.groupBy(
-            "group_id", *PAIR, group_num().alias("group_num"), "pairs_in_group"
-        ).agg(
+        lambda rows: rows.groupBy(*pair).agg(
             F.count("*").alias("calls"),
             F.count_if(close_in_pair).alias("repeats_alone"),
             F.count_if(follows_within(interval_seconds)).alias("repeats_in_group"),
@@ -118,9 +117,8 @@ def _good_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _both_sides(calling: str, called: str) -> Column:
     """Two rows for a call, one from each side: ``number``, ``other`` and ``placed``."""
-    return F.stack(F.lit(2), calling, called, F.lit(True), called, calling, F.lit(False)).alias(
-        "number", "other", "placed"
-    )
+    sides = F.stack(F.lit(2), calling, called, F.lit(True), called, calling, F.lit(False))
+    return sides.alias("number", "other", "placed")
 
 
 def _role_counts() -> list[Column]:

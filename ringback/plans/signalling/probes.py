@@ -66,7 +66,6 @@ def retransmitted_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     packets = read_table(spark, tables_dir, "packets")
     content = F.to_json(F.struct(*packets.drop(*FRAME).columns))
-    day = ["probe", "frame_date"]
     return (
         timed_packets(packets)
         .groupBy(
@@ -75,7 +74,7 @@ def retransmitted_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.unhex(F.sha2(content, 256)).alias("digest"),
         )
         .agg(F.count("*").alias("frames"), F.count_distinct("source_file").alias("captures"))
-        .groupBy(day)
+        .groupBy("probe", "frame_date")
         .agg(
             F.sum("frames").alias("frames"),
             F.sum(F.col("frames") - F.col("captures")).alias("copies_within_capture"),

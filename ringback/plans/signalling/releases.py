@@ -121,24 +121,20 @@ def orphan_release_reports(
     attempt must have the report's call reference and lie at most ``within_seconds`` before it.
     """
     packets = read_table(spark, tables_dir, "packets")
-    time_us = F.col("time_us")
     # With time running backwards, the next attempt is the latest earlier one.
-    backwards = (-time_us).alias("time_us")
-    reports = release_reports(packets).dropna(subset="call_reference")
-    reports = reports.select(
-        probe(), utc_date(time_us).alias("report_date"), "call_reference", backwards
-    )
-    attempts = call_attempts(packets).select(
-        "call_reference", backwards, (-time_us).alias("attempt_us")
+    backwards = -F.col("time_us")
+    day = utc_date(F.col("time_us")).alias("report_date")
+    reports = release_reports(packets).select(
+        probe(), day, "call_reference", backwards.alias("time_us")
     )
+    attempts = call_attempts(packets).withColumns({"time_us": backwards, "attempt_us": backwards})
 
-    has_attempt = F.col("attempt_us") - time_us <= within_seconds * SECOND_US
+    has_attempt = F.col("attempt_us") - F.col("time_us") <= within_seconds * SECOND_US
+    is_orphan = ~has_attempt.eqNullSafe(True)
     return (
-        least_ahead(reports, attempts, ["call_reference"], "attempt_us", inclusive=True)
+        least_ahead(reports.dropna(), attempts, ["call_reference"], "attempt_us", inclusive=True)
         .groupBy("probe", "report_date")
-        .agg(
-            F.count("*").alias("reports"), (F.count("*") - F.count_if(has_attempt)).alias("orphans")
-        )
+        .agg(F.count("*").alias("reports"), F.count_if(is_orphan).alias("orphans"))
     )
 
 

@@ -22,14 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringback.sources.filesystem import create_marker, list_names
+from ringback.sources.filesystem import create_marker, matching_names
 from ringback.sources.literals import literal_table
 
 DELETED = "deleted"
 
-# Every read of a keyed table reconciles its live batches, so their number is kept below this.
+# Every read lists and opens the live batches, so more small ones than this are merged.
 MAX_LIVE_BATCHES = 64
 
+# The kinds of batch, each with the kinds of earlier batch whose rows it takes over.
+_SUPERSEDES = {"add": (), "pack": ("add",), "full": ("add", "pack", "full")}
+
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 
 
@@ -60,6 +63,7 @@ class BatchTable:
         self._schema = schema
         self._fields = StructType.fromDDL(schema).fields
         self._partition_by = list(partition_by)
+        self._known: list[_Commit] = []
 
     def labels(self) -> list[str]:
         """The labels of all completed appends, oldest first."""
@@ -81,6 +85,12 @@ class BatchTable:
         """Make the rows the table's whole content."""
         self._write(rows, "full", new_label("version"))
 
+    def pack(self) -> None:
+        """Merge the appended batches if there are many. No row is packed twice."""
+        appended = [commit for commit in self._live() if commit.kind == "add"]
+        if len(appended) > MAX_LIVE_BATCHES:
+            self._write(self._scan(appended), "pack", new_label("pack"))
+
     def compact(self) -> None:
         """Rewrite the current rows as a single batch."""
         self.replace(self.read())
@@ -88,17 +98,25 @@ class BatchTable:
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced or unfinished batches, which a retention policy may remove."""
         live = {self._folder(commit) for commit in self._live()}
-        names = (name for name in list_names(self.spark, self.path) if name.startswith("batch="))
+        names = matching_names(self.spark, f"{self.path}/batch=*")
         return sorted({f"{self.path}/{name}" for name in names} - live)
 
     def _commits(self) -> list[_Commit]:
-        names = list_names(self.spark, f"{self.path}/_commits")
-        return [_Commit(*name.split(".")) for name in names if not name.startswith(".")]
+        # Markers are only ever added, so after the first listing just the next one is looked for.
+        while True:
+            prefix = f"{len(self._known):010d}" if self._known else "[0-9]"
+            names = matching_names(self.spark, f"{self.path}/_commits/{prefix}*")
+            if not names:
+                return self._known
+            self._known = self._known + [_Commit(*name.split(".")) for name in names]
 
     def _live(self) -> list[_Commit]:
-        commits = self._commits()
-        replacements = [index for index, commit in enumerate(commits) if commit.kind == "full"]
-        return commits[max(replacements, default=0) :]
+        live: list[_Commit] = []
+        for commit in self._commits():
+            if superseded := _SUPERSEDES[commit.kind]:
+                live = [older for older in live if older.kind not in superseded]
+            live.append(commit)
+        return live
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/batch={commit.name}"

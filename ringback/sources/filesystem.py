@@ -32,12 +32,10 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(hadoop_path))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is missing."""
-    file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted last parts of the paths that match a shell pattern."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return sorted(entry.getPath().getName() for entry in file_system.globStatus(hadoop_path) or [])
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

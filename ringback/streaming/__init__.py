@@ -2,8 +2,8 @@
 
 Each is a function ``job(spark, tables_dir, **options)`` that reads its input as a stream, keeps a
 table current, and returns that table. Its folder holds the checkpoint and all state, so calling it
-again with the same folder goes on where it stopped. By default a job ends once it has caught up;
-with ``poll_seconds`` it keeps running.
+again with the same folder and options goes on where it stopped. By default a job ends once it has
+caught up; with ``poll_seconds`` it keeps running.
 
 No row is dropped for being late, so there are no watermarks and nothing may ever be forgotten.
 Spark's state store therefore holds only totals by key. What has to be known of single events lies

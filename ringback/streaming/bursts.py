@@ -29,11 +29,11 @@ def stream_redial_bursts(
     output_dir: str | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the bursts in which one caller dials one number; return those of ``min_tries`` up.
+    """Keep the bursts in which one caller dials one number again and again.
 
     A burst is a longest run of distinct times whose gaps are all under the interval. It is stored
     as one row however long it gets. Short bursts are stored too, since a late try may extend them
-    or join two into one.
+    or join two into one. Returns the bursts of at least ``min_tries``.
     """
     folder = job_folder(spark, output_dir, "redial-bursts")
     table = KeyedTable(spark, f"{folder}/bursts", BURSTS, key=[*NUMBERS, "start_us"])

@@ -72,6 +72,6 @@ class EventLog:
 
     def append(self, batch: DataFrame, label: str) -> None:
         """Log a micro-batch, once."""
-        self.table.append(
-            batch.withColumn("epoch_day", whole_units(F.col("time_us"), DAY_US)), label
-        )
+        day = whole_units(F.col("time_us"), DAY_US)
+        self.table.append(batch.withColumn("epoch_day", day), label)
+        self.table.pack()

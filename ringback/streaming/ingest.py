@@ -45,8 +45,9 @@ def watch_extract_folder(
 ) -> DataFrame:
     """Load text extracts as they land in ``landing_dir``: each once, and wholly or not at all.
 
-    Files must be moved into the folder complete. Every micro-batch is an ordinary load, so the
-    ledger keeps a replayed one from doubling anything. Returns all the store's loaded rows.
+    Files must be moved into the folder complete, and each name is taken up once; a rejected file
+    that was mended in place needs ``load_extract_folder``. Every micro-batch is an ordinary load,
+    so the ledger keeps a replayed one from doubling anything. Returns all the store's loaded rows.
     """
     store = CallStore(spark, store_dir, tables_dir)
     adopt_markers(store, landing_dir, recorded_as)

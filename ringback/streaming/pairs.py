@@ -117,8 +117,7 @@ class RepeatTracker:
         turned = pairs.where(reciprocal & changed).select(*PAIR)
         released = self._waiting.read(lambda rows: keep_keys(rows, turned))
 
-        # Each table is written before those that it was computed from, so a replay finds them
-        # intact.
+        # Each table is written before those that it is computed from, for the sake of a replay.
         self.repeats.upsert(
             released.unionByName(close.where(reciprocal).select(released.columns))
             .groupBy(*CALL)

@@ -54,6 +54,17 @@ def test_replacing_does_not_disturb_a_reader(spark, tmp_path, some):
     assert_same_rows(rows_of(before), [("a", 1), (None, 2)])
 
 
+def test_packing_keeps_the_rows_and_the_labels(spark, tmp_path, some, monkeypatch):
+    monkeypatch.setattr(batch_table, "MAX_LIVE_BATCHES", 1)
+    table, reader = (BatchTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    for size in (0, 1, 2, 3, 4, 0):
+        table.append(some(("a", size)), f"batch-{size}")
+        table.pack()
+        assert reader.labels() == table.labels()
+    assert_same_rows(rows_of(reader.read()), [("a", size) for size in range(5)])
+    assert len(table.obsolete_folders()) == 4
+
+
 def test_labels_cannot_lead_out_of_the_table(spark, tmp_path, some):
     with pytest.raises(ValueError, match="label"):
         BatchTable(spark, str(tmp_path), SCHEMA).append(some(), "../elsewhere")
