@@ -182,7 +182,7 @@ def with_run_start(timeline: Timeline, interval_seconds: int) -> Timeline:
 
 
 def repeats_before_and_after(calls: DataFrame, interval_seconds: int) -> DataFrame:
-    """Judge calls in pair form with and without those that are ``marked_new``, in one pass.
+    """Flag calls in pair form with and without those that are ``marked_new``, in one pass.
 
     Gives each distinct call with ``is_new``, ``is_repeat``, and ``was_repeat`` among the old alone.
     """

@@ -21,7 +21,8 @@ _WEIGHT_DECIMALS = 6
 # A feature that varies less than this is constant, up to floating-point error.
 _LEAST_VARIANCE = 1e-10
 
-_CLUSTERING_SEED = 19
+# A single run of k-means often ends in a poor local optimum, so the best of several is kept.
+_CLUSTERING_STARTS = 4
 
 
 def fit_probability(examples: DataFrame, features: Features, label: Column) -> Column:
@@ -67,10 +68,14 @@ def fit_clusters(rows: DataFrame, features: Features, clusters: int) -> Column:
     """
     if rows.isEmpty():
         return F.lit(0)
-    vectors = rows.select(array_to_vector(_values(features)).alias("features"))
     # The default solver fails when there are fewer different points than clusters.
-    k_means = KMeans(k=clusters, seed=_CLUSTERING_SEED, maxIter=30, tol=1e-2, solver="row")
-    model = k_means.fit(vectors)
+    k_means = KMeans(k=clusters, maxIter=30, tol=1e-2, solver="row")
+    vectors = rows.select(array_to_vector(_values(features)).alias("features")).persist()
+    try:
+        fits = k_means.fit(vectors, [{k_means.seed: seed} for seed in range(_CLUSTERING_STARTS)])
+    finally:
+        vectors.unpersist()
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     distances = F.array(
         *(

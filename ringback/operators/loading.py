@@ -63,13 +63,13 @@ def load_lines(store: CallStore, lines: DataFrame, files: DataFrame | None = Non
 def store_new_rows(store: CallStore, lines: DataFrame, files: DataFrame | None = None) -> Load:
     """The first half of ``load_lines``: everything but the ledger entries."""
     store.recover()
-    load = judge_files(store, lines, files, skip=store.recorded_files())
+    load = examine_files(store, lines, files, skip=store.recorded_files())
     if load.totals["accepted"]:
         store.store_rows(load.records, load.label)
     return load
 
 
-def judge_files(
+def examine_files(
     store: CallStore,
     lines: DataFrame,
     files: DataFrame | None = None,

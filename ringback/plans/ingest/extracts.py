@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.defaults import EXTRACT_FOLDER
-from ringback.operators.loading import judge_files, load_lines, rows_around
+from ringback.operators.loading import examine_files, load_lines, rows_around
 from ringback.operators.parsing import narrow_wide_lines
 from ringback.schemas import RECORD
 from ringback.sources.batch_table import new_label
@@ -70,7 +70,7 @@ def reload_extracts_without_doubles(
     ``lines`` on which it occurs. A second run inserts nothing.
     """
     store = CallStore(spark, store_dir, tables_dir)
-    load = judge_files(store, read_table(spark, tables_dir, "extract_lines"))
+    load = examine_files(store, read_table(spark, tables_dir, "extract_lines"))
 
     offered = materialize(load.records).withColumn("stored", F.lit(False))
     stored = rows_around(store.calls(), offered).withColumn("stored", F.lit(True))

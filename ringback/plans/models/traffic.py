@@ -34,7 +34,7 @@ def forecast_probe_traffic(
     is_recent = hour.between(-history_weeks * WEEK_HOURS, -1)
     rhythm = _weekly_rhythm(hourly.where(is_recent))
 
-    # A probe that was set up lately is judged by the days since then, weighted by their traffic.
+    # A probe that was set up lately is measured by the days since then, weighted by their traffic.
     weeks_in_days = np.cumsum(np.tile(rhythm.sum(axis=1), history_weeks)[::-1])
     days_seen = F.ceil(-F.min(F.when(is_recent, hour)) / 24).cast("int")
     weeks_seen = F.element_at(F.lit(weeks_in_days), days_seen)

@@ -64,15 +64,16 @@ SELECT a AS phone_number, callers, score FROM scores_20 JOIN numbers USING (a)
 
 SHARED_CONTACTS = f"""
 WITH {_GRAPH},
-shared AS (
-    SELECT link.a, link.b, count(*) AS n
-    FROM links link JOIN links one ON one.a = link.a
-    JOIN links other ON other.a = link.b AND other.b = one.b
-    WHERE link.a < link.b GROUP BY ALL)
-SELECT link.a AS low_number, link.b AS high_number, low.n AS low_contacts, high.n AS high_contacts,
-       coalesce(shared.n, 0) AS shared_contacts,
-       coalesce(shared.n / (low.n + high.n - 2 - shared.n), 0) AS overlap
-FROM links link JOIN contacts low ON low.a = link.a JOIN contacts high ON high.a = link.b
-LEFT JOIN shared ON shared.a = link.a AND shared.b = link.b
-WHERE link.a < link.b
+sized AS MATERIALIZED (
+    SELECT link.a, link.b, low.n AS low_contacts, high.n AS high_contacts,
+           if(low.n <= high.n, link.a, link.b) AS near, if(low.n <= high.n, link.b, link.a) AS far
+    FROM links link JOIN contacts low ON low.a = link.a JOIN contacts high ON high.a = link.b
+    WHERE link.a < link.b),
+near_contacts AS MATERIALIZED (
+    SELECT sized.*, links.b AS contact FROM sized JOIN links ON links.a = near)
+SELECT own.a AS low_number, own.b AS high_number, low_contacts, high_contacts,
+       count(links.a) AS shared_contacts,
+       shared_contacts / greatest(low_contacts + high_contacts - 2 - shared_contacts, 1) AS overlap
+FROM near_contacts own LEFT JOIN links ON links.a = far AND links.b = contact
+GROUP BY own.a, own.b, low_contacts, high_contacts
 """

@@ -52,7 +52,7 @@ def repeats_known_at_call_time(
 ) -> DataFrame:
     """Tell for each repeat whether the other side had already called when it happened.
 
-    Reports judge with hindsight. A live system could act only on the ``known`` repeats, and with a
+    Reports decide with hindsight. A live system could act only on the ``known`` repeats, and with a
     memory of ``recent_days`` only on those ``known_recently``.
     """
     call_events = read_table(spark, tables_dir, "call_events")

@@ -185,7 +185,7 @@ WITH {calls()},
 weeks AS (
     SELECT low_number, high_number, date_trunc('week', call_date)::DATE AS week_start, count(*) AS n
     FROM calls WHERE is_repeat GROUP BY ALL),
-judged AS (
+classed AS (
     SELECT *, week_start - (
         SELECT max(old.week_start) FROM weeks old WHERE old.week_start < own.week_start
         AND old.low_number = own.low_number AND old.high_number = own.high_number) AS days
@@ -194,5 +194,5 @@ SELECT week_start, count(*) FILTER (days IS NULL) AS new_pairs,
        count(*) FILTER (days = 7) AS continuing_pairs,
        count(*) FILTER (days > 7) AS returning_pairs, sum(n)::BIGINT AS repeats,
        coalesce(sum(n) FILTER (days = 7), 0)::BIGINT AS repeats_of_continuing
-FROM judged GROUP BY ALL
+FROM classed GROUP BY ALL
 """

@@ -71,12 +71,12 @@ WITH {SIGNALS},
 dialled AS (
     SELECT *, {normal("raw_calling")} AS caller, {normal("raw_called")} AS callee FROM signals
     WHERE us IS NOT NULL AND raw_calling IS NOT NULL AND raw_called IS NOT NULL),
-judged AS (
+classed AS (
     SELECT coalesce({cause("raw_cause")}, -1) AS cause, EXISTS (
         SELECT 1 FROM dialled a WHERE a.is_attempt AND a.caller = r.caller AND a.callee = r.callee
         AND a.us > r.us AND a.us < r.us + {INTERVAL_US}) AS again
     FROM dialled r WHERE raw_cause IS NOT NULL)
-SELECT cause, count(*) AS reports, count(*) FILTER (again) AS redialled FROM judged GROUP BY ALL
+SELECT cause, count(*) AS reports, count(*) FILTER (again) AS redialled FROM classed GROUP BY ALL
 """
 
 RINGING_BY_CAUSE = f"""
@@ -94,14 +94,14 @@ FROM rung GROUP BY ALL
 
 ORPHAN_REPORTS = f"""
 WITH {SIGNALS},
-judged AS (
+classed AS (
     SELECT {probe("source_file")} AS probe, make_timestamp(us)::DATE AS report_date, NOT EXISTS (
         SELECT 1 FROM attempts a
         WHERE a.call_reference = r.call_reference
         AND r.us - a.us BETWEEN 0 AND {RELEASE_US}) AS lone
     FROM reports r WHERE call_reference IS NOT NULL)
 SELECT probe, report_date, count(*) AS reports, count(*) FILTER (lone) AS orphans
-FROM judged GROUP BY ALL
+FROM classed GROUP BY ALL
 """
 
 FRAME_COPIES = f"""

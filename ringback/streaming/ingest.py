@@ -84,7 +84,7 @@ def stream_ingest_packets(
     loadable = F.col("loadable")
     status = F.when(loadable, "loaded").when(is_good(), "bad_type").otherwise("bad_shape")
     bad_line = F.when(~loadable, F.col("line_text")).alias("line_text")
-    judged = parse_lines(lines).select(*FRAME, status.alias("status"), bad_line, *RECORD)
+    classed = parse_lines(lines).select(*FRAME, status.alias("status"), bad_line, *RECORD)
 
     def store_batch(batch: DataFrame, label: str) -> None:
         is_loaded = F.col("status") == "loaded"
@@ -92,7 +92,7 @@ def stream_ingest_packets(
         store.loaded.append(calls, label)
         quarantine.append(batch.where(~is_loaded), label)
 
-    run_stream(judged, store_batch, store.path, "packets", poll_seconds)
+    run_stream(classed, store_batch, store.path, "packets", poll_seconds)
     return (
         store.loaded.read()
         .dropna(subset="frame_number")

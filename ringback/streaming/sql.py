@@ -15,7 +15,7 @@ from ringback.operators.sql import (
     unfilled,
 )
 
-JUDGED_ATTEMPTS = f"""
+ATTEMPTS_WITH_STATUS = f"""
 WITH lines AS (
     SELECT source_file, frame_number, {ATTEMPT_LINE} AS line_text FROM packets WHERE {IS_ATTEMPT}),
 {parsed_lines("lines")}

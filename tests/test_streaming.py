@@ -19,7 +19,7 @@ DAY_US = 86400 * 10**6
 # For each job: the table that it streams, its SQL, and the stored tables at whose commit it
 # crashes.
 STREAMS = {
-    ingest.stream_ingest_packets: ("packets", sql.JUDGED_ATTEMPTS, ["packet_quarantine"]),
+    ingest.stream_ingest_packets: ("packets", sql.ATTEMPTS_WITH_STATUS, ["packet_quarantine"]),
     ingest.stream_line_quality: (
         "extract_lines", sql.LINE_QUALITY_BY_PROBE_AND_HOUR, ["line_quality"]
     ),
