@@ -1,8 +1,9 @@
 """Loading extract lines into a call store: each file once, and wholly or not at all.
 
-A load reads the lines twice and normally shuffles none of them. The first pass adds up a verdict
-for every file. The second appends the rows of all accepted files as one batch. Only then are the
-files entered in the ledger; if the run stops in between, the next load makes up the entries.
+A load parses the new lines twice and normally shuffles none of them. The first pass adds up a
+verdict for every file. The second appends the rows of all accepted files as one batch. Only then
+are the files entered in the ledger; if the run stops in between, the next load makes up the
+entries.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ringback.operators.parsing import COUNTERS, counter_columns, parse_lines
-from ringback.operators.skew import keep_keys, key_bytes
+from ringback.operators.skew import fits_broadcast, keep_keys, key_bytes
 from ringback.schemas import RECORD
 from ringback.sources.batch_table import new_label
 from ringback.sources.call_store import FILE_LOAD, CallStore
+from ringback.sources.workspace import materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -81,15 +83,16 @@ def examine_files(
     column types. Lines that are not good are dropped and never reject a file.
     """
     label = new_label(FILE_LOAD)
-    parsed = parse_lines(lines)
-    verdicts = _verdicts(parsed, files, skip)
+    verdicts = _verdicts(lines, files, skip)
     report_path = f"{store.path}/load_reports/{label}"
     totals, accepted_bytes = _report(verdicts, report_path)
     report = store.spark.read.schema(verdicts.schema).parquet(report_path)
 
-    rows = parsed.where("loadable").select("file_path", *RECORD)
     accepted = report.where(F.col("verdict") == "accepted").select("file_path")
-    records = keep_keys(rows, accepted, size=accepted_bytes)
+    parsed = parse_lines(
+        keep_keys(lines.select("file_path", "line_text"), accepted, accepted_bytes)
+    )
+    records = parsed.where("loadable").select("file_path", *RECORD)
     return Load(label, report_path, report, totals, records)
 
 
@@ -103,18 +106,25 @@ def rows_around(call_rows: DataFrame, records: DataFrame) -> DataFrame:
     return keep_keys(complete, records.select(minute).distinct()).drop("minute")
 
 
-def _verdicts(parsed: DataFrame, files: DataFrame | None, skip: DataFrame | None) -> DataFrame:
-    counted = parsed.groupBy("file_path").agg(
-        *counter_columns(), F.count("bad_field").alias("ill_typed_lines")
+def _verdicts(lines: DataFrame, files: DataFrame | None, skip: DataFrame | None) -> DataFrame:
+    if files is None:
+        files = lines.select("file_path").distinct()
+    skipped = (files.limit(0) if skip is None else skip).withColumn("verdict", F.lit("skipped"))
+    is_pending = F.col("verdict").isNull()
+    listed, pending_bytes = materialize_measuring(
+        files.join(skipped, "file_path", "left"), F.sum(F.when(is_pending, key_bytes("file_path")))
     )
-    if files is not None:
-        counted = counted.join(files, "file_path", "full").fillna(0)
-    verdict = F.when(F.col("ill_typed_lines") > 0, "rejected").otherwise("accepted")
-    if skip is None:
-        return counted.withColumn("verdict", verdict)
-    skipped = skip.withColumn("verdict", F.lit("skipped"))
-    return counted.join(skipped, "file_path", "left").withColumn(
-        "verdict", F.coalesce("verdict", verdict)
+    # On most nights few files are new, and the rest need no parsing. That is not worth a shuffle.
+    if fits_broadcast(pending_bytes):
+        lines = keep_keys(lines, listed.where(is_pending).select("file_path"), pending_bytes)
+
+    ill_typed = F.count("bad_field").alias("ill_typed_lines")
+    counted = parse_lines(lines).groupBy("file_path").agg(*counter_columns(), ill_typed)
+    outcome = F.when(F.col("ill_typed_lines") > 0, "rejected").otherwise("accepted")
+    return (
+        listed.join(counted, "file_path", "left")
+        .fillna(0)
+        .withColumn("verdict", F.coalesce("verdict", outcome))
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringback.functions.columns import computed_once
 from ringback.functions.packets import first_text, is_attempt, is_report
 from ringback.functions.paths import probe_name
 from ringback.functions.times import SECOND_US, parse_epoch_text
@@ -18,8 +19,8 @@ def probe() -> Column:
 
 def timed_packets(packets: DataFrame) -> DataFrame:
     """The packets that have a readable time, as ``time_us``."""
-    timed = packets.withColumn("time_us", parse_epoch_text(F.col("time_epoch")))
-    return timed.where(F.col("time_us").isNotNull())
+    time_us = parse_epoch_text(F.col("time_epoch")).alias("time_us")
+    return packets.select("*", computed_once(time_us)).dropna(subset="time_us")
 
 
 def with_call_reference(packets: DataFrame) -> DataFrame:

@@ -139,13 +139,18 @@ def keep_keys(rows: DataFrame, keys: DataFrame, size: int | None = None) -> Data
     """
     if size is None:
         keys, size = materialize_measuring(keys, F.sum(key_bytes(*keys.columns)))
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(size):
         kept = rows.join(F.broadcast(keys), keys.columns, "semi")
     else:
         kept = spread_join(rows, keys, keys.columns, "semi")
     return kept.select(rows.columns)
 
 
+def fits_broadcast(size: int) -> bool:
+    """Whether keys whose ``key_bytes`` add up to ``size`` may be broadcast."""
+    return size <= MAX_BROADCAST_BYTES
+
+
 def key_bytes(*key: str) -> Column:
     """About how many bytes a row's key adds to a broadcast."""
     as_text = F.concat_ws("", *(F.col(name).cast("string") for name in key))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.defaults import INTERVAL_SECONDS, RELEASE_WITHIN_SECONDS
+from ringback.functions.columns import computed_once
 from ringback.functions.numbers import normal_number
-from ringback.functions.packets import cause_code, cause_piece, first_text, is_present
+from ringback.functions.packets import cause_code, cause_piece, first_text
 from ringback.functions.times import SECOND_US, is_under, utc_date
 from ringback.operators.lookahead import least_ahead
 from ringback.operators.signalling import call_attempts, probe, release_reports, with_release
@@ -71,15 +72,8 @@ def redials_by_release_cause(
     interval. Causes such as congestion thus show how many repeats the network itself provokes.
     """
     packets = read_table(spark, tables_dir, "packets")
-    between_numbers = (
-        packets.where(is_present("calling_party_digits") & is_present("called_bcd_num"))
-        .withColumn("raw_calling", first_text("calling_party_digits"))
-        .withColumn("raw_called", first_text("called_bcd_num"))
-        .withColumn("calling_number", normal_number(F.col("raw_calling")))
-        .withColumn("called_number", normal_number(F.col("raw_called")))
-    )
-    reports = release_reports(between_numbers).select(*NUMBERS, "time_us", _cause_group())
-    attempts = call_attempts(between_numbers).withColumn("next_try_us", F.col("time_us"))
+    reports = _with_numbers(release_reports(packets)).select(*NUMBERS, "time_us", _cause_group())
+    attempts = _with_numbers(call_attempts(packets)).withColumn("next_try_us", F.col("time_us"))
 
     redialled = is_under(F.col("next_try_us") - F.col("time_us"), interval_seconds)
     return (
@@ -138,5 +132,19 @@ def orphan_release_reports(
     )
 
 
+def _with_numbers(packets: DataFrame) -> DataFrame:
+    """The packets that name a caller and a callee, with the first of each in normal form."""
+    raw = computed_once(
+        first_text("calling_party_digits").alias("raw_calling"),
+        first_text("called_bcd_num").alias("raw_called"),
+    )
+    return (
+        packets.select("*", raw)
+        .dropna(subset=["raw_calling", "raw_called"])
+        .withColumn("calling_number", normal_number(F.col("raw_calling")))
+        .withColumn("called_number", normal_number(F.col("raw_called")))
+    )
+
+
 def _cause_group() -> Column:
     return F.coalesce(cause_code(F.col("raw_cause")), F.lit(UNREADABLE_CAUSE)).alias("cause")

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from ringback import cli
@@ -19,6 +21,11 @@ def test_every_job_has_help(capsys):
         assert "tables_dir" in capsys.readouterr().out
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.find_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_options_reach_the_job(spark, make_tables, tmp_path):
     tables_dir = make_tables(call_events=[call(0, 1, 2), call(50, 2, 1)])
     saved = str(tmp_path / "sweep")

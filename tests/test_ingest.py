@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import AnalysisException
 
+from ringback.operators import skew
 from ringback.plans.ingest.captures import (
     NoCapturesError,
     extract_captures,
@@ -18,11 +19,12 @@ from ringback.plans.ingest.extracts import (
     reload_extracts_without_doubles,
 )
 from ringback.plans.ingest.landing import merge_markers_into_ledger
+from ringback.plans.ingest.sql import CALL_TABLE_AFTER_LOAD
 from ringback.plans.quality.files import reconcile_loads
 from ringback.plans.reports.standard import count_repeat_calls
 from ringback.schemas import RECORD
 from ringback.sources.call_store import CallStore
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import attempt, call, extract, line, number
 
 # Made up for the tests: the last code does not fit a smallint.
@@ -191,3 +193,11 @@ def test_a_file_with_a_marker_beside_it_is_not_loaded(spark, empty_tables, tmp_p
     loaded = load_extract_folder(spark, empty_tables, landing_dir=str(tmp_path))
     assert rows_of(loaded.select("file_path")) == [("/extracts/plain.txt",)]
     assert "such as /extracts/marked.txt" in caplog.text
+
+
+def test_a_load_of_more_files_than_fit_a_broadcast(
+    spark, odd_tables, small_keys_are_busy, configure, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    assert_matches_sql(load_pending_extracts(spark, odd_tables), odd_tables, CALL_TABLE_AFTER_LOAD)
