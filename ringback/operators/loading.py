@@ -2,8 +2,7 @@
 
 A load parses the new lines twice and normally shuffles none of them. The first pass adds up a
 verdict for every file. The second appends the rows of all accepted files as one batch. Only then
-are the files entered in the ledger; if the run stops in between, the next load makes up the
-entries.
+are the files entered in the ledger; if the run stops in between, the next load enters them.
 """
 
 from __future__ import annotations
@@ -89,10 +88,8 @@ def examine_files(
     report = store.spark.read.schema(verdicts.schema).parquet(report_path)
 
     accepted = report.where(F.col("verdict") == "accepted").select("file_path")
-    parsed = parse_lines(
-        keep_keys(lines.select("file_path", "line_text"), accepted, accepted_bytes)
-    )
-    records = parsed.where("loadable").select("file_path", *RECORD)
+    to_load = keep_keys(lines.select("file_path", "line_text"), accepted, accepted_bytes)
+    records = parse_lines(to_load).where("loadable").select("file_path", *RECORD)
     return Load(label, report_path, report, totals, records)
 
 
@@ -114,7 +111,7 @@ def _verdicts(lines: DataFrame, files: DataFrame | None, skip: DataFrame | None)
     listed, pending_bytes = materialize_measuring(
         files.join(skipped, "file_path", "left"), F.sum(F.when(is_pending, key_bytes("file_path")))
     )
-    # On most nights few files are new, and the rest need no parsing. That is not worth a shuffle.
+    # Skipped files need no parsing, but leaving them out pays only if it takes no shuffle.
     if fits_broadcast(pending_bytes):
         lines = keep_keys(lines, listed.where(is_pending).select("file_path"), pending_bytes)
 

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ringback.operators.groups import event_timeline
 from ringback.plans.pairs import flags, profiles, runs, totals
 from ringback.plans.quality import lines, numbers
 from ringback.plans.signalling import releases
+from ringback.schemas import CODES
 from ringback.sources.tables import read_table
 
 
@@ -46,6 +48,21 @@ def test_the_standard_rule_takes_one_shuffle(spark, sample_tables, plan_of):
     assert plan.count("Exchange") == 1
 
 
+def test_a_pair_with_a_third_of_the_calls_is_divided_by_default(spark):
+    row = F.col("id")
+    call_events = spark.range(450_000).select(
+        row.cast("double").alias("idp_recieved"),
+        F.when(row % 3 == 0, 1).otherwise(row + 2).cast("string").alias("calling_number"),
+        F.lit("0").alias("called_number"),
+        *(F.lit(2).alias(code) for code in CODES),
+    )
+    timeline = event_timeline(call_events)
+    segments = timeline.segmented.groupBy("_segment").count()
+    rows, largest = segments.agg(F.sum("count"), F.max("count")).first()
+    assert (timeline.whole.count(), rows) == (300_000, 150_000)
+    assert largest < 3000
+
+
 def test_filters_reach_the_scan_and_unused_columns_are_not_read(spark, sample_tables, plan_of):
     plan = plan_of(runs.callback_delays(spark, sample_tables), "formatted")
     assert "GreaterThanOrEqual(idp_recieved,0.0)" in plan

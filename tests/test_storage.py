@@ -114,6 +114,15 @@ def test_a_giant_file_is_written_in_pieces_and_comes_out_in_order(spark, tmp_pat
     assert_same_rows(rows_of(read_back), rows_of(lines.drop("place")))
 
 
+def test_only_the_folders_own_extracts_are_read(spark, tmp_path):
+    (tmp_path / "old").mkdir()
+    for name in ("a.txt", ".b.txt", "c.txt.tmp", "old/d.txt"):
+        (tmp_path / name).write_text("x\n")
+    assert rows_of(read_extracts(spark, str(tmp_path), "/in").select("file_path")) == [
+        ("/in/a.txt",)
+    ]
+
+
 def test_publishing_files_can_be_retried(tmp_path):
     for piece in "abc":
         (tmp_path / piece).write_text(f"{piece}\n")

@@ -40,8 +40,10 @@ each_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name
 
 
 @each_stream
-def test_catching_up_with_the_sample_tables(spark, sample_tables, job):
-    assert_matches_sql(job(spark, sample_tables), sample_tables, STREAMS[job][1])
+@pytest.mark.parametrize("tables", ["sample_tables", "empty_tables"])
+def test_catching_up_with_a_whole_table(spark, request, tables, job):
+    tables_dir = request.getfixturevalue(tables)
+    assert_matches_sql(job(spark, tables_dir), tables_dir, STREAMS[job][1])
 
 
 @each_stream
