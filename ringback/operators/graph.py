@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringback.operators.skew import find_busy_keys, keep_keys, spread_join
+from ringback.session import shuffle_partitions
 from ringback.sources.workspace import materialize, materialize_measuring
 
 # So many steps run as one job before their outcome is stored.
@@ -23,6 +24,9 @@ STEPS_PER_JOB = 5
 # The search for core numbers looks for chain reactions after so many jobs without an end.
 JOBS_PER_SHORTCUT = 8
 
+# Spark does not merge the partitions of cached edges, so a small graph is given fewer.
+_MIN_EDGES_PER_TASK = 100_000
+
 
 class _Messenger:
     """Sends rows keyed by ``node`` along edges, again and again.
@@ -30,11 +34,15 @@ class _Messenger:
     The edges are partitioned, sorted and cached once, so that a step does not shuffle them.
     """
 
-    def __init__(self, edges: DataFrame, max_edges: float = math.inf) -> None:
+    def __init__(self, edges: DataFrame) -> None:
+        spark, size = edges.sparkSession, edges.count()
+        useful_width = max(spark.sparkContext.defaultParallelism, size // _MIN_EDGES_PER_TASK)
+        self._width = min(shuffle_partitions(spark), useful_width)
         senders = edges.withColumnRenamed("source", "node")
-        self._hubs = find_busy_keys(senders, ["node"], max_edges)
+        self._hubs = find_busy_keys(senders, ["node"], size)
         on = self._hubs.join_columns
-        self._routes = self._hubs.spread(senders).repartition(*on).sortWithinPartitions(*on)
+        partitioned = self._hubs.spread(senders).repartition(self._width, *on)
+        self._routes = partitioned.sortWithinPartitions(*on)
 
     def __enter__(self) -> _Messenger:
         self._routes.persist()
@@ -46,7 +54,8 @@ class _Messenger:
     def send(self, values: DataFrame) -> DataFrame:
         """One row per edge, with the source's values and the target as ``node``."""
         on = self._hubs.join_columns
-        joined = self._routes.join(self._hubs.replicate(values).hint("merge"), on)
+        aligned = self._hubs.replicate(values).repartition(self._width, *on)
+        joined = self._routes.join(aligned.hint("merge"), on)
         return joined.drop(*on).withColumnRenamed("target", "node")
 
     def tally(self, values: DataFrame) -> DataFrame:
@@ -54,7 +63,7 @@ class _Messenger:
         arrived = self.send(values)
         if not self._hubs:
             # Then one shuffle can serve this count, the node's choice and the next step's join.
-            arrived = arrived.repartition("node")
+            arrived = arrived.repartition(self._width, "node")
         return arrived.groupBy(values.columns).count()
 
 
@@ -207,7 +216,7 @@ def _merge_neighbourhoods(links: DataFrame, size: int, seed: int) -> DataFrame:
     lot = F.struct(F.xxhash64(F.lit(seed), "node"), "node")
     lots = degrees(links).select("node", lot.alias("lot"))
     edges = _both_ways(links).union(lots.select("node", "node"))
-    with _Messenger(edges, max_edges=4 * size) as messenger:
+    with _Messenger(edges) as messenger:
         for _ in range(STEPS_PER_JOB):
             lots = messenger.send(lots).groupBy("node").agg(F.min("lot").alias("lot"))
         return materialize(lots.select("node", F.col("lot.node").alias("component")))
