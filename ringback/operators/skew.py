@@ -137,13 +137,18 @@ def keep_keys(rows: DataFrame, keys: DataFrame, size: int | None = None) -> Data
     this is a ``spread_join``. Their ``size`` is measured here unless the caller has it from
     ``key_bytes``.
     """
+    return sized_join(rows, keys, keys.columns, "semi", size).select(rows.columns)
+
+
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, size: int | None = None
+) -> DataFrame:
+    """A ``spread_join``, unless the measured ``size`` of the lookup allows a broadcast."""
     if size is None:
-        keys, size = materialize_measuring(keys, F.sum(key_bytes(*keys.columns)))
+        lookup, size = materialize_measuring(lookup, F.sum(key_bytes(*lookup.columns)))
     if fits_broadcast(size):
-        kept = rows.join(F.broadcast(keys), keys.columns, "semi")
-    else:
-        kept = spread_join(rows, keys, keys.columns, "semi")
-    return kept.select(rows.columns)
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return spread_join(rows, lookup, key, how)
 
 
 def fits_broadcast(size: int) -> bool:

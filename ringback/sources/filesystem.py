@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def arrow_location(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """The file system and the path by which a Python task reaches ``path``."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", qualified(spark, path)))
+
+
+def move_once(file_system: FileSystem, source: str, target: str) -> None:
+    """Move a file from within a task, unless an earlier attempt of the task has done so."""
+    try:
+        file_system.move(source, target)
+    except FileNotFoundError:
+        if not file_system.get_file_info(target).is_file:
+            raise
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at a path."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -40,8 +56,14 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
+    create_file(spark, path, b"")
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fails if it exists."""
     file_system, hadoop_path = _resolve(spark, path)
-    file_system.create(hadoop_path, False).close()
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
 
 
 def create_folder(spark: SparkSession, folder: str) -> None:

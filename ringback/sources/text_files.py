@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import shutil
 from collections.abc import Callable, Iterator
 from itertools import groupby
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.functions.paths import EXTRACT_SUFFIX, file_name, marked_name, path_in
-from ringback.sources.filesystem import any_match, qualified, temporary_folder
+from ringback.sources.filesystem import any_match, arrow_location, move_once, temporary_folder
 from ringback.sources.tables import FILE_STREAM_OPTIONS
 
 ArrowTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -58,7 +57,7 @@ def read_markers(spark: SparkSession, folder: str, recorded_as: LedgerNaming) ->
     """The ``file_path`` of each extract that a hidden ``.NAME`` marks as loaded, if any does."""
     if not any_match(spark, f"{folder}/.*{EXTRACT_SUFFIX}"):
         return None
-    file_system, location = _arrow_location(spark, folder)
+    file_system, location = arrow_location(spark, folder)
 
     def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = file_system.get_file_info(FileSelector(location))
@@ -112,8 +111,8 @@ def write_extracts(lines: DataFrame, order: str, files: DataFrame, folder: str)
         .sortWithinPartitions("name", "position")
     )
     with temporary_folder(spark, folder, "_pieces") as staging_folder:
-        file_system, target = _arrow_location(spark, folder)
-        _, staging = _arrow_location(spark, staging_folder)
+        file_system, target = arrow_location(spark, folder)
+        _, staging = arrow_location(spark, staging_folder)
         pieces = ranges.mapInArrow(
             _piece_writer(file_system, staging), "name string, position bigint, path string"
         )
@@ -128,10 +127,6 @@ def write_extracts(lines: DataFrame, order: str, files: DataFrame, folder: str)
         return piece_lists.mapInArrow(publisher, "name string").count()
 
 
-def _arrow_location(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", qualified(spark, path)))
-
-
 def _piece_writer(file_system: FileSystem, staging: str) -> ArrowTask:
     """A task that writes its sorted lines as one piece per file. Each attempt uses new paths."""
 
@@ -173,12 +168,7 @@ def _file_publisher(file_system: FileSystem, staging: str, target: str) -> Arrow
         for batch in batches:
             for name, pieces in zip(batch["name"].to_pylist(), batch["pieces"].to_pylist()):
                 source = pieces[0] if len(pieces) == 1 else joined(pieces)
-                try:
-                    file_system.move(source, f"{target}/{name}")
-                except FileNotFoundError:
-                    # Harmless only if an earlier attempt of this task moved the piece.
-                    if not file_system.get_file_info(f"{target}/{name}").is_file:
-                        raise
+                move_once(file_system, source, f"{target}/{name}")
             yield batch.select(["name"])
 
     return publish

@@ -42,6 +42,11 @@ def job_folder(spark: SparkSession, given: str | None, name: str) -> str:
     return given.rstrip("/") if given else f"{shared_root(spark)}/{name}-{uuid4().hex}"
 
 
+def application_scratch(spark: SparkSession) -> str:
+    """A shared folder that lasts as long as the application."""
+    return _application_scratch(spark, shared_root(spark))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what is materialized inside the block when it ends, not when the application does."""
@@ -56,7 +61,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a scratch table, and read them from there, in ``reader`` if given."""
     spark = reader or rows.sparkSession
-    scratch = _scoped_scratch.get() or _application_scratch(spark, shared_root(spark))
+    scratch = _scoped_scratch.get() or application_scratch(spark)
     path = f"{scratch}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
