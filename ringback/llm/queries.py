@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringback.llm import bpe, language, packing, quality, secrets, warc
+from ringback.llm import (
+    bpe,
+    hidden_markov,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    search,
+    secrets,
+    similar_vectors,
+    warc,
+)
 from ringback.sources.workspace import job_folder
 
 TABLES = {
@@ -38,6 +49,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the documents whose sets of five-word shingles have a similarity of 0.75 or more."""
+    return near_duplicates.group_near_duplicates(read_corpus_table(spark, tables_dir, "documents"))
+
+
 def token_round_trips(
     spark: SparkSession, tables_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -64,6 +80,12 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, find the 20 of highest inner product."""
+    vectors = search.quantize(read_corpus_table(spark, tables_dir, "embeddings"))
+    return search.top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
 def packed_sequences(
     spark: SparkSession, tables_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -72,6 +94,13 @@ def packed_sequences(
     return packing.pack_documents(docs, tokenizer_file(TOKENIZER_FILE, tokenizer_dir), keep_ids=False)
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by a hidden Markov model of the six sevenths not ``held_out``."""
+    docs, held_out = read_corpus_table(spark, tables_dir, "documents"), _fold(2, of=7)
+    scores = hidden_markov.score_documents(docs, training=~held_out)
+    return scores.withColumn("training", held_out).withColumnRenamed("training", "held_out")
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's quality, learning from the labels that are not ``held_out``."""
     docs = read_corpus_table(spark, tables_dir, "documents")
@@ -105,6 +134,11 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def similar_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the embeddings of equal label whose cosine is 0.93 or more."""
+    return similar_vectors.group_similar_vectors(read_corpus_table(spark, tables_dir, "embeddings"))
+
+
 def archived_pages(
     spark: SparkSession, tables_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
