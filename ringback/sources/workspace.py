@@ -6,19 +6,24 @@ and tells the optimizer their true size.
 
 from __future__ import annotations
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ringback.sources.filesystem import folder_until_exit, temporary_folder
+import ringback
+from ringback.sources.filesystem import create_file, folder_until_exit, qualified, temporary_folder
 
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 _application_scratch = cache(folder_until_exit)
+_supplied_applications: set[str] = set()
 
 
 @cache
@@ -42,11 +47,6 @@ def job_folder(spark: SparkSession, given: str | None, name: str) -> str:
     return given.rstrip("/") if given else f"{shared_root(spark)}/{name}-{uuid4().hex}"
 
 
-def application_scratch(spark: SparkSession) -> str:
-    """A shared folder that lasts as long as the application."""
-    return _application_scratch(spark, shared_root(spark))
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what is materialized inside the block when it ends, not when the application does."""
@@ -61,7 +61,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a scratch table, and read them from there, in ``reader`` if given."""
     spark = reader or rows.sparkSession
-    scratch = _scoped_scratch.get() or application_scratch(spark)
+    scratch = _scoped_scratch.get() or _application_scratch(spark, shared_root(spark))
     path = f"{scratch}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -74,3 +74,19 @@ def materialize_measuring(rows: DataFrame, *totals: Column) -> tuple:
     named = [total.alias(name) for total, name in zip(totals, names)]
     stored = materialize(rows.observe(observation, *named))
     return stored, *(observation.get[name] or 0 for name in names)
+
+
+def supply_library(spark: SparkSession) -> None:
+    """Send ringback to the Python tasks, once per application, so that executors need no copy."""
+    context, package = spark.sparkContext, Path(ringback.__file__).parent
+    # A package that is no folder came in an archive, which Spark has distributed already.
+    if context.applicationId in _supplied_applications or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    path = f"{_application_scratch(spark, shared_root(spark))}/ringback-{uuid4().hex}.zip"
+    create_file(spark, path, content.getvalue())
+    context.addPyFile(qualified(spark, path))
+    _supplied_applications.add(context.applicationId)

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 
 import pytest
 
@@ -78,8 +80,26 @@ def fail_commit(monkeypatch):
     return arm
 
 
+@pytest.fixture
+def shuffle_output_keeps_vanishing(spark):
+    tracker, finished = spark._jsc.sc().env().mapOutputTracker(), Event()
+    executor = spark._jsc.sc().env().executorId()
+
+    def lose_output():
+        while not finished.wait(0.7):
+            tracker.removeOutputsOnExecutor(executor)
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        losses = pool.submit(lose_output)
+        yield
+        finished.set()
+        losses.result()
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -1,8 +1,5 @@
 """Jobs must give the same result when finished stages have to be computed again."""
 
-from concurrent.futures import ThreadPoolExecutor
-from threading import Event
-
 import pytest
 
 from ringback.plans.ingest.captures import ingest_captures
@@ -20,22 +17,6 @@ SQL_OF = {
 }
 
 
-@pytest.fixture
-def shuffle_output_keeps_vanishing(spark):
-    tracker, finished = spark._jsc.sc().env().mapOutputTracker(), Event()
-    executor = spark._jsc.sc().env().executorId()
-
-    def lose_output():
-        while not finished.wait(0.7):
-            tracker.removeOutputsOnExecutor(executor)
-
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        losses = pool.submit(lose_output)
-        yield
-        finished.set()
-        losses.result()
-
-
 @pytest.mark.usefixtures("small_keys_are_busy", "shuffle_output_keeps_vanishing")
 @pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
 def test_lost_shuffle_output_changes_nothing(spark, odd_tables, configure, job):
