@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
@@ -17,9 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import ringback
-from ringback.sources.filesystem import create_file, qualified
-from ringback.sources.workspace import application_scratch
+from ringback.sources.workspace import supply_library
 
 # A task works on about so much text at a time, or on one text if that is longer.
 SLICE_BYTES = 4 * 1024**2
@@ -27,8 +22,6 @@ SLICE_BYTES = 4 * 1024**2
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
-_supplied_applications: set[str] = set()
-
 
 def text_of(name: str) -> Column:
     """A text column as the operators read it: null is empty, and invalid UTF-8 is replaced."""
@@ -39,7 +32,7 @@ def map_batches(
     rows: DataFrame, fields: str, work: Callable[[Batches], Iterable[Columns]]
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``fields``."""
-    _supply_library(rows.sparkSession)
+    supply_library(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -63,7 +56,7 @@ def with_fields(
 
     Only that column travels to Python. Existing columns named like a field are replaced.
     """
-    _supply_library(rows.sparkSession)
+    supply_library(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -149,19 +142,3 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-
-def _supply_library(spark: SparkSession) -> None:
-    """Send ringback to the executors, once per application, so that they need not install it."""
-    context, package = spark.sparkContext, Path(ringback.__file__).parent
-    # A package that is no folder came in an archive, which Spark has distributed already.
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    path = f"{application_scratch(spark)}/ringback-{uuid4().hex}.zip"
-    create_file(spark, path, content.getvalue())
-    context.addPyFile(qualified(spark, path))
-    _supplied_applications.add(context.applicationId)
