@@ -35,7 +35,7 @@ _PASSAGES_PER_DICTIONARY = 1000
 _FRAME_OVERHEAD = 9
 
 # Added to a text's length, so that a byte more or less does not decide about a very short text.
-_DAMPING_BYTES = 64
+_DAMPING_BYTES = 200
 
 # These bring margin and saving to a like range, in which one small penalty suits both weights.
 _FEATURE_SCALES = (20, 4)
@@ -94,8 +94,8 @@ def train_quality(
         return [DictionaryPair(b"", b"", (np.log((totals[1] + 1) / (totals[0] + 1)), 0.0, 0.0))]
 
     half = F.pmod("lot", F.lit(2)).alias("half")
-    sample = materialize(sample_texts(docs, text, lots, sample_rows).select("label", half, "text"))
-    parts = sample.select(F.struct("label", "half").alias("label"), "text")
+    sample = materialize(sample_texts(docs, text, lots, sample_rows).select("*", half))
+    parts = _own_lines(sample).select(F.struct("label", half).alias("label"), "text")
     passages = dict(sample_passages(parts, _PASSAGE_LENGTH, _PASSAGES_PER_DICTIONARY).collect())
 
     def dictionary(value: int, own_half: int) -> bytes:
@@ -127,6 +127,19 @@ def score_quality(docs: DataFrame, model: Sequence[DictionaryPair], text: str =
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def _own_lines(sample: DataFrame) -> DataFrame:
+    """The texts without the lines that they share.
+
+    A dictionary is made of what recurs. Left in, headers and licences would fill it, and would then
+    pass for signs of its label.
+    """
+    lines = sample.select("label", "lot", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    owners = lines.groupBy("line").agg((F.min("lot") == F.max("lot")).alias("own"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+    own = lines.join(owners.where("own"), "line")
+    return own.groupBy("label", "lot").agg(F.array_join(in_order, "\n").alias("text"))
+
+
 def _score(model: Sequence[DictionaryPair], texts: pa.Array) -> tasks.Columns:
     log_odds = np.mean([(pair.features(texts) * pair.weights).sum(axis=1) for pair in model], axis=0)
     return (_logistic(log_odds) * (np.diff(tasks.bytes_of(texts)[1]) > 0),)

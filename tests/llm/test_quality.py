@@ -58,3 +58,10 @@ def test_one_example_of_each_label_is_enough(frame):
     docs = frame([(0, junk(1, 40)), (1, prose(1, 40))])
     scored = score_quality(docs, train_quality(docs, frame([(0, 0), (1, 1)], LABELS)))
     assert sorted(rows_of(scored.select("doc_id", "predicted"))) == [(0, 0), (1, 1)]
+
+
+def test_a_header_that_happens_to_be_common_in_junk_does_not_condemn_prose(frame):
+    header = prose(0, 40, "bb")
+    texts = [text for seed in range(40) for text in (f"{header}\n{junk(seed, 99)}", prose(seed, 99))]
+    model = train_quality(frame(enumerate(texts)), frame([(n, n % 2) for n in range(80)], LABELS))
+    assert all(header[:40].encode() not in pair.bad for pair in model)
