@@ -25,6 +25,7 @@ from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -258,30 +259,42 @@ def _compare_signatures(
 ) -> Iterator[tasks.Columns]:
     """For each candidate pair in the tiles, have both texts come to the home of one of them."""
     for batch, tiles in tasks.whole_groups(batches, ["bucket", "row", "column"]):
-        signatures = minhash.matrix(batch["signature"])
-        names = ("node", "component", "anchor", "home", "n_shingles", "in_row", "in_column")
-        node, component, anchor, home, size, in_row, in_column = (
-            batch[name].to_numpy(zero_copy_only=False) for name in names
-        )
+        node, component, anchor, home = _columns(batch, "node", "component", "anchor", "home")
         # Lesser anchors gather more texts, so their homes are the hosts.
         homes, precedence = np.unique(np.column_stack([anchor, home]), axis=0, return_inverse=True)
         visits = set()
-        for tile in tiles:
-            rows, columns = (tile.start + np.flatnonzero(side[tile]) for side in (in_row, in_column))
-            column_signatures = signatures[columns]
-            for start in range(0, len(rows), _SIGNATURES_PER_STEP):
-                step = rows[start : start + _SIGNATURES_PER_STEP]
-                near = minhash.distances(signatures[step], column_signatures) <= minhash.radius
-                ones, others = np.nonzero(near & (component[step, None] != component[columns]))
-                if len(ones):
-                    pairs = np.array([step[ones], columns[others]])
-                    sizes = size[pairs]
-                    pairs = pairs[:, 100 * sizes.min(axis=0) >= min_percent * sizes.max(axis=0)]
-                    visits.update((precedence[pairs].min(axis=0) * len(batch) + pairs).ravel().tolist())
+        for pairs in _candidates(minhash, min_percent, batch, tiles):
+            visits.update((precedence[pairs].min(axis=0) * len(batch) + pairs).ravel().tolist())
         host, guest = np.divmod(np.fromiter(visits, np.int64), len(batch))
         yield homes[host, 1], node[guest], component[guest], host == precedence[guest]
 
 
+def _candidates(
+    minhash: MinHash, min_percent: int, batch: pa.RecordBatch, tiles: list[slice]
+) -> Iterator[np.ndarray]:
+    """The places of unconnected pairs of like size within the radius, in their first bucket only."""
+    signatures = minhash.matrix(batch["signature"])
+    bucket, component, size, *sides = _columns(
+        batch, "bucket", "component", "n_shingles", "in_row", "in_column"
+    )
+    for tile in tiles:
+        rows, columns = (tile.start + np.flatnonzero(side[tile]) for side in sides)
+        column_signatures = signatures[columns]
+        for start in range(0, len(rows), _SIGNATURES_PER_STEP):
+            step = rows[start : start + _SIGNATURES_PER_STEP]
+            near = minhash.distances(signatures[step], column_signatures) <= minhash.radius
+            ones, others = np.nonzero(near & (component[step, None] != component[columns]))
+            if len(ones):
+                pairs = np.array([step[ones], columns[others]])
+                smaller, larger = np.sort(size[pairs], axis=0)
+                first = minhash.meet_first_in(bucket[tile.start], *signatures[pairs])
+                yield pairs[:, first & (100 * smaller >= min_percent * larger)]
+
+
+def _columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [batch[name].to_numpy(zero_copy_only=False) for name in names]
+
+
 class _Visit(NamedTuple):
     home: int
     resident: bool

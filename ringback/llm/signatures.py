@@ -72,17 +72,27 @@ class MinHash:
         return sizes, pa.FixedSizeListArray.from_arrays(values, self.length)
 
     def buckets(self, signed: DataFrame) -> DataFrame:
-        """A row for every ``bucket`` of each row's ``signature``, in place of that column."""
-        chunk = F.col("chunk")
-        places = [F.col("signature")[chunk * self.chunk_length + n] for n in range(self.chunk_length)]
-        choices = combinations(places, self.chunk_length - self.chunk_errors)
-        keys = [F.xxhash64(chunk, F.lit(choice), *kept) for choice, kept in enumerate(choices)]
+        """A row for every ``bucket`` of each row's ``signature``, in place of that column.
+
+        The low bits of a bucket number its table: the chunk, and the choice of places in it.
+        """
+        chunk, keys = F.col("chunk"), []
+        for number, choice in enumerate(self._choices):
+            kept = (F.col("signature")[chunk * self.chunk_length + place] for place in choice)
+            table = chunk * len(self._choices) + number
+            keys.append(F.shiftleft(F.xxhash64(*kept), self._table_bits) + table)
         return (
             signed.withColumn("chunk", F.explode(F.lit(list(range(self.chunks)))))
             .withColumn("bucket", F.explode(F.array(*keys)))
             .drop("chunk", "signature")
         )
 
+    def meet_first_in(self, bucket: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For pairs of signatures in a bucket, whether they share none in an earlier table."""
+        agreeing = (ones == others).T.reshape(self.chunks, self.chunk_length, len(ones))
+        shared = np.concatenate(agreeing[:, self._choices].all(axis=2))
+        return ~shared[: bucket % 2**self._table_bits].any(axis=0)
+
     def within_radius(self, one: str, other: str) -> Column:
         """Whether two signature columns are close enough for their texts to be compared."""
         differing = F.filter(F.zip_with(one, other, lambda a, b: a != b), lambda differs: differs)
@@ -97,6 +107,14 @@ class MinHash:
         """A column of signatures with one row for each."""
         return signatures.flatten().to_numpy().reshape(-1, self.length)
 
+    @property
+    def _choices(self) -> list[tuple[int, ...]]:
+        return list(combinations(range(self.chunk_length), self.chunk_length - self.chunk_errors))
+
+    @property
+    def _table_bits(self) -> int:
+        return (self.chunks * len(self._choices)).bit_length()
+
     def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
         words, width = split_words(texts), self.shingle_words
         spelled = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)

@@ -118,3 +118,16 @@ def test_a_large_group_of_near_copies_is_not_compared_pairwise(frame, monkeypatc
     original = prose(3, 120)
     docs = frame((seed, edited(original, seed, 1)) for seed in range(1500))
     assert rows_of(group_near_duplicates(docs).groupBy("component_id").count()) == [(0, 1500)]
+
+
+def test_a_pair_meets_first_in_just_one_of_its_buckets(frame):
+    minhash = MinHash()
+    signatures = (np.random.default_rng(1).random((50, minhash.length)) < 0.2).astype(np.int16)
+    signed = frame(enumerate(signatures.tolist()), "id int, signature array<short>")
+    entries = rows_of(minhash.buckets(signed))
+    own = {bucket for number, bucket in entries if number == 0}
+    assert sorted(
+        number
+        for number, bucket in entries
+        if bucket in own and minhash.meet_first_in(bucket, signatures[[0]], signatures[[number]])[0]
+    ) == list(range(50))
