@@ -72,12 +72,14 @@ def group_near_duplicates(
         signed.withColumn("digest", _digest("text")).drop("text"), F.count("*")
     )
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    members = materialize(spread_join(linkable, firsts, ["digest"], max_rows=size).distinct())
-    nodes = members.where(F.col("doc_id") == F.col("node")).drop("doc_id")
+    alike = (F.any_value(name).alias(name) for name in ("n_shingles", "signature"))
+    nodes = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), *alike))
+    copies = spread_join(
+        linkable.select("digest", "doc_id"), nodes.select(_TEXT_KEY), ["digest"], max_rows=size
+    )
 
     join = _HammingJoin(texts.toDF("node", "text"), nodes, size, minhash, min_percent)
-    links = join.links().union(members.select("node", "doc_id"))
+    links = join.links().union(copies.select("node", "doc_id"))
     return with_components(signed.select("doc_id", "n_shingles"), "doc_id", links, size)
 
 
