@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ringback.sources.literals import literal_table
 
+log = logging.getLogger(__name__)
+
 Features = Mapping[str, Column]
 
 # Weights are cut to so many decimals that the order of floating-point sums does not show in them.
@@ -37,6 +40,7 @@ def fit_probability(examples: DataFrame, features: Features, label: Column) -> C
         .select("label", array_to_vector(F.col("values")).alias("features"))
     )
     model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
+    _warn_if_cut_short("The logistic regression", model.summary.totalIterations, model.getMaxIter())
 
     margin = F.lit(round(model.intercept, _WEIGHT_DECIMALS))
     for weight, feature in zip(model.coefficients.toArray().tolist(), features.values()):
@@ -69,13 +73,15 @@ def fit_clusters(rows: DataFrame, features: Features, clusters: int) -> Column:
     if rows.isEmpty():
         return F.lit(0)
     # The default solver fails when there are fewer different points than clusters.
-    k_means = KMeans(k=clusters, maxIter=30, tol=1e-2, solver="row")
-    vectors = rows.select(array_to_vector(_values(features)).alias("features")).persist()
+    k_means = KMeans(k=clusters, maxIter=30, tol=1e-2, solver="row", weightCol="count")
+    points = rows.groupBy(_values(features).alias("values")).count()
+    vectors = points.select(array_to_vector(F.col("values")).alias("features"), "count").persist()
     try:
         fits = k_means.fit(vectors, [{k_means.seed: seed} for seed in range(_CLUSTERING_STARTS)])
     finally:
         vectors.unpersist()
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    _warn_if_cut_short("K-means", model.summary.numIter, model.getMaxIter())
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     distances = F.array(
         *(
@@ -86,5 +92,10 @@ def fit_clusters(rows: DataFrame, features: Features, clusters: int) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _warn_if_cut_short(solver: str, iterations: int, limit: int) -> None:
+    if iterations >= limit:
+        log.warning("%s stopped at its limit of %d iterations and may be inexact", solver, limit)
+
+
 def _values(features: Features) -> Column:
     return F.array(*(value.cast("double") for value in features.values()))

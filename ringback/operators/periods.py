@@ -1,8 +1,9 @@
 """Back-to-back periods of fixed length, each opened by the first row that the last one let pass.
 
 Where a period starts depends on all the periods before it, so no window aggregate can say. The keys
-that fit a task are walked in order as they stream by. A busy key is never walked: each of its times
-points to the first time a period later, and the openers are found by doubling those pointers.
+that fit a task are walked in order as they stream by. A busy key is walked segment by segment, side
+by side, once each segment knows the period in which it begins. For that, a segment maps each time
+at which its first period may open to the opener of its last one, and these maps are chained.
 """
 
 from __future__ import annotations
@@ -11,14 +12,17 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringback.operators.lookahead import least_ahead
 from ringback.operators.skew import find_busy_keys
-from ringback.operators.timeline import Timeline, annotate_segments, so_far
+from ringback.operators.timeline import SEGMENT, Timeline
 from ringback.sources.workspace import materialize, materialize_measuring
 
+# Maps with more entries than this, which takes very many rows per period, are chained by joins.
+MAX_CHAINED_ENTRIES = 2_000_000
+
 
 def with_period_start(timeline: Timeline, period_us: int) -> DataFrame:
     """The key, order, ``gap_us`` and ``period_start_us`` of a timeline by ``time_us``."""
@@ -28,22 +32,67 @@ def with_period_start(timeline: Timeline, period_us: int) -> DataFrame:
     columns = [*key, *order, "gap_us"]
     # The rows lie like this already, so Spark neither shuffles nor sorts them again.
     by_key = timeline.whole.select(columns).repartition(*key)
-    walked = _walk(by_key.sortWithinPartitions(*key, *map(F.asc_nulls_last, order)), period_us)
+    in_order = by_key.sortWithinPartitions(*key, *map(F.asc_nulls_last, order))
+    walked = _walk(in_order, "gap_us", period_us)
     if timeline.segmented is None:
         return walked
 
-    busy_rows = materialize(timeline.segmented)
-    openers = _openers(busy_rows, key, period_us).withColumn("opened_us", F.col("time_us"))
-    jumped = annotate_segments(
-        busy_rows.join(openers, [*key, "time_us"], "left"),
-        key,
-        order,
-        {"period_start_us": so_far(F.max, "opened_us")},
+    segment = [*key, SEGMENT]
+    busy_rows = materialize(timeline.segmented.select(*columns, SEGMENT))
+    # Ahead of its own rows, each segment gets a row for the last opener before it.
+    openers = _carried_openers(busy_rows, key, period_us).withColumn("carried", F.lit(True))
+    in_segment = Window.partitionBy(*segment).orderBy(*map(F.asc_nulls_last, order))
+    in_order = (
+        busy_rows.unionByName(openers, allowMissingColumns=True)
+        .withColumn("step_us", F.col("time_us") - F.lag("time_us").over(in_segment))
+        .sortWithinPartitions(*segment, *map(F.asc_nulls_last, order))
+    )
+    own = _walk(in_order, "step_us", period_us).where(F.col("carried").isNull())
+    return walked.unionByName(own.select(walked.columns))
+
+
+def _carried_openers(rows: DataFrame, key: Sequence[str], period_us: int) -> DataFrame:
+    """The ``time_us`` of the last opener before each segment of a key but its first."""
+
+    def exits(segment: pa.Table) -> pa.Table:
+        times = np.unique(segment["time_us"].to_numpy())
+        ahead = np.searchsorted(times, times + period_us)
+        last = np.where(ahead < len(times), ahead, np.arange(len(times)))
+        while not np.array_equal(further := last[last], last):
+            last = further
+        # Of neighbouring entries with the same exit, the latest stands for them all.
+        entries = np.flatnonzero(np.diff(last[: ahead[0] + 1], append=-1))
+        owner = segment.drop_columns("time_us").take(np.zeros_like(entries))
+        mapped = owner.append_column("time_us", [times[entries]])
+        return mapped.append_column("exit_us", [times[last[entries]]])
+
+    def chain(own_maps: pa.Table) -> pa.Table:
+        own_maps = own_maps.sort_by("time_us")
+        ahead = np.searchsorted(own_maps["time_us"], own_maps["exit_us"].to_numpy() + period_us)
+        opens, place = np.zeros(len(own_maps), bool), 0
+        while place < len(own_maps):
+            opens[place], place = True, ahead[place]
+        return own_maps.append_column("opens", [opens])
+
+    times = rows.select(*key, SEGMENT, "time_us")
+    fields = f"{times.schema.toDDL()}, exit_us bigint"
+    maps, size = materialize_measuring(
+        times.groupBy(*key, SEGMENT).applyInArrow(exits, fields), F.count("*")
+    )
+    if size <= MAX_CHAINED_ENTRIES:
+        chained = maps.groupBy(*key).applyInArrow(chain, f"{fields}, opens boolean")
+    else:
+        chained = maps.join(_chain_by_doubling(maps, key, period_us), [*key, "time_us"], "left")
+    before = Window.partitionBy(*key).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        chained.groupBy(*key, SEGMENT)
+        .agg(F.max(F.when(F.col("opens"), F.col("exit_us"))).alias("exit_us"))
+        .select(*key, SEGMENT, F.max("exit_us").over(before).alias("time_us"))
+        .dropna(subset="time_us")
     )
-    return walked.unionByName(jumped.select(walked.columns))
 
 
-def _walk(in_order: DataFrame, period_us: int) -> DataFrame:
+def _walk(in_order: DataFrame, gap: str, period_us: int) -> DataFrame:
     """Add ``period_start_us`` to sorted rows, holding just one Arrow batch at a time."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +100,7 @@ def _walk(in_order: DataFrame, period_us: int) -> DataFrame:
         for batch in batches:
             # One clock runs through all keys: a key's first row comes a full period after the row
             # before it. Slot 0 stands for the opener of the period that the last batch ended in.
-            steps = np.minimum(batch["gap_us"].fill_null(period_us).to_numpy(), period_us)
+            steps = np.minimum(batch[gap].fill_null(period_us).to_numpy(), period_us)
             clock = np.concatenate(([0], elapsed + np.cumsum(steps)))
             opens = np.concatenate(([True], steps == period_us))
             frontier = np.flatnonzero(opens)
@@ -69,28 +118,26 @@ def _walk(in_order: DataFrame, period_us: int) -> DataFrame:
     return in_order.mapInArrow(walk, schema)
 
 
-def _openers(rows: DataFrame, key: Sequence[str], period_us: int) -> DataFrame:
-    """The key and ``time_us`` of each period's opener, in as many steps as a chain has bits."""
-    moment, pointer = [*key, "time_us"], [*key, "jump_us"]
-    opens, gap_us = F.col("opens"), F.col("gap_us")
-    # After a whole period of silence, a row opens a period whatever came before. Chains end there.
-    times = rows.where(~gap_us.eqNullSafe(0)).select(
-        *moment, (gap_us.isNull() | (gap_us >= period_us)).alias("opens")
+def _chain_by_doubling(maps: DataFrame, key: Sequence[str], period_us: int) -> DataFrame:
+    """The entries that open a period, found by joins in as many steps as a chain has bits."""
+    moment, pointer, opens = [*key, "time_us"], [*key, "jump_us"], F.col("opens")
+    period_ends = maps.select(
+        *key, F.col("time_us").alias("entry_us"), (F.col("exit_us") + period_us).alias("time_us")
     )
-    period_ends = times.withColumn("time_us", F.col("time_us") + period_us)
-    successors = times.withColumn("successor", F.struct("time_us", opens))
-    pointers = least_ahead(period_ends, successors, key, "successor", inclusive=True).select(
-        *key,
-        (F.col("time_us") - period_us).alias("time_us"),
-        opens,
-        F.when(~F.col("successor.opens"), F.col("successor.time_us")).alias("jump_us"),
+    successors = maps.withColumn("jump_us", F.col("time_us"))
+    firsts = maps.groupBy(*key).agg(F.min("time_us").alias("time_us"), F.lit(True).alias("opens"))
+    pointers = (
+        least_ahead(period_ends, successors, key, "jump_us", inclusive=True)
+        .select(*key, F.col("entry_us").alias("time_us"), "jump_us")
+        .join(firsts, moment, "left")
+        .fillna({"opens": False})
     )
     while True:
         nodes, size, unfinished = materialize_measuring(
             pointers, F.count("*"), F.count_if(opens & F.col("jump_us").isNotNull())
         )
         if not unfinished:
-            return nodes.where(opens).select(moment)
+            return nodes.where(opens).select(*moment, opens)
         landings = nodes.groupBy(*key, F.col("jump_us").alias("time_us")).agg(
             F.bool_or(opens).alias("reached")
         )

@@ -27,7 +27,8 @@ from ringback.sources.workspace import materialize, materialize_measuring
 Aggregate = Callable[[Column | str], Column]
 Step = Callable[[DataFrame], DataFrame]
 
-_SEGMENT = "_segment"
+SEGMENT = "_segment"
+
 _SEGMENTS_PER_PARTITION = 16
 _MAX_SEGMENTS = 32_768
 _SAMPLED_ROWS_PER_SEGMENT = 100
@@ -46,6 +47,7 @@ class Reach(Enum):
 
     EARLIER = auto()
     SO_FAR = auto()
+    NEXT = auto()
     LATER = auto()
     OVERALL = auto()
 
@@ -69,6 +71,11 @@ def so_far(aggregate: Aggregate, value: Column | str) -> Measure:
     return Measure(aggregate, value, Reach.SO_FAR)
 
 
+def next_position(position: Column | str) -> Measure:
+    """The position of the row after this one. Unlike ``later``, it needs no second sort."""
+    return Measure(F.min, position, Reach.NEXT)
+
+
 def later(aggregate: Aggregate, value: Column | str) -> Measure:
     """Over the rows after this one."""
     return Measure(aggregate, value, Reach.LATER)
@@ -164,7 +171,7 @@ class Timeline:
         whole = per_key(self.whole)
         if self.segmented is None:
             return whole
-        return whole.unionByName(per_key(self.segmented.drop(_SEGMENT)))
+        return whole.unionByName(per_key(self.segmented.drop(SEGMENT)))
 
     def _each(self, step: Step) -> Timeline:
         segmented = None if self.segmented is None else step(self.segmented)
@@ -175,7 +182,7 @@ def annotate_segments(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
     """``Timeline.annotate`` for the ``segmented`` rows alone."""
-    segment = [*key, _SEGMENT]
+    segment = [*key, SEGMENT]
     carried = {name: f"_carried_{name}" for name in measures}
     # Once stored, the summaries are broadcast if their size allows, and else joined by segment.
     summaries = materialize(_carried_into_segments(rows, key, measures).withColumnsRenamed(carried))
@@ -204,8 +211,12 @@ def _window(partition: Sequence[str], order: Sequence[str], reach: Reach) -> Win
     if reach is Reach.LATER:
         # Spark recomputes a shrinking frame for every row; a growing one takes linear time.
         return window.orderBy(*map(F.desc_nulls_first, order)).rowsBetween(start, -1)
-    end = -1 if reach is Reach.EARLIER else Window.unboundedFollowing
-    return window.orderBy(*map(F.asc_nulls_last, order)).rowsBetween(start, end)
+    frames = {
+        Reach.EARLIER: (start, -1),
+        Reach.NEXT: (1, 1),
+        Reach.OVERALL: (start, Window.unboundedFollowing),
+    }
+    return window.orderBy(*map(F.asc_nulls_last, order)).rowsBetween(*frames[reach])
 
 
 def _windowed(
@@ -220,25 +231,25 @@ def _carried_into_segments(
     rows: DataFrame, key: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
     """Each measure over the whole segments that all rows of a segment have within their reach."""
-    totals = rows.groupBy(*key, _SEGMENT).agg(
+    totals = rows.groupBy(*key, SEGMENT).agg(
         *(m.aggregate(m.value).alias(name) for name, m in measures.items())
     )
     of_totals = {
         name: Measure(m.aggregate, name, Reach.EARLIER if m.reach is Reach.SO_FAR else m.reach)
         for name, m in measures.items()
     }
-    return totals.withColumns(_windowed(of_totals, key, [_SEGMENT]))
+    return totals.withColumns(_windowed(of_totals, key, [SEGMENT]))
 
 
 def _cut(rows: DataFrame, position: str) -> DataFrame:
     """Number evenly filled ranges of the position. Null positions form the last segment."""
-    stored, count = materialize_measuring(rows.drop(_SEGMENT), F.count("*"))
+    stored, count = materialize_measuring(rows.drop(SEGMENT), F.count("*"))
     segments = min(_SEGMENTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SEGMENTS)
     fraction = min(1.0, segments * _SAMPLED_ROWS_PER_SEGMENT / max(count, 1))
     cuts = stored.sample(fraction, _SAMPLE_SEED).approxQuantile(
         position, [step / segments for step in range(1, segments)], 0.25 / segments
     )
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    numbered = Bucketizer(splits=splits, inputCol=position, outputCol=_SEGMENT).transform(stored)
-    number = F.coalesce(F.col(_SEGMENT).cast("int"), F.lit(len(splits)))
-    return numbered.withColumn(_SEGMENT, number)
+    numbered = Bucketizer(splits=splits, inputCol=position, outputCol=SEGMENT).transform(stored)
+    number = F.coalesce(F.col(SEGMENT).cast("int"), F.lit(len(splits)))
+    return numbered.withColumn(SEGMENT, number)

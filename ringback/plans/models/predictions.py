@@ -23,7 +23,7 @@ from ringback.operators.calls import (
 )
 from ringback.operators.learning import Features, fit_probability
 from ringback.operators.skew import find_busy_keys
-from ringback.operators.timeline import Timeline, earlier, later, so_far
+from ringback.operators.timeline import Timeline, earlier, next_position, so_far
 from ringback.schemas import NUMBERS, PAIR
 from ringback.sources.tables import read_table
 from ringback.sources.workspace import materialize
@@ -59,7 +59,7 @@ def predict_repeat_call(
             moments=so_far(F.sum, F.lit(1)),
             close_moments=so_far(F.sum, follows_within(interval_seconds).cast("int")),
         )
-        .annotate(next_us=later(F.min, time_us))
+        .annotate(next_us=next_position(time_us))
         .rows()
         .select(*PAIR, time_us, followed.alias("followed"), *_named(history))
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringback.defaults import CUT_OFF_DAY
@@ -16,13 +16,18 @@ WEEK_HOURS = 7 * 24
 
 
 def forecast_probe_traffic(
-    spark: SparkSession, tables_dir: str, *, cut_off_day: str = CUT_OFF_DAY, history_weeks: int = 4
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    cut_off_day: str = CUT_OFF_DAY,
+    half_life_weeks: float = 4.0,
 ) -> DataFrame:
     """Forecast each probe's packets for every hour of the week from the cut-off.
 
     An ``actual`` count far below the forecast points to lost captures. One probe's hours are too
     noisy to show a rhythm, so the forecast is the whole network's weekly rhythm times the probe's
-    own level over the last ``history_weeks``.
+    own level. All weeks in which the probe delivered count for that level, each half as much as one
+    that is ``half_life_weeks`` later. A probe that fell silent is thus still expected to deliver.
     """
     hour = F.col("hour")
     cut_off_hour = midnight_micros(cut_off_day) // HOUR_US
@@ -31,18 +36,21 @@ def forecast_probe_traffic(
         .groupBy(probe(), (whole_units(F.col("time_us"), HOUR_US) - cut_off_hour).alias("hour"))
         .agg(F.count("*").alias("packets"))
     )
-    is_recent = hour.between(-history_weeks * WEEK_HOURS, -1)
-    rhythm = _weekly_rhythm(hourly.where(is_recent))
+    history = hourly.where(hour < 0)
+    rhythm = _weekly_rhythm(history)
 
-    # A probe that was set up lately is measured by the days since then, weighted by their traffic.
-    weeks_in_days = np.cumsum(np.tile(rhythm.sum(axis=1), history_weeks)[::-1])
-    days_seen = F.ceil(-F.min(F.when(is_recent, hour)) / 24).cast("int")
-    weeks_seen = F.element_at(F.lit(weeks_in_days), days_seen)
-    weekly_packets = F.zeroifnull(F.sum(F.when(is_recent, F.col("packets"))) / weeks_seen)
+    # A probe's first week counts from its first day on, with the days weighted by their traffic.
+    week, own_weeks = F.col("week"), Window.partitionBy("probe")
+    share_from_day = F.lit(np.cumsum(rhythm.sum(axis=1)[::-1])[::-1].tolist())
+    seen = F.when(week == F.min(week).over(own_weeks), share_from_day[F.col("first_day")])
+    weight = F.pow(0.5, (F.max(week).over(own_weeks) - week) / half_life_weeks)
+    first_day = whole_units(F.pmod(F.min(hour), F.lit(WEEK_HOURS)), 24)
     return (
-        hourly.where(hour < 0)
+        history.groupBy("probe", F.floor(hour / WEEK_HOURS).alias("week"))
+        .agg(F.sum("packets").alias("packets"), first_day.alias("first_day"))
+        .withColumns({"packets": weight * F.col("packets"), "weeks": weight * seen.otherwise(1.0)})
         .groupBy("probe")
-        .agg(weekly_packets.alias("weekly_packets"))
+        .agg((F.sum("packets") / F.sum("weeks")).alias("weekly_packets"))
         .select("*", F.posexplode(F.lit(rhythm.ravel())).alias("hour", "share"))
         .join(hourly, ["probe", "hour"], "left")
         .select(

@@ -118,6 +118,13 @@ def test_a_steady_probe_is_forecast_at_its_rate_however_new_it_is(spark, make_ta
     assert [row.forecast for row in hours.collect()] == pytest.approx([6] * 2 * 168)
 
 
+def test_a_probe_that_fell_silent_long_ago_is_still_expected(spark, make_tables):
+    times = np.arange(-49 * 86400, -35 * 86400, 600) + CUT_OFF_US / 1e6
+    packets = [attempt("/captures/dead_1.pcap", frame, at) for frame, at in enumerate(times)]
+    hours = forecast_probe_traffic(spark, make_tables(packets=packets)).collect()
+    assert [row.forecast for row in hours] == pytest.approx([6] * 168)
+
+
 @pytest.mark.parametrize(
     "components",
     [((0.4, 4.0, 1.0), (0.6, 11.0, 1.5)), ((0.9, 8.0, 2.0), (0.1, 9.0, 0.1))],

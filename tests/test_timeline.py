@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ringback.operators import skew
+from ringback.operators import periods, skew
 from ringback.operators.lookahead import least_ahead
 from ringback.operators.periods import with_period_start
 from ringback.operators.timeline import Timeline, earlier, later, overall, so_far
@@ -108,9 +108,11 @@ def test_least_ahead(spark, division, inclusive):
     assert_same_rows(rows_of(answered), [(*row, answer(*row[:2])) for row in questions])
 
 
-def test_periods_follow_each_other(spark, division, configure):
+@pytest.mark.parametrize(("period", "max_entries"), [(3, 10_000), (25, 10_000), (25, 0)])
+def test_periods_follow_each_other(spark, division, configure, monkeypatch, period, max_entries):
+    monkeypatch.setattr(periods, "MAX_CHAINED_ENTRIES", max_entries)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    random, period = Random(4), 25
+    random = Random(4)
     rows = [(skewed_key(random), random.randrange(900), tie) for tie in range(700)]
     timeline = (
         Timeline.of(frame(spark, rows, "key", "time_us", "tie"), ["key"], "time_us", "tie")
