@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringback.functions.times import SECOND_US, is_under, whole_units
+from ringback.functions.times import DAY_US, SECOND_US, is_under, whole_units
 
 
 def silences(rows: DataFrame, key: Sequence[str], min_seconds: int) -> DataFrame:
@@ -15,19 +15,31 @@ def silences(rows: DataFrame, key: Sequence[str], min_seconds: int) -> DataFrame
 
     No such stretch fits inside a period of that length, so only each period's first and last time
     leave the scan. However busy a key is, its window sees one row per period.
+
+    ``expected_rows`` is a cautious guess at how many rows are missing: the rate of the day before
+    or the day after, whichever was quieter, over the silence or one day, whichever is shorter.
     """
     periods = rows.groupBy(*key, whole_units(F.col("time_us"), min_seconds * SECOND_US)).agg(
-        F.min("time_us").alias("first_us"), F.max("time_us").alias("last_us")
+        F.min("time_us").alias("first_us"),
+        F.max("time_us").alias("last_us"),
+        F.count("*").alias("rows"),
     )
     in_order = Window.partitionBy(*key).orderBy("first_us")
     silence_us = F.col("first_us") - F.col("previous_us")
+    day_until, day_from = (
+        F.sum("rows").over(in_order.rangeBetween(*reach)) for reach in ((1 - DAY_US, 0), (0, DAY_US - 1))
+    )
+    quieter_day = F.least(F.lag("day_until").over(in_order), "day_from")
+    days = F.least(silence_us, F.lit(DAY_US)) / DAY_US
     return (
-        periods.withColumn("previous_us", F.lag("last_us").over(in_order))
+        periods.withColumns({"day_until": day_until, "day_from": day_from})
+        .withColumns({"previous_us": F.lag("last_us").over(in_order), "daily_rows": quieter_day})
         .where(~is_under(silence_us, min_seconds))
         .select(
             *key,
             F.timestamp_micros("previous_us").alias("silent_from"),
             F.timestamp_micros("first_us").alias("silent_until"),
             silence_us.alias("silence_us"),
+            F.floor(F.col("daily_rows") * days).alias("expected_rows"),
         )
     )

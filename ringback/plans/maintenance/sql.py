@@ -21,12 +21,20 @@ FROM calls WHERE low_number <> high_number GROUP BY ALL
 
 SERVICE_SILENCES = f"""
 WITH {events("call_event")},
+dated AS (
+    SELECT *, min(us) OVER (PARTITION BY service_key, us // {INTERVAL_US}) AS period_us
+    FROM call_event_rows WHERE us IS NOT NULL AND service_key IS NOT NULL),
 steps AS (
-    SELECT service_key, us, lag(us) OVER (PARTITION BY service_key ORDER BY us) AS previous_us
-    FROM call_event WHERE us IS NOT NULL AND service_key IS NOT NULL)
-SELECT service_key, make_timestamp(previous_us) AS silent_from, make_timestamp(us) AS silent_until,
-       us - previous_us AS silence_us
-FROM steps WHERE us - previous_us >= {INTERVAL_US}
+    SELECT *, lag(us) OVER w AS previous_us, lag(period_us) OVER w AS previous_period_us
+    FROM dated WINDOW w AS (PARTITION BY service_key ORDER BY us)
+    QUALIFY us - previous_us >= {INTERVAL_US})
+SELECT service_key, make_timestamp(previous_us) AS silent_from, make_timestamp(s.us) AS silent_until,
+       s.us - previous_us AS silence_us,
+       floor(least(
+           count(*) FILTER (previous_period_us - d.period_us BETWEEN 0 AND 86399999999),
+           count(*) FILTER (d.period_us - s.period_us BETWEEN 0 AND 86399999999)
+       ) * (least(silence_us, 86400000000) / 86400000000))::BIGINT AS expected_rows
+FROM steps s JOIN dated d USING (service_key) GROUP BY service_key, previous_us, s.us
 """
 
 

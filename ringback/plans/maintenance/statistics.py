@@ -51,7 +51,9 @@ def call_table_outages(
 ) -> DataFrame:
     """Find the stretches of an interval or more in which a network service has no call at all.
 
-    For a busy service each is an outage or a lost load, and the reports around it are too low.
+    Most are just pauses of a sparse service, or lie between stray times and the real history.
+    ``expected_rows`` tells them apart: going by the days before and after, at least so many rows
+    are missing. Where that is large there was an outage or a lost load, and reports are too low.
     """
     time_us = epoch_micros(F.col("idp_recieved")).alias("time_us")
     times = read_table(spark, tables_dir, "call_events").select("service_key", time_us).dropna()

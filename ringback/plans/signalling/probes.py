@@ -55,7 +55,8 @@ def probe_silences(
     """
     captured = is_capture(F.col("source_file"), capture_folder)
     packets = timed_packets(read_table(spark, tables_dir, "packets").where(captured))
-    return silences(packets.select(probe(), "time_us"), ["probe"], interval_seconds)
+    times = packets.select(probe(), "time_us")
+    return silences(times, ["probe"], interval_seconds).drop("expected_rows")
 
 
 def retransmitted_frames(spark: SparkSession, tables_dir: str) -> DataFrame:

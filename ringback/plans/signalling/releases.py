@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ringback.defaults import INTERVAL_SECONDS, RELEASE_WITHIN_SECONDS
 from ringback.functions.columns import computed_once
+from ringback.functions.lines import parse_seconds
 from ringback.functions.numbers import normal_number
 from ringback.functions.packets import cause_code, cause_piece, first_text
 from ringback.functions.times import SECOND_US, is_under, utc_date
@@ -18,8 +19,6 @@ from ringback.sources.tables import read_table
 # Stands for a release cause that is missing or malformed, where causes are grouped.
 UNREADABLE_CAUSE = -1
 
-_SECONDS_TEXT = r"\A[0-9]{1,6}\z"
-
 
 def decode_release_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode every release cause in the packets into its seven-bit code.
@@ -88,13 +87,14 @@ def ringing_by_release_cause(
 ) -> DataFrame:
     """Tell for each release cause how long the calls had rung.
 
-    ``timed_reports`` have a readable ringing time. ``brief_rings`` ended within ``brief_seconds``:
-    many of them under a normal cause mean that callers ring once to be called back.
+    ``timed_reports`` have a ringing time that is a decimal number and not negative. ``brief_rings``
+    ended within ``brief_seconds``: many of them under a normal cause mean that callers ring once to
+    be called back.
     """
-    text, seconds = first_text("call_attempt_elapsed"), F.col("seconds")
+    elapsed, seconds = parse_seconds(first_text("call_attempt_elapsed")), F.col("seconds")
     return (
         release_reports(read_table(spark, tables_dir, "packets"))
-        .withColumn("seconds", F.when(text.rlike(_SECONDS_TEXT), text.try_cast("int")))
+        .withColumn("seconds", F.when(elapsed >= 0, elapsed))
         .groupBy(_cause_group())
         .agg(
             F.count("*").alias("reports"),
@@ -112,7 +112,9 @@ def orphan_release_reports(
     """Count by probe and day the release reports whose attempt no probe captured.
 
     Each orphan is a call that the call table lacks, so their share estimates the capture loss. An
-    attempt must have the report's call reference and lie at most ``within_seconds`` before it.
+    attempt must have the report's call reference and lie at most ``within_seconds`` before it. Every
+    report with a readable time is counted; the ``unreferenced`` ones name no call reference, so
+    they can be neither matched nor called orphans.
     """
     packets = read_table(spark, tables_dir, "packets")
     # With time running backwards, the next attempt is the latest earlier one.
@@ -124,11 +126,15 @@ def orphan_release_reports(
     attempts = call_attempts(packets).withColumns({"time_us": backwards, "attempt_us": backwards})
 
     has_attempt = F.col("attempt_us") - F.col("time_us") <= within_seconds * SECOND_US
-    is_orphan = ~has_attempt.eqNullSafe(True)
+    unreferenced = F.col("call_reference").isNull()
     return (
-        least_ahead(reports.dropna(), attempts, ["call_reference"], "attempt_us", inclusive=True)
+        least_ahead(reports, attempts, ["call_reference"], "attempt_us", inclusive=True)
         .groupBy("probe", "report_date")
-        .agg(F.count("*").alias("reports"), F.count_if(is_orphan).alias("orphans"))
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_if(~unreferenced & ~has_attempt.eqNullSafe(True)).alias("orphans"),
+            F.count_if(unreferenced).alias("unreferenced"),
+        )
     )
 
 

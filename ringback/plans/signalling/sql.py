@@ -83,7 +83,8 @@ RINGING_BY_CAUSE = f"""
 WITH {SIGNALS},
 rung AS (
     SELECT coalesce({cause("raw_cause")}, -1) AS cause, CASE
-        WHEN regexp_full_match(raw_elapsed, '[0-9]{{1,6}}') THEN TRY_CAST(raw_elapsed AS INT)
+        WHEN TRY_CAST(raw_elapsed AS DOUBLE) BETWEEN 0 AND 1e308 AND NOT contains(raw_elapsed, '_')
+        THEN TRY_CAST(raw_elapsed AS DOUBLE)
         END AS seconds
     FROM reports)
 SELECT cause, count(*) AS reports, count(seconds) AS timed_reports,
@@ -98,9 +99,10 @@ classed AS (
     SELECT {probe("source_file")} AS probe, make_timestamp(us)::DATE AS report_date, NOT EXISTS (
         SELECT 1 FROM attempts a
         WHERE a.call_reference = r.call_reference
-        AND r.us - a.us BETWEEN 0 AND {RELEASE_US}) AS lone
-    FROM reports r WHERE call_reference IS NOT NULL)
-SELECT probe, report_date, count(*) AS reports, count(*) FILTER (lone) AS orphans
+        AND r.us - a.us BETWEEN 0 AND {RELEASE_US}) AS lone, call_reference IS NULL AS bare
+    FROM reports r)
+SELECT probe, report_date, count(*) AS reports, count(*) FILTER (lone AND NOT bare) AS orphans,
+       count(*) FILTER (bare) AS unreferenced
 FROM classed GROUP BY ALL
 """
 
