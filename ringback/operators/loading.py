@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ringback.operators.parsing import COUNTERS, counter_columns, parse_lines
-from ringback.operators.skew import fits_broadcast, keep_keys, key_bytes
+from ringback.operators.skew import keep_keys, key_bytes
 from ringback.schemas import RECORD
 from ringback.sources.batch_table import new_label
 from ringback.sources.call_store import FILE_LOAD, CallStore
@@ -79,7 +79,8 @@ def examine_files(
     """Decide about each file and keep the findings in the store, without loading anything.
 
     A file is skipped if ``skip`` names it, and rejected if one of its good lines does not fit the
-    column types. Lines that are not good are dropped and never reject a file.
+    column types. Lines that are not good are dropped and never reject a file. A skipped file is not
+    parsed, so its counters are zero.
     """
     label = new_label(FILE_LOAD)
     verdicts = _verdicts(lines, files, skip)
@@ -111,9 +112,7 @@ def _verdicts(lines: DataFrame, files: DataFrame | None, skip: DataFrame | None)
     listed, pending_bytes = materialize_measuring(
         files.join(skipped, "file_path", "left"), F.sum(F.when(is_pending, key_bytes("file_path")))
     )
-    # Skipped files need no parsing, but leaving them out pays only if it takes no shuffle.
-    if fits_broadcast(pending_bytes):
-        lines = keep_keys(lines, listed.where(is_pending).select("file_path"), pending_bytes)
+    lines = keep_keys(lines, listed.where(is_pending).select("file_path"), pending_bytes)
 
     ill_typed = F.count("bad_field").alias("ill_typed_lines")
     counted = parse_lines(lines).groupBy("file_path").agg(*counter_columns(), ill_typed)

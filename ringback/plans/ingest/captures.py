@@ -19,10 +19,12 @@ from ringback.functions.packets import (
 )
 from ringback.functions.paths import extract_name, is_capture, path_in
 from ringback.operators.loading import Load, load_lines
+from ringback.operators.skew import keep_keys
 from ringback.sources.call_store import CallStore
+from ringback.sources.filesystem import exists
 from ringback.sources.tables import read_table
-from ringback.sources.text_files import write_extracts
-from ringback.sources.workspace import job_folder
+from ringback.sources.text_files import extracts_among, list_folder, write_extracts
+from ringback.sources.workspace import job_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +91,7 @@ def ingest_captures(
     """The whole ingest run: write an extract per capture and load those not yet in the ledger.
 
     A rejected file does not hold up the others. Returns the rows that this run appended to the call
-    table in ``store_dir``, so a second run returns none.
+    table in ``store_dir``, so a second run returns none. Nor does it rewrite a loaded extract.
     """
     store = CallStore(spark, store_dir, tables_dir)
     packets = read_table(spark, tables_dir, "packets")
@@ -106,15 +108,30 @@ def ingest_packets(
 ) -> Load:
     """Extract the captures among ``packets`` and load them; extracts go to the store by default."""
     extraction = _extraction(packets, capture_folder, extract_folder, is_attempt(), ATTEMPT_FIELDS)
-    _write(extraction, output_dir or f"{store.path}/extracts")
+    folder = output_dir or f"{store.path}/extracts"
+    _write(_unfinished(extraction, store, folder, extract_folder), folder)
     # The same lines as in the files, without listing and opening each file again.
     return load_lines(store, extraction.lines, extraction.files)
 
 
+def _unfinished(
+    extraction: _Extraction, store: CallStore, folder: str, extract_folder: str
+) -> _Extraction:
+    """Leave out the captures whose extracts are both written to ``folder`` and in the ledger."""
+    if not exists(store.spark, folder):
+        return extraction
+    written = extracts_among(list_folder(store.spark, folder), extract_folder)
+    finished = written.join(store.recorded_files(), "file_path", "semi")
+    files = materialize(extraction.files.join(finished, "file_path", "anti"))
+    return _Extraction(files, keep_keys(extraction.lines, files))
+
+
 def _extraction(
-    packets: DataFrame, capture_folder: str, extract_folder: str, keep: Column, fields: Sequence[
-        str
-    ]
+    packets: DataFrame,
+    capture_folder: str,
+    extract_folder: str,
+    keep: Column,
+    fields: Sequence[str],
 ) -> _Extraction:
     source = F.col("source_file")
     captured = packets.where(is_capture(source, capture_folder))

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.defaults import EXTRACT_FOLDER
-from ringback.operators.loading import examine_files, load_lines, rows_around
+from ringback.functions.paths import file_name
+from ringback.operators.loading import Load, examine_files, load_lines, rows_around
 from ringback.operators.parsing import narrow_wide_lines
 from ringback.schemas import RECORD
 from ringback.sources.batch_table import new_label
 from ringback.sources.call_store import CallStore
 from ringback.sources.tables import read_table
-from ringback.sources.text_files import LedgerNaming, read_extracts, read_markers
+from ringback.sources.text_files import (
+    LedgerNaming,
+    extracts_among,
+    list_folder,
+    marked_among,
+    read_lines,
+)
 from ringback.sources.workspace import materialize
 
 
@@ -33,18 +40,35 @@ def load_extract_folder(
     dropped. Returns the rows that this run appended.
     """
     store = CallStore(spark, store_dir, tables_dir)
-    adopt_markers(store, landing_dir, recorded_as)
-    # Read once, so that the lines that are loaded are the very ones that were checked.
-    lines = materialize(read_extracts(spark, landing_dir, recorded_as))
-    load = load_lines(store, narrow_wide_lines(lines) if repair_wide else lines)
-    return store.rows_of(load.label)
+    listing = list_folder(spark, landing_dir)
+    return store.rows_of(load_listed(store, listing, landing_dir, recorded_as, repair_wide).label)
 
 
-def adopt_markers(store: CallStore, landing_dir: str, recorded_as: LedgerNaming) -> None:
-    """Enter in the ledger the files that an older loader has marked in ``landing_dir``."""
-    marked = read_markers(store.spark, landing_dir, recorded_as)
-    if marked is not None:
+def load_listed(
+    store: CallStore,
+    listing: DataFrame,
+    landing_dir: str,
+    recorded_as: LedgerNaming = EXTRACT_FOLDER,
+    repair_wide: bool = False,
+) -> Load:
+    """Load the pending extracts among the listed files of a folder, and open no other file."""
+    store.recover()
+    marked = marked_among(listing, recorded_as)
+    if not marked.isEmpty():
         store.record_missing(marked, new_label("markers"))
+    extracts = extracts_among(listing, recorded_as)
+    pending = extracts.join(store.recorded_files(), "file_path", "anti")
+    # Read once, so that the lines that are loaded are the very ones that were checked.
+    lines = materialize(read_lines(pending, landing_dir))
+    lines = narrow_wide_lines(lines) if repair_wide else lines
+    return load_lines(store, lines, extracts.select("file_path"))
+
+
+def load_pending(store: CallStore, tables_dir: str, landing_dir: str | None) -> Load:
+    """Load what the ledger lacks of ``landing_dir`` or, without one, of ``extract_lines``."""
+    if landing_dir is None:
+        return load_lines(store, read_table(store.spark, tables_dir, "extract_lines"))
+    return load_listed(store, list_folder(store.spark, landing_dir), landing_dir)
 
 
 def load_pending_extracts(
@@ -61,16 +85,34 @@ def load_pending_extracts(
 
 
 def reload_extracts_without_doubles(
-    spark: SparkSession, tables_dir: str, *, store_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    landing_dir: str | None = None,
+    only_file: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Merge into the call table those records of all accepted extracts that it lacks.
 
     The cure for a ledger that cannot be trusted: it is not consulted, and records are matched by
     their content. Returns each inserted record with the least file that holds it and the number of
-    ``lines`` on which it occurs. A second run inserts nothing.
+    ``lines`` on which it occurs. A second run inserts nothing. The extracts are the text files in
+    ``landing_dir`` or else ``extract_lines``, and ``only_file`` picks one of them by its name.
     """
     store = CallStore(spark, store_dir, tables_dir)
-    load = examine_files(store, read_table(spark, tables_dir, "extract_lines"))
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        named = rows.where(file_name(F.col("file_path")) == only_file) if only_file else rows
+        if only_file and named.isEmpty():
+            raise FileNotFoundError(only_file)
+        return named
+
+    if landing_dir is None:
+        load = examine_files(store, wanted(read_table(spark, tables_dir, "extract_lines")))
+    else:
+        files = wanted(extracts_among(list_folder(spark, landing_dir), EXTRACT_FOLDER))
+        lines = materialize(read_lines(files, landing_dir))
+        load = examine_files(store, lines, files.select("file_path"))
 
     offered = materialize(load.records).withColumn("stored", F.lit(False))
     stored = rows_around(store.calls(), offered).withColumn("stored", F.lit(True))

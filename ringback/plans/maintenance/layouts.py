@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,16 +11,18 @@ from ringback.functions.numbers import pair_columns
 from ringback.functions.times import epoch_micros, utc_date
 from ringback.operators.calls import without_self_calls
 from ringback.operators.groups import report_columns
-from ringback.schemas import CALL_EVENTS, CODES, EVENT_FIELDS, NUMBERS, PAIR
-from ringback.session import shuffle_partitions
-from ringback.sources.batch_table import BatchTable
+from ringback.schemas import CALL_EVENTS, CODES, EVENT_FIELDS, NUMBERS, PAIR, PAIR_FIELDS
+from ringback.sources.batch_table import BatchTable, new_label
 from ringback.sources.tables import read_table
 from ringback.sources.workspace import job_folder
 
 ROWS_PER_SLICE = 100_000_000
 MIN_SLICES = 8
 
-_SLICES_PROPERTY = "ringback.slices"
+COLUMN_STATISTICS = """
+    column_name string, total_rows bigint, null_rows bigint, distinct_values bigint,
+    least string, greatest string
+"""
 
 # Keeps the choice of sampled pairs independent of the slice that a pair falls in.
 _SAMPLE_SALT = "pair-sample"
@@ -52,54 +53,53 @@ def compact_call_table(
 
 
 def cluster_calls_by_pair(
-    spark: SparkSession,
-    tables_dir: str,
-    *,
-    output_dir: str | None = None,
-    table_name: str | None = None,
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the call table into a new folder so that all calls of a pair lie together.
+    """Rewrite the call table so that all calls of a pair lie together. A rerun replaces it.
 
     This takes the place of an index on the two numbers. The table is partitioned by ``slice``, a
-    hash of the unordered pair, and its files are sorted by pair; a large slice has many files. It
-    is entered in the catalog, with column statistics, for ``look_up_pair`` and for SQL.
+    hash of the unordered pair, and its files are sorted by pair; a large slice has many files. All
+    that ``look_up_pair`` and ``clustered_table_statistics`` need is stored in ``output_dir``.
     """
-    folder = job_folder(spark, output_dir, "calls-by-pair")
-    name = table_name or f"calls_by_pair_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+    table, statistics = _clustered_tables(spark, job_folder(spark, output_dir, "calls-by-pair"))
     call_events = read_table(spark, tables_dir, "call_events")
     slices = max(MIN_SLICES, math.ceil(call_events.count() / ROWS_PER_SLICE))
-    order = ["slice", *PAIR, "idp_recieved"]
-    (
-        call_events.select("*", *pair_columns())
-        .withColumn("slice", _slice_of(F.col("low_number"), F.col("high_number"), slices))
-        # The input partition divides even a mass of identical rows among several ranges.
-        .withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(spark), *order, "origin")
-        .drop("origin")
-        .sortWithinPartitions(*order)
-        .writeTo(name)
-        .using("parquet")
-        .option("path", folder)
-        .tableProperty(_SLICES_PROPERTY, str(slices))
-        .partitionedBy("slice")
-        .create()
+    table.replace(
+        call_events.select("*", *pair_columns()).withColumn(
+            "slice", _slice_of(F.col("low_number"), F.col("high_number"), slices)
+        ),
+        # In the label, the number of slices is committed together with the rows.
+        new_label(f"{slices}-slices"),
     )
-    spark.sql("ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS FOR ALL COLUMNS", {"name": name})
-    return spark.table(name)
+    clustered = table.read()
+    profiles = clustered.agg(F.array(*map(_profile, clustered.columns)).alias("profiles"))
+    statistics.replace(profiles.select(F.inline("profiles")))
+    return clustered
+
 
+def look_up_pair(spark: SparkSession, tables_dir: str, *, first: str, second: str) -> DataFrame:
+    """Fetch the calls between two numbers, either way, from one slice of a clustered table.
 
-def look_up_pair(spark: SparkSession, table_name: str, first: str, second: str) -> DataFrame:
-    """The calls between two numbers, either way, from one slice of a table clustered by pair."""
-    properties = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": table_name})
-    slices = int(properties.where(F.col("key") == _SLICES_PROPERTY).first().value)
+    ``tables_dir`` is the folder that ``cluster_calls_by_pair`` wrote.
+    """
+    table, _ = _clustered_tables(spark, tables_dir, must_exist=True)
+    slices = int(table.last_label().partition("-")[0])
     low, high = map(F.lit, sorted((first, second)))
-    return spark.table(table_name).where(
+    return table.read().where(
         (F.col("slice") == _slice_of(low, high, slices))
         & (F.col("low_number") == low)
         & (F.col("high_number") == high)
     )
 
 
+def clustered_table_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give the stored rows, nulls, range and estimated distinct values of each clustered column.
+
+    ``tables_dir`` is the folder that ``cluster_calls_by_pair`` wrote.
+    """
+    return _clustered_tables(spark, tables_dir, must_exist=True)[1].read()
+
+
 def sample_whole_pairs(
     spark: SparkSession, tables_dir: str, *, share: float = 0.1, output_dir: str | None = None
 ) -> DataFrame:
@@ -124,5 +124,26 @@ def sample_whole_pairs(
     )
 
 
+def _clustered_tables(
+    spark: SparkSession, folder: str, must_exist: bool = False
+) -> tuple[BatchTable, BatchTable]:
+    schema = f"{CALL_EVENTS}, {PAIR_FIELDS}, slice int"
+    calls = BatchTable(spark, f"{folder}/by_pair", schema, ["slice"], [*PAIR, "idp_recieved"])
+    if must_exist and not calls.last_label():
+        raise FileNotFoundError(f"no table clustered by pair in {folder}")
+    return calls, BatchTable(spark, f"{folder}/statistics", COLUMN_STATISTICS)
+
+
+def _profile(column: str) -> Column:
+    return F.struct(
+        F.lit(column).alias("column_name"),
+        F.count("*").alias("total_rows"),
+        F.count_if(F.col(column).isNull()).alias("null_rows"),
+        F.approx_count_distinct(column).alias("distinct_values"),
+        F.min(column).cast("string").alias("least"),
+        F.max(column).cast("string").alias("greatest"),
+    )
+
+
 def _slice_of(low: Column, high: Column, slices: int) -> Column:
     return F.pmod(F.xxhash64(low, high), F.lit(slices)).cast("int")

@@ -1,7 +1,10 @@
-"""A table with one row per pair, kept current without reading old calls again."""
+"""A table with one row per pair, kept current without sorting old calls again."""
 
 from __future__ import annotations
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +17,12 @@ from ringback.operators.calls import (
     without_self_calls,
 )
 from ringback.schemas import PAIR, PAIR_FIELDS
-from ringback.sources.batch_table import KeyedTable
+from ringback.sources.batch_table import KeyedTable, new_label
 from ringback.sources.tables import read_table
 from ringback.sources.workspace import job_folder
 
+log = logging.getLogger(__name__)
+
 # ``close_calls`` is kept for one-way pairs too: they become repeats when the pair turns reciprocal.
 PAIR_STATE = f"""
     {PAIR_FIELDS}, calls_from_low bigint, calls_from_high bigint,
@@ -25,6 +30,21 @@ PAIR_STATE = f"""
 """
 
 
+class _Progress(NamedTuple):
+    """What a state covers: the call rows before a time, of which there were so many."""
+
+    until_us: int
+    rows: int
+    interval_seconds: int
+
+    @classmethod
+    def of_label(cls, label: str | None) -> _Progress | None:
+        return cls(*map(int, label.split("_")[:3])) if label else None
+
+    def label(self) -> str:
+        return new_label("_".join([*map(str, self), "state"]))
+
+
 def upsert_pair_state(
     spark: SparkSession,
     tables_dir: str,
@@ -35,14 +55,26 @@ def upsert_pair_state(
 ) -> DataFrame:
     """Build the pair table from the calls before ``cut_off_day``, then merge in the later calls.
 
-    Returns each pair's calls by direction, first and last time, and repeats, just as one
-    computation over all calls would give them.
+    A rerun on the same folder merges just the calls beyond the last merged time. If older calls
+    have arrived or gone since, or the interval is another, the table is built anew. Returns each
+    pair's calls by direction, first and last time, and repeats, just as one computation over all
+    calls would give them.
     """
     state = KeyedTable(spark, job_folder(spark, output_dir, "pair-state"), PAIR_STATE, key=PAIR)
     calls = paired_calls(without_self_calls(read_table(spark, tables_dir, "call_events")))
-    is_early = F.col("time_us") < midnight_micros(cut_off_day)
-    merge_newer_calls(state, calls.where(is_early), f"before-{cut_off_day}", interval_seconds)
-    merge_newer_calls(state, calls.where(~is_early), f"from-{cut_off_day}", interval_seconds)
+    stored = _Progress.of_label(state.last_label())
+    until_us = stored.until_us if stored else midnight_micros(cut_off_day)
+    is_early = F.col("time_us") < until_us
+    early_rows, rows, last_us = calls.agg(F.count_if(is_early), F.count("*"), F.max("time_us")).first()
+
+    early = _Progress(until_us, early_rows, interval_seconds)
+    if stored != early:
+        if stored:
+            log.warning("The pair state in %s is out of date and is built anew", state.path)
+        state.replace(_summaries(calls.where(is_early), interval_seconds), early.label())
+    if rows > early_rows:
+        label = _Progress(last_us + 1, rows, interval_seconds).label()
+        merge_newer_calls(state, calls.where(~is_early), label, interval_seconds)
 
     reciprocal = (F.col("calls_from_low") > 0) & (F.col("calls_from_high") > 0)
     return state.read().select(
@@ -63,17 +95,7 @@ def merge_newer_calls(
     The merge fails if a call is not later than all that is stored for its pair, because a summary
     cannot tell where such a call falls.
     """
-    if label in state.labels():
-        return
-    batch = pair_timeline(calls).rows(
-        lambda rows: rows.groupBy(*PAIR).agg(
-            F.count_if(~F.col("from_high")).alias("calls_from_low"),
-            F.count_if("from_high").alias("calls_from_high"),
-            F.min("time_us").alias("first_us"),
-            F.max("time_us").alias("last_us"),
-            F.count_if(follows_within(interval_seconds)).alias("close_calls"),
-        )
-    )
+    batch = _summaries(calls, interval_seconds)
 
     def total(name):
         return F.col(f"new.{name}") + F.zeroifnull(f"old.{name}")
@@ -96,3 +118,15 @@ def merge_newer_calls(
         ),
         label,
     )
+
+
+def _summaries(calls: DataFrame, interval_seconds: int) -> DataFrame:
+    return pair_timeline(calls).rows(
+        lambda rows: rows.groupBy(*PAIR).agg(
+            F.count_if(~F.col("from_high")).alias("calls_from_low"),
+            F.count_if("from_high").alias("calls_from_high"),
+            F.min("time_us").alias("first_us"),
+            F.max("time_us").alias("last_us"),
+            F.count_if(follows_within(interval_seconds)).alias("close_calls"),
+        )
+    )

@@ -1,4 +1,7 @@
-"""Extract files that were lost, doubled or delayed on their way into the call table."""
+"""Extract files that were lost, doubled or delayed on their way into the call table.
+
+A job that is given a ``landing_dir`` reads the text files there instead of ``extract_lines``.
+"""
 
 from __future__ import annotations
 
@@ -11,10 +14,10 @@ from ringback.functions.times import parse_epoch_text
 from ringback.operators.loading import rows_around
 from ringback.operators.lookahead import least_ahead
 from ringback.operators.parsing import parse_lines, split_lines
-from ringback.operators.skew import keep_keys, spread_join
+from ringback.operators.skew import keep_keys, key_bytes, sized_join, spread_join
 from ringback.operators.timeline import Timeline, so_far
 from ringback.schemas import RECORD
-from ringback.sources.tables import read_table
+from ringback.sources.tables import read_extract_lines, read_table
 from ringback.sources.workspace import materialize, materialize_measuring
 
 # A fingerprint is three 60-bit words; 15 hexadecimal digits always fit a bigint.
@@ -22,13 +25,15 @@ _FINGERPRINT = ("word_1", "word_2", "word_3")
 _WORD_DIGITS = 15
 
 
-def reconcile_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reconcile_loads(
+    spark: SparkSession, tables_dir: str, *, landing_dir: str | None = None
+) -> DataFrame:
     """Compare each extract's records with the call table, and both with the ledger.
 
     A file in the ledger is ``complete`` or has ``missing_rows``. One outside it is ``pending``, or
     ``unrecorded`` if all its records are in the table already. ``found_twice`` shows double loads.
     """
-    lines = read_table(spark, tables_dir, "extract_lines")
+    lines = read_extract_lines(spark, tables_dir, landing_dir)
     records = materialize(parse_lines(lines).where("loadable").select("file_path", *RECORD))
     call_events = read_table(spark, tables_dir, "call_events")
     stored = rows_around(call_events, records).groupBy(*RECORD).count()
@@ -63,28 +68,25 @@ def reconcile_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def resent_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resent_extract_files(
+    spark: SparkSession, tables_dir: str, *, landing_dir: str | None = None
+) -> DataFrame:
     """Find the files that have the same lines, in the same order, as another file.
 
     The ledger goes by name and cannot notice them. ``would_double`` marks the unloaded ones that
     should stay unloaded: a copy is loaded already, or the copy with the least path will be.
     """
-    content = ["lines", *_FINGERPRINT]
     ledger = read_table(spark, tables_dir, "load_ledger")
     loaded = ledger.select("file_path", F.lit(True).alias("loaded")).distinct()
-    fingerprints = content_fingerprints(read_table(spark, tables_dir, "extract_lines"))
-    files = fingerprints.join(loaded, "file_path", "left")
+    copies = identical_files(read_extract_lines(spark, tables_dir, landing_dir))
+    files = copies.join(loaded, "file_path", "left")
     families = (
-        files.groupBy(content)
-        .agg(
-            F.min("file_path").alias("first_path"),
-            F.count("*").alias("copies"),
-            F.count("loaded").alias("loaded_copies"),
-        )
+        files.groupBy("first_path")
+        .agg(F.count("*").alias("copies"), F.count("loaded").alias("loaded_copies"))
         .where(F.col("copies") > 1)
     )
     superfluous = (F.col("loaded_copies") > 0) | (F.col("file_path") != F.col("first_path"))
-    return spread_join(files, families, content).select(
+    return spread_join(files, families, ["first_path"]).select(
         "file_path",
         "first_path",
         "copies",
@@ -94,27 +96,60 @@ def resent_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def content_fingerprints(lines: DataFrame) -> DataFrame:
-    """Each file's number of ``lines`` and a 180-bit fingerprint of their texts in order.
+def identical_files(lines: DataFrame) -> DataFrame:
+    """The files that may have a copy, with their ``lines`` and the ``first_path`` of equal content.
+
+    Equal fingerprints only raise a suspicion. Each suspect is compared, line by line, with the
+    least path of its fingerprint, and those that differ from it are then compared among themselves.
+    """
+    content, settled = ["lines", *_FINGERPRINT], None
+    unsettled, size = content_fingerprints(lines)
+    while settled is None or size:
+        families = (
+            unsettled.groupBy(content)
+            .agg(F.min("file_path").alias("first_path"), F.count("*").alias("files"))
+            .where(F.col("files") > 1)
+        )
+        suspects, suspect_lines, path_bytes = materialize_measuring(
+            spread_join(unsettled, families, content, max_rows=size),
+            F.sum("lines"),
+            F.sum(key_bytes("file_path", "first_path")),
+        )
+        paths = suspects.select("file_path", "first_path")
+        ranked = materialize(_ranked(sized_join(lines, paths, ["file_path"], "inner", path_bytes)))
+        is_first, place = F.col("file_path") == F.col("first_path"), ["first_path", "rank"]
+        originals = ranked.where(is_first).select(*place, F.col("line_text").alias("original"))
+        differing, size = materialize_measuring(
+            spread_join(ranked.where(~is_first), originals, place, max_rows=suspect_lines)
+            .where(~F.col("line_text").eqNullSafe(F.col("original")))
+            .select("file_path")
+            .distinct(),
+            F.count("*"),
+        )
+        confirmed = suspects.join(differing, "file_path", "anti")
+        settled = confirmed if settled is None else settled.unionByName(confirmed)
+        unsettled = suspects.join(differing, "file_path").select("file_path", *content)
+    return settled.select("file_path", "lines", "first_path")
+
+
+def content_fingerprints(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Each file's number of ``lines`` and a 180-bit fingerprint of them; and the number of files.
 
     The fingerprint is the exclusive or of a SHA-256 digest of each line and its rank, so it adds up
     across tasks and no file is ever gathered in one place. Where lines are numbered 1, 2, 3 and so
     on, the number is the rank; only files with another numbering have to be sorted.
     """
     dense = (F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))
-    files, gapped = materialize_measuring(
-        _fingerprints(lines, "line_no", dense.alias("dense")), F.count_if(~F.col("dense"))
+    files, size, gapped = materialize_measuring(
+        _fingerprints(lines, "line_no", dense.alias("dense")),
+        F.count("*"),
+        F.count_if(~F.col("dense")),
     )
     settled = files.where("dense").drop("dense")
-    if not gapped:
-        return settled
-    unsettled = files.where(~F.col("dense")).select("file_path")
-    ranked = (
-        Timeline.of(keep_keys(lines, unsettled), ["file_path"], "line_no")
-        .annotate(rank=so_far(F.sum, F.lit(1)))
-        .rows()
-    )
-    return settled.unionByName(materialize(_fingerprints(ranked, "rank")))
+    if gapped:
+        ranked = _ranked(keep_keys(lines, files.where(~F.col("dense")).select("file_path")))
+        settled = settled.unionByName(materialize(_fingerprints(ranked, "rank")))
+    return settled, size
 
 
 def late_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,6 +182,10 @@ def late_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _ranked(lines: DataFrame) -> DataFrame:
+    return Timeline.of(lines, ["file_path"], "line_no").annotate(rank=so_far(F.sum, F.lit(1))).rows()
+
+
 def _fingerprints(lines: DataFrame, rank: str, *more: Column) -> DataFrame:
     digest = F.sha2(F.concat_ws(":", F.col(rank).cast("string"), "line_text"), 256)
     words = [

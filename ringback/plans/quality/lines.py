@@ -1,4 +1,7 @@
-"""What the loader makes of each extract line."""
+"""What the loader makes of each extract line.
+
+A job that is given a ``landing_dir`` reads the text files there instead of ``extract_lines``.
+"""
 
 from __future__ import annotations
 
@@ -20,22 +23,28 @@ from ringback.operators.parsing import (
 )
 from ringback.schemas import EXTRACT_LINES
 from ringback.sources.batch_table import BatchTable
-from ringback.sources.tables import read_table
+from ringback.sources.tables import read_extract_lines
 from ringback.sources.workspace import job_folder, materialize
 
 
-def ingest_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_counters(
+    spark: SparkSession, tables_dir: str, *, landing_dir: str | None = None
+) -> DataFrame:
     """Report the loader's line and number counters for every extract file.
 
     The five line counters add up to ``lines``, and the three number counters to twice
     ``good_record``. Types are not checked here; ``validate_extract_files`` does that.
     """
-    lines = split_lines(read_table(spark, tables_dir, "extract_lines"))
+    lines = split_lines(read_extract_lines(spark, tables_dir, landing_dir))
     return lines.groupBy("file_path").agg(*counter_columns())
 
 
 def quarantine_lines(
-    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    landing_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Set aside every line that the loader drops or that breaks its file, in a table by reason.
 
@@ -50,14 +59,16 @@ def quarantine_lines(
     )
     reason = F.when(is_good(), "bad_type").otherwise(F.col("shape"))
     quarantine.replace(
-        parse_lines(read_table(spark, tables_dir, "extract_lines"))
+        parse_lines(read_extract_lines(spark, tables_dir, landing_dir))
         .where(~F.col("loadable"))
         .withColumns({"field_count": F.size("fields"), "reason": reason})
     )
     return quarantine.read()
 
 
-def validate_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_extract_files(
+    spark: SparkSession, tables_dir: str, *, landing_dir: str | None = None
+) -> DataFrame:
     """Tell, before loading, which files would be rejected and where each first goes wrong."""
     misfit = F.struct(
         F.col("line_no").alias("first_bad_line"),
@@ -66,7 +77,7 @@ def validate_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     # Sound lines collapse in a hash aggregation first; taking the least struct needs a sort.
     tallies = (
-        parse_lines(read_table(spark, tables_dir, "extract_lines"))
+        parse_lines(read_extract_lines(spark, tables_dir, landing_dir))
         .groupBy("file_path", F.when(F.col("bad_field").isNotNull(), misfit).alias("misfit"))
         .agg(F.count_if(is_good()).alias("good_lines"))
     )
@@ -82,7 +93,9 @@ def validate_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def repair_wide_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repair_wide_lines(
+    spark: SparkSession, tables_dir: str, *, landing_dir: str | None = None
+) -> DataFrame:
     """Recover the seven- and eight-field lines that the loader drops, by deleting surplus fields.
 
     A line is ``recovered`` if none of the six remaining fields is empty. ``repaired_line`` then has
@@ -98,7 +111,7 @@ def repair_wide_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.slice(kept, 4, 3),
     )
     return (
-        split_lines(read_table(spark, tables_dir, "extract_lines"))
+        split_lines(read_extract_lines(spark, tables_dir, landing_dir))
         .where(is_wide())
         .withColumn("kept", narrowed_fields(F.col("fields")))
         .select(
@@ -112,7 +125,11 @@ def repair_wide_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeats_gained_by_repair(
-    spark: SparkSession, tables_dir: str, *, interval_seconds: int = INTERVAL_SECONDS
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    interval_seconds: int = INTERVAL_SECONDS,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Tell by day how many calls and repeats are missed because the loader drops wide lines.
 
@@ -120,7 +137,7 @@ def repeats_gained_by_repair(
     pair. A recovered call can also turn other calls into repeats, so this shows whether repair
     pays.
     """
-    lines = narrow_wide_lines(read_table(spark, tables_dir, "extract_lines"))
+    lines = narrow_wide_lines(read_extract_lines(spark, tables_dir, landing_dir))
     records = parse_lines(lines).where("loadable")
     calls = materialize(paired_calls(records, F.col("was_wide").alias("is_new")))
     return (

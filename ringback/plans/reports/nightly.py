@@ -1,6 +1,7 @@
 """Scheduled runs that load what is pending and then bring a report up to date.
 
-Each can be started again with the same ``store_dir`` after a failure at any point.
+Each can be started again with the same ``store_dir`` after a failure at any point. Pending
+extracts come from the text files in ``landing_dir`` if that is given, else from ``extract_lines``.
 """
 
 from __future__ import annotations
@@ -19,16 +20,16 @@ from ringback.operators.calls import (
     without_self_calls,
 )
 from ringback.operators.changes import marked_new
-from ringback.operators.loading import load_lines
 from ringback.operators.skew import keep_keys
 from ringback.plans.ingest.captures import ingest_packets
+from ringback.plans.ingest.extracts import load_pending
 from ringback.plans.reports.requests import (
     REQUEST_KINDS,
     Request,
     answer_requests,
     events_with_gaps,
 )
-from ringback.schemas import EVENT_FIELDS, PAIR
+from ringback.schemas import EVENT_FIELDS, PAIR, RECORD
 from ringback.sources.batch_table import BatchTable, KeyedTable, new_label
 from ringback.sources.call_store import CallStore
 from ringback.sources.literals import literal_table
@@ -53,13 +54,14 @@ def captures_to_reports(
 
     Returns a row for each of ``count``, ``changedir`` and ``all`` with the number of calls in it.
     The table ``store_dir/deliveries`` also names the folders of the text. A delivery is entered
-    there only when it is complete, and is not made again until the store has grown.
+    there only when it is complete, and is not made again until the call table has changed.
     """
     store = CallStore(spark, store_dir, tables_dir)
     ingest_packets(store, read_table(spark, tables_dir, "packets"), capture_folder, extract_folder)
 
     deliveries = BatchTable(spark, f"{store.path}/deliveries", DELIVERY)
-    label = f"loads-{len(store.loaded.labels())}-interval-{interval_seconds}"
+    version = f"{store.inherited_version()}-loads-{len(store.loaded.labels())}"
+    label = f"{version}-interval-{interval_seconds}"
     if label not in deliveries.labels():
         folder = f"{store.path}/reports/{new_label(label)}"
         requests = [Request(n, kind, interval_seconds) for n, kind in enumerate(REQUEST_KINDS)]
@@ -77,6 +79,7 @@ def load_and_report_daily(
     tables_dir: str,
     *,
     interval_seconds: int = INTERVAL_SECONDS,
+    landing_dir: str | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Load the pending extracts, then restate the calls and the repeats of every day.
@@ -86,7 +89,7 @@ def load_and_report_daily(
     ``call_events`` alone, without anything loaded into the store.
     """
     store = CallStore(spark, store_dir, tables_dir)
-    load_lines(store, read_table(spark, tables_dir, "extract_lines"))
+    load_pending(store, tables_dir, landing_dir)
 
     calls = paired_calls(store.calls(), F.col("file_path").isNotNull().alias("is_new"))
     days = (
@@ -109,32 +112,37 @@ def refresh_flags_after_load(
     tables_dir: str,
     *,
     interval_seconds: int = INTERVAL_SECONDS,
+    landing_dir: str | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Load the pending extracts and add the repeats that they cause to the stored set of repeats.
 
     More calls can only make more repeats, so the set is appended to, and only the pairs that a load
-    touches are looked at again. Each load is merged once. Returns the repeats that this run added;
-    ``is_new`` is false for an older call that the load turned into a repeat.
+    touches are looked at again. All loads since the last refresh are merged in one pass, once. The
+    set is built anew only if ``call_events`` itself has changed. Returns the repeats that this run's
+    merge added; ``is_new`` is false for an older call that the loads turned into a repeat.
     """
     store = CallStore(spark, store_dir, tables_dir)
-    inherited = store.inherited("call_events")
     repeats = BatchTable(
         spark, f"{store.path}/repeats_within_{interval_seconds}", f"{EVENT_FIELDS}, is_new boolean"
     )
-    if not repeats.labels():
-        initial = reciprocal_timeline(inherited).where(follows_within(interval_seconds)).rows()
-        repeats.append(initial.select(*event_columns(), F.lit(False).alias("is_new")), "initial")
-
-    load_lines(store, read_table(spark, tables_dir, "extract_lines"))
-
-    loads, merged = store.loaded.labels(), set(repeats.labels())
-    unmerged = [label for label in loads if label not in merged]
-    for label in unmerged:
-        earlier_loads = store.rows_of(*loads[: loads.index(label)])
-        old = inherited.unionByName(earlier_loads.drop("file_path"))
-        repeats.append(added_repeats(old, store.rows_of(label), interval_seconds), label)
-    return repeats.read_batch(*unmerged)
+    load_pending(store, tables_dir, landing_dir)
+
+    # A label says which inherited calls, and how many loads, the set covers.
+    version, loads = store.inherited_version(), store.loaded.labels()
+    merged_version, _, merged = (repeats.last_label() or "-0").rpartition("-")
+    unmerged = loads[int(merged) :]
+    earlier_loads = store.loaded.read_before(unmerged[0]) if unmerged else store.loaded.read()
+    old = store.inherited("call_events").union(earlier_loads.select(*RECORD))
+    if merged_version != version:
+        before = reciprocal_timeline(old).where(follows_within(interval_seconds)).rows()
+        initial = before.select(*event_columns(), F.lit(False).alias("is_new"))
+        repeats.replace(initial, f"{version}-{merged}")
+    if not unmerged:
+        return repeats.read_batch()
+    label = f"{version}-{len(loads)}"
+    repeats.append(added_repeats(old, store.rows_of(*unmerged), interval_seconds), label)
+    return repeats.read_batch(label)
 
 
 def added_repeats(old: DataFrame, new: DataFrame, interval_seconds: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parquet tables that change one whole batch at a time.
 
 A plain Parquet append can be seen half-done, and a retried one doubles its rows. Here each write
-goes to a folder of its own and counts only once an empty marker names it::
+goes to a folder of its own and counts only once a marker names it::
 
     table/batch=0000000007.add.3f9c01d2.LABEL/part-*.parquet
     table/_commits/0000000007.add.3f9c01d2.LABEL
@@ -15,13 +15,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ringback.operators.skew import keep_keys
 from ringback.sources.filesystem import create_marker, matching_names
 from ringback.sources.literals import literal_table
 
@@ -31,7 +33,15 @@ DELETED = "deleted"
 MAX_LIVE_BATCHES = 64
 
 # The kinds of batch, each with the kinds of earlier batch whose rows it takes over.
-_SUPERSEDES = {"add": (), "pack": ("add",), "full": ("add", "pack", "full")}
+_SUPERSEDES = {
+    "add": (),
+    "pack": ("add",),
+    "bale": ("add", "pack"),
+    "full": ("add", "pack", "bale", "full"),
+}
+
+# Up to so many wanted keys become a filter, by which Parquet skips most of a sorted file.
+_MAX_FILTER_VALUES = 1000
 
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 
@@ -52,48 +62,81 @@ def new_label(purpose: str) -> str:
     return f"{purpose}-{uuid4().hex}"
 
 
+def _live_after(live: list[_Commit], commit: _Commit) -> list[_Commit]:
+    return [*(older for older in live if older.kind not in _SUPERSEDES[commit.kind]), commit]
+
+
 class BatchTable:
-    """A table that is appended to or replaced atomically. It reads as empty until it is written."""
+    """A table that is appended to or replaced atomically. It reads as empty until it is written.
+
+    Its files are sorted by ``sort_by``. Merged and replacing batches are also divided into ranges
+    of those columns, so that a filter on them skips most files.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
+        self.append_markers = f"{path}/_commits/[0-9]*.add.*"
         self._schema = schema
         self._fields = StructType.fromDDL(schema).fields
         self._partition_by = list(partition_by)
-        self._known: list[_Commit] = []
+        self._sort_by = list(sort_by)
+        self._known: dict[str, _Commit] = {}
+        self._known_live: list[_Commit] = []
+
+    @staticmethod
+    def folder_of_marker(marker_path: Column) -> Column:
+        """Where the rows lie that one of the ``append_markers`` commits."""
+        return F.regexp_replace(marker_path, "/_commits/([^/]+)$", "/batch=$1")
 
     def labels(self) -> list[str]:
         """The labels of all completed appends, oldest first."""
-        return [commit.label for commit in self._commits() if commit.kind == "add"]
+        return [label for label, commit in self._commits().items() if commit.kind == "add"]
+
+    def last_label(self) -> str | None:
+        """The label of the latest write of any kind, if there was one."""
+        return next(reversed(self._commits()), None)
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._scan(self._live()).drop("batch")
 
     def read_batch(self, *labels: str) -> DataFrame:
-        """The rows that were appended under the given labels."""
-        return self._scan([c for c in self._commits() if c.label in labels]).drop("batch")
+        """The rows that were written under the given labels."""
+        commits = self._commits()
+        return self._scan([commits[label] for label in labels if label in commits]).drop("batch")
+
+    def read_before(self, label: str) -> DataFrame:
+        """The rows as they were just before a label was written."""
+        commits = self._commits()
+        earlier = list(commits.values())[: int(commits[label].sequence)]
+        return self._scan(reduce(_live_after, earlier, [])).drop("batch")
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add all of the rows or, if the write fails, none."""
         self._write(rows, "add", label)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make the rows the table's whole content."""
-        self._write(rows, "full", new_label("version"))
+        self._write(rows, "full", label or new_label("version"))
 
     def pack(self) -> None:
-        """Merge the appended batches if there are many. No row is packed twice."""
-        appended = [commit for commit in self._live() if commit.kind == "add"]
-        if len(appended) > MAX_LIVE_BATCHES:
-            self._write(self._scan(appended), "pack", new_label("pack"))
+        """Merge many appended batches into a pack, and many packs into a bale, which is final."""
+        for kind in ("pack", "bale"):
+            merged = [commit for commit in self._live() if commit.kind in _SUPERSEDES[kind]]
+            if sum(commit.kind == _SUPERSEDES[kind][-1] for commit in merged) > MAX_LIVE_BATCHES:
+                self._write(self._scan(merged), kind, new_label(kind))
 
     def compact(self) -> None:
-        """Rewrite the current rows as a single batch."""
-        self.replace(self.read())
+        """Rewrite the current rows as a single batch, whose label starts with the last one."""
+        self.replace(self.read(), f"{self.last_label()}-compact")
 
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced or unfinished batches, which a retention policy may remove."""
@@ -101,22 +144,22 @@ class BatchTable:
         names = matching_names(self.spark, f"{self.path}/batch=*")
         return sorted({f"{self.path}/{name}" for name in names} - live)
 
-    def _commits(self) -> list[_Commit]:
+    def _commits(self) -> dict[str, _Commit]:
         # Markers are only ever added, so after the first listing just the next one is looked for.
         while True:
             prefix = f"{len(self._known):010d}" if self._known else "[0-9]"
             names = matching_names(self.spark, f"{self.path}/_commits/{prefix}*")
             if not names:
                 return self._known
-            self._known = self._known + [_Commit(*name.split(".")) for name in names]
+            for commit in (_Commit(*name.split(".")) for name in names):
+                if int(commit.sequence) != len(self._known) or commit.label in self._known:
+                    raise RuntimeError(f"{self.path} has had two writers at once, or lost a marker")
+                self._known[commit.label] = commit
+                self._known_live = _live_after(self._known_live, commit)
 
     def _live(self) -> list[_Commit]:
-        live: list[_Commit] = []
-        for commit in self._commits():
-            if superseded := _SUPERSEDES[commit.kind]:
-                live = [older for older in live if older.kind not in superseded]
-            live.append(commit)
-        return live
+        self._commits()
+        return self._known_live
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/batch={commit.name}"
@@ -133,22 +176,31 @@ class BatchTable:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
         commits = self._commits()
-        if any(commit.label == label for commit in commits):
+        if label in commits:
             return
         commit = _Commit(f"{len(commits):010d}", kind, uuid4().hex[:8], label)
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
-        if self._partition_by:
+        writer = self._arranged(rows, kind).write.partitionBy(self._partition_by)
+        writer.parquet(self._folder(commit))
+        create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
+
+    def _arranged(self, rows: DataFrame, kind: str) -> DataFrame:
+        order = self._partition_by + self._sort_by
+        if self._sort_by and kind != "add":
+            # The input partition divides even a mass of identical rows among several ranges.
+            rows = rows.withColumn("_origin", F.spark_partition_id())
+            rows = rows.repartitionByRange(*order, "_origin").drop("_origin")
+        elif self._partition_by:
             # Gathers small partitions into few files and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.partitionBy(self._partition_by).parquet(self._folder(commit))
-        create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
+        return rows.sortWithinPartitions(order) if self._sort_by else rows
 
 
 class KeyedTable(BatchTable):
     """A table with one row per key. An upsert writes only its changes; the newest row wins."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
-        super().__init__(spark, path, f"{schema}, {DELETED} boolean")
+        super().__init__(spark, path, f"{schema}, {DELETED} boolean", sort_by=key)
         self._key = list(key)
         self._columns = [field.name for field in self._fields if field.name != DELETED]
 
@@ -164,6 +216,21 @@ class KeyedTable(BatchTable):
             rows = rows.groupBy(self._key).agg(newest).select(*self._key, "newest.*")
         return rows.where(~F.col(DELETED)).select(self._columns)
 
+    def read_keys(self, keys: DataFrame, condition: Column | None = None) -> DataFrame:
+        """The current rows that match distinct ``keys``, whose first column is text and leads the key.
+
+        Versions that fail the ``condition`` are left out before the newest is chosen.
+        """
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            first = keys.columns[0]
+            values = keys.select(first).distinct().take(_MAX_FILTER_VALUES + 1)
+            if len(values) <= _MAX_FILTER_VALUES:
+                rows = rows.where(F.col(first).isin([value for (value,) in values]))
+            return keep_keys(rows if condition is None else rows.where(condition), keys)
+
+        return self.read(narrow)
+
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Apply one change per key. A true ``deleted`` column, if there is one, removes the key."""
         self.append(changes, label)
@@ -172,7 +239,7 @@ class KeyedTable(BatchTable):
 
     def upsert_differences(self, rows: DataFrame) -> None:
         """Upsert those of the rows that the table does not hold in just this form."""
-        if self.labels():
+        if self.last_label():
             rows = rows.select(self._columns).subtract(self.read())
         self.upsert(rows, new_label("changes"))
 

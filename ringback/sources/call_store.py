@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringback.schemas import CALL_EVENTS, LOAD_LEDGER, TABLES
+from ringback.schemas import CALL_EVENTS, LOAD_LEDGER, RECORD, TABLES
 from ringback.sources.batch_table import BatchTable, KeyedTable
 from ringback.sources.filesystem import exists
 from ringback.sources.literals import literal_table
@@ -37,7 +37,7 @@ class CallStore:
     def __init__(self, spark: SparkSession, store_dir: str | None, tables_dir: str) -> None:
         self.spark = spark
         self.path = job_folder(spark, store_dir, "call-store")
-        self.loaded = BatchTable(spark, f"{self.path}/calls", LOADED_CALLS)
+        self.loaded = BatchTable(spark, f"{self.path}/calls", LOADED_CALLS, sort_by=RECORD[:1])
         self.ledger = KeyedTable(spark, f"{self.path}/ledger", LOAD_LEDGER, key=["file_path"])
         self._tables_dir = tables_dir.rstrip("/")
 
@@ -48,6 +48,15 @@ class CallStore:
             return literal_table(self.spark, [], TABLES[name])
         return self.spark.read.schema(TABLES[name]).parquet(path)
 
+    def inherited_version(self) -> str:
+        """A short text that changes whenever a file of the inherited ``call_events`` does."""
+        calls = self.inherited("call_events")
+        if not calls.inputFiles():
+            return "none"
+        facts = (f"_metadata.file_{fact}" for fact in ("name", "size", "modification_time"))
+        files = calls.select(F.xxhash64(*facts).alias("file")).distinct()
+        return files.agg(F.hex(F.zeroifnull(F.bit_xor("file")))).first()[0]
+
     def calls(self) -> DataFrame:
         """Every call row with the ``file_path`` it was loaded from; null for inherited rows."""
         inherited = self.inherited("call_events")
@@ -66,8 +75,11 @@ class CallStore:
         return self.loaded.read_batch(*labels).drop("frame_number")
 
     def store_rows(self, records: DataFrame, label: str) -> None:
-        """Append the records of whole files, all or none."""
-        self.loaded.append(records.withColumn("frame_number", F.lit(None)), label)
+        """Append records, all or none. Only streamed packets have a ``frame_number``."""
+        if "frame_number" not in records.columns:
+            records = records.withColumn("frame_number", F.lit(None))
+        self.loaded.append(records, label)
+        self.loaded.pack()
 
     def record_files(self, files: DataFrame, label: str) -> None:
         """Enter the distinct files whose rows were stored under ``label`` in the ledger."""

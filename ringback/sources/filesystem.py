@@ -24,7 +24,12 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def arrow_location(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
     """The file system and the path by which a Python task reaches ``path``."""
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", qualified(spark, path)))
+    return open_uri(qualified(spark, path))
+
+
+def open_uri(uri: str) -> tuple[FileSystem, str]:
+    """The ``arrow_location`` of a URI as Spark spells it."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
 def move_once(file_system: FileSystem, source: str, target: str) -> None:
@@ -42,12 +47,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a shell pattern. Unlike Spark's readers, this sees dot files."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return bool(file_system.globStatus(hadoop_path))
-
-
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted last parts of the paths that match a shell pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
@@ -55,8 +54,19 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it exists."""
-    create_file(spark, path, b"")
+    """Create a one-line file in a single step. A file stream would pass over an empty one."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
+    create_file(spark, draft, b"\n")
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path; fails if something is there."""
+    file_system, target_path = _resolve(spark, target)
+    if file_system.exists(target_path):
+        raise FileExistsError(target)
+    if not file_system.rename(_resolve(spark, source)[1], target_path):
+        raise OSError(f"cannot rename {source} to {target}")
 
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
@@ -66,10 +76,10 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def create_folder(spark: SparkSession, folder: str) -> None:
-    """Create an empty folder; fails if it exists."""
+def create_folder(spark: SparkSession, folder: str, exist_ok: bool = False) -> None:
+    """Create an empty folder; fails if it exists, unless that is ok."""
     file_system, hadoop_path = _resolve(spark, folder)
-    if file_system.exists(hadoop_path):
+    if not exist_ok and file_system.exists(hadoop_path):
         raise FileExistsError(folder)
     file_system.mkdirs(hadoop_path)
 

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ringback.schemas import RECORD, TABLES
+from ringback.defaults import EXTRACT_FOLDER
+from ringback.schemas import CALL_EVENTS, RECORD, TABLES
 from ringback.sources.call_store import CallStore, holds_store
+from ringback.sources.filesystem import open_uri
+from ringback.sources.text_files import extracts_among, list_folder, read_lines
+from ringback.sources.workspace import supply_library
 
 # A micro-batch takes on at most so much input, so a backlog is worked off in steps, and no file is
 # passed over for its age.
 FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 1024**3, "maxFileAge": "36500d"}
+COMMIT_STREAM_OPTIONS = {"maxFilesPerTrigger": 64, "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,8 +34,47 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
+def read_extract_lines(spark: SparkSession, tables_dir: str, landing_dir: str | None) -> DataFrame:
+    """The lines of the text files in ``landing_dir`` or, without one, ``extract_lines``."""
+    if landing_dir is None:
+        return read_table(spark, tables_dir, "extract_lines")
+    return read_lines(extracts_among(list_folder(spark, landing_dir), EXTRACT_FOLDER), landing_dir)
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream of its files, with its declared schema."""
+    """Read an input table as a stream of its files, with its declared schema.
+
+    If ``tables_dir`` serves as a store, now or later, the calls include each load once.
+    """
     reader = spark.readStream.schema(TABLES[name]).options(**FILE_STREAM_OPTIONS)
     # A file stream wants a folder or a pattern; the braces also let the table be a single file.
-    return reader.parquet(f"{tables_dir}/{{{name}.parquet}}")
+    rows = reader.parquet(f"{tables_dir}/{{{name}.parquet}}")
+    return rows.union(_loaded_calls(spark, tables_dir)) if name == "call_events" else rows
+
+
+def _loaded_calls(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Follows the markers of appends; the data files would include unfinished and packed ones."""
+    supply_library(spark)
+    table = CallStore(spark, store_dir, store_dir).loaded
+    markers = spark.readStream.options(**COMMIT_STREAM_OPTIONS).text(table.append_markers)
+    return (
+        markers.select(table.folder_of_marker(F.col("_metadata.file_path")).alias("uri"))
+        .mapInArrow(_list_parquet_files, "uri string")
+        .repartition(spark.sparkContext.defaultParallelism)
+        .mapInArrow(_read_calls, CALL_EVENTS)
+    )
+
+
+def _list_parquet_files(folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in folders for uri in batch["uri"].to_pylist()):
+        file_system, folder = open_uri(uri)
+        entries = file_system.get_file_info(FileSelector(folder))
+        files = [f"{uri}/{entry.base_name}" for entry in entries if entry.extension == "parquet"]
+        yield pa.record_batch({"uri": pa.array(files, pa.string())})
+
+
+def _read_calls(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in files for uri in batch["uri"].to_pylist()):
+        file_system, path = open_uri(uri)
+        with pq.ParquetFile(path, filesystem=file_system) as source:
+            yield from source.iter_batches(columns=RECORD)

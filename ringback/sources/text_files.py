@@ -1,74 +1,108 @@
-"""Folders of text extracts, in which every file has a name that means something."""
+"""Folders of text extracts, in which every file has a name that means something.
+
+Spark's text source passes over empty files and over names that start with an underscore, drops a
+byte-order mark, and cannot be given a table of the files to read. So a folder is listed first, and
+tasks then read byte ranges of just the files that are wanted.
+"""
 
 from __future__ import annotations
 
+import math
+import os
 import shutil
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from functools import partial
+from itertools import batched, groupby
 from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringback.functions.paths import EXTRACT_SUFFIX, file_name, marked_name, path_in
-from ringback.sources.filesystem import any_match, arrow_location, move_once, temporary_folder
-from ringback.sources.tables import FILE_STREAM_OPTIONS
+from ringback.sources.filesystem import arrow_location, exists, move_once, temporary_folder
+from ringback.sources.workspace import materialize, materialize_measuring, supply_library
 
 ArrowTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 # How the ledger names a landed file: by a folder, or by a function of the file's name.
 LedgerNaming = str | Callable[[Column], Column]
 
-# Only a line feed ends a line; a carriage return is white space within it.
-_READ_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{EXTRACT_SUFFIX}"}
+# A file is read in ranges of this size, and a task gets about one range's worth of small files.
+SPLIT_BYTES = 32 * 1024**2
 
+_MAX_FILES_PER_TASK = 2048
+_LINE_END_STEP = 64 * 1024
+_NAMES_PER_BATCH = 10_000
+_LISTING = "name string, size bigint, modified_ns bigint"
 
-def read_extracts(spark: SparkSession, folder: str, recorded_as: LedgerNaming) -> DataFrame:
-    """``file_path``, ``file_size`` and ``line_text`` for each line of the ``*.txt`` in ``folder``.
 
-    Paths follow ``recorded_as`` and not ``folder``, so the ledger stays valid when the folder is
-    reached by another route. Spark passes over names that start with a dot or an underscore.
-    """
-    return _named_lines(spark.read.options(**_READ_OPTIONS).text(folder), recorded_as)
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name``, ``size`` and ``modified_ns`` of each file that is now in a folder itself."""
+    return materialize(_listings(spark.range(1, numPartitions=1), folder))
 
 
-def watch_extracts(spark: SparkSession, folder: str, recorded_as: LedgerNaming) -> DataFrame:
-    """Like ``read_extracts``, as a stream in which each file comes whole, however old it is."""
-    reader = spark.readStream.options(**FILE_STREAM_OPTIONS, **_READ_OPTIONS)
-    return _named_lines(reader.text(folder), recorded_as)
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``list_folder``, as a stream of the files that are new or changed at each trigger."""
+    clock = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return _listings(clock, folder).dropDuplicates()
 
 
-def has_doubled_files(lines: DataFrame) -> bool:
-    """Whether a micro-batch of ``watch_extracts`` holds more of some file than the file does.
+def extracts_among(listing: DataFrame, recorded_as: LedgerNaming) -> DataFrame:
+    """The listed ``*.txt`` that are not dot files, each with its ``file_path`` in the ledger.
 
-    If one new name has a pattern character such as ``[`` or ``*``, Spark's file stream reads all
-    the other files of that micro-batch twice.
+    Paths follow ``recorded_as`` and not the folder, so the ledger stays valid when the folder is
+    reached by another route.
     """
-    read_bytes = F.sum(F.octet_length("line_text") + 1)
-    files = lines.groupBy("file_path", "file_size").agg(read_bytes.alias("read_bytes"))
-    return not files.where(F.col("read_bytes") > F.col("file_size") + 1).isEmpty()
+    name = F.col("name")
+    extracts = listing.where(name.endswith(EXTRACT_SUFFIX) & ~name.startswith("."))
+    return extracts.select("*", _ledger_path(name, recorded_as))
 
 
-def read_markers(spark: SparkSession, folder: str, recorded_as: LedgerNaming) -> DataFrame | None:
-    """The ``file_path`` of each extract that a hidden ``.NAME`` marks as loaded, if any does."""
-    if not any_match(spark, f"{folder}/.*{EXTRACT_SUFFIX}"):
-        return None
-    file_system, location = arrow_location(spark, folder)
+def marked_among(listing: DataFrame, recorded_as: LedgerNaming) -> DataFrame:
+    """The ``file_path`` of each extract that a listed ``.NAME`` marks as loaded."""
+    name = F.col("name")
+    markers = listing.where(name.endswith(EXTRACT_SUFFIX) & name.startswith("."))
+    return markers.select(_ledger_path(marked_name(name), recorded_as))
 
-    def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = file_system.get_file_info(FileSelector(location))
-        yield pa.record_batch({"name": [entry.base_name for entry in entries]})
 
-    name = F.col("name")
+def read_lines(extracts: DataFrame, folder: str) -> DataFrame:
+    """``file_path``, ``line_no`` and ``line_text`` of some listed extracts; no other is opened.
+
+    Only a line feed ends a line, and all other bytes are kept. A file is read up to its listed size.
+    """
+    spark, size = extracts.sparkSession, F.col("size")
+    starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(SPLIT_BYTES))).alias("start")
+    splits, tasks = materialize_measuring(
+        extracts.where(size > 0).select("file_path", "name", size, starts, F.lit(0).alias("before")),
+        F.sum(F.least((size - F.col("start")) / SPLIT_BYTES + 1 / _MAX_FILES_PER_TASK, F.lit(1))),
+    )
+    width = max(spark.sparkContext.defaultParallelism, math.ceil(tasks))
+    supply_library(spark)
+    reader = partial(_read_splits, *arrow_location(spark, folder), SPLIT_BYTES)
+
+    def with_lines(some: DataFrame) -> DataFrame:
+        dealt = some.repartition(width, "name", "start")
+        return dealt.mapInArrow(reader, f"{some.schema.toDDL()}, lines array<binary>")
+
+    # The ranges of a large file are counted first, so that each knows its first line's number.
+    of_large_files = splits.where(size > SPLIT_BYTES)
+    if not of_large_files.isEmpty():
+        so_far = F.sum("count").over(Window.partitionBy("name").orderBy("start"))
+        counted = with_lines(of_large_files).withColumn("count", F.size("lines")).drop("lines")
+        numbered = counted.withColumn("before", so_far - F.col("count")).drop("count")
+        splits = splits.where(size <= SPLIT_BYTES).union(materialize(numbered))
     return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(list_folder, "name string")
-        .where(name.startswith(".") & name.endswith(EXTRACT_SUFFIX))
-        .select(_ledger_path(marked_name(name), recorded_as))
+        with_lines(splits)
+        .select("file_path", "before", F.posexplode("lines"))
+        .select(
+            "file_path",
+            (F.col("before").cast("bigint") + F.col("pos") + 1).alias("line_no"),
+            F.col("col").cast("string").alias("line_text"),
+        )
     )
 
 
@@ -77,20 +111,59 @@ def _ledger_path(name: Column, recorded_as: LedgerNaming) -> Column:
     return path.alias("file_path")
 
 
-def _named_lines(text: DataFrame, recorded_as: LedgerNaming) -> DataFrame:
-    # Spark reports names as in a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    # Gathers the many small files into full partitions, and keeps the splits of a large one apart.
-    return (
-        text.select(
-            _ledger_path(name, recorded_as),
-            "_metadata.file_size",
-            "_metadata.file_block_start",
-            F.col("value").alias("line_text"),
-        )
-        .repartition("file_path", "file_block_start")
-        .drop("file_block_start")
-    )
+def _listings(ticks: DataFrame, folder: str) -> DataFrame:
+    spark = ticks.sparkSession
+    if not exists(spark, folder):
+        raise FileNotFoundError(folder)
+    supply_library(spark)
+    return ticks.mapInArrow(partial(_list_files, *arrow_location(spark, folder)), _LISTING)
+
+
+def _list_files(
+    file_system: FileSystem, folder: str, ticks: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def described() -> Iterator:
+        if isinstance(file_system, LocalFileSystem):
+            # A mounted folder can be listed piece by piece.
+            with os.scandir(folder) as entries:
+                for some in batched(entries, _NAMES_PER_BATCH):
+                    yield from file_system.get_file_info([entry.path for entry in some])
+        else:
+            yield from file_system.get_file_info(FileSelector(folder))
+
+    for _ in ticks:
+        files = ((f.base_name, f.size, f.mtime_ns or 0) for f in described() if f.is_file)
+        for some in batched(files, _NAMES_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), ["name", "size", "modified_ns"])
+
+
+def _read_splits(
+    file_system: FileSystem, folder: str, split_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add to each range the lines that start in it."""
+    for batch in batches:
+        texts, held, first = [], 0, 0
+        for place, split in enumerate(batch.to_pylist(), 1):
+            with file_system.open_input_file(f"{folder}/{split['name']}") as source:
+                start = _line_start(source, split["start"], split["size"])
+                end = _line_start(source, split["start"] + split_bytes, split["size"])
+                text = source.read_at(end - start, start) if start < end else b""
+            texts.append(text.removesuffix(b"\n") if text else None)
+            held += len(text)
+            if held >= split_bytes // 4 or place == len(batch):
+                lines = pc.split_pattern(pa.array(texts, pa.binary()), b"\n")
+                yield batch[first:place].append_column("lines", lines)
+                texts, held, first = [], 0, place
+
+
+def _line_start(source: pa.NativeFile, position: int, size: int) -> int:
+    """The first position from a given one at which a line starts, or else ``size``."""
+    if not 0 < position < size:
+        return min(position, size)
+    for start in range(position - 1, size, _LINE_END_STEP):
+        if (found := source.read_at(_LINE_END_STEP, start).find(b"\n")) >= 0:
+            return min(start + found + 1, size)
+    return size
 
 
 def write_extracts(lines: DataFrame, order: str, files: DataFrame, folder: str) -> int:

@@ -40,11 +40,10 @@ def stream_redial_bursts(
     log = EventLog(spark, f"{folder}/bursts_log", f"{NUMBER_FIELDS}, time_us bigint")
 
     def merge(batch: DataFrame, label: str) -> None:
-        vicinity = Vicinity(batch, interval_seconds * SECOND_US)
+        vicinity = Vicinity(batch, interval_seconds * SECOND_US, NUMBERS)
         new_tries = merge_marked_copies(marked_new(batch, log.within(vicinity))).where("is_new")
-        nearby = table.read(
-            lambda rows: rows.where(vicinity.overlaps(F.col("start_us"), F.col("end_us")))
-        )
+        in_range = vicinity.overlaps(F.col("start_us"), F.col("end_us"))
+        nearby = table.read_keys(batch.select(*NUMBERS).distinct(), in_range)
         table.upsert(burst_changes(nearby, new_tries, interval_seconds), label)
         log.append(batch, label)
 

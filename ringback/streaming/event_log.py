@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,14 +18,16 @@ MAX_RANGES = 32
 
 
 class Vicinity:
-    """A few time ranges that cover everything within ``margin_us`` of a batch's ``time_us`` values.
+    """What lies within ``margin_us`` of a batch's rows and has their ``key``.
 
-    They make plain filters, by which Spark skips the other days' folders and Parquet row groups.
+    A few coarse time ranges make plain filters, by which Spark skips the other days' folders and
+    Parquet row groups. Of what is read, only the touched keys and blocks of time go further.
     """
 
-    def __init__(self, batch: DataFrame, margin_us: int) -> None:
+    def __init__(self, batch: DataFrame, margin_us: int, key: Sequence[str] = ()) -> None:
         self._batch = batch
         self._margin_us = margin_us
+        self._key = key
 
     @cached_property
     def ranges(self) -> list[tuple[int, int]]:
@@ -51,6 +54,14 @@ class Vicinity:
         """Whether a time, counted in ``unit_us``, lies in a range."""
         return self.overlaps(time, time, unit_us)
 
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows in the vicinity, and at most those of the same keys within twice the margin."""
+        block = whole_units(F.col("time_us"), max(self._margin_us, 1))
+        around = F.explode(F.sequence(block - 1, block + 1)).alias("block")
+        touched = self._batch.select(*self._key, around).distinct()
+        in_range = rows.where(self.contains(F.col("time_us"))).withColumn("block", block)
+        return keep_keys(in_range, touched).drop("block")
+
 
 class EventLog:
     """The rows of all completed micro-batches, by day of their ``time_us``.
@@ -59,16 +70,16 @@ class EventLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.table = BatchTable(spark, path, f"{schema}, epoch_day int", partition_by=["epoch_day"])
+        self.table = BatchTable(
+            spark, path, f"{schema}, epoch_day int", partition_by=["epoch_day"], sort_by=["time_us"]
+        )
 
-    def within(self, vicinity: Vicinity, keys: DataFrame | None = None) -> DataFrame:
-        """The logged rows in a vicinity, copies included; only those of ``keys``, if given."""
+    def within(self, vicinity: Vicinity) -> DataFrame:
+        """The logged rows in a vicinity, copies included."""
         rows = self.table.read()
-        if not self.table.labels():
-            return rows.drop("epoch_day")
-        on_days = vicinity.contains(F.col("epoch_day"), DAY_US)
-        rows = rows.where(on_days & vicinity.contains(F.col("time_us"))).drop("epoch_day")
-        return rows if keys is None else keep_keys(rows, keys)
+        if self.table.last_label():
+            rows = vicinity.among(rows.where(vicinity.contains(F.col("epoch_day"), DAY_US)))
+        return rows.drop("epoch_day")
 
     def append(self, batch: DataFrame, label: str) -> None:
         """Log a micro-batch, once."""

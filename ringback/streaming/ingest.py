@@ -10,21 +10,14 @@ from ringback.functions.lines import field
 from ringback.functions.packets import ATTEMPT_FIELDS, extract_line, is_attempt
 from ringback.functions.paths import probe_name
 from ringback.functions.times import HOUR_US, floor_to, parse_epoch_text
-from ringback.operators.loading import load_lines
 from ringback.operators.parsing import counter_columns, is_good, parse_lines, split_lines
-from ringback.operators.skew import keep_keys
-from ringback.plans.ingest.extracts import adopt_markers
+from ringback.plans.ingest.extracts import load_listed
 from ringback.schemas import FRAME, RECORD
 from ringback.sources.batch_table import BatchTable, KeyedTable
 from ringback.sources.call_store import CallStore
 from ringback.sources.tables import stream_table
-from ringback.sources.text_files import (
-    LedgerNaming,
-    has_doubled_files,
-    read_extracts,
-    watch_extracts,
-)
-from ringback.sources.workspace import job_folder, materialize
+from ringback.sources.text_files import LedgerNaming, watch_folder
+from ringback.sources.workspace import job_folder
 from ringback.streaming.runner import run_stream
 
 PACKET_QUARANTINE = "source_file string, frame_number bigint, status string, line_text string"
@@ -45,21 +38,17 @@ def watch_extract_folder(
 ) -> DataFrame:
     """Load text extracts as they land in ``landing_dir``: each once, and wholly or not at all.
 
-    Files must be moved into the folder complete, and each name is taken up once; a rejected file
-    that was mended in place needs ``load_extract_folder``. Every micro-batch is an ordinary load,
-    so the ledger keeps a replayed one from doubling anything. Returns all the store's loaded rows.
+    Files must be moved into the folder complete. A rejected file is tried again once it changes.
+    Every micro-batch is an ordinary load of the new files, so the ledger keeps a replayed one from
+    doubling anything. Returns all the store's loaded rows.
     """
     store = CallStore(spark, store_dir, tables_dir)
-    adopt_markers(store, landing_dir, recorded_as)
 
-    def load(lines: DataFrame, _: str) -> None:
-        if has_doubled_files(lines):
-            arrived = lines.select("file_path").distinct()
-            lines = materialize(keep_keys(read_extracts(spark, landing_dir, recorded_as), arrived))
-        load_lines(store, lines)
+    def load(arrivals: DataFrame, _: str) -> None:
+        if not arrivals.isEmpty():
+            load_listed(store, arrivals, landing_dir, recorded_as)
 
-    feed = watch_extracts(spark, landing_dir, recorded_as)
-    run_stream(feed, load, store.path, "extracts", poll_seconds)
+    run_stream(watch_folder(spark, landing_dir), load, store.path, "extracts", poll_seconds)
     return store.loaded.read().select("file_path", *RECORD)
 
 
@@ -89,8 +78,9 @@ def stream_ingest_packets(
     def store_batch(batch: DataFrame, label: str) -> None:
         is_loaded = F.col("status") == "loaded"
         calls = batch.where(is_loaded).withColumnRenamed("source_file", "file_path")
-        store.loaded.append(calls, label)
+        store.store_rows(calls, label)
         quarantine.append(batch.where(~is_loaded), label)
+        quarantine.pack()
 
     run_stream(classed, store_batch, store.path, "packets", poll_seconds)
     return (

@@ -18,7 +18,7 @@ from ringback.operators.calls import (
     without_self_calls,
 )
 from ringback.operators.changes import marked_new
-from ringback.operators.skew import keep_keys, spread_join
+from ringback.operators.skew import spread_join
 from ringback.operators.timeline import so_far
 from ringback.schemas import EVENT, EVENT_FIELDS, PAIR, PAIR_FIELDS
 from ringback.sources.batch_table import DELETED, KeyedTable
@@ -112,10 +112,10 @@ class RepeatTracker:
     def merge(self, batch: DataFrame, label: str) -> None:
         """Take in a batch of calls in pair form."""
         pairs = self._touched_pairs(batch)
-        close = spread_join(self._newly_close(batch, pairs.select(*PAIR)), pairs, PAIR)
+        close = spread_join(self._newly_close(batch), pairs, PAIR)
         reciprocal, changed = F.bit_count("ways") == 2, F.col("ways") != F.col("ways_before")
         turned = pairs.where(reciprocal & changed).select(*PAIR)
-        released = self._waiting.read(lambda rows: keep_keys(rows, turned))
+        released = self._waiting.read_keys(turned)
 
         # Each table is written before those that it is computed from, for the sake of a replay.
         self.repeats.upsert(
@@ -133,7 +133,7 @@ class RepeatTracker:
     def _touched_pairs(self, batch: DataFrame) -> DataFrame:
         way = F.when(F.col("from_high"), 2).otherwise(1)
         seen = batch.groupBy(*PAIR).agg(F.bit_or(way).alias("seen"))
-        known = self._directions.read(lambda rows: keep_keys(rows, seen.select(*PAIR)))
+        known = self._directions.read_keys(seen.select(*PAIR))
         before = F.zeroifnull("ways")
         return materialize(
             seen.join(known, list(PAIR), "left").select(
@@ -141,9 +141,9 @@ class RepeatTracker:
             )
         )
 
-    def _newly_close(self, batch: DataFrame, pairs: DataFrame) -> DataFrame:
+    def _newly_close(self, batch: DataFrame) -> DataFrame:
         """The close calls that are new or have a new predecessor."""
-        nearby = self._log.within(Vicinity(batch, self._interval_seconds * SECOND_US), pairs)
+        nearby = self._log.within(Vicinity(batch, self._interval_seconds * SECOND_US, PAIR))
         last_new = so_far(F.max, F.when(F.col("is_new"), F.col("time_us")))
         affected = F.col("last_new_us") >= F.col("previous_us")
         return materialize(

@@ -41,8 +41,8 @@ def stream_unreleased_calls(
     report_log = EventLog(spark, f"{folder}/unreleased_report_log", _SIGNAL_FIELDS)
 
     def settle(batch: DataFrame, label: str) -> None:
-        vicinity = Vicinity(batch, within_seconds * SECOND_US)
-        listed = table.read(lambda rows: rows.where(vicinity.contains(F.col("time_us"))))
+        vicinity = Vicinity(batch, within_seconds * SECOND_US, ["call_reference"])
+        listed = table.read(vicinity.among)
         attempts = marked_new(batch.where("is_attempt").select(listed.columns), listed)
         new_reports = batch.where("is_report").select(*_SIGNAL)
         reports = new_reports.unionByName(report_log.within(vicinity))

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from ringback.session import shuffle_partitions
+from ringback.sources.filesystem import create_marker, matching_names
 from ringback.sources.workspace import materialize, scratch_scope
 
 Sink = Callable[[DataFrame, str], object]
@@ -22,9 +23,11 @@ def run_stream(
 
     The sink also gets a label, which is the same when a micro-batch is replayed after a failure.
     Batch tables ignore a label that they have seen, so a sink that writes under it is exactly-once.
+    A new checkpoint would start the labels over, so a folder refuses all but its first one.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        _bind_to_checkpoint(rows.sparkSession, folder, name)
         # Stored first: a sink may read the rows often or not at all, and state must update once.
         with scratch_scope(batch.sparkSession):
             sink(materialize(batch, reader=rows.sparkSession), f"{name}-{batch_id}")
@@ -46,6 +49,18 @@ def run_stream(
             query.stop()
 
 
+def _bind_to_checkpoint(spark: SparkSession, folder: str, name: str) -> None:
+    binding = f"{name}.{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+    earlier = matching_names(spark, f"{folder}/_streams/{name}.*")
+    if not earlier:
+        create_marker(spark, f"{folder}/_streams/{binding}")
+    elif earlier != [binding]:
+        raise RuntimeError(
+            f"the checkpoint {folder}/checkpoints/{name} was lost or replaced; "
+            "restore it, or start the stream in a new folder"
+        )
+
+
 @contextmanager
 def _default_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in, while a stream runs, the settings that the session leaves open."""

@@ -1,7 +1,7 @@
 """Live call volumes.
 
-A micro-batch restates the hours or windows that hold one of its new calls. Those lie wholly within
-its vicinity, so their counts are exact.
+A micro-batch looks only at what its own callers did around its own times. The hours and windows
+that hold one of its calls lie wholly within that vicinity, so their counts are exact.
 """
 
 from __future__ import annotations
@@ -52,26 +52,25 @@ def stream_hourly_calls(
         "placeholder_calls": (calling == PLACEHOLDER) | (called == PLACEHOLDER),
     }
 
-    def restate(batch: DataFrame, label: str) -> None:
-        hours = (
-            merge_marked_copies(marked_new(batch, log.within(Vicinity(batch, HOUR_US))))
+    def add_gains(batch: DataFrame, label: str) -> None:
+        is_new = F.col("is_new")
+        known = log.within(Vicinity(batch, HOUR_US, ["calling_number"]))
+        gains = (
+            merge_marked_copies(marked_new(batch, known))
             .groupBy(hour_start, calling)
             .agg(
-                F.bool_or("is_new").alias("is_new"),
-                *(F.count_if(condition).alias(name) for name, condition in counted.items()),
-            )
-            .groupBy("hour_start")
-            .agg(
-                F.bool_or("is_new").alias("is_new"),
-                F.count("*").alias("callers"),
-                *(F.sum(name).alias(name) for name in counted),
+                F.bool_and(is_new).cast("bigint").alias("callers"),
+                *(F.count_if(is_new & counts).alias(name) for name, counts in counted.items()),
             )
+            .drop("calling_number")
         )
-        table.upsert(hours.where("is_new"), label)
+        stored = table.read(lambda rows: keep_keys(rows, batch.select(hour_start).distinct()))
+        totals = (F.sum(name).alias(name) for name in ("callers", *counted))
+        table.upsert(gains.unionByName(stored).groupBy("hour_start").agg(*totals), label)
         log.append(batch, label)
 
     calls = directed_calls(stream_table(spark, tables_dir, "call_events"))
-    run_stream(calls, restate, folder, "hourly-calls", poll_seconds)
+    run_stream(calls, add_gains, folder, "hourly-calls", poll_seconds)
     return table.read()
 
 
@@ -100,7 +99,7 @@ def stream_caller_rate_alerts(
     )
 
     def restate(batch: DataFrame, label: str) -> None:
-        calls = marked_new(batch, log.within(Vicinity(batch, window_us)))
+        calls = marked_new(batch, log.within(Vicinity(batch, window_us, ["calling_number"])))
         windows = (
             merge_marked_copies(_near_rush(calls, window_us, min_calls))
             .withColumn("window", window)

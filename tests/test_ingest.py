@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from ringback.operators import skew
+from ringback.operators.loading import load_lines
 from ringback.plans.ingest.captures import (
     NoCapturesError,
     extract_captures,
@@ -15,15 +16,20 @@ from ringback.plans.ingest.captures import (
 )
 from ringback.plans.ingest.extracts import (
     load_extract_folder,
+    load_listed,
     load_pending_extracts,
     reload_extracts_without_doubles,
 )
 from ringback.plans.ingest.landing import merge_markers_into_ledger
 from ringback.plans.ingest.sql import CALL_TABLE_AFTER_LOAD
+from ringback.plans.quality import files
 from ringback.plans.quality.files import reconcile_loads
+from ringback.plans.quality.lines import quarantine_lines, validate_extract_files
 from ringback.plans.reports.standard import count_repeat_calls
 from ringback.schemas import RECORD
 from ringback.sources.call_store import CallStore
+from ringback.sources.tables import read_table
+from ringback.sources.text_files import list_folder
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import attempt, call, extract, line, number
 
@@ -201,3 +207,81 @@ def test_a_load_of_more_files_than_fit_a_broadcast(
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
     assert_matches_sql(load_pending_extracts(spark, odd_tables), odd_tables, CALL_TABLE_AFTER_LOAD)
+
+
+def test_the_load_report_does_not_depend_on_the_broadcast_limit(spark, extracts, monkeypatch):
+    def report():
+        lines = read_table(spark, extracts, "extract_lines")
+        return sorted(rows_of(load_lines(CallStore(spark, None, extracts), lines).files))
+
+    within_limit = report()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    assert report() == within_limit
+    assert within_limit[-1][:4] == ("/extracts/old.txt", "skipped", 0, 0)
+
+
+def test_awkward_and_empty_files_are_loaded_and_never_opened_again(spark, tmp_path, store_dir):
+    names = ["_a.pcap.txt", "b [1]*{x}.txt", "c:+%41 é.txt"]
+    for name in names:
+        (tmp_path / name).write_text(line(1.0, 1, 2))
+    (tmp_path / "empty.txt").touch()
+    store, listing = CallStore(spark, store_dir, store_dir), list_folder(spark, str(tmp_path))
+    load_listed(store, listing, str(tmp_path))
+    assert stored_calls(store) == [call(1.0, 1, 2)] * 3
+    assert ledger_names(store) == [*names, "empty.txt"]
+
+    # Opening a listed file in a folder that lacks it would fail.
+    assert load_listed(store, listing, store_dir).totals["skipped"] == 4
+
+
+def test_a_rejected_text_file_is_explained_and_can_be_uploaded_by_name(spark, tmp_path, store_dir):
+    folders = {"landing_dir": str(tmp_path), "store_dir": store_dir}
+    (tmp_path / "marked.txt").write_text(line(1.0, 1, 2), encoding="utf-8-sig")
+    (tmp_path / "broken.txt").write_text(f"{line(2.0, 1, 2)}\n\n{ILL_TYPED}\n")
+    (tmp_path / "sound.txt").write_text(line(3.0, 1, 2))
+    assert load_extract_folder(spark, store_dir, **folders).count() == 1
+    assert sorted(rows_of(validate_extract_files(spark, store_dir, landing_dir=str(tmp_path)))) == [
+        ("/extracts/broken.txt", 2, 1, False, 3, 6, "170000"),
+        ("/extracts/marked.txt", 1, 1, False, 1, 1, "\N{BYTE ORDER MARK}1.0"),
+        ("/extracts/sound.txt", 1, 0, True, None, None, None),
+    ]
+
+    (tmp_path / "sound.txt").write_text(f"{line(3.0, 1, 2)}\n{line(4.0, 1, 2)}")
+    (tmp_path / "other.txt").write_text(line(5.0, 1, 2))
+    reload_extracts_without_doubles(spark, store_dir, only_file="sound.txt", **folders)
+    store = CallStore(spark, store_dir, store_dir)
+    assert sorted(stored_calls(store)) == [call(3.0, 1, 2), call(4.0, 1, 2)]
+    with pytest.raises(FileNotFoundError):
+        reload_extracts_without_doubles(spark, store_dir, only_file="mistyped.txt", **folders)
+
+
+def test_a_rerun_rewrites_only_unfinished_extracts(spark, make_tables, tmp_path, store_dir):
+    tables_dir = make_tables(
+        packets=[
+            attempt("/captures/sound.pcap", 1, 1.0),
+            attempt("/captures/broken.pcap", 1, 2.0, ext_basic_service_code=["0x11"]),
+        ]
+    )
+    ingest_captures(spark, tables_dir, output_dir=str(tmp_path), store_dir=store_dir)
+    for path in tmp_path.glob("*.txt"):
+        path.write_text("untouched")
+    ingest_captures(spark, tables_dir, output_dir=str(tmp_path), store_dir=store_dir)
+    assert (tmp_path / "sound.pcap.txt").read_text() == "untouched"
+    assert (tmp_path / "broken.pcap.txt").read_text().endswith(",0x11\n")
+
+
+def test_the_quarantine_is_divided_by_reason(spark, extracts, tmp_path):
+    quarantine_lines(spark, extracts, output_dir=str(tmp_path))
+    parts = {part.name: spark.read.parquet(str(part)).count() for part in tmp_path.glob("*/reason=*")}
+    assert parts == {"reason=bad_type": 1, "reason=too_long": 2}
+
+
+def test_equal_fingerprints_alone_do_not_make_copies(spark, make_tables, monkeypatch):
+    # With no words in it, the fingerprint is the same for all files of one length.
+    monkeypatch.setattr(files, "_FINGERPRINT", ())
+    contents = {"a": "xy", "b": "xz", "c": "xz", "d": "zx", "e": "zx", "f": "yy"}
+    lines = [row for path, texts in contents.items() for row in extract(path, *texts)]
+    found = files.resent_extract_files(spark, make_tables(extract_lines=lines))
+    assert sorted(rows_of(found.select("file_path", "first_path", "copies"))) == [
+        ("b", "b", 2), ("c", "b", 2), ("d", "d", 2), ("e", "d", 2)
+    ]

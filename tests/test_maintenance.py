@@ -10,10 +10,11 @@ from ringback.operators.calls import paired_calls
 from ringback.plans.maintenance import layouts
 from ringback.plans.maintenance.pair_state import PAIR_STATE, merge_newer_calls, upsert_pair_state
 from ringback.schemas import CALL_EVENTS, PAIR
+from ringback.sources import batch_table
 from ringback.sources.batch_table import BatchTable, KeyedTable
 from ringback.sources.literals import literal_table
 from tests.comparing import assert_same_rows, query, rows_of
-from tests.tables import call, number
+from tests.tables import add_rows, call, number
 
 
 def call_rows(tables_dir):
@@ -32,19 +33,30 @@ def test_a_rerun_replaces_the_compact_table(spark, make_tables, tmp_path):
     assert all("call_date=1970-01-02" in path for path in compact.inputFiles())
 
 
-def test_clustering_keeps_every_row_and_gathers_each_pair(spark, odd_tables, capsys):
-    clustered = rows_of(layouts.cluster_calls_by_pair(spark, odd_tables, table_name="by_pair"))
+def test_clustering_keeps_every_row_and_gathers_each_pair(
+    spark, odd_tables, make_tables, tmp_path, capsys, monkeypatch
+):
+    folder = str(tmp_path)
+    with monkeypatch.context() as patch:
+        patch.setattr(layouts, "MIN_SLICES", 3)
+        layouts.cluster_calls_by_pair(spark, make_tables(call_events=[call(1, 80, 81)]), output_dir=folder)
+    clustered = rows_of(layouts.cluster_calls_by_pair(spark, odd_tables, output_dir=folder))
     source = call_rows(odd_tables)
     assert_same_rows([row[:-1] for row in clustered], [(*row, *pair_of(row)) for row in source])
     placements = {row[-3:] for row in clustered}
     assert len(placements) == len({row[:2] for row in placements})
     assert {row[2] for row in placements} == set(range(layouts.MIN_SLICES))
 
-    details = dict(row[:2] for row in spark.sql("DESCRIBE EXTENDED by_pair").collect())
-    assert f"{len(source)} rows" in details["Statistics"]
+    # Nothing but the folder is needed, so the same holds in another application.
+    assert spark.catalog.listTables() == []
+    statistics = {row[0]: row[1:] for row in rows_of(layouts.clustered_table_statistics(spark, folder))}
+    callers = [row[1] for row in source if row[1] is not None]
+    distinct = pytest.approx(len(set(callers)), rel=0.15)
+    nulls = len(source) - len(callers)
+    assert statistics["calling_number"] == (len(source), nulls, distinct, min(callers), max(callers))
 
     pair = (number(80), number(81))
-    found = layouts.look_up_pair(spark, "by_pair", *reversed(pair))
+    found = layouts.look_up_pair(spark, folder, first=pair[1], second=pair[0])
     assert_same_rows(rows_of(found), [row for row in clustered if row[6:8] == pair])
     found.explain("formatted")
     [pruning] = [
@@ -98,3 +110,20 @@ def test_a_batch_that_is_not_newer_is_refused(spark, tmp_path):
     with pytest.raises(SparkRuntimeException, match="not newer"):
         merge("second", call(50, 2, 1))
     assert state.labels() == ["first"]
+
+
+def test_the_pair_state_follows_a_growing_table(spark, make_tables, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr(batch_table, "MAX_LIVE_BATCHES", 2)
+    tables_dir, day = make_tables(), 86400
+
+    def after(*rows, cut_off_day="1970-01-02"):
+        add_rows(tables_dir, "call_events", rows)
+        state = upsert_pair_state(spark, tables_dir, cut_off_day=cut_off_day, output_dir=str(tmp_path))
+        return rows_of(state.select("calls_from_low", "calls_from_high", "repeats"))
+
+    assert after(call(100, 1, 2), call(day, 2, 1)) == [(1, 1, 0)]
+    assert after(call(2 * day, 1, 2), call(2 * day + 5, 2, 1)) == [(2, 2, 1)]
+    assert after(call(2 * day + 9, 1, 2), cut_off_day="1970-01-09") == [(3, 2, 2)]
+    assert "built anew" not in caplog.text
+    assert after(call(50, 2, 1), call(day, 2, 1)) == [(3, 3, 3)]
+    assert "built anew" in caplog.text

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from ringback.sources import batch_table, text_files
 from ringback.sources.batch_table import BatchTable, KeyedTable
 from ringback.sources.literals import literal_table
-from ringback.sources.text_files import read_extracts, write_extracts
+from ringback.sources.text_files import extracts_among, list_folder, read_lines, write_extracts
 from ringback.sources.workspace import materialize, scratch_scope, shared_root
 from tests.comparing import assert_same_rows, rows_of
 
 SCHEMA = "name string, size int"
 
 
+def read_extracts(spark, folder, recorded_as):
+    return read_lines(extracts_among(list_folder(spark, folder), recorded_as), folder)
+
+
 @pytest.fixture
 def some(spark):
     return lambda *rows, schema=SCHEMA: literal_table(spark, rows, schema)
@@ -62,7 +66,10 @@ def test_packing_keeps_the_rows_and_the_labels(spark, tmp_path, some, monkeypatc
         table.pack()
         assert reader.labels() == table.labels()
     assert_same_rows(rows_of(reader.read()), [("a", size) for size in range(5)])
-    assert len(table.obsolete_folders()) == 4
+    assert_same_rows(rows_of(reader.read_before("batch-3")), [("a", size) for size in range(3)])
+    # Four appends went into two packs, and those into one bale.
+    assert len(table.obsolete_folders()) == 6
+    assert len({Path(path).parent for path in reader.read().inputFiles()}) == 2
 
 
 def test_labels_cannot_lead_out_of_the_table(spark, tmp_path, some):
@@ -114,6 +121,16 @@ def test_a_giant_file_is_written_in_pieces_and_comes_out_in_order(spark, tmp_pat
     assert_same_rows(rows_of(read_back), rows_of(lines.drop("place")))
 
 
+@pytest.mark.parametrize("split_bytes", [1, 7, 1000])
+def test_lines_keep_their_bytes_and_numbers_across_splits(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(text_files, "SPLIT_BYTES", split_bytes)
+    lines = [b"\xef\xbb\xbfone", b"", b"", b"a\rb\r", b"\xff" * 30, "é".encode(), b"", b"last"]
+    for name, ending in (("closed.txt", b"\n"), ("open.txt", b"")):
+        (tmp_path / name).write_bytes(b"\n".join(lines) + ending)
+    read = read_extracts(spark, str(tmp_path), "").select("line_no", F.col("line_text").cast("binary"))
+    assert_same_rows(rows_of(read), list(enumerate(lines, 1)) * 2)
+
+
 def test_only_the_folders_own_extracts_are_read(spark, tmp_path):
     (tmp_path / "old").mkdir()
     for name in ("a.txt", ".b.txt", "c.txt.tmp", "old/d.txt"):

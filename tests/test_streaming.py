@@ -1,18 +1,21 @@
 """Streams must end up like one batch computation, whatever the order, batches and crashes."""
 
+import shutil
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ringback.sources import batch_table
 from ringback.sources.call_store import CallStore
 from ringback.sources.literals import literal_table
-from ringback.sources.tables import FILE_STREAM_OPTIONS
+from ringback.sources.tables import FILE_STREAM_OPTIONS, stream_table
 from ringback.streaming import bursts, event_log, ingest, pairs, releases, sql, traffic
 from ringback.streaming.event_log import EventLog, Vicinity
+from ringback.streaming.runner import run_stream
 from tests import odd_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.tables import add_rows, call, line
+from tests.tables import add_rows, attempt, call, line
 
 DAY_US = 86400 * 10**6
 
@@ -124,6 +127,85 @@ def test_landing_files_are_loaded_once_despite_a_crash(spark, tmp_path, fail_com
     assert_same_rows(watch(), [*first, ("/extracts/b.txt", 4.0), ("/extracts/b [2].txt", 5.0)])
     assert CallStore(spark, store_dir, store_dir).ledger_entries().count() == 3
 
+    (landing / "broken.txt").write_text(line(2.0, 1, 2))
+    (landing / "_c.txt").write_text(line(6.0, 1, 2))
+    assert sorted(at for _, at in watch()) == [1.0, 1.0, 2.0, 4.0, 5.0, 6.0]
+
+
+def test_streamed_packets_reach_the_call_streams_once(
+    spark, make_tables, tmp_path, fail_commit, monkeypatch
+):
+    monkeypatch.setattr(batch_table, "MAX_LIVE_BATCHES", 1)
+    tables_dir, arrived = make_tables(call_events=[call(1, 2, 1)]), []
+
+    def take_in(seconds):
+        add_rows(tables_dir, "packets", [attempt("/captures/a.pcap", seconds, seconds)])
+        ingest.stream_ingest_packets(spark, tables_dir, store_dir=tables_dir)
+
+    def follow():
+        feed = stream_table(spark, tables_dir, "call_events")
+        run_stream(feed, lambda rows, _: arrived.extend(rows_of(rows)), str(tmp_path), "all", None)
+        repeats = pairs.stream_repeat_flags(spark, tables_dir, output_dir=str(tmp_path))
+        return sorted(row[0] for row in arrived), sorted(row[0] / 1e6 for row in rows_of(repeats))
+
+    fail_commit("calls")
+    with pytest.raises(StreamingQueryException, match="made-up"):
+        take_in(2)
+    assert follow() == ([1], [])
+    take_in(3)
+    assert CallStore(spark, tables_dir, tables_dir).loaded.last_label().startswith("pack")
+    assert follow() == ([1, 2, 3], [2, 3])
+
+
+def test_a_lost_checkpoint_stops_the_stream(spark, make_tables, tmp_path):
+    tables_dir = make_tables(call_events=[call(1, 1, 2)])
+    traffic.stream_hourly_calls(spark, tables_dir, output_dir=f"{tmp_path}/whole")
+    shutil.copytree(tmp_path / "whole", tmp_path / "part", ignore=lambda *_: ["checkpoints"])
+    with pytest.raises(StreamingQueryException, match="lost or replaced"):
+        traffic.stream_hourly_calls(spark, tables_dir, output_dir=f"{tmp_path}/part")
+
+
+def rows_shuffled(spark, action):
+    """How many rows all stages write to shuffles while an action runs."""
+    context = spark._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        traffic.stream_hourly_calls,
+        traffic.stream_caller_rate_alerts,
+        pairs.stream_repeat_flags,
+        bursts.stream_redial_bursts,
+        releases.stream_unreleased_calls,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_late_batch_shuffles_no_more_when_other_history_grows(spark, make_tables, tmp_path, job):
+    def late_batch_cost(strangers):
+        tables_dir = make_tables()
+
+        def arrive(moments):
+            calls = [call(at, who, who + 1) for who, at in moments]
+            packets = [
+                attempt(f"/{who}", at, at, call_reference_number=[f"{who}"], release_cause=cause)
+                for who, at in moments
+                for cause in [["80:90"] if who % 2 else None]
+            ]
+            source = STREAMS[job][0]
+            add_rows(tables_dir, source, packets if source == "packets" else calls)
+            job(spark, tables_dir, output_dir=f"{tmp_path}/{strangers}")
+
+        arrive([(who, at) for who in range(strangers) for at in (100, 200, 40_000, 80_000)])
+        return rows_shuffled(spark, lambda: arrive([(0, 150), (0, 80_001)]))
+
+    assert 0 < late_batch_cost(500) <= 1.2 * late_batch_cost(50)
+
 
 def test_a_vicinity_covers_its_batch_with_few_ranges(spark, monkeypatch):
     monkeypatch.setattr(event_log, "MAX_RANGES", 3)
