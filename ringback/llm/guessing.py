@@ -70,28 +70,30 @@ class GuessModel:
         self._words = words
 
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
-        """The least cost of a value, and the segments that give it, in time linear in its length."""
-        ending_at = defaultdict(list)
+        """The least cost of a value, and the segments that give it."""
+        ending_at, cuts = defaultdict(list), {0, len(value)}
         for segment in self.matches(value):
             ending_at[segment.end].append(segment)
+            cuts |= {segment.start, segment.end}
         per_character = character_cost(value)
 
         def total(segment: Segment) -> float:
             return costs[segment.start] + SEGMENT_COST + segment.cost
 
-        # costs[n] is the least cost of the first n characters, and lasts[n - 1] its last segment.
-        costs, lasts, brute = [0.0], [], Segment("brute", 0, 0, inf)
-        for end in range(1, len(value) + 1):
-            extended = Segment("brute", brute.start, end, brute.cost + per_character)
-            brute = min(extended, Segment("brute", end - 1, end, per_character), key=total)
-            lasts.append(min([*ending_at.get(end, ()), brute], key=total))
-            costs.append(total(lasts[-1]))
+        # For each place where a segment may end: the least cost so far, and its last segment.
+        costs, lasts, brute = {0: 0.0}, {}, Segment("brute", 0, 0, inf)
+        for start, end in pairwise(sorted(cuts)):
+            fresh = Segment("brute", start, end, (end - start) * per_character)
+            extended = Segment("brute", brute.start, end, brute.cost + fresh.cost)
+            brute = min(extended, fresh, key=total)
+            lasts[end] = min([*ending_at.pop(end, ()), brute], key=total)
+            costs[end] = total(lasts[end])
 
         segments, end = [], len(value)
         while end:
-            segments.append(lasts[end - 1])
+            segments.append(lasts[end])
             end = segments[-1].start
-        return costs[-1], segments[::-1]
+        return costs[len(value)], segments[::-1]
 
     def matches(self, value: str) -> Iterator[Segment]:
         """Every part of a value that follows a pattern."""
