@@ -11,6 +11,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,13 +23,14 @@ log = logging.getLogger(__name__)
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (plans, streaming)
 EXIT_NO_CAPTURES = 3
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Job]:
     """The public functions of the job packages that start with ``(spark, tables_dir)``."""
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages:
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
             for name, function in functions:
@@ -38,11 +40,11 @@ def find_jobs() -> dict[str, Job]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="ringback", description="Call-signalling analytics.")
+    parser = argparse.ArgumentParser(prog="ringback", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -59,9 +61,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES
+) -> int:
     """Run one job and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(packages).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ringback").setLevel(logging.INFO)

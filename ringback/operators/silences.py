@@ -27,7 +27,8 @@ def silences(rows: DataFrame, key: Sequence[str], min_seconds: int) -> DataFrame
     in_order = Window.partitionBy(*key).orderBy("first_us")
     silence_us = F.col("first_us") - F.col("previous_us")
     day_until, day_from = (
-        F.sum("rows").over(in_order.rangeBetween(*reach)) for reach in ((1 - DAY_US, 0), (0, DAY_US - 1))
+        F.sum("rows").over(in_order.rangeBetween(*reach))
+        for reach in ((1 - DAY_US, 0), (0, DAY_US - 1))
     )
     quieter_day = F.least(F.lag("day_until").over(in_order), "day_from")
     days = F.least(silence_us, F.lit(DAY_US)) / DAY_US

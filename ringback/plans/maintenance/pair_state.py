@@ -65,7 +65,8 @@ def upsert_pair_state(
     stored = _Progress.of_label(state.last_label())
     until_us = stored.until_us if stored else midnight_micros(cut_off_day)
     is_early = F.col("time_us") < until_us
-    early_rows, rows, last_us = calls.agg(F.count_if(is_early), F.count("*"), F.max("time_us")).first()
+    extent = calls.agg(F.count_if(is_early), F.count("*"), F.max("time_us"))
+    early_rows, rows, last_us = extent.first()
 
     early = _Progress(until_us, early_rows, interval_seconds)
     if stored != early:

@@ -28,8 +28,8 @@ steps AS (
     SELECT *, lag(us) OVER w AS previous_us, lag(period_us) OVER w AS previous_period_us
     FROM dated WINDOW w AS (PARTITION BY service_key ORDER BY us)
     QUALIFY us - previous_us >= {INTERVAL_US})
-SELECT service_key, make_timestamp(previous_us) AS silent_from, make_timestamp(s.us) AS silent_until,
-       s.us - previous_us AS silence_us,
+SELECT service_key, make_timestamp(previous_us) AS silent_from,
+       make_timestamp(s.us) AS silent_until, s.us - previous_us AS silence_us,
        floor(least(
            count(*) FILTER (previous_period_us - d.period_us BETWEEN 0 AND 86399999999),
            count(*) FILTER (d.period_us - s.period_us BETWEEN 0 AND 86399999999)

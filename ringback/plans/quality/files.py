@@ -183,7 +183,8 @@ def late_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ranked(lines: DataFrame) -> DataFrame:
-    return Timeline.of(lines, ["file_path"], "line_no").annotate(rank=so_far(F.sum, F.lit(1))).rows()
+    in_order = Timeline.of(lines, ["file_path"], "line_no")
+    return in_order.annotate(rank=so_far(F.sum, F.lit(1))).rows()
 
 
 def _fingerprints(lines: DataFrame, rank: str, *more: Column) -> DataFrame:

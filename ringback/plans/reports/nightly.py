@@ -119,8 +119,8 @@ def refresh_flags_after_load(
 
     More calls can only make more repeats, so the set is appended to, and only the pairs that a load
     touches are looked at again. All loads since the last refresh are merged in one pass, once. The
-    set is built anew only if ``call_events`` itself has changed. Returns the repeats that this run's
-    merge added; ``is_new`` is false for an older call that the loads turned into a repeat.
+    set is built anew only if ``call_events`` itself has changed. Returns the repeats that this
+    run's merge added; ``is_new`` is false for an older call that the loads turned into a repeat.
     """
     store = CallStore(spark, store_dir, tables_dir)
     repeats = BatchTable(

@@ -112,9 +112,9 @@ def orphan_release_reports(
     """Count by probe and day the release reports whose attempt no probe captured.
 
     Each orphan is a call that the call table lacks, so their share estimates the capture loss. An
-    attempt must have the report's call reference and lie at most ``within_seconds`` before it. Every
-    report with a readable time is counted; the ``unreferenced`` ones name no call reference, so
-    they can be neither matched nor called orphans.
+    attempt must have the report's call reference and lie at most ``within_seconds`` before it.
+    Every report with a readable time is counted; the ``unreferenced`` ones name no call reference,
+    so they can be neither matched nor called orphans.
     """
     packets = read_table(spark, tables_dir, "packets")
     # With time running backwards, the next attempt is the latest earlier one.

@@ -217,7 +217,7 @@ class KeyedTable(BatchTable):
         return rows.where(~F.col(DELETED)).select(self._columns)
 
     def read_keys(self, keys: DataFrame, condition: Column | None = None) -> DataFrame:
-        """The current rows that match distinct ``keys``, whose first column is text and leads the key.
+        """The current rows of distinct ``keys``, whose first column is text and leads the key.
 
         Versions that fail the ``condition`` are left out before the newest is chosen.
         """

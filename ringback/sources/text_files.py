@@ -72,12 +72,13 @@ def marked_among(listing: DataFrame, recorded_as: LedgerNaming) -> DataFrame:
 def read_lines(extracts: DataFrame, folder: str) -> DataFrame:
     """``file_path``, ``line_no`` and ``line_text`` of some listed extracts; no other is opened.
 
-    Only a line feed ends a line, and all other bytes are kept. A file is read up to its listed size.
+    Only a line feed ends a line, and all other bytes are kept. Files end at their listed size.
     """
     spark, size = extracts.sparkSession, F.col("size")
     starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(SPLIT_BYTES))).alias("start")
+    lines_before = F.lit(0).alias("before")
     splits, tasks = materialize_measuring(
-        extracts.where(size > 0).select("file_path", "name", size, starts, F.lit(0).alias("before")),
+        extracts.where(size > 0).select("file_path", "name", size, starts, lines_before),
         F.sum(F.least((size - F.col("start")) / SPLIT_BYTES + 1 / _MAX_FILES_PER_TASK, F.lit(1))),
     )
     width = max(spark.sparkContext.defaultParallelism, math.ceil(tasks))

@@ -272,7 +272,9 @@ def test_a_rerun_rewrites_only_unfinished_extracts(spark, make_tables, tmp_path,
 
 def test_the_quarantine_is_divided_by_reason(spark, extracts, tmp_path):
     quarantine_lines(spark, extracts, output_dir=str(tmp_path))
-    parts = {part.name: spark.read.parquet(str(part)).count() for part in tmp_path.glob("*/reason=*")}
+    parts = {
+        part.name: spark.read.parquet(str(part)).count() for part in tmp_path.glob("*/reason=*")
+    }
     assert parts == {"reason=bad_type": 1, "reason=too_long": 2}
 
 

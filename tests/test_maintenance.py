@@ -39,7 +39,9 @@ def test_clustering_keeps_every_row_and_gathers_each_pair(
     folder = str(tmp_path)
     with monkeypatch.context() as patch:
         patch.setattr(layouts, "MIN_SLICES", 3)
-        layouts.cluster_calls_by_pair(spark, make_tables(call_events=[call(1, 80, 81)]), output_dir=folder)
+        layouts.cluster_calls_by_pair(
+            spark, make_tables(call_events=[call(1, 80, 81)]), output_dir=folder
+        )
     clustered = rows_of(layouts.cluster_calls_by_pair(spark, odd_tables, output_dir=folder))
     source = call_rows(odd_tables)
     assert_same_rows([row[:-1] for row in clustered], [(*row, *pair_of(row)) for row in source])
@@ -49,11 +51,15 @@ def test_clustering_keeps_every_row_and_gathers_each_pair(
 
     # Nothing but the folder is needed, so the same holds in another application.
     assert spark.catalog.listTables() == []
-    statistics = {row[0]: row[1:] for row in rows_of(layouts.clustered_table_statistics(spark, folder))}
+    statistics = {
+        row[0]: row[1:] for row in rows_of(layouts.clustered_table_statistics(spark, folder))
+    }
     callers = [row[1] for row in source if row[1] is not None]
     distinct = pytest.approx(len(set(callers)), rel=0.15)
     nulls = len(source) - len(callers)
-    assert statistics["calling_number"] == (len(source), nulls, distinct, min(callers), max(callers))
+    assert statistics["calling_number"] == (
+        len(source), nulls, distinct, min(callers), max(callers)
+    )
 
     pair = (number(80), number(81))
     found = layouts.look_up_pair(spark, folder, first=pair[1], second=pair[0])
@@ -118,7 +124,9 @@ def test_the_pair_state_follows_a_growing_table(spark, make_tables, tmp_path, ca
 
     def after(*rows, cut_off_day="1970-01-02"):
         add_rows(tables_dir, "call_events", rows)
-        state = upsert_pair_state(spark, tables_dir, cut_off_day=cut_off_day, output_dir=str(tmp_path))
+        state = upsert_pair_state(
+            spark, tables_dir, cut_off_day=cut_off_day, output_dir=str(tmp_path)
+        )
         return rows_of(state.select("calls_from_low", "calls_from_high", "repeats"))
 
     assert after(call(100, 1, 2), call(day, 2, 1)) == [(1, 1, 0)]

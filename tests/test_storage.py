@@ -122,12 +122,16 @@ def test_a_giant_file_is_written_in_pieces_and_comes_out_in_order(spark, tmp_pat
 
 
 @pytest.mark.parametrize("split_bytes", [1, 7, 1000])
-def test_lines_keep_their_bytes_and_numbers_across_splits(spark, tmp_path, monkeypatch, split_bytes):
+def test_lines_keep_their_bytes_and_numbers_across_splits(
+    spark, tmp_path, monkeypatch, split_bytes
+):
     monkeypatch.setattr(text_files, "SPLIT_BYTES", split_bytes)
     lines = [b"\xef\xbb\xbfone", b"", b"", b"a\rb\r", b"\xff" * 30, "é".encode(), b"", b"last"]
     for name, ending in (("closed.txt", b"\n"), ("open.txt", b"")):
         (tmp_path / name).write_bytes(b"\n".join(lines) + ending)
-    read = read_extracts(spark, str(tmp_path), "").select("line_no", F.col("line_text").cast("binary"))
+    read = read_extracts(spark, str(tmp_path), "").select(
+        "line_no", F.col("line_text").cast("binary")
+    )
     assert_same_rows(rows_of(read), list(enumerate(lines, 1)) * 2)
 
 

@@ -121,7 +121,8 @@ TALK_RESULTS = {
 
 # A triangle with a tail, and a couple. Neither a one-way call nor the placeholder joins them.
 LINKS = ["ab", "bc", "ac", "cd", "ef", ("a", PLACEHOLDER), ("e", PLACEHOLDER)]
-GRAPH = {"call_events": [dial(None, *link[::way]) for link in LINKS for way in (1, -1)] + [dial(1, *"ae")]}
+BOTH_WAYS = [dial(None, *link[::way]) for link in LINKS for way in (1, -1)]
+GRAPH = {"call_events": [*BOTH_WAYS, dial(1, *"ae")]}
 GRAPH_RESULTS = {
     "reciprocal_circles": [*((n, "a", 4, 4) for n in "abcd"), *((n, "e", 2, 1) for n in "ef")],
     "reciprocal_communities": [*((n, "a", 4) for n in "abcd"), *((n, "e", 2) for n in "ef")],
@@ -223,7 +224,9 @@ FAULTS = [
 
 # One call a minute for three days, but for a hole of four hours; two stray calls; a sparse service.
 STEADY = [at for at in range(100 * DAY, 103 * DAY, 60) if not 0 < at - 101.5 * DAY < 4 * 3600]
-OUTAGE = [*(dial(at, *"12") for at in (1, 2, *STEADY)), *((at, *"12", 2, 9, 17) for at in (0, 1800))]
+OUTAGE = [
+    *(dial(at, *"12") for at in (1, 2, *STEADY)), *((at, *"12", 2, 9, 17) for at in (0, 1800))
+]
 
 EXAMPLES = {
     **{name: (TALK, rows) for name, rows in TALK_RESULTS.items()},
