@@ -39,7 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of least id, per group of near duplicates; rows without words or id all stay."""
+    """Keep the row of least id per group of near duplicates; rows without words or id stay."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -53,7 +53,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, a null text as empty, into 2048-token sequences; a row per piece, with ids."""
+    """Pack every row, a null text as empty, into 2048-token sequences; gives pieces with ids."""
     return packing.pack_documents(docs, tokenizer_file(TOKENIZER_FILE))
 
 
