@@ -27,7 +27,7 @@ _MAX_CENTRE_NORM = 0.5
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Codes of ``tables`` chunks of ``chunk_bits``. Near vectors differ in at most ``radius`` bits."""
+    """Codes of ``tables`` chunks of ``chunk_bits``. Near codes are within ``radius`` bits."""
 
     centre: np.ndarray
     planes: np.ndarray
@@ -36,7 +36,9 @@ class Quantiser:
     radius: int
 
     @classmethod
-    def fit(cls, sample: pa.Array, min_cosine: float, chunk_bits: int, miss_rate: float) -> Quantiser:
+    def fit(
+        cls, sample: pa.Array, min_cosine: float, chunk_bits: int, miss_rate: float
+    ) -> Quantiser:
         """Learn codes in which all but ``miss_rate`` of the pairs at ``min_cosine`` share a chunk.
 
         Chunks are made shorter than ``chunk_bits`` if that would take more than ``MAX_TABLES``.

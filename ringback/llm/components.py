@@ -18,11 +18,12 @@ LINKS_PER_TASK = 1_000_000
 
 
 def least_reachable(links: DataFrame) -> DataFrame:
-    """Each ``node`` of some links from ``source`` to ``target``, with its least as ``component``."""
+    """Each ``node`` of ``source``-``target`` links, and the least it reaches: ``component``."""
     proper = links.where(F.col("source") != F.col("target")).select("source", "target")
     links, size = materialize_measuring(proper, F.count("*"))
     if size <= LINKS_PER_TASK:
-        return materialize(tasks.map_batches(links.coalesce(1), "node long, component long", _unite))
+        united = tasks.map_batches(links.coalesce(1), "node long, component long", _unite)
+        return materialize(united)
     members = connected_components(links)
     least = members.groupBy("component").agg(F.min("node").alias("least"))
     named = spread_join(members, least, ["component"], max_rows=2 * size)
@@ -37,7 +38,8 @@ def with_components(rows: DataFrame, key: str, links: DataFrame, max_rows: int)
     components = least_reachable(links).toDF(key, "component_id")
     joined = spread_join(rows, components, [key], "left", max_rows)
     component_id = F.coalesce("component_id", key)
-    return joined.withColumns({"component_id": component_id, "kept": component_id.eqNullSafe(F.col(key))})
+    kept = component_id.eqNullSafe(F.col(key))
+    return joined.withColumns({"component_id": component_id, "kept": kept})
 
 
 def stars(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

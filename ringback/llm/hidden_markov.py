@@ -35,7 +35,7 @@ _SEED = 6
 
 
 class HiddenMarkovModel(NamedTuple):
-    """Probabilities, or expected counts: ``starts[s]``, ``moves[s, next]``, ``emissions[s, symbol]``."""
+    """Chances or counts, by state: of ``starts``, of ``moves`` to each, and of ``emissions``."""
 
     starts: np.ndarray
     moves: np.ndarray
@@ -93,9 +93,9 @@ def score_documents(
 ) -> DataFrame:
     """Train on all rows for which ``training`` is true, and score every row's whole text.
 
-    One row per document: ``doc_id``; ``training``; ``n_tokens``, its words and one end; ``n_known``,
-    those seen in training; ``train_tokens``; and its log10 probability under an add-one unigram
-    model, ``base_score``, and under the hidden Markov model, ``score``.
+    One row per document: ``doc_id``; ``training``; ``n_tokens``, its words and one end;
+    ``n_known``, those seen in training; ``train_tokens``; and its log10 probability under an
+    add-one unigram model, ``base_score``, and under the hidden Markov model, ``score``.
 
     A null or empty text is just its end. Every row counts and is scored, even if its id is null or
     repeated. Without training rows, no token is known and all symbols are alike. No documents give
@@ -133,7 +133,9 @@ def train_model(corpus: SymbolCorpus, states: int, iterations: int) -> HiddenMar
 
 def score_corpus(corpus: SymbolCorpus, model: HiddenMarkovModel) -> DataFrame:
     """The rows of ``score_documents`` under a given model."""
-    scored = tasks.with_fields(corpus.texts, F.col("symbols"), "score double", partial(_score, model))
+    scored = tasks.with_fields(
+        corpus.texts, F.col("symbols"), "score double", partial(_score, model)
+    )
     return scored.select(
         "doc_id",
         "training",

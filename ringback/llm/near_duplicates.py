@@ -251,7 +251,8 @@ def _into_tiles(members: DataFrame) -> DataFrame:
     return (
         members.withColumn("tile", tile)
         .withColumns({"row": F.floor(F.col("tile") / columns), "column": F.col("tile") % columns})
-        .withColumns({"in_row": outsider & (F.col("row") == row), "in_column": F.col("column") == column})
+        .withColumn("in_row", outsider & (F.col("row") == row))
+        .withColumn("in_column", F.col("column") == column)
         .drop("tile", "members", "outsiders", "largest")
     )
 
@@ -274,7 +275,7 @@ def _compare_signatures(
 def _candidates(
     minhash: MinHash, min_percent: int, batch: pa.RecordBatch, tiles: list[slice]
 ) -> Iterator[np.ndarray]:
-    """The places of unconnected pairs of like size within the radius, in their first bucket only."""
+    """The unconnected pairs of rows, of like size and within the radius, that meet here first."""
     signatures = minhash.matrix(batch["signature"])
     bucket, component, size, *sides = _columns(
         batch, "bucket", "component", "n_shingles", "in_row", "in_column"

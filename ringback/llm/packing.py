@@ -81,12 +81,11 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """From packed pieces with ids: each ``sequence_id``'s ``token_ids``, ``doc_ids``, ``offsets``."""
+    """Join packed pieces into each sequence's ``token_ids``, ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    joined = F.aggregate(parts["token_ids"], F.lit(b""), lambda ids, more: F.concat(ids, more))
     return pieces.groupBy("sequence_id").agg(
-        F.aggregate(parts["token_ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias(
-            "token_ids"
-        ),
+        joined.alias("token_ids"),
         parts["doc_id"].alias("doc_ids"),
         parts["offset"].alias("offsets"),
     )
@@ -183,5 +182,7 @@ def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarr
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and tokenizer.normalizer is None
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
-    return WordCache(encode).encode if splits_by_pattern and not tokenizer.normalizer else encode_whole
+    return WordCache(encode).encode if splits_by_pattern else encode_whole

@@ -117,7 +117,9 @@ def train_quality(
     return calibrated
 
 
-def score_quality(docs: DataFrame, model: Sequence[DictionaryPair], text: str = "text") -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: Sequence[DictionaryPair], text: str = "text"
+) -> DataFrame:
     """Add ``score``, the probability of label 1, and ``predicted``, which is 1 from 0.5 on.
 
     Texts of any length are scored in full; a null or empty one scores 0. Every row is kept,
@@ -133,7 +135,9 @@ def _own_lines(sample: DataFrame) -> DataFrame:
     A dictionary is made of what recurs. Left in, headers and licences would fill it, and would then
     pass for signs of its label.
     """
-    lines = sample.select("label", "lot", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = sample.select(
+        "label", "lot", F.posexplode(F.split("text", "\n")).alias("place", "line")
+    )
     owners = lines.groupBy("line").agg((F.min("lot") == F.max("lot")).alias("own"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
     own = lines.join(owners.where("own"), "line")
@@ -141,7 +145,8 @@ def _own_lines(sample: DataFrame) -> DataFrame:
 
 
 def _score(model: Sequence[DictionaryPair], texts: pa.Array) -> tasks.Columns:
-    log_odds = np.mean([(pair.features(texts) * pair.weights).sum(axis=1) for pair in model], axis=0)
+    by_pair = [(pair.features(texts) * pair.weights).sum(axis=1) for pair in model]
+    log_odds = np.mean(by_pair, axis=0)
     return (_logistic(log_odds) * (np.diff(tasks.bytes_of(texts)[1]) > 0),)
 
 
@@ -168,7 +173,9 @@ def _build_dictionary(passages: Sequence[str], size: int) -> bytes:
         return b"".join(samples)[:size]
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray, totals: np.ndarray) -> tuple[float, ...]:
+def _fit_logistic(
+    features: np.ndarray, labels: np.ndarray, totals: np.ndarray
+) -> tuple[float, ...]:
     """Penalised Newton steps, with the rows weighted so that the labels are as ``totals`` say."""
     shares = (totals / totals.sum() * len(labels) / np.bincount(labels))[labels]
     weights = np.zeros(features.shape[1])

@@ -91,7 +91,8 @@ def packed_sequences(
 ) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; one row per piece, with its place."""
     docs = read_corpus_table(spark, tables_dir, "documents")
-    return packing.pack_documents(docs, tokenizer_file(TOKENIZER_FILE, tokenizer_dir), keep_ids=False)
+    path = tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
+    return packing.pack_documents(docs, path, keep_ids=False)
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def top_inner_products(
     candidates, size = materialize_measuring(candidates.select("vec_id", "vector"), F.count("*"))
     blocks = max(1, math.ceil(query_values / QUERY_VALUES_PER_TASK))
     idle_cores = queries.sparkSession.sparkContext.defaultParallelism // blocks
-    shards = max(1, math.ceil(size / CANDIDATES_PER_TASK), min(idle_cores, size // _CANDIDATES_PER_STEP))
+    useful_shards = min(idle_cores, size // _CANDIDATES_PER_STEP)
+    shards = max(1, math.ceil(size / CANDIDATES_PER_TASK), useful_shards)
 
     # Going by the place in the stored table spreads even identical rows, alike in a retried task.
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
@@ -111,7 +112,8 @@ class Vertical(NamedTuple):
         return cls(rows["vec_id"].to_numpy(), values, norms).as_type(kind)
 
     def as_type(self, kind: type) -> Vertical:
-        return Vertical(self.ids, np.ascontiguousarray(self.values, kind), self.remaining.astype(kind))
+        values = np.ascontiguousarray(self.values, kind)
+        return Vertical(self.ids, values, self.remaining.astype(kind))
 
 
 def surviving_pairs(

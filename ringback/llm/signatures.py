@@ -58,7 +58,7 @@ class MinHash:
         """The number of distinct shingles of each text, by 64-bit hashes, and its signature."""
         sets = self._hashed_sets(texts)
         sizes = np.array([len(hashes) for hashes in sets])
-        multipliers = np.random.default_rng(_SEED).integers(2**32, size=self.length, dtype=np.uint32)
+        multipliers = np.random.default_rng(_SEED).integers(0, 2**32, self.length, np.uint32)
         minima = np.zeros((self.length, len(texts)), np.uint32)
         filled = np.flatnonzero(sizes)
         # Passes over few texts at a time stay within the processor's cache.

@@ -72,8 +72,7 @@ def group_similar_vectors(
         F.count("*"),
     )
     if not distinct_size:
-        alone = {"n_links": F.lit(0).cast("long"), "component_id": F.col("vec_id"), "kept": F.lit(True)}
-        return rows.select("vec_id").withColumns(alone)
+        return rows.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id", "true AS kept")
 
     quantiser = _fit(nodes, distinct_size, min_cosine, miss_rate, sample_rows)
     tiles = _into_tiles(_with_codes(nodes, quantiser))
@@ -145,7 +144,7 @@ def _into_tiles(coded: DataFrame) -> DataFrame:
 def _link_tiles(radius: int, min_cosine: float, batches: tasks.Batches) -> Iterator[tasks.Columns]:
     """For each node with links in a tile: how many rows they reach, and a link towards them all."""
     for batch, tiles in tasks.whole_groups(batches, _TILE):
-        table, copies, first_id = (batch[name].to_numpy() for name in ("table", "copies", "first_id"))
+        table, copies, ids = (batch[name].to_numpy() for name in ("table", "copies", "first_id"))
         codes = batch["code"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
         partners, least = np.zeros(len(batch), np.int64), np.arange(len(batch))
         for pairs in _pairs_in_tiles(batch, tiles):
@@ -153,7 +152,7 @@ def _link_tiles(radius: int, min_cosine: float, batches: tasks.Batches) -> Itera
             np.add.at(partners, links, copies[links[::-1]])
             _, least = stars(*np.hstack([links, [np.arange(len(batch)), least]]))
         linked = np.flatnonzero(partners)
-        yield batch["node"].take(linked), partners[linked], first_id[linked], first_id[least[linked]]
+        yield batch["node"].take(linked), partners[linked], ids[linked], ids[least[linked]]
 
 
 def _pairs_in_tiles(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[np.ndarray]:

@@ -47,7 +47,8 @@ whole AS (SELECT vec_id, list_transform(v, lambda x: floor(64 * x)) AS v FROM fi
 scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
     FROM whole q JOIN whole c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0)
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scores QUALIFY rank <= 20
 """
@@ -69,7 +70,8 @@ FROM embeddings LEFT JOIN degrees ON a = vec_id LEFT JOIN components ON id = vec
 UNIGRAM_SCORES = f"""
 WITH {_WORDS},
 tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out, unnest(w || ['']) AS token FROM words),
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out, unnest(w || ['']) AS token
+    FROM words),
 counts AS (SELECT token, count(*) AS uses FROM tokens WHERE NOT held_out GROUP BY token)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(uses) AS n_known,
        (SELECT coalesce(sum(uses), 0) FROM counts)::BIGINT AS train_tokens,

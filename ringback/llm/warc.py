@@ -145,12 +145,12 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_
 def read_chunks(
     spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES, keep_data: bool = True
 ) -> DataFrame:
-    """The chunks of all ``*.warc`` and ``*.warc.gz`` files in a folder; none if it has no such file.
+    """The chunks of all ``*.warc`` and ``*.warc.gz`` files in a folder, if it has any.
 
     Without ``keep_data``, payloads are read and digested but ``data`` is null. A file that is cut
     off or is no WARC fails the job, with its name.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
     read = partial(_read_files, *arrow_location(spark, folder), chunk_bytes, keep_data)
     return tasks.map_batches(files.select(file_name(F.col("path"))), _CHUNK_FIELDS, read)
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 
 class Words(NamedTuple):
-    """The words of some texts: each text's ``lengths`` of ``indices`` into the ``distinct`` ones."""
+    """Texts as consecutive runs, of some ``lengths``, of ``indices`` into ``distinct`` words."""
 
     distinct: pa.Array
     indices: np.ndarray

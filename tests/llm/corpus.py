@@ -37,7 +37,9 @@ ODD_TEXTS = [
 
 def prose(seed: int, words: int, language: str = "aa") -> str:
     random, syllables = Random(seed), SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(text: str, seed: int, changes: int) -> str:
@@ -67,7 +69,9 @@ def write_corpus(folder: Path, **rows) -> str:
         (folder / f"{name}.parquet").mkdir()
         own = list(rows.get(name, ()))
         for part in range(3):
-            pq.write_table(arrow_table(own[part::3], fields), folder / f"{name}.parquet/{part}.parquet")
+            pq.write_table(
+                arrow_table(own[part::3], fields), folder / f"{name}.parquet/{part}.parquet"
+            )
     return str(folder)
 
 
@@ -85,5 +89,6 @@ def run_sql(tables_dir: str, sql: str) -> pa.Table:
 
 def assert_equals_sql(result, tables_dir: str, sql: str) -> None:
     actual, expected = result.toArrow(), run_sql(tables_dir, sql)
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected))

@@ -28,7 +28,9 @@ many = settings(max_examples=1000, deadline=None, derandomize=True, database=Non
 
 
 def merging(ranks):
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -42,7 +44,8 @@ def packed(ids):
 def test_sample_documents_match_tiktoken(spark, sample_tables):
     def digests(doc_id, text, **_):
         ids = expected_ids(text)
-        return doc_id, len(ids), *(hashlib.sha256(x).hexdigest() for x in (packed(ids), text.encode()))
+        contents = packed(ids), text.encode()
+        return doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
     expected = [digests(**row) for row in read_rows(sample_tables, "documents")]
     assert_same_rows(rows_of(queries.token_round_trips(spark, sample_tables)), expected)

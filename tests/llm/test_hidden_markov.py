@@ -67,7 +67,9 @@ def test_the_model_beats_the_base_on_held_out_documents(spark, sample_tables):
 def test_odd_and_long_texts_over_many_blocks(spark, make_corpus, monkeypatch):
     monkeypatch.setattr(lexicon, "BLOCK_BYTES", 2000)
     many_words = " ".join(map(str, range(70_000)))
-    texts = [*ODD_TEXTS * 3, many_words, *(prose(n, 50, lang) for n in range(30) for lang in SYLLABLES)]
+    texts = [
+        *ODD_TEXTS * 3, many_words, *(prose(n, 50, lang) for n in range(30) for lang in SYLLABLES)
+    ]
     tables_dir = make_corpus(documents=enumerate(texts))
     rows = sorted(queries.language_model_scores(spark, tables_dir).collect())
     assert_base_matches_sql(rows, tables_dir)

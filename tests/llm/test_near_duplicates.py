@@ -93,7 +93,9 @@ def test_all_signatures_within_the_radius_share_a_bucket(frame, errors):
     places = range(minhash.length)
     differences = [(), *combinations(places, minhash.radius)]
     signatures = [[int(place in changed) for place in places] for changed in differences]
-    entries = rows_of(minhash.buckets(frame(enumerate(signatures), "id int, signature array<short>")))
+    entries = rows_of(
+        minhash.buckets(frame(enumerate(signatures), "id int, signature array<short>"))
+    )
     own = {bucket for number, bucket in entries if number == 0}
     assert {number for number, bucket in entries if bucket in own} == set(range(len(signatures)))
 

@@ -51,7 +51,9 @@ def test_odd_long_and_repeated_rows_over_several_shards(frame, file_name):
     exact_fits = [" a" * count for count in (62, 63, 64, 127, 128)]
     texts = [*ODD_TEXTS, *exact_fits, prose(0, 5000), *(prose(n, n % 30) for n in range(200))]
     documents = [*enumerate(texts), (None, "no id"), *[(7, "one and the same")] * 100]
-    docs = frame([(*row, 1, 1) for row in documents], "doc_id long, text string, length int, piece int")
+    docs = frame(
+        [(*row, 1, 1) for row in documents], "doc_id long, text string, length int, piece int"
+    )
     packed = pack_documents(docs, path, capacity=64, pieces_per_shard=100)
     pieces = packed.collect()
     assert_same_rows([piece[:5] for piece in pieces], list(expected_pieces(documents, 64, path)))

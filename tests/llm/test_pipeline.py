@@ -3,14 +3,19 @@
 import pytest
 
 import corpus_pipeline
+from ringback import cli, llm
 from ringback.llm import queries, sql
 from ringback.llm.queries import TABLES
 from ringback.sources.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, assert_equals_sql, edited, prose
 
 COLUMNS = {
-    queries.near_duplicate_groups: "doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean",
-    queries.token_round_trips: "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
+    queries.near_duplicate_groups: (
+        "doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean"
+    ),
+    queries.token_round_trips: (
+        "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string"
+    ),
     queries.predicted_languages: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
     queries.nearest_vectors: "query_id:bigint,rank:int,vec_id:bigint,score:bigint",
     queries.packed_sequences: (
@@ -44,6 +49,10 @@ def test_empty_tables_give_no_rows(spark, make_corpus, job):
     assert result.collect() == []
 
 
+def test_every_operator_has_a_command():
+    assert {*cli.find_jobs([llm]).values(), corpus_pipeline.run} == COLUMNS.keys()
+
+
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, make_corpus, frame):
     # The junk and the token are made up for the test.
     texts = {n: prose(n, 150) for n in range(20)}

@@ -41,13 +41,17 @@ def test_odd_long_and_repeated_rows_with_clashing_columns(frame):
         "": 0,
     }
     rows = [(text, "x", "y") for text in [*expected, *ODD_TEXTS] * 2]
-    scored = score_quality(frame(rows, "text string, score string, predicted string"), model).collect()
+    scored = score_quality(
+        frame(rows, "text string, score string, predicted string"), model
+    ).collect()
     assert len(scored) == len(rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     assert {row.text: row.predicted for row in scored}.items() >= expected.items()
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1)], 2 / 3), ([(1, 0), (2, 0)], 0.25)])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 0.5), ([(1, 1)], 2 / 3), ([(1, 0), (2, 0)], 0.25)]
+)
 def test_with_one_label_missing_all_texts_score_its_share(frame, labels, score):
     docs = frame([(1, "some words"), (2, "other words")])
     scored = score_quality(docs, train_quality(docs, frame(labels, LABELS)))
@@ -62,6 +66,8 @@ def test_one_example_of_each_label_is_enough(frame):
 
 def test_a_header_that_happens_to_be_common_in_junk_does_not_condemn_prose(frame):
     header = prose(0, 40, "bb")
-    texts = [text for seed in range(40) for text in (f"{header}\n{junk(seed, 99)}", prose(seed, 99))]
+    texts = [
+        text for seed in range(40) for text in (f"{header}\n{junk(seed, 99)}", prose(seed, 99))
+    ]
     model = train_quality(frame(enumerate(texts)), frame([(n, n % 2) for n in range(80)], LABELS))
     assert all(header[:40].encode() not in pair.bad for pair in model)

@@ -25,7 +25,9 @@ def test_ties_and_unusable_vectors_over_many_tiles(spark, make_corpus, monkeypat
         vectors[vec_id] = [value] + [1.0] * 18
     vectors[100], vectors[140] = None, [0.0] * 19
     tables_dir = make_corpus(embeddings=enumerate(vectors, -40))
-    assert_equals_sql(queries.nearest_vectors(spark, tables_dir), tables_dir, sql.TOP_INNER_PRODUCTS)
+    assert_equals_sql(
+        queries.nearest_vectors(spark, tables_dir), tables_dir, sql.TOP_INNER_PRODUCTS
+    )
 
 
 def test_few_repeated_and_uneven_vectors_with_clashing_columns(frame):

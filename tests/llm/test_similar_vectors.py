@@ -28,9 +28,13 @@ def test_hot_groups_and_unusable_vectors_over_many_tiles(spark, make_corpus, mon
     vectors += [turned(copied, 0.98, random), None, *[np.zeros(32)] * 4]
     vectors += [[value, *copied[1:]] for value in (None, math.nan, math.inf)] * 2
     labels = [None if n % 17 == 0 else n % 2 for n in range(len(vectors))]
-    rows = zip(random.permutation(len(vectors)), (v if v is None else list(v) for v in vectors), labels)
+    rows = zip(
+        random.permutation(len(vectors)), (v if v is None else list(v) for v in vectors), labels
+    )
     tables_dir = make_corpus(embeddings=rows)
-    assert_equals_sql(queries.similar_vector_groups(spark, tables_dir), tables_dir, sql.COSINE_GROUPS)
+    assert_equals_sql(
+        queries.similar_vector_groups(spark, tables_dir), tables_dir, sql.COSINE_GROUPS
+    )
 
 
 @pytest.mark.parametrize("offset", [0, 1], ids=["centred", "in a cone"])
