@@ -63,7 +63,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     spark = reader or rows.sparkSession
     scratch = _scoped_scratch.get() or _application_scratch(spark, shared_root(spark))
     path = f"{scratch}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
