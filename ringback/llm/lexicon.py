@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -114,8 +115,9 @@ def _list_words(block_bytes: int, batches: tasks.Batches) -> Iterator[tasks.Colu
         tokens, lengths = np.insert(indices, np.cumsum(lengths), len(distinct)), lengths + 1
         is_training = np.repeat(batch["training"].to_numpy(zero_copy_only=False), lengths)
         uses = np.bincount(tokens[is_training], minlength=len(words))
-        # With the commonest words first, the high bytes of most places are zero and compress well.
-        order = np.argsort(-uses, kind="stable")
+        # Both compress well: the mostly small places, and the rare words in alphabetical order.
+        keys = [("uses", "descending"), ("word", "ascending")]
+        order = pc.sort_indices(pa.table({"uses": uses, "word": words}), keys).to_numpy()
         places = np.argsort(order).astype("<u4")[tokens].view(np.uint8).reshape(-1, 4)
         packed = [compress(own.T.tobytes()) for own in np.split(places, np.cumsum(lengths)[:-1])]
 
