@@ -3,7 +3,8 @@
 *Edges* are directed rows of ``source`` and ``target``. *Links* have the same columns but are
 undirected and listed once, with the lesser node as the source. No step gathers a hub's neighbours:
 messages are pre-aggregated, and joins on a hub are salted. State is written to the shared folder
-every few steps, so plans stay short and the loss of an executor costs little.
+every few steps, so plans stay short and the loss of an executor costs little. The state before it
+is then freed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ringback.operators.skew import find_busy_keys, keep_keys, spread_join
 from ringback.session import shuffle_partitions
-from ringback.sources.workspace import materialize, materialize_measuring
+from ringback.sources.workspace import materialize, materialize_measuring, release
 
 # So many steps run as one job before their outcome is stored.
 STEPS_PER_JOB = 5
@@ -43,6 +44,7 @@ class _Messenger:
         on = self._hubs.join_columns
         partitioned = self._hubs.spread(senders).repartition(self._width, *on)
         self._routes = partitioned.sortWithinPartitions(*on)
+        self._state: DataFrame | None = None
 
     def __enter__(self) -> _Messenger:
         self._routes.persist()
@@ -51,6 +53,13 @@ class _Messenger:
     def __exit__(self, *_: object) -> None:
         self._routes.unpersist()
 
+    def advance_to(self, stored: DataFrame) -> DataFrame:
+        """Take a materialized table as the newest state, and free the state before it."""
+        if self._state is not None:
+            release(self._state)
+        self._state = stored
+        return stored
+
     def send(self, values: DataFrame) -> DataFrame:
         """One row per edge, with the source's values and the target as ``node``."""
         on = self._hubs.join_columns
@@ -86,7 +95,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         passes.append((merged, 2 * size))
         ends = _with_ends(links, merged, "component", size)
         remaining = _as_links(ends, "source_component", "target_component").distinct()
-        links, size = materialize_measuring(remaining, F.count("*"))
+        contracted, size = materialize_measuring(remaining, F.count("*"))
+        release(links)
+        links = contracted
 
     components, _ = passes.pop()
     for merged, max_nodes in reversed(passes):
@@ -114,6 +125,7 @@ def core_numbers(links: DataFrame) -> DataFrame:
                 bounds = candidates.groupBy("node").agg(F.max("core").alias("core"))
             previous_total = total
             bounds, total = materialize_measuring(bounds, F.sum("core"))
+            messenger.advance_to(bounds)
             if total == previous_total:
                 break
             if job % JOBS_PER_SHORTCUT == 0:
@@ -133,7 +145,7 @@ def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
         for step in range(1, iterations + 1):
             labels = messenger.tally(labels).groupBy("node").agg(commonest.alias("label"))
             if step % STEPS_PER_JOB == 0 or step == iterations:
-                labels = materialize(labels)
+                labels = messenger.advance_to(materialize(labels))
     return labels
 
 
@@ -179,7 +191,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, spare_name: str
         for step in range(1, iterations + 1):
             scores = messenger.send(scores).groupBy("node").agg(received.alias("score"))
             if step % STEPS_PER_JOB == 0 or step == iterations:
-                scores = materialize(scores)
+                scores = messenger.advance_to(materialize(scores))
     return nodes.join(scores, "node").drop("out_degree")
 
 

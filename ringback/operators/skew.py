@@ -21,8 +21,9 @@ from ringback.sources.workspace import materialize_measuring
 MIN_BUSY_ROWS_SETTING = "spark.ringback.minBusyKeyRows"
 DEFAULT_MIN_BUSY_ROWS = 50_000
 
-# The most keys that are listed in a plan, as 64-bit hashes.
-MAX_BUSY_KEYS = 4096
+# The most keys that are listed in a plan, as 64-bit hashes. Below 32,768 shuffle partitions, there
+# cannot be so many busy ones.
+MAX_BUSY_KEYS = 131_072
 
 # A key is busy if it holds more than one share; this many make an average shuffle partition.
 SHARES_PER_PARTITION = 4
@@ -56,7 +57,10 @@ class BusyKeys:
 
     def matches(self) -> Column:
         """Whether a row has one of the listed keys; never null."""
-        return F.xxhash64(*self.key).isin(*self.hashes) if self else F.lit(False)
+        # As text, a long list reaches the JVM in one call instead of one for each value.
+        columns = ", ".join(f"`{name}`" for name in self.key)
+        hashes = ", ".join(f"{key_hash}L" for key_hash in self.hashes)
+        return F.expr(f"xxhash64({columns}) IN ({hashes})" if self else "false")
 
     def may_match(self) -> Column:
         """Like ``matches``, but true for every row if the list of busy keys is not complete."""
@@ -98,6 +102,7 @@ def find_busy_keys(rows: DataFrame, key: Sequence[str], max_rows: float = math.i
     if max_rows < min_rows:
         return BusyKeys(tuple(key))
     fraction = min(1.0, _SAMPLED_ROWS_PER_BUSY_KEY / min_rows)
+    shares = SHARES_PER_PARTITION * shuffle_partitions(spark)
     # The rollup adds the size of the whole sample, under a null hash.
     largest = dict(
         rows.sample(fraction, _SAMPLE_SEED)
@@ -106,10 +111,9 @@ def find_busy_keys(rows: DataFrame, key: Sequence[str], max_rows: float = math.i
         .agg((F.count("*") / fraction).alias("rows"))
         .where(F.col("rows") >= min_rows)
         .orderBy(F.desc("rows"), "key_hash")
-        .take(MAX_BUSY_KEYS + 1)
+        .take(min(shares, MAX_BUSY_KEYS) + 1)
     )
-    average_partition = largest.pop(None, 0) / shuffle_partitions(spark)
-    share = max(min_rows, average_partition / SHARES_PER_PARTITION)
+    share = max(min_rows, largest.pop(None, 0) / shares)
     busy = {key_hash: size for key_hash, size in largest.items() if size >= share}
     return BusyKeys(
         key=tuple(key),

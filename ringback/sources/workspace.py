@@ -15,14 +15,22 @@ from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 import ringback
-from ringback.sources.filesystem import create_file, folder_until_exit, qualified, temporary_folder
+from ringback.sources.filesystem import (
+    create_file,
+    folder_until_exit,
+    qualified,
+    remove_own_folder,
+    temporary_folder,
+)
 
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 _application_scratch = cache(folder_until_exit)
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _supplied_applications: set[str] = set()
 
 
@@ -64,7 +72,15 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     scratch = _scoped_scratch.get() or _application_scratch(spark, shared_root(spark))
     path = f"{scratch}/{uuid4().hex}"
     rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _scratch_paths[stored] = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free the scratch table behind a result of ``materialize``. Any other rows are left alone."""
+    if path := _scratch_paths.pop(stored, None):
+        remove_own_folder(stored.sparkSession, path)
 
 
 def materialize_measuring(rows: DataFrame, *totals: Column) -> tuple:

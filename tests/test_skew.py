@@ -30,6 +30,13 @@ def test_a_sample_finds_the_large_key_of_a_large_table(spark):
     assert rows_of(large.where(busy.matches()).distinct()) == [(-1,)]
 
 
+def test_a_wide_session_lists_all_of_its_many_busy_keys(spark, small_keys_are_busy, configure):
+    configure("spark.sql.shuffle.partitions", 5000)
+    keys = spark.range(100_000).select((F.col("id") % 10_000).alias("key"))
+    busy = find_busy_keys(keys, ["key"])
+    assert busy.complete and keys.where(busy.matches()).count() == 100_000
+
+
 def test_busy_keys_are_dealt_evenly_to_lanes(rows, small_keys_are_busy):
     lanes = find_busy_keys(rows, ["key"]).spread(rows).groupBy("key", LANE).count()
     assert lanes.agg(F.max("count")).first()[0] < 60

@@ -13,7 +13,7 @@ from ringback.sources import batch_table, text_files
 from ringback.sources.batch_table import BatchTable, KeyedTable
 from ringback.sources.literals import literal_table
 from ringback.sources.text_files import extracts_among, list_folder, read_lines, write_extracts
-from ringback.sources.workspace import materialize, scratch_scope, shared_root
+from ringback.sources.workspace import materialize, release, scratch_scope, shared_root
 from tests.comparing import assert_same_rows, rows_of
 
 SCHEMA = "name string, size int"
@@ -170,6 +170,15 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert kept.count() == 3
 
 
+def test_only_a_scratch_table_itself_can_be_released(spark):
+    stored = materialize(spark.range(3))
+    folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+    release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    release(stored)
+    assert not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
