@@ -11,9 +11,8 @@ in lower case, with every run of ASCII characters other than letters turned into
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from ringback.llm.sampling import lot_of, sample_passages, sample_texts
 
 UNDETERMINED = "und"
 
-# All references together hold at most so many bytes, which bounds the broadcast automata.
+# All references together hold at most so many bytes, which bounds the broadcast.
 MAX_MODEL_BYTES = 1024**2
 MAX_LANGUAGES = 1024
 
@@ -48,21 +47,30 @@ _PADDING, _FOREIGN = 0, 1
 
 @dataclass(frozen=True)
 class Language:
-    """A language's suffix automaton, completed so that it parses a text by table lookups alone.
-
-    ``symbols`` translates bytes. A state is the offset of its row in ``moves``. Row 0 is the idle
-    state, and for every other symbol, the row of its number means "a phrase just began with it".
-    """
+    """A language's reference text. Its automaton is far larger, so each worker builds its own."""
 
     name: str
-    reference_length: int
-    symbols: bytes
-    moves: bytes
-
-    @classmethod
-    def from_reference(cls, name: str, reference: bytes) -> Language:
-        alphabet = {byte: symbol for symbol, byte in enumerate(sorted(set(reference)), 2)}
-        width, states = len(alphabet) + 2, _suffix_automaton(reference)
+    reference: bytes
+
+    def count_phrases(self, stretches: bytes) -> np.ndarray:
+        """The number of phrases in each of some zero-padded stretches, interleaved by bytes."""
+        symbols, moves = self._parser
+        steps = np.frombuffer(stretches.translate(symbols), np.uint8).reshape(STRETCH_BYTES, -1)
+        state, starts = np.zeros(steps.shape[1], np.int32), np.zeros(steps.shape[1], np.int16)
+        for step in steps:
+            state = moves.take(state + step)
+            starts += state < moves.shape[1] ** 2
+        return starts - (steps == _PADDING).sum(axis=0, dtype=np.int16)
+
+    @cached_property
+    def _parser(self) -> tuple[bytes, np.ndarray]:
+        """Each byte's symbol, and the suffix automaton completed to parse by lookups alone.
+
+        A state is the offset of its row in the table. Row 0 is the idle state, and for every other
+        symbol, the row of its number means "a phrase just began with it".
+        """
+        alphabet = {byte: symbol for symbol, byte in enumerate(sorted(set(self.reference)), 2)}
+        width, states = len(alphabet) + 2, _suffix_automaton(self.reference)
         moves = np.tile(np.arange(width, dtype=np.int32), (width + len(states), 1))
         for row, edges in zip(moves[width:], states):
             for byte, target in edges.items():
@@ -70,18 +78,7 @@ class Language:
         for byte, target in states[0].items():
             moves[alphabet[byte]] = moves[width + target]
         symbols = bytes([_PADDING, *(alphabet.get(byte, _FOREIGN) for byte in range(1, 256))])
-        return cls(name, len(reference), symbols, (moves * width).tobytes())
-
-    def count_phrases(self, stretches: bytes) -> np.ndarray:
-        """The number of phrases in each of some zero-padded stretches, given byte 0 of all first."""
-        moves, width = np.frombuffer(self.moves, np.int32), max(self.symbols) + 1
-        steps = np.frombuffer(stretches.translate(self.symbols), np.uint8)
-        steps = steps.reshape(STRETCH_BYTES, -1)
-        state, starts = np.zeros(steps.shape[1], np.int32), np.zeros(steps.shape[1], np.int16)
-        for symbols in steps:
-            state = moves.take(state + symbols)
-            starts += state < width * width
-        return starts - (steps == _PADDING).sum(axis=0, dtype=np.int16)
+        return symbols, moves * width
 
 
 def train_languages(
@@ -91,7 +88,7 @@ def train_languages(
     sample_rows: int = 1000,
     reference_bytes: int = 64 * 1024,
 ) -> list[Language]:
-    """Build an automaton for every value of ``label``, the most frequent language first.
+    """Choose a reference for every value of ``label``, the most frequent language first.
 
     A reference is made of passages from a sample of at most ``sample_rows`` distinct texts of its
     language. It has at most ``reference_bytes``, or an even share of ``MAX_MODEL_BYTES``. Rows
@@ -107,12 +104,10 @@ def train_languages(
     lots = labelled.where(F.col("text").rlike(r"\p{L}")).select("label", lot_of("text"))
     texts = sample_texts(labelled, "text", lots, sample_rows)
     passages = sample_passages(texts, _PASSAGE_LENGTH, 2 * math.ceil(size / _PASSAGE_LENGTH))
-    built = tasks.map_batches(
-        passages.repartition(max(len(frequency), 1)),
-        "name string, reference_length int, symbols binary, moves binary",
-        partial(_build_automata, size),
-    )
-    languages = [Language(**row) for row in built.toArrow().to_pylist()]
+    languages = [
+        Language(name, _letters(pa.array(own))[0][:size].tobytes())
+        for name, own in passages.collect()
+    ]
     return sorted(languages, key=lambda language: (-frequency[language.name], language.name))
 
 
@@ -143,7 +138,7 @@ def _cross_parse(model: Broadcast[list[Language]], texts: pa.Array) -> tasks.Col
     by_stretch = np.array([language.count_phrases(stretches) for language in languages], np.int64)
     phrases = np.add.reduceat(by_stretch, tasks.offsets_of(counts)[:-1], axis=1)
     # However short its reference, a language must spend at least a byte on a phrase.
-    bits = phrases * np.log2([[max(language.reference_length, 256)] for language in languages])
+    bits = phrases * np.log2([[max(len(language.reference), 256)] for language in languages])
     winner, least = bits.argmin(axis=0), bits.min(axis=0)
     lead = 1 / np.exp2((least - bits) / _BITS_PER_DOUBLING).sum(axis=0)
     fit = np.clip(lengths / phrases[winner, np.arange(len(texts))] - 1, 0, 1)
@@ -167,14 +162,6 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[kept], np.diff(offsets - np.searchsorted(np.flatnonzero(~kept), offsets))
 
 
-def _build_automata(size: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
-    for batch in batches:
-        for name, passages in zip(batch["label"].to_pylist(), batch["passages"]):
-            letters, _ = _letters(passages.values)
-            built = Language.from_reference(name, letters[:size].tobytes())
-            yield [name], [built.reference_length], [built.symbols], [built.moves]
-
-
 def _suffix_automaton(reference: bytes) -> list[dict[int, int]]:
     """The edges of each state of the least automaton that reads all substrings; 0 is the start."""
     edges, links, depths, last = [{}], [-1], [0], 0

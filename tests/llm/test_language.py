@@ -25,14 +25,16 @@ def test_the_automaton_finds_the_longest_matches(seed):
     random = Random(seed)
     reference = bytes(random.choices(b"abc", k=random.randint(1, 300)))
     text = bytes(random.choices(b"abcx", [9, 9, 9, 1], k=random.randint(1, STRETCH_BYTES)))
-    counted = Language.from_reference("x", reference).count_phrases(text.ljust(STRETCH_BYTES, b"\0"))
+    counted = Language("x", reference).count_phrases(text.ljust(STRETCH_BYTES, b"\0"))
     assert counted.tolist() == [phrases_by_search(text, reference)]
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_tables, make_corpus):
     documents = {row["doc_id"]: row for row in read_rows(sample_tables, "documents")}
     predictions = rows_of(queries.predicted_languages(spark, sample_tables))
-    hits = [lang == documents[doc_id]["lang"] for doc_id, held_out, lang, _ in predictions if held_out]
+    hits = [
+        lang == documents[doc_id]["lang"] for doc_id, held_out, lang, _ in predictions if held_out
+    ]
     assert len(predictions) == len(documents)
     assert sum(hits) >= 0.98 * len(hits) > 0
 
