@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ringback.llm.tasks import text_of
 from ringback.operators.skew import sized_join
+from ringback.sources.workspace import materialize
 
 
 def lot_of(text: str) -> Column:
@@ -20,7 +21,12 @@ def sample_texts(docs: DataFrame, text: str, lots: DataFrame, per_label: int) ->
     ``lots`` has the ``label`` and ``lot_of`` every labelled text. Only these are shuffled to make
     the choice; the chosen texts are then picked out of ``docs``.
     """
-    chosen = least_lots(lots.select("label", "lot").dropna().distinct(), per_label)
+    lots = materialize(lots.select("label", "lot").dropna().distinct())
+    # Lots are uniform, so a label's count tells below which one about twice the sample lies.
+    share = (2 * per_label + 100) / F.count("*")
+    limits = lots.groupBy("label").agg(((share - 0.5) * 2.0**64).alias("limit"))
+    likely = sized_join(lots, limits, ["label"], "inner").where(F.col("lot") < F.col("limit"))
+    chosen = _least_lots(likely, per_label)
     # A text that bears several labels is chosen once, so that the lookup has one row per key.
     labels = chosen.groupBy("lot").agg(F.collect_list("label").alias("labels"))
     return (
@@ -37,20 +43,11 @@ def sample_passages(texts: DataFrame, length: int, per_label: int) -> DataFrame:
     """
     cuts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{length}}}"), 0)
     passages = texts.select("label", F.explode(cuts).alias("text")).distinct()
-    chosen = least_lots(passages.select("*", lot_of("text")), per_label)
+    chosen = _least_lots(passages.select("*", lot_of("text")), per_label)
     in_order = F.sort_array(F.collect_list(F.struct("lot", "text")))["text"]
     return chosen.groupBy("label").agg(in_order.alias("passages"))
 
 
-def least_lots(rows: DataFrame, per_label: int) -> DataFrame:
-    """The ``per_label`` rows of least ``lot`` for each ``label``.
-
-    Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows, 1000 by default, Spark applies the
-    limit in every partition before it shuffles. Beyond that, a first round in lanes does the same.
-    """
-    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    lanes = [["label", F.pmod("lot", F.lit(1024))]] if per_label > threshold else []
-    for key in (*lanes, ["label"]):
-        place = F.row_number().over(Window.partitionBy(*key).orderBy("lot"))
-        rows = rows.withColumn("place", place).where(F.col("place") <= per_label).drop("place")
-    return rows
+def _least_lots(rows: DataFrame, per_label: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
+    return rows.withColumn("place", place).where(F.col("place") <= per_label)
