@@ -17,10 +17,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from ringback.llm import tasks
 from ringback.llm.word_cache import SLICE_BYTES, SPLIT_PATTERN, WordCache
@@ -157,10 +158,12 @@ class Codec:
 
     @cached_property
     def encoder(self) -> WordCache:
-        split, encode = regex.compile(SPLIT_PATTERN).findall, Transducer(self._ranks).encode
+        # Only the pattern engine is borrowed: it agrees with tiktoken on what counts as a letter.
+        split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+        encode = Transducer(self._ranks).encode
 
         def encode_word(word: str) -> list[int]:
-            return [rank for piece in split(word) for rank in encode(piece.encode())]
+            return [rank for piece, _ in split(word) for rank in encode(piece.encode())]
 
         return WordCache(lambda words: list(map(encode_word, words)))
 

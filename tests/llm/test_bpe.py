@@ -68,12 +68,17 @@ def test_ids_that_spell_no_text(frame):
 
 
 @many
-@given(st.lists(AWKWARD | st.text(st.characters(max_codepoint=0x52F)), min_size=1, max_size=4))
+@given(st.lists(AWKWARD | st.text(), min_size=1, max_size=4))
 def test_cutting_texts_into_words_changes_no_id(texts):
     ids, offsets = CODEC.encoder.encode(pa.array(texts))
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == list(map(expected_ids, texts))
 
 
+def test_every_character_of_the_basic_plane_splits_like_tiktoken():
+    text = "".join(f"{chr(code)}'s " for code in (*range(0xD800), *range(0xE000, 0x10000)))
+    assert CODEC.encoder.encode(pa.array([text]))[0].tolist() == expected_ids(text)
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_the_transducer_merges_by_rank_in_any_vocabulary(seed):
     random = Random(seed)
