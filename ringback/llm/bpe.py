@@ -24,7 +24,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from ringback.llm import tasks
-from ringback.llm.word_cache import SLICE_BYTES, SPLIT_PATTERN, WordCache
+from ringback.llm.word_cache import SPLIT_PATTERN, WordCache
 
 # The decoder takes so many ids at a time.
 IDS_PER_STEP = 4096
@@ -44,7 +44,7 @@ def encode_texts(
     codec = _shared_codec(docs.sparkSession.sparkContext, ranks_path)
     fields = "token_ids binary, n_tokens long" + (", decoded string" if round_trip else "")
     encode = partial(_encode, codec, round_trip)
-    return tasks.with_fields(docs, tasks.text_of(text), fields, encode, SLICE_BYTES)
+    return tasks.with_fields(docs, tasks.text_of(text), fields, encode)
 
 
 def decode_tokens(rows: DataFrame, ranks_path: str, token_ids: str = "token_ids") -> DataFrame:

@@ -106,7 +106,7 @@ def encode_corpus(
 
 
 def _list_words(block_bytes: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
-    """For each block, a row per word with its training count, and a row per text with its places."""
+    """Per block, a row for each word with its training count, and for each text its places."""
     compress = zstandard.ZstdCompressor(level=1).compress
     first_block = TaskContext.get().partitionId() << 32
     for block, batch in enumerate(tasks.text_batches(batches, block_bytes), first_block):

@@ -13,7 +13,8 @@ import zlib
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ringback.llm import tasks
-from ringback.llm.word_cache import SLICE_BYTES, WordCache
+from ringback.llm.word_cache import WordCache
 from ringback.sources.workspace import materialize_measuring
 
 _PIECE_FIELDS = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -53,11 +54,12 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    definition = Path(tokenizer_path).read_text("utf-8")
+    tokenizer = docs.sparkSession.sparkContext.broadcast(_LazyTokenizer(definition))
     cut = tasks.map_batches(
         docs.select(F.col(doc_id).cast("long").alias("doc_id"), tasks.text_of(text)),
         _PIECE_FIELDS + (", token_ids binary" if keep_ids else ""),
-        partial(_cut_into_pieces, definition, capacity, end_id, keep_ids),
+        partial(_cut_into_pieces, tokenizer, capacity, end_id, keep_ids),
     )
     short = F.col("length") < capacity
     # Stored at once, so that a retried task cannot number the pieces differently.
@@ -147,10 +149,14 @@ def _pack_shards(capacity: int, batches: tasks.Batches) -> Iterator[tasks.Column
 
 
 def _cut_into_pieces(
-    definition: Broadcast[str], capacity: int, end_id: int, keep_ids: bool, batches: tasks.Batches
+    tokenizer: Broadcast[_LazyTokenizer],
+    capacity: int,
+    end_id: int,
+    keep_ids: bool,
+    batches: tasks.Batches,
 ) -> Iterator[tasks.Columns]:
-    for batch in tasks.text_batches(batches, SLICE_BYTES):
-        ids, offsets = _encoder(definition.value)(batch["text"])
+    for batch in tasks.text_batches(batches):
+        ids, offsets = tokenizer.value.encode(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         counts = -(-sizes // capacity)
         piece = tasks.places_in(counts)
@@ -162,7 +168,17 @@ def _cut_into_pieces(
         yield owners, piece, ends - lengths, lengths, checksums, *([packed] if keep_ids else [])
 
 
-@lru_cache(maxsize=1)
+@dataclass(frozen=True)
+class _LazyTokenizer:
+    """Built once in each worker, and freed there together with its broadcast."""
+
+    definition: str
+
+    @cached_property
+    def encode(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+        return _encoder(self.definition)
+
+
 def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to their ids and offsets; word by word if the tokenizer allows it."""
     tokenizer = Tokenizer.from_str(definition)

@@ -46,11 +46,7 @@ def map_batches(
 
 
 def with_fields(
-    rows: DataFrame,
-    source: Column,
-    fields: str,
-    compute: Callable[[pa.Array], Columns],
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, source: Column, fields: str, compute: Callable[[pa.Array], Columns]
 ) -> DataFrame:
     """Add ``fields`` that ``compute`` derives from slices of a text or binary column.
 
@@ -62,7 +58,7 @@ def with_fields(
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in arrays:
-            for part in slices(values, slice_bytes):
+            for part in slices(values):
                 yield _as_batch(compute(values[part]), arrow_schema).to_struct_array()
 
     run.__name__ = getattr(compute, "func", compute).__name__
@@ -141,4 +137,6 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
+    # A worker outlives its tasks, and Arrow would hold on to the most memory that any step took.
+    pa.default_memory_pool().release_unused()
     return pa.RecordBatch.from_arrays(arrays, schema=schema)

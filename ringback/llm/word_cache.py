@@ -18,9 +18,6 @@ from ringback.llm import tasks
 # The pattern by which byte-level BPE vocabularies split a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each slice of texts is matched against all known words, so slices should not be small.
-SLICE_BYTES = 8 * 1024**2
-
 _WORDS_PER_CALL = 8192
 
 # The first bytes, in UTF-8, of the white space beyond ASCII.
