@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringback.functions.times import DAY_US, SECOND_US, is_under, whole_units
+from ringback.functions.times import DAY_US, HOUR_US, SECOND_US, is_under, whole_units
+
+# The usual rate at a time of day is measured over this long.
+_RATE_US = 2 * HOUR_US
 
 
 def silences(rows: DataFrame, key: Sequence[str], min_seconds: int) -> DataFrame:
@@ -16,8 +19,8 @@ def silences(rows: DataFrame, key: Sequence[str], min_seconds: int) -> DataFrame
     No such stretch fits inside a period of that length, so only each period's first and last time
     leave the scan. However busy a key is, its window sees one row per period.
 
-    ``expected_rows`` is a cautious guess at how many rows are missing: the rate of the day before
-    or the day after, whichever was quieter, over the silence or one day, whichever is shorter.
+    ``expected_rows`` is a cautious guess at how many rows are missing: the rate at that time of day
+    on the day before or the day after, whichever was quieter, over at most one day of the silence.
     """
     periods = rows.groupBy(*key, whole_units(F.col("time_us"), min_seconds * SECOND_US)).agg(
         F.min("time_us").alias("first_us"),
@@ -26,21 +29,21 @@ def silences(rows: DataFrame, key: Sequence[str], min_seconds: int) -> DataFrame
     )
     in_order = Window.partitionBy(*key).orderBy("first_us")
     silence_us = F.col("first_us") - F.col("previous_us")
-    day_until, day_from = (
-        F.sum("rows").over(in_order.rangeBetween(*reach))
-        for reach in ((1 - DAY_US, 0), (0, DAY_US - 1))
+    day_before, day_after = (
+        F.zeroifnull(F.sum("rows").over(in_order.rangeBetween(start, start + _RATE_US - 1)))
+        for start in (-DAY_US, DAY_US - _RATE_US)
     )
-    quieter_day = F.least(F.lag("day_until").over(in_order), "day_from")
-    days = F.least(silence_us, F.lit(DAY_US)) / DAY_US
+    rate = F.least(F.lag("day_before").over(in_order), "day_after")
+    length = F.least(silence_us, F.lit(DAY_US)) / _RATE_US
     return (
-        periods.withColumns({"day_until": day_until, "day_from": day_from})
-        .withColumns({"previous_us": F.lag("last_us").over(in_order), "daily_rows": quieter_day})
+        periods.withColumns({"day_before": day_before, "day_after": day_after})
+        .withColumns({"previous_us": F.lag("last_us").over(in_order), "rate": rate})
         .where(~is_under(silence_us, min_seconds))
         .select(
             *key,
             F.timestamp_micros("previous_us").alias("silent_from"),
             F.timestamp_micros("first_us").alias("silent_until"),
             silence_us.alias("silence_us"),
-            F.floor(F.col("daily_rows") * days).alias("expected_rows"),
+            F.floor(F.col("rate") * length).alias("expected_rows"),
         )
     )

@@ -31,9 +31,10 @@ steps AS (
 SELECT service_key, make_timestamp(previous_us) AS silent_from,
        make_timestamp(s.us) AS silent_until, s.us - previous_us AS silence_us,
        floor(least(
-           count(*) FILTER (previous_period_us - d.period_us BETWEEN 0 AND 86399999999),
-           count(*) FILTER (d.period_us - s.period_us BETWEEN 0 AND 86399999999)
-       ) * (least(silence_us, 86400000000) / 86400000000))::BIGINT AS expected_rows
+           count(*) FILTER (
+               d.period_us - previous_period_us + 86400000000 BETWEEN 0 AND 7199999999),
+           count(*) FILTER (d.period_us - s.period_us - 79200000000 BETWEEN 0 AND 7199999999)
+       ) * (least(silence_us, 86400000000) / 7200000000))::BIGINT AS expected_rows
 FROM steps s JOIN dated d USING (service_key) GROUP BY service_key, previous_us, s.us
 """
 

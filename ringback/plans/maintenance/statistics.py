@@ -51,8 +51,8 @@ def call_table_outages(
 ) -> DataFrame:
     """Find the stretches of an interval or more in which a network service has no call at all.
 
-    Most are just pauses of a sparse service, or lie between stray times and the real history.
-    ``expected_rows`` tells them apart: going by the days before and after, at least so many rows
+    Most are just nights, pauses of a sparse service, or the way from stray times to the real ones.
+    ``expected_rows`` tells them apart: going by the same hours of the days around, so many rows
     are missing. Where that is large there was an outage or a lost load, and reports are too low.
     """
     time_us = epoch_micros(F.col("idp_recieved")).alias("time_us")

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -9,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from ringback.operators.calls import paired_calls
 from ringback.plans.maintenance import layouts
 from ringback.plans.maintenance.pair_state import PAIR_STATE, merge_newer_calls, upsert_pair_state
+from ringback.plans.maintenance.statistics import call_table_outages
 from ringback.schemas import CALL_EVENTS, PAIR
 from ringback.sources import batch_table
 from ringback.sources.batch_table import BatchTable, KeyedTable
@@ -135,3 +137,9 @@ def test_the_pair_state_follows_a_growing_table(spark, make_tables, tmp_path, ca
     assert "built anew" not in caplog.text
     assert after(call(50, 2, 1), call(day, 2, 1)) == [(3, 3, 3)]
     assert "built anew" in caplog.text
+
+
+def test_the_one_real_outage_stands_out_from_all_other_gaps(spark, sample_tables):
+    gaps = sorted(rows_of(call_table_outages(spark, sample_tables)), key=lambda gap: -gap[-1])
+    assert datetime.fromtimestamp(gaps[0][1] / 1e6, UTC).date().isoformat() == "2024-03-05"
+    assert gaps[0][-1] > 10 * gaps[1][-1]

@@ -236,8 +236,8 @@ EXAMPLES = {
     "call_table_outages": (
         {"call_events": OUTAGE},
         [
-            (2, us(101.5 * DAY), us(101.5 * DAY + 4 * 3600), us(4 * 3600), 235),
-            (2, us(2), us(100 * DAY), us(100 * DAY - 2), 2),
+            (2, us(101.5 * DAY), us(101.5 * DAY + 4 * 3600), us(4 * 3600), 240),
+            (2, us(2), us(100 * DAY), us(100 * DAY - 2), 0),
             (9, 0, us(1800), us(1800), 0),
         ],
     ),
