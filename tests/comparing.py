@@ -10,17 +10,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ringback.schemas import TABLES
-
 
 def query(tables_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(tables_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(tables_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
