@@ -92,4 +92,6 @@ def _option(parameter: inspect.Parameter) -> dict:
         option = {"default": parameter.default, "help": "default: %(default)s"}
     if annotation == "Sequence[int]":
         return {**option, "type": int, "nargs": "+"}
+    if annotation.startswith("Sequence[str]"):
+        return {**option, "nargs": "+"}
     return {**option, "type": {"int": int, "float": float}.get(annotation.split()[0], str)}

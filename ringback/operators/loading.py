@@ -16,18 +16,20 @@ from pyspark.sql import functions as F
 from ringback.operators.parsing import COUNTERS, counter_columns, parse_lines
 from ringback.operators.skew import keep_keys, key_bytes
 from ringback.schemas import RECORD
-from ringback.sources.batch_table import new_label
+from ringback.sources.batch_table import BatchTable, new_label
 from ringback.sources.call_store import FILE_LOAD, CallStore
 from ringback.sources.workspace import materialize_measuring
 
 log = logging.getLogger(__name__)
 
 VERDICTS = ("accepted", "rejected", "skipped")
+BREAKING_LINES = "file_path string, line_no bigint, bad_field int, line_text string"
 
 _WARNINGS = {
     "skipped": "Skipped %d files that are already loaded, such as %s; all are listed in %s",
     "rejected": "Rejected %d files with ill-typed lines, such as %s; all are listed in %s",
 }
+_BREAKING_WARNING = "%d files have a line that breaks them, such as %s:%d; all are listed in %s"
 
 
 @dataclass(frozen=True)
@@ -50,21 +52,34 @@ class Load:
         return self.files.where(F.col("verdict") == verdict).select("file_path")
 
 
-def load_lines(store: CallStore, lines: DataFrame, files: DataFrame | None = None) -> Load:
+def load_lines(
+    store: CallStore,
+    lines: DataFrame,
+    files: DataFrame | None = None,
+    marked: DataFrame | None = None,
+) -> Load:
     """Load the files among ``lines`` that the store's ledger does not know yet.
 
-    ``files`` may list each file once, so that those without any line get recorded too.
+    ``files`` may list each file once, so that those without any line get recorded too. The
+    ``marked`` files are skipped like those in the ledger.
     """
-    load = store_new_rows(store, lines, files)
+    load = store_new_rows(store, lines, files, marked)
     if load.totals["accepted"]:
         store.record_files(load.files_with("accepted"), load.label)
     return load
 
 
-def store_new_rows(store: CallStore, lines: DataFrame, files: DataFrame | None = None) -> Load:
+def store_new_rows(
+    store: CallStore,
+    lines: DataFrame,
+    files: DataFrame | None = None,
+    marked: DataFrame | None = None,
+) -> Load:
     """The first half of ``load_lines``: everything but the ledger entries."""
     store.recover()
-    load = examine_files(store, lines, files, skip=store.recorded_files())
+    recorded = store.recorded_files()
+    skip = recorded if marked is None else recorded.union(marked).distinct()
+    load = examine_files(store, lines, files, skip)
     if load.totals["accepted"]:
         store.store_rows(load.records, load.label)
     return load
@@ -94,6 +109,23 @@ def examine_files(
     return Load(label, report_path, report, totals, records)
 
 
+def report_breaking_lines(lines: DataFrame, folder: str) -> None:
+    """Store the first line that breaks each file as ``folder/breaking_lines``, and warn of them."""
+    first = F.min(F.struct("line_no", "bad_field", "line_text")).alias("first")
+    breaking = parse_lines(lines).dropna(subset="bad_field")
+    report = BatchTable(lines.sparkSession, f"{folder}/breaking_lines", BREAKING_LINES)
+    report.replace(breaking.groupBy("file_path").agg(first).select("file_path", "first.*"))
+    place = F.struct("file_path", "line_no")
+    count, example = report.read().agg(F.count("*"), F.min(place)).first()
+    if count:
+        log.warning(_BREAKING_WARNING, count, *example, report.path)
+
+
+def report_rejections(store: CallStore, load: Load, lines: DataFrame) -> None:
+    """``report_breaking_lines`` for the files that a load of ``lines`` rejected."""
+    report_breaking_lines(keep_keys(lines, load.files_with("rejected")), store.path)
+
+
 def rows_around(call_rows: DataFrame, records: DataFrame) -> DataFrame:
     """The call rows that could equal one of the records: no nulls, and in one of their minutes.
 

@@ -49,11 +49,16 @@ def extract_captures(
     """Write the call attempts of each capture as a six-field text extract.
 
     Capture ``NAME`` becomes ``output_dir/NAME.txt``, with lines in frame order; it is empty if the
-    capture has no attempt. A rerun replaces the files. Returns each line with its frame number and
-    the path, in ``extract_folder``, by which the ledger knows its file.
+    capture has no attempt, or no packet at all and so is known only from ``landing_files``. A rerun
+    replaces the files. Returns each line with its frame number and the path, in ``extract_folder``,
+    by which the ledger knows its file.
     """
     packets = read_table(spark, tables_dir, "packets")
-    extraction = _extraction(packets, capture_folder, extract_folder, is_attempt(), ATTEMPT_FIELDS)
+    is_listed = exists(spark, f"{tables_dir}/landing_files.parquet")
+    listing = read_table(spark, tables_dir, "landing_files") if is_listed else None
+    extraction = _extraction(
+        packets, capture_folder, extract_folder, is_attempt(), ATTEMPT_FIELDS, listing
+    )
     _write(extraction, job_folder(spark, output_dir, "extracts"))
     return extraction.lines
 
@@ -132,14 +137,19 @@ def _extraction(
     extract_folder: str,
     keep: Column,
     fields: Sequence[str],
+    listing: DataFrame | None = None,
 ) -> _Extraction:
     source = F.col("source_file")
     captured = packets.where(is_capture(source, capture_folder))
-    if captured.isEmpty():
+    captures = captured.select(source)
+    if listing is not None:
+        path = F.col("file_path")
+        captures = captures.union(listing.where(is_capture(path, capture_folder)).select(path))
+    if captures.isEmpty():
         raise NoCapturesError(f"no capture files in {capture_folder}")
     file_path = path_in(extract_folder, extract_name(source)).alias("file_path")
     return _Extraction(
-        files=captured.select("source_file").distinct().select(file_path),
+        files=captures.distinct().select(file_path),
         lines=captured.where(keep).select(
             file_path, "frame_number", extract_line(fields).alias("line_text")
         ),

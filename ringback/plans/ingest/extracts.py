@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.defaults import EXTRACT_FOLDER
 from ringback.functions.paths import file_name
-from ringback.operators.loading import Load, examine_files, load_lines, rows_around
+from ringback.operators.loading import (
+    Load,
+    examine_files,
+    load_lines,
+    report_rejections,
+    rows_around,
+)
 from ringback.operators.parsing import narrow_wide_lines
 from ringback.schemas import RECORD
 from ringback.sources.batch_table import new_label
 from ringback.sources.call_store import CallStore
+from ringback.sources.literals import literal_table
 from ringback.sources.tables import read_table
 from ringback.sources.text_files import (
     LedgerNaming,
@@ -132,3 +141,38 @@ def reload_extracts_without_doubles(
     store.store_rows(inserted, load.label)
     store.record_missing(load.files_with("accepted"), load.label)
     return inserted
+
+
+def reupload_named_extracts(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    landing_dir: str,
+    paths: Sequence[str] | str | DataFrame,
+    recorded_as: LedgerNaming = EXTRACT_FOLDER,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Upload named extracts afresh, so that a lost load is restored and a doubled one stands once.
+
+    ``paths`` name the files as the ledger does, loaded before or not; a DataFrame gives them as its
+    ``file_path``. Only they are read from ``landing_dir``, and nothing changes if one is missing.
+    Their records, repeated ones included, replace all equal rows of the call table, and one new
+    ledger entry replaces each file's old ones. A rejected file changes nothing and is reported in
+    ``store_dir/breaking_lines``. Returns the whole call table, which a second run leaves the same.
+    """
+    store = CallStore(spark, store_dir, tables_dir)
+    if not isinstance(paths, DataFrame):
+        names = [paths] if isinstance(paths, str) else paths
+        paths = literal_table(spark, [(name,) for name in names], "file_path string")
+    landed = extracts_among(list_folder(spark, landing_dir), recorded_as)
+    files = materialize(paths.select("file_path").distinct().join(landed, "file_path", "left"))
+    if missing := files.where(F.col("name").isNull()).first():
+        raise FileNotFoundError(f"{missing.file_path} is not in {landing_dir}")
+
+    store.recover()
+    lines = materialize(read_lines(files, landing_dir))
+    load = examine_files(store, lines, files.select("file_path"))
+    report_rejections(store, load, lines)
+    if load.totals["accepted"]:
+        store.reupload(load.records, load.files_with("accepted"))
+    return store.calls().select(*RECORD)

@@ -7,8 +7,20 @@ from pyspark.sql import functions as F
 
 from ringback.defaults import CAPTURE_FOLDER, EXTRACT_FOLDER
 from ringback.functions import paths
+from ringback.operators.loading import load_lines, report_breaking_lines, report_rejections
+from ringback.operators.parsing import parse_lines
 from ringback.sources.call_store import CallStore
-from ringback.sources.tables import read_table
+from ringback.sources.tables import line_index, read_table
+from ringback.sources.text_files import (
+    LedgerNaming,
+    extracts_among,
+    list_folder,
+    marked_among,
+    read_lines,
+    read_located_lines,
+    with_ledger_path,
+)
+from ringback.sources.workspace import materialize
 
 
 def scan_landing_folders(
@@ -57,6 +69,76 @@ def scan_landing_folders(
     )
 
 
+def settle_extract_folder(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    extract_folder: str = EXTRACT_FOLDER,
+    landing_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Load what is pending in the extract folder, and account for every extract in it.
+
+    A file is ``skipped`` unread if the ledger or a hidden marker says that it was loaded. An
+    ``empty`` or ``loaded`` one is ``recorded`` in the ledger. A ``rejected`` one stays pending, and
+    ``store_dir/breaking_lines`` has the line that broke it. Files and lines come from
+    ``landing_files`` and ``extract_lines``, or from the text files in ``landing_dir``.
+    """
+    store = CallStore(spark, store_dir, tables_dir)
+    if landing_dir is None:
+        listing = read_table(spark, tables_dir, "landing_files")
+        extracts = listing.where(paths.is_extract(F.col("file_path"), extract_folder))
+        marked = _marker_entries(listing, extract_folder).select("file_path")
+        lines = read_table(spark, tables_dir, "extract_lines")
+    else:
+        store.recover()
+        listing = list_folder(spark, landing_dir)
+        extracts = extracts_among(listing, extract_folder)
+        marked = marked_among(listing, extract_folder)
+        pending = extracts.join(store.recorded_files().union(marked), "file_path", "anti")
+        lines = materialize(read_lines(pending, landing_dir))
+    load = load_lines(store, lines, extracts.select("file_path"), marked)
+    report_rejections(store, load, lines)
+
+    accepted = F.col("verdict") == "accepted"
+    status = F.when(~accepted, F.col("verdict")).when(F.col("lines") == 0, "empty")
+    return load.files.select(
+        "file_path",
+        status.otherwise("loaded").alias("status"),
+        F.when(accepted, F.col("good_record")).otherwise(0).alias("rows_appended"),
+        accepted.alias("recorded"),
+    )
+
+
+def index_extract_folder(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    landing_dir: str,
+    only_file: str | None = None,
+    recorded_as: LedgerNaming = EXTRACT_FOLDER,
+) -> DataFrame:
+    """Read text extracts into the numbered lines that the quality checks need.
+
+    The extracts of ``landing_dir``, or just the file there that is named ``only_file``, become the
+    ``extract_lines`` of ``tables_dir`` for every batch job; a rerun replaces them. Each line has
+    its ``byte_offset``, and ``breaks_file`` if the loader would reject the file because of it. The
+    first such line of each file is reported in ``tables_dir/breaking_lines``.
+    """
+    listing = list_folder(spark, landing_dir)
+    if only_file is None:
+        files = extracts_among(listing, recorded_as)
+    else:
+        files = with_ledger_path(listing.where(F.col("name") == only_file), recorded_as)
+        if files.isEmpty():
+            raise FileNotFoundError(f"{landing_dir}/{only_file}")
+    lines = parse_lines(read_located_lines(files, landing_dir))
+    index = line_index(spark, tables_dir)
+    index.replace(lines.withColumn("breaks_file", F.col("bad_field").isNotNull()))
+    report_breaking_lines(index.read().where("breaks_file"), tables_dir)
+    return index.read()
+
+
 def merge_markers_into_ledger(
     spark: SparkSession,
     tables_dir: str,

@@ -7,6 +7,7 @@ from ringback.operators.sql import (
     RECORD,
     line_of,
     loaded_records,
+    parsed_lines,
 )
 
 _EXTRACT_PATH = "'/extracts/' || regexp_extract(source_file, '[^/]*$') || '.txt'"
@@ -81,3 +82,23 @@ SELECT file_path, make_timestamp(min(epoch_us(loaded_at))) AS loaded_at,
        count(*) FILTER (origin = 'ledger') AS ledger_rows
 FROM entries GROUP BY file_path
 """
+
+EXTRACT_STATUSES = f"""
+WITH {parsed_lines()},
+counted AS (
+    SELECT file_path, count(*) FILTER (good) AS good_lines, count(bad_field) AS failing_lines
+    FROM parsed GROUP BY ALL),
+settled AS (
+    SELECT file_path, good_lines, CASE
+        WHEN file_path IN (SELECT file_path FROM load_ledger)
+            OR '/extracts/.' || file_path[11:] IN (SELECT file_path FROM landing_files)
+            THEN 'skipped'
+        WHEN good_lines IS NULL THEN 'empty'
+        WHEN failing_lines > 0 THEN 'rejected'
+        ELSE 'loaded' END AS status
+    FROM landing_files LEFT JOIN counted USING (file_path)
+    WHERE regexp_full_match(file_path, '/extracts/[^./][^/]*[.]txt'))
+SELECT file_path, status, CASE status WHEN 'loaded' THEN good_lines ELSE 0 END AS rows_appended,
+       status IN ('empty', 'loaded') AS recorded
+FROM settled
+"""

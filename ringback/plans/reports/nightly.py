@@ -60,8 +60,7 @@ def captures_to_reports(
     ingest_packets(store, read_table(spark, tables_dir, "packets"), capture_folder, extract_folder)
 
     deliveries = BatchTable(spark, f"{store.path}/deliveries", DELIVERY)
-    version = f"{store.inherited_version()}-loads-{len(store.loaded.labels())}"
-    label = f"{version}-interval-{interval_seconds}"
+    label = f"{store.version()}-interval-{interval_seconds}"
     if label not in deliveries.labels():
         folder = f"{store.path}/reports/{new_label(label)}"
         requests = [Request(n, kind, interval_seconds) for n, kind in enumerate(REQUEST_KINDS)]

@@ -15,6 +15,9 @@ EVENT_FIELDS = f"ce_ts timestamp_ltz, {NUMBER_FIELDS}, {CODE_FIELDS}"
 
 CALL_EVENTS = f"idp_recieved double, {NUMBER_FIELDS}, {CODE_FIELDS}"
 EXTRACT_LINES = "file_path string, line_no bigint, line_text string"
+INDEXED_LINES = """
+    file_path string, line_no bigint, byte_offset bigint, line_text string, breaks_file boolean
+"""
 PACKETS = """
     source_file string,
     frame_number bigint,

@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -100,6 +101,15 @@ class BatchTable:
         """The labels of all completed appends, oldest first."""
         return [label for label, commit in self._commits().items() if commit.kind == "add"]
 
+    def versions(self) -> list[str]:
+        """The labels of all completed replacements, oldest first."""
+        return [label for label, commit in self._commits().items() if commit.kind == "full"]
+
+    def labels_of_version(self) -> list[str]:
+        """The labels of the appends since the last replacement, newest first."""
+        recent = takewhile(lambda commit: commit.kind != "full", reversed(self._commits().values()))
+        return [commit.label for commit in recent if commit.kind == "add"]
+
     def last_label(self) -> str | None:
         """The label of the latest write of any kind, if there was one."""
         return next(reversed(self._commits()), None)

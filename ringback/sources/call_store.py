@@ -1,14 +1,21 @@
-"""The stored call table, together with the ledger of the files that were loaded into it."""
+"""The stored call table, together with the ledger of the files that were loaded into it.
+
+Re-uploads and archiving take rows out of the table. Each first writes what it takes out, under the
+label of its coming commit to the calls. That counts only once this commit exists, so the whole
+change takes effect in one step, and what a failed run left behind is never read.
+"""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringback.operators.skew import sized_join
 from ringback.schemas import CALL_EVENTS, LOAD_LEDGER, RECORD, TABLES
-from ringback.sources.batch_table import BatchTable, KeyedTable
+from ringback.sources.batch_table import BatchTable, KeyedTable, new_label
 from ringback.sources.filesystem import exists
 from ringback.sources.literals import literal_table
 from ringback.sources.workspace import job_folder
@@ -18,8 +25,11 @@ log = logging.getLogger(__name__)
 # Where a row came from: an extract, or a capture and a frame if it was streamed in.
 LOADED_CALLS = f"file_path string, frame_number bigint, {CALL_EVENTS}"
 
+_INHERITED_CALLS = "/call_events.parquet"
+
 # Labels that start like this belong to loads of whole files, which the ledger must know of.
 FILE_LOAD = "load"
+REUPLOAD = "reupload"
 
 
 def holds_store(spark: SparkSession, folder: str) -> bool:
@@ -31,14 +41,20 @@ class CallStore:
     """A call table and its ledger in ``store_dir``; both are created by their first write.
 
     The store continues the ``call_events`` and ``load_ledger`` of ``tables_dir``, which are read in
-    place and never copied or changed. They may be missing only if that is the store's own folder.
+    place and never changed. They may be missing only if that is the store's own folder.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str | None, tables_dir: str) -> None:
         self.spark = spark
         self.path = job_folder(spark, store_dir, "call-store")
-        self.loaded = BatchTable(spark, f"{self.path}/calls", LOADED_CALLS, sort_by=RECORD[:1])
+        by_time, numbered = RECORD[:1], f"{LOADED_CALLS}, load_no bigint"
+        self.loaded = BatchTable(spark, f"{self.path}/calls", numbered, sort_by=by_time)
         self.ledger = KeyedTable(spark, f"{self.path}/ledger", LOAD_LEDGER, key=["file_path"])
+        self._archive = BatchTable(spark, f"{self.path}/archive", LOADED_CALLS, sort_by=by_time)
+        self._replaced = BatchTable(
+            spark, f"{self.path}/replaced_calls", f"{CALL_EVENTS}, replaced_by bigint"
+        )
+        self._taken_over = BatchTable(spark, f"{self.path}/taken_over", "file string")
         self._tables_dir = tables_dir.rstrip("/")
 
     def inherited(self, name: str) -> DataFrame:
@@ -57,30 +73,67 @@ class CallStore:
         files = calls.select(F.xxhash64(*facts).alias("file")).distinct()
         return files.agg(F.hex(F.zeroifnull(F.bit_xor("file")))).first()[0]
 
+    def version(self) -> str:
+        """A short text that changes whenever the call table does."""
+        changes = len(self.loaded.labels()) + len(self.loaded.versions())
+        return f"{self.inherited_version()}-loads-{changes}"
+
     def calls(self) -> DataFrame:
         """Every call row with the ``file_path`` it was loaded from; null for inherited rows."""
-        inherited = self.inherited("call_events")
-        return self.loaded.read().unionByName(inherited, allowMissingColumns=True)
+        rows = self.loaded.read().unionByName(self._still_inherited(), allowMissingColumns=True)
+        if reuploads := [name for name in self.loaded.labels_of_version() if _is_reupload(name)]:
+            replaced = self._replaced.read_batch(*reuploads)
+            latest = replaced.groupBy(*RECORD).agg(F.max("replaced_by").alias("replaced_by"))
+            stands = F.zeroifnull("load_no") >= F.zeroifnull("replaced_by")
+            rows = sized_join(rows, latest, RECORD, "left").where(stands)
+        return rows.select("file_path", "frame_number", *RECORD)
+
+    def archived(self) -> DataFrame:
+        """Every row that was moved out of ``calls``."""
+        return self._archive.read_batch(*self.loaded.versions())
 
     def ledger_entries(self) -> DataFrame:
-        """Every ledger row. The inherited ledger may name a file several times."""
-        return self.ledger.read().unionByName(self.inherited("load_ledger"))
+        """Every ledger row. A file's entry in the store takes the place of its inherited ones."""
+        own = self.ledger.read()
+        return own.unionByName(self.inherited("load_ledger").join(own, "file_path", "anti"))
 
     def recorded_files(self) -> DataFrame:
         """The ``file_path`` of every file in the ledger, once."""
-        return self.ledger_entries().select("file_path").distinct()
+        entries = self.ledger.read().unionByName(self.inherited("load_ledger"))
+        return entries.select("file_path").distinct()
 
     def rows_of(self, *labels: str) -> DataFrame:
         """The rows, with their ``file_path``, that were stored under the given labels."""
-        return self.loaded.read_batch(*labels).drop("frame_number")
+        return self.loaded.read_batch(*labels).drop("frame_number", "load_no")
 
     def store_rows(self, records: DataFrame, label: str) -> None:
         """Append records, all or none. Only streamed packets have a ``frame_number``."""
         if "frame_number" not in records.columns:
             records = records.withColumn("frame_number", F.lit(None))
-        self.loaded.append(records, label)
+        self.loaded.append(records.withColumn("load_no", self._next_load_no()), label)
         self.loaded.pack()
 
+    def reupload(self, records: DataFrame, files: DataFrame) -> None:
+        """Put the records of some files in place of all equal rows, and record the files anew.
+
+        Only the records are written. Readers leave the older rows out until the next ``rewrite``.
+        """
+        label = new_label(REUPLOAD)
+        self._replaced.append(records.withColumn("replaced_by", self._next_load_no()), label)
+        self.store_rows(records, label)
+        self.record_files(files, label)
+
+    def rewrite(self, calls: DataFrame, kept: DataFrame, archived: DataFrame) -> None:
+        """Divide a result of ``calls`` into the rows that stay and those that go to the archive.
+
+        The store takes over the inherited files that ``calls`` read, and opens them no more.
+        """
+        label = new_label("rewrite")
+        files = self._files_taken_over() | _inherited_files(calls)
+        self._archive.append(archived, label)
+        self._taken_over.replace(self.spark.createDataFrame(_file_table(files)), label)
+        self.loaded.replace(kept.withColumn("load_no", F.lit(None)), label)
+
     def record_files(self, files: DataFrame, label: str) -> None:
         """Enter the distinct files whose rows were stored under ``label`` in the ledger."""
         entries = files.select("file_path", F.current_timestamp().alias("loaded_at"))
@@ -94,6 +147,39 @@ class CallStore:
         """Finish the loads that stopped after storing their rows but before recording the files."""
         recorded = set(self.ledger.labels())
         for label in self.loaded.labels():
-            if label.startswith(FILE_LOAD) and label not in recorded:
+            if label.startswith((FILE_LOAD, REUPLOAD)) and label not in recorded:
                 log.warning("Recording the files of the interrupted load %s", label)
-                self.record_missing(self.rows_of(label).select("file_path").distinct(), label)
+                record = self.record_files if _is_reupload(label) else self.record_missing
+                record(self.rows_of(label).select("file_path").distinct(), label)
+
+    def _next_load_no(self) -> Column:
+        return F.lit(len(self.loaded.labels()) + 1)
+
+    def _files_taken_over(self) -> set[str]:
+        # No longer than the listing that Spark itself holds in order to scan the table.
+        latest = self.loaded.versions()[-1:]
+        rows = self._taken_over.read_batch(*latest).collect() if latest else []
+        return {row.file for row in rows}
+
+    def _still_inherited(self) -> DataFrame:
+        """The rows of the inherited files that no ``rewrite`` has taken over."""
+        calls, taken_over = self.inherited("call_events"), self._files_taken_over()
+        if not taken_over:
+            return calls
+        newer = _inherited_files(calls) - taken_over
+        file = F.substring_index("_metadata.file_path", _INHERITED_CALLS, -1)
+        return calls.where(file.isin(newer) if newer else F.lit(False))
+
+
+def _is_reupload(label: str) -> bool:
+    return label.startswith(REUPLOAD)
+
+
+def _inherited_files(calls: DataFrame) -> set[str]:
+    """The files of ``call_events`` that are read for some rows, relative to that table."""
+    parts = (uri.rpartition(_INHERITED_CALLS) for uri in calls.inputFiles())
+    return {file for _, table, file in parts if table}
+
+
+def _file_table(files: set[str]) -> pa.Table:
+    return pa.table({"file": pa.array(sorted(files), pa.string())})

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.defaults import EXTRACT_FOLDER
-from ringback.schemas import CALL_EVENTS, RECORD, TABLES
+from ringback.schemas import CALL_EVENTS, INDEXED_LINES, RECORD, TABLES
+from ringback.sources.batch_table import BatchTable
 from ringback.sources.call_store import CallStore, holds_store
 from ringback.sources.filesystem import open_uri
 from ringback.sources.text_files import extracts_among, list_folder, read_lines
@@ -27,13 +28,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema.
 
     If ``tables_dir`` also serves as a store, the calls and the ledger include what was loaded.
+    If a folder of extracts was indexed into it, that index is its ``extract_lines``.
     """
+    if name == "extract_lines" and (index := line_index(spark, tables_dir)).last_label():
+        return index.read().drop("byte_offset", "breaks_file")
     if name in ("call_events", "load_ledger") and holds_store(spark, tables_dir):
         store = CallStore(spark, tables_dir, tables_dir)
         return store.calls().select(*RECORD) if name == "call_events" else store.ledger_entries()
     return spark.read.schema(TABLES[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
+def line_index(spark: SparkSession, folder: str) -> BatchTable:
+    """The table in a folder that holds the numbered lines of text extracts."""
+    return BatchTable(spark, f"{folder}/line_index", INDEXED_LINES)
+
+
 def read_extract_lines(spark: SparkSession, tables_dir: str, landing_dir: str | None) -> DataFrame:
     """The lines of the text files in ``landing_dir`` or, without one, ``extract_lines``."""
     if landing_dir is None:
@@ -41,15 +50,19 @@ def read_extract_lines(spark: SparkSession, tables_dir: str, landing_dir: str |
     return read_lines(extracts_among(list_folder(spark, landing_dir), EXTRACT_FOLDER), landing_dir)
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, store_dir: str | None = None
+) -> DataFrame:
     """Read an input table as a stream of its files, with its declared schema.
 
-    If ``tables_dir`` serves as a store, now or later, the calls include each load once.
+    The calls include, once, each load into ``store_dir`` or, without one, into ``tables_dir``.
     """
     reader = spark.readStream.schema(TABLES[name]).options(**FILE_STREAM_OPTIONS)
     # A file stream wants a folder or a pattern; the braces also let the table be a single file.
     rows = reader.parquet(f"{tables_dir}/{{{name}.parquet}}")
-    return rows.union(_loaded_calls(spark, tables_dir)) if name == "call_events" else rows
+    if name != "call_events":
+        return rows
+    return rows.union(_loaded_calls(spark, store_dir or tables_dir))
 
 
 def _loaded_calls(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from itertools import batched, groupby
 from operator import itemgetter
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
@@ -38,6 +39,7 @@ _MAX_FILES_PER_TASK = 2048
 _LINE_END_STEP = 64 * 1024
 _NAMES_PER_BATCH = 10_000
 _LISTING = "name string, size bigint, modified_ns bigint"
+_LINES = "array<struct<byte_offset: bigint, text: binary>>"
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +61,12 @@ def extracts_among(listing: DataFrame, recorded_as: LedgerNaming) -> DataFrame:
     """
     name = F.col("name")
     extracts = listing.where(name.endswith(EXTRACT_SUFFIX) & ~name.startswith("."))
-    return extracts.select("*", _ledger_path(name, recorded_as))
+    return with_ledger_path(extracts, recorded_as)
+
+
+def with_ledger_path(listing: DataFrame, recorded_as: LedgerNaming) -> DataFrame:
+    """Add to listed files the ``file_path`` by which the ledger knows them."""
+    return listing.select("*", _ledger_path(F.col("name"), recorded_as))
 
 
 def marked_among(listing: DataFrame, recorded_as: LedgerNaming) -> DataFrame:
@@ -74,6 +81,11 @@ def read_lines(extracts: DataFrame, folder: str) -> DataFrame:
 
     Only a line feed ends a line, and all other bytes are kept. Files end at their listed size.
     """
+    return read_located_lines(extracts, folder).drop("byte_offset")
+
+
+def read_located_lines(extracts: DataFrame, folder: str) -> DataFrame:
+    """Like ``read_lines``, with the ``byte_offset`` at which each line starts in its file."""
     spark, size = extracts.sparkSession, F.col("size")
     starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(SPLIT_BYTES))).alias("start")
     lines_before = F.lit(0).alias("before")
@@ -87,7 +99,7 @@ def read_lines(extracts: DataFrame, folder: str) -> DataFrame:
 
     def with_lines(some: DataFrame) -> DataFrame:
         dealt = some.repartition(width, "name", "start")
-        return dealt.mapInArrow(reader, f"{some.schema.toDDL()}, lines array<binary>")
+        return dealt.mapInArrow(reader, f"{some.schema.toDDL()}, lines {_LINES}")
 
     # The ranges of a large file are counted first, so that each knows its first line's number.
     of_large_files = splits.where(size > SPLIT_BYTES)
@@ -102,7 +114,8 @@ def read_lines(extracts: DataFrame, folder: str) -> DataFrame:
         .select(
             "file_path",
             (F.col("before").cast("bigint") + F.col("pos") + 1).alias("line_no"),
-            F.col("col").cast("string").alias("line_text"),
+            "col.byte_offset",
+            F.col("col.text").cast("string").alias("line_text"),
         )
     )
 
@@ -143,18 +156,28 @@ def _read_splits(
 ) -> Iterator[pa.RecordBatch]:
     """Add to each range the lines that start in it."""
     for batch in batches:
-        texts, held, first = [], 0, 0
+        texts, starts, held, first = [], [], 0, 0
         for place, split in enumerate(batch.to_pylist(), 1):
             with file_system.open_input_file(f"{folder}/{split['name']}") as source:
                 start = _line_start(source, split["start"], split["size"])
                 end = _line_start(source, split["start"] + split_bytes, split["size"])
                 text = source.read_at(end - start, start) if start < end else b""
             texts.append(text.removesuffix(b"\n") if text else None)
+            starts.append(start)
             held += len(text)
             if held >= split_bytes // 4 or place == len(batch):
-                lines = pc.split_pattern(pa.array(texts, pa.binary()), b"\n")
-                yield batch[first:place].append_column("lines", lines)
-                texts, held, first = [], 0, place
+                yield batch[first:place].append_column("lines", _cut_lines(texts, starts))
+                texts, starts, held, first = [], [], 0, place
+
+
+def _cut_lines(texts: list[bytes | None], starts: list[int]) -> pa.ListArray:
+    """The lines of each text, with their offsets counted from the text's start; none for a null."""
+    lines = pc.split_pattern(pa.array(texts, pa.binary()), b"\n")
+    flat, bounds = lines.flatten(), lines.offsets.to_numpy()
+    before = np.append(0, np.cumsum(pc.binary_length(flat).to_numpy() + 1, dtype=np.int64))
+    offsets = before[:-1] + np.repeat(starts - before[bounds[:-1]], np.diff(bounds))
+    located = pa.StructArray.from_arrays([offsets, flat], ["byte_offset", "text"])
+    return pa.ListArray.from_arrays(bounds, located)
 
 
 def _line_start(source: pa.NativeFile, position: int, size: int) -> int:
