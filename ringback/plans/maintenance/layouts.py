@@ -11,7 +11,7 @@ from ringback.functions.numbers import pair_columns
 from ringback.functions.times import epoch_micros, utc_date
 from ringback.operators.calls import without_self_calls
 from ringback.operators.groups import report_columns
-from ringback.schemas import CALL_EVENTS, CODES, EVENT_FIELDS, NUMBERS, PAIR, PAIR_FIELDS
+from ringback.schemas import CALL_EVENTS, CODES, EVENT_FIELDS, NUMBERS, PAIR, PAIR_FIELDS, RECORD
 from ringback.sources.batch_table import BatchTable, new_label
 from ringback.sources.tables import read_table
 from ringback.sources.workspace import job_folder
@@ -64,17 +64,15 @@ def cluster_calls_by_pair(
     table, statistics = _clustered_tables(spark, job_folder(spark, output_dir, "calls-by-pair"))
     call_events = read_table(spark, tables_dir, "call_events")
     slices = max(MIN_SLICES, math.ceil(call_events.count() / ROWS_PER_SLICE))
-    table.replace(
-        call_events.select("*", *pair_columns()).withColumn(
-            "slice", _slice_of(F.col("low_number"), F.col("high_number"), slices)
-        ),
-        # In the label, the number of slices is committed together with the rows.
-        new_label(f"{slices}-slices"),
+    sliced = call_events.select("*", *pair_columns()).withColumn(
+        "slice", _slice_of(F.col("low_number"), F.col("high_number"), slices)
     )
-    clustered = table.read()
-    profiles = clustered.agg(F.array(*map(_profile, clustered.columns)).alias("profiles"))
-    statistics.replace(profiles.select(F.inline("profiles")))
-    return clustered
+    # By the label, the number of slices and the statistics are committed together with the rows.
+    label = new_label(f"{slices}-slices")
+    profiles = sliced.agg(F.array(*map(_profile, sliced.columns)).alias("profiles"))
+    statistics.append(profiles.select(F.inline("profiles")), label)
+    table.replace(sliced, label)
+    return table.read()
 
 
 def look_up_pair(spark: SparkSession, tables_dir: str, *, first: str, second: str) -> DataFrame:
@@ -92,12 +90,26 @@ def look_up_pair(spark: SparkSession, tables_dir: str, *, first: str, second: st
     )
 
 
+def look_up_pair_calls(
+    spark: SparkSession, tables_dir: str, *, first: str, second: str
+) -> DataFrame:
+    """Fetch the call rows between two numbers, each with the stored size of the whole table.
+
+    ``tables_dir`` is the folder that ``cluster_calls_by_pair`` wrote, in any earlier session. Only
+    its statistics and the slice of the pair are read. Numbers must be spelled as they are stored.
+    """
+    table_rows = clustered_table_statistics(spark, tables_dir).first().total_rows
+    calls = look_up_pair(spark, tables_dir, first=first, second=second)
+    return calls.select(*RECORD, F.lit(table_rows).cast("bigint").alias("table_rows"))
+
+
 def clustered_table_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give the stored rows, nulls, range and estimated distinct values of each clustered column.
 
     ``tables_dir`` is the folder that ``cluster_calls_by_pair`` wrote.
     """
-    return _clustered_tables(spark, tables_dir, must_exist=True)[1].read()
+    table, statistics = _clustered_tables(spark, tables_dir, must_exist=True)
+    return statistics.read_batch(table.last_label())
 
 
 def sample_whole_pairs(

@@ -1,5 +1,6 @@
 """What the maintenance jobs return, in DuckDB SQL."""
 
+from ringback.defaults import CUT_OFF_DAY
 from ringback.operators.sql import CODES, EVENT, INTERVAL_US, calls, events
 from ringback.schemas import NUMBERS, RECORD
 
@@ -53,3 +54,16 @@ def _profile(column: str) -> str:
 
 
 COLUMN_PROFILES = " UNION ALL ".join(map(_profile, RECORD))
+
+CALLS_KEPT_FROM_ARCHIVE = f"""
+WITH timed AS (
+    SELECT *, CASE WHEN idp_recieved >= 0 AND idp_recieved < 1e10 THEN whole::BIGINT
+        + (scaled - whole > 0.5 OR (scaled - whole = 0.5 AND whole % 2 = 1))::INT END AS us
+    FROM (SELECT *, idp_recieved * 1e6 AS scaled, floor(scaled) AS whole FROM call_events)),
+aged AS (SELECT *, coalesce(us < epoch_us(DATE '{CUT_OFF_DAY}'), false) AS is_old FROM timed)
+SELECT {", ".join(RECORD)},
+       coalesce(is_old AND calling_number <> called_number
+           AND us = max(us) OVER (PARTITION BY calling_number, called_number, is_old), false)
+           AS witness
+FROM aged QUALIFY witness OR NOT is_old
+"""

@@ -143,3 +143,25 @@ def test_the_one_real_outage_stands_out_from_all_other_gaps(spark, sample_tables
     gaps = sorted(rows_of(call_table_outages(spark, sample_tables)), key=lambda gap: -gap[-1])
     assert datetime.fromtimestamp(gaps[0][1] / 1e6, UTC).date().isoformat() == "2024-03-05"
     assert gaps[0][-1] > 10 * gaps[1][-1]
+
+
+def test_a_lookup_gets_rows_and_statistics_of_the_same_version(
+    spark, make_tables, tmp_path, fail_commit
+):
+    def store(rows):
+        tables_dir = make_tables(call_events=rows)
+        layouts.cluster_calls_by_pair(spark, tables_dir, output_dir=str(tmp_path))
+
+    def look_up(first, second):
+        numbers = {"first": number(first), "second": number(second)}
+        return rows_of(layouts.look_up_pair_calls(spark.newSession(), str(tmp_path), **numbers))
+
+    wanted = [call(1.0, 1, 2), call(1.0, 1, 2), call(None, 2, 1)]
+    store([*wanted, call(2.0, 1, 3), call(3.0, 1, 1)])
+    fail_commit("by_pair")
+    with pytest.raises(OSError, match="made-up"):
+        store(wanted[:1])
+    assert_same_rows(look_up(1, 2), [(*row, 5) for row in wanted])
+    assert look_up(2, 3) == []
+    store(wanted[:1])
+    assert look_up(2, 1) == [(*wanted[0], 1)]
