@@ -1,6 +1,7 @@
 """What the signalling jobs return, in DuckDB SQL."""
 
 from ringback.functions.packets import ATTEMPT_FIELDS
+from ringback.functions.times import HOUR_US
 from ringback.operators.sql import (
     INTERVAL_US,
     IS_CAPTURE,
@@ -121,3 +122,26 @@ JOIN (SELECT probe, frame_date, count(*) AS n FROM by_capture GROUP BY ALL) b
 JOIN (SELECT probe, frame_date, count(*) AS n FROM by_probe GROUP BY ALL) c
     USING (probe, frame_date)
 """
+
+HOURLY_LOAD = f"""
+WITH {SIGNALS},
+spans AS (
+    SELECT a.us AS start_us, min(r.us) AS end_us
+    FROM attempts a JOIN reports r
+        ON r.call_reference = a.call_reference AND r.us - a.us BETWEEN 0 AND {RELEASE_US}
+    GROUP BY a.call_reference, a.us HAVING end_us > start_us),
+pieces AS (
+    SELECT hour_us, greatest(start_us, hour_us) AS enters,
+           least(end_us, hour_us + {HOUR_US}) AS leaves
+    FROM (SELECT *, unnest(range(start_us - start_us % {HOUR_US}, end_us, {HOUR_US})) AS hour_us
+          FROM spans)),
+peaks AS (
+    SELECT i.hour_us, i.enters AS us, count(*) AS peak_calls
+    FROM (SELECT DISTINCT hour_us, enters FROM pieces) i JOIN pieces p
+        ON p.hour_us = i.hour_us AND p.enters <= i.enters AND i.enters < p.leaves
+    GROUP BY i.hour_us, i.enters
+    QUALIFY row_number() OVER (PARTITION BY i.hour_us ORDER BY count(*) DESC, i.enters) = 1)
+SELECT make_timestamp(hour_us) AS hour_start, count(*) AS calls,
+       sum(leaves - enters)::BIGINT AS busy_us, peak_calls, make_timestamp(us) AS peak_ts
+FROM pieces JOIN peaks USING (hour_us) GROUP BY ALL
+"""

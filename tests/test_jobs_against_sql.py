@@ -9,7 +9,7 @@ from ringback.plans.estimates import sketches
 from ringback.plans.estimates import sql as estimates_sql
 from ringback.plans.ingest import captures, extracts, landing
 from ringback.plans.ingest import sql as ingest_sql
-from ringback.plans.maintenance import layouts, pair_state, statistics
+from ringback.plans.maintenance import archive, layouts, pair_state, statistics
 from ringback.plans.maintenance import sql as maintenance_sql
 from ringback.plans.network import sql as network_sql
 from ringback.plans.network import structure
@@ -19,7 +19,7 @@ from ringback.plans.quality import files, lines, numbers
 from ringback.plans.quality import sql as quality_sql
 from ringback.plans.reports import nightly, requests, standard
 from ringback.plans.reports import sql as reports_sql
-from ringback.plans.signalling import probes, releases
+from ringback.plans.signalling import occupancy, probes, releases
 from ringback.plans.signalling import sql as signalling_sql
 from tests.comparing import assert_matches_sql
 
@@ -31,6 +31,7 @@ SQL_OF = {
     extracts.reload_extracts_without_doubles: ingest_sql.RECORDS_MISSING_FROM_CALL_TABLE,
     landing.scan_landing_folders: ingest_sql.LANDING_FILE_KINDS,
     landing.merge_markers_into_ledger: ingest_sql.LEDGER_WITH_MARKERS,
+    landing.settle_extract_folder: ingest_sql.EXTRACT_STATUSES,
     standard.flag_reciprocal_calls: reports_sql.FLAGS_BY_GROUP,
     standard.count_repeat_calls: reports_sql.FLAGGED_CALL_COUNT,
     standard.export_repeat_calls: reports_sql.FLAGGED_CALL_LINES,
@@ -43,6 +44,7 @@ SQL_OF = {
     statistics.call_table_statistics: maintenance_sql.COLUMN_PROFILES,
     statistics.call_table_outages: maintenance_sql.SERVICE_SILENCES,
     pair_state.upsert_pair_state: maintenance_sql.PAIR_STATE,
+    archive.archive_old_calls: maintenance_sql.CALLS_KEPT_FROM_ARCHIVE,
     lines.ingest_counters: quality_sql.COUNTERS_BY_FILE,
     lines.quarantine_lines: quality_sql.QUARANTINED_LINES,
     lines.validate_extract_files: quality_sql.FILE_VERDICTS,
@@ -63,6 +65,7 @@ SQL_OF = {
     releases.redials_by_release_cause: signalling_sql.REDIALS_BY_CAUSE,
     releases.ringing_by_release_cause: signalling_sql.RINGING_BY_CAUSE,
     releases.orphan_release_reports: signalling_sql.ORPHAN_REPORTS,
+    occupancy.concurrent_call_load: signalling_sql.HOURLY_LOAD,
     flags.flag_repeats_by_pair: pairs_sql.FLAGS_BY_PAIR,
     flags.direction_changes: pairs_sql.DIRECTION_CHANGES,
     flags.repeats_known_at_call_time: pairs_sql.REPEATS_WITH_LAST_REVERSE_CALL,
