@@ -49,7 +49,7 @@ def watch_extract_folder(
             load_listed(store, arrivals, landing_dir, recorded_as)
 
     run_stream(watch_folder(spark, landing_dir), load, store.path, "extracts", poll_seconds)
-    return store.loaded.read().select("file_path", *RECORD)
+    return store.calls().dropna(subset="file_path").select("file_path", *RECORD)
 
 
 def stream_ingest_packets(

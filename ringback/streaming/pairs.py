@@ -72,6 +72,7 @@ def stream_repeat_flags(
     tables_dir: str,
     *,
     interval_seconds: int = INTERVAL_SECONDS,
+    store_dir: str | None = None,
     output_dir: str | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -79,11 +80,13 @@ def stream_repeat_flags(
 
     A late call may close a gap, become a nearer predecessor, or make a pair reciprocal and so turn
     calls of long ago into repeats. The table is corrected each time, and always equals what one
-    computation over all calls so far would give.
+    computation over all calls so far would give. The calls include the finished loads into
+    ``store_dir`` or, without one, into ``tables_dir``.
     """
     folder = job_folder(spark, output_dir, "repeat-flags")
     tracker = RepeatTracker(spark, folder, interval_seconds)
-    calls = paired_calls(without_self_calls(stream_table(spark, tables_dir, "call_events")))
+    call_rows = stream_table(spark, tables_dir, "call_events", store_dir)
+    calls = paired_calls(without_self_calls(call_rows))
     run_stream(calls, tracker.merge, folder, "repeat-flags", poll_seconds)
     return tracker.repeats.read()
 

@@ -74,6 +74,14 @@ WITH {calls()}
 SELECT {EVENT}, make_timestamp(us - gap_us) AS previous_ts FROM calls WHERE is_repeat
 """
 
+REPEATS_AFTER_PACKET_LOAD = f"""
+WITH grown AS (
+    SELECT {RECORD} FROM call_events
+    UNION ALL SELECT {RECORD} FROM ({ATTEMPTS_WITH_STATUS}) WHERE status = 'loaded'),
+{calls(table="grown")}
+SELECT {EVENT}, make_timestamp(us - gap_us) AS previous_ts FROM calls WHERE is_repeat
+"""
+
 REDIAL_BURSTS = f"""
 WITH {calls()},
 tries AS (

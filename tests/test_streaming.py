@@ -12,6 +12,7 @@ from ringback.sources.literals import literal_table
 from ringback.sources.tables import FILE_STREAM_OPTIONS, stream_table
 from ringback.streaming import bursts, event_log, ingest, pairs, releases, sql, traffic
 from ringback.streaming.event_log import EventLog, Vicinity
+from ringback.streaming.live_run import stream_packets_to_repeats
 from ringback.streaming.runner import run_stream
 from tests import odd_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -224,3 +225,35 @@ def test_the_log_is_read_only_around_a_batch(spark, tmp_path):
     assert_same_rows(
         rows_of(log.within(Vicinity(at(DAY_US), 10))), [(DAY_US - 10,), (DAY_US + 10,)]
     )
+
+
+@pytest.mark.parametrize("tables", ["odd_tables", "empty_tables"])
+def test_the_live_run_ends_like_one_computation(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    repeats = stream_packets_to_repeats(spark, tables_dir)
+    assert_matches_sql(repeats, tables_dir, sql.REPEATS_AFTER_PACKET_LOAD)
+
+
+def test_the_live_run_resumes_and_corrects_its_repeats(spark, make_tables, tmp_path, fail_commit):
+    def run():
+        repeats = stream_packets_to_repeats(
+            spark, tables_dir, interval_seconds=60, store_dir=str(tmp_path)
+        )
+        return sorted((row[0] / 1e6, row[-1] / 1e6) for row in rows_of(repeats))
+
+    tables_dir = make_tables(
+        call_events=[call(10, 2, 1), call(20, 2, 1)],
+        packets=[
+            attempt("/captures/a.pcap", 1, 50),
+            attempt("/captures/a.pcap", 2, 110),
+            attempt("/captures/a.pcap", 3, 111, ext_basic_service_code=["0x11"]),
+        ],
+    )
+    assert run() == [(20, 10), (50, 20)]
+    add_rows(tables_dir, "packets", [attempt("/captures/late.pcap", 1, 40)])
+    for failing_table in ("packet_quarantine", "repeats_log"):
+        fail_commit(failing_table)
+        with pytest.raises(StreamingQueryException, match="made-up"):
+            run()
+    assert run() == [(20, 10), (40, 20), (50, 40)]
+    assert CallStore(spark, str(tmp_path), tables_dir).calls().count() == 5
