@@ -124,7 +124,7 @@ def reload_extracts_without_doubles(
         load = examine_files(store, lines, files.select("file_path"))
 
     offered = materialize(load.records).withColumn("stored", F.lit(False))
-    stored = rows_around(store.calls(), offered).withColumn("stored", F.lit(True))
+    stored = rows_around(store.history(), offered).withColumn("stored", F.lit(True))
     # Not an anti join, so that the copies on both sides merge before the shuffle.
     missing = (
         offered.unionByName(stored, allowMissingColumns=True)

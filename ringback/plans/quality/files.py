@@ -17,7 +17,7 @@ from ringback.operators.parsing import parse_lines, split_lines
 from ringback.operators.skew import keep_keys, key_bytes, sized_join, spread_join
 from ringback.operators.timeline import Timeline, so_far
 from ringback.schemas import RECORD
-from ringback.sources.tables import read_extract_lines, read_table
+from ringback.sources.tables import read_call_history, read_extract_lines, read_table
 from ringback.sources.workspace import materialize, materialize_measuring
 
 # A fingerprint is three 60-bit words; 15 hexadecimal digits always fit a bigint.
@@ -35,7 +35,7 @@ def reconcile_loads(
     """
     lines = read_extract_lines(spark, tables_dir, landing_dir)
     records = materialize(parse_lines(lines).where("loadable").select("file_path", *RECORD))
-    call_events = read_table(spark, tables_dir, "call_events")
+    call_events = read_call_history(spark, tables_dir)
     stored = rows_around(call_events, records).groupBy(*RECORD).count()
     matches = (
         spread_join(records, stored, RECORD, "left")

@@ -90,7 +90,7 @@ def load_and_report_daily(
     store = CallStore(spark, store_dir, tables_dir)
     load_pending(store, tables_dir, landing_dir)
 
-    calls = paired_calls(store.calls(), F.col("file_path").isNotNull().alias("is_new"))
+    calls = paired_calls(store.history(), F.col("file_path").isNotNull().alias("is_new"))
     days = (
         repeats_before_and_after(calls, interval_seconds)
         .groupBy(utc_date(F.col("time_us")).alias("call_date"))
@@ -132,7 +132,8 @@ def refresh_flags_after_load(
     merged_version, _, merged = (repeats.last_label() or "-0").rpartition("-")
     unmerged = loads[int(merged) :]
     earlier_loads = store.loaded.read_before(unmerged[0]) if unmerged else store.loaded.read()
-    old = store.inherited("call_events").union(earlier_loads.select(*RECORD))
+    archived = store.archived().where(F.col("load_no") <= int(merged))
+    old = store.inherited("call_events").union(earlier_loads.union(archived).select(*RECORD))
     if merged_version != version:
         before = reciprocal_timeline(old).where(follows_within(interval_seconds)).rows()
         initial = before.select(*event_columns(), F.lit(False).alias("is_new"))

@@ -22,8 +22,9 @@ from ringback.sources.workspace import job_folder
 
 log = logging.getLogger(__name__)
 
-# Where a row came from: an extract, or a capture and a frame if it was streamed in.
-LOADED_CALLS = f"file_path string, frame_number bigint, {CALL_EVENTS}"
+# Where a row came from: an extract, or a capture and a frame if it was streamed in, and which load
+# brought it, counted from 1. All three are null for an inherited row.
+LOADED_CALLS = f"file_path string, frame_number bigint, {CALL_EVENTS}, load_no bigint"
 
 _INHERITED_CALLS = "/call_events.parquet"
 
@@ -47,8 +48,8 @@ class CallStore:
     def __init__(self, spark: SparkSession, store_dir: str | None, tables_dir: str) -> None:
         self.spark = spark
         self.path = job_folder(spark, store_dir, "call-store")
-        by_time, numbered = RECORD[:1], f"{LOADED_CALLS}, load_no bigint"
-        self.loaded = BatchTable(spark, f"{self.path}/calls", numbered, sort_by=by_time)
+        by_time = RECORD[:1]
+        self.loaded = BatchTable(spark, f"{self.path}/calls", LOADED_CALLS, sort_by=by_time)
         self.ledger = KeyedTable(spark, f"{self.path}/ledger", LOAD_LEDGER, key=["file_path"])
         self._archive = BatchTable(spark, f"{self.path}/archive", LOADED_CALLS, sort_by=by_time)
         self._replaced = BatchTable(
@@ -81,16 +82,17 @@ class CallStore:
     def calls(self) -> DataFrame:
         """Every call row with the ``file_path`` it was loaded from; null for inherited rows."""
         rows = self.loaded.read().unionByName(self._still_inherited(), allowMissingColumns=True)
-        if reuploads := [name for name in self.loaded.labels_of_version() if _is_reupload(name)]:
-            replaced = self._replaced.read_batch(*reuploads)
-            latest = replaced.groupBy(*RECORD).agg(F.max("replaced_by").alias("replaced_by"))
-            stands = F.zeroifnull("load_no") >= F.zeroifnull("replaced_by")
-            rows = sized_join(rows, latest, RECORD, "left").where(stands)
-        return rows.select("file_path", "frame_number", *RECORD)
+        return self._without_replaced(rows, self.loaded.labels_of_version())
 
     def archived(self) -> DataFrame:
-        """Every row that was moved out of ``calls``."""
-        return self._archive.read_batch(*self.loaded.versions())
+        """Every row that was moved out of ``calls``, unless a re-upload has replaced it since."""
+        versions = self.loaded.versions()
+        rows = self._archive.read_batch(*versions)
+        return self._without_replaced(rows, self.loaded.labels()) if versions else rows
+
+    def history(self) -> DataFrame:
+        """``calls`` and ``archived`` together, for the jobs that account for past loads."""
+        return self.calls().unionByName(self.archived())
 
     def ledger_entries(self) -> DataFrame:
         """Every ledger row. A file's entry in the store takes the place of its inherited ones."""
@@ -131,8 +133,8 @@ class CallStore:
         label = new_label("rewrite")
         files = self._files_taken_over() | _inherited_files(calls)
         self._archive.append(archived, label)
-        self._taken_over.replace(self.spark.createDataFrame(_file_table(files)), label)
-        self.loaded.replace(kept.withColumn("load_no", F.lit(None)), label)
+        self._taken_over.append(self.spark.createDataFrame(_file_table(files)), label)
+        self.loaded.replace(kept, label)
 
     def record_files(self, files: DataFrame, label: str) -> None:
         """Enter the distinct files whose rows were stored under ``label`` in the ledger."""
@@ -155,6 +157,16 @@ class CallStore:
     def _next_load_no(self) -> Column:
         return F.lit(len(self.loaded.labels()) + 1)
 
+    def _without_replaced(self, rows: DataFrame, labels: list[str]) -> DataFrame:
+        """Leave out the rows that equal a record of a later re-upload among the given loads."""
+        reuploads = list(filter(_is_reupload, labels))
+        if not reuploads:
+            return rows
+        replaced = self._replaced.read_batch(*reuploads)
+        latest = replaced.groupBy(*RECORD).agg(F.max("replaced_by").alias("replaced_by"))
+        stands = F.zeroifnull("load_no") >= F.zeroifnull("replaced_by")
+        return sized_join(rows, latest, RECORD, "left").where(stands).select(rows.columns)
+
     def _files_taken_over(self) -> set[str]:
         # No longer than the listing that Spark itself holds in order to scan the table.
         latest = self.loaded.versions()[-1:]

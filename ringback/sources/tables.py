@@ -38,6 +38,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
+def read_call_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``call_events`` together with the rows that were archived from it."""
+    if holds_store(spark, tables_dir):
+        return CallStore(spark, tables_dir, tables_dir).history().select(*RECORD)
+    return read_table(spark, tables_dir, "call_events")
+
+
 def line_index(spark: SparkSession, folder: str) -> BatchTable:
     """The table in a folder that holds the numbered lines of text extracts."""
     return BatchTable(spark, f"{folder}/line_index", INDEXED_LINES)

@@ -3,10 +3,16 @@
 import pytest
 
 from ringback.operators import skew
-from ringback.plans.ingest.extracts import load_pending_extracts, reupload_named_extracts
+from ringback.plans.ingest.extracts import (
+    load_pending_extracts,
+    reload_extracts_without_doubles,
+    reupload_named_extracts,
+)
 from ringback.plans.maintenance.archive import archive_old_calls, archived_calls
 from ringback.plans.maintenance.sql import CALLS_KEPT_FROM_ARCHIVE
 from ringback.plans.pairs.flags import flag_repeats_by_pair
+from ringback.plans.quality.files import reconcile_loads
+from ringback.plans.reports.nightly import load_and_report_daily, refresh_flags_after_load
 from ringback.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import add_rows, call, extract, line, number
@@ -77,6 +83,39 @@ def test_rows_that_a_reupload_replaced_do_not_come_back(spark, tables_dir, tmp_p
     assert_divided(spark, tables_dir, WITNESSES[1:] + NEWER, MOVED[1:])
 
 
+@pytest.fixture
+def with_extract(make_tables):
+    """One extract, of whose three calls archiving moves the first."""
+    lines = extract("/extracts/a.txt", line(1.0, 1, 2), line(5.0, 1, 2), line(9.0, 2, 1))
+    return make_tables(extract_lines=lines)
+
+
+def test_archived_calls_do_not_pass_for_lost_ones(spark, with_extract, tmp_path):
+    tables_dir = with_extract
+    load_pending_extracts(spark, tables_dir, store_dir=tables_dir)
+    archive(spark, tables_dir)
+    assert reconcile_loads(spark, tables_dir).first().status == "complete"
+    assert reload_extracts_without_doubles(spark, tables_dir, store_dir=tables_dir).isEmpty()
+
+    (tmp_path / "a.txt").write_text(line(1.0, 1, 2))
+    reupload_named_extracts(
+        spark, tables_dir, landing_dir=str(tmp_path), paths="/extracts/a.txt", store_dir=tables_dir
+    )
+    assert_divided(spark, tables_dir, [call(1.0, 1, 2), call(5.0, 1, 2), call(9.0, 2, 1)], [])
+
+
+def test_nightly_reports_remember_archived_calls(spark, with_extract):
+    def run(job):
+        return rows_of(job(spark, with_extract, store_dir=with_extract))
+
+    assert len(run(refresh_flags_after_load)) == 2
+    days = run(load_and_report_daily)
+    archive(spark, with_extract)
+    assert run(load_and_report_daily) == days
+    add_rows(with_extract, "extract_lines", extract("/extracts/late.txt", line(3.0, 1, 2)))
+    assert [row[0] for row in run(refresh_flags_after_load)] == [3_000_000]
+
+
 def test_more_pairs_than_fit_a_broadcast(
     spark, odd_tables, small_keys_are_busy, configure, monkeypatch
 ):
