@@ -35,7 +35,8 @@ def find_jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Job]:
             functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
             for name, function in functions:
                 parameters = inspect.getfullargspec(function).args
-                if not name.startswith("_") and parameters == ["spark", "tables_dir"]:
+                is_own = function.__module__ == module.name and not name.startswith("_")
+                if is_own and parameters == ["spark", "tables_dir"]:
                     jobs[name] = function
     return jobs
 
