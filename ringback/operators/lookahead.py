@@ -43,7 +43,8 @@ def least_ahead(
         return answered.rows().select(*columns, F.col("_ahead").alias(value))
 
     busy = find_busy_keys(merged, key, size)
-    ordinary = answer(merged.where(~busy.may_match()), BusyKeys(busy.key), questions.columns)
+    none_busy = BusyKeys(busy.key, ordinary_rows=busy.ordinary_rows)
+    ordinary = answer(merged.where(~busy.may_match()), none_busy, questions.columns)
     if not busy:
         return ordinary
 

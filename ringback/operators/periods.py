@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringback.operators.lookahead import least_ahead
+from ringback.operators.sizing import partitioned
 from ringback.operators.skew import find_busy_keys
 from ringback.operators.timeline import SEGMENT, Timeline
 from ringback.sources.workspace import materialize, materialize_measuring
@@ -31,7 +32,7 @@ def with_period_start(timeline: Timeline, period_us: int) -> DataFrame:
     key, order = list(timeline.key), timeline.order
     columns = [*key, *order, "gap_us"]
     # The rows lie like this already, so Spark neither shuffles nor sorts them again.
-    by_key = timeline.whole.select(columns).repartition(*key)
+    by_key = partitioned(timeline.whole.select(columns), key, timeline.busy.ordinary_rows)
     in_order = by_key.sortWithinPartitions(*key, *map(F.asc_nulls_last, order))
     walked = _walk(in_order, "gap_us", period_us)
     if timeline.segmented is None:

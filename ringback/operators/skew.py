@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringback.operators.sizing import rows_per_task
 from ringback.session import shuffle_partitions
 from ringback.sources.workspace import materialize_measuring
 
@@ -21,11 +22,12 @@ from ringback.sources.workspace import materialize_measuring
 MIN_BUSY_ROWS_SETTING = "spark.ringback.minBusyKeyRows"
 DEFAULT_MIN_BUSY_ROWS = 50_000
 
-# The most keys that are listed in a plan, as 64-bit hashes. Below 32,768 shuffle partitions, there
-# cannot be so many busy ones.
+# The most keys that are listed in a plan, as 64-bit hashes. It takes 32,768 shuffle partitions, or
+# the rows of as many full tasks as keys, for so many to be busy.
 MAX_BUSY_KEYS = 131_072
 
 # A key is busy if it holds more than one share; this many make an average shuffle partition.
+# In a large table, a share is no more than the rows of one task.
 SHARES_PER_PARTITION = 4
 
 # A set of keys is broadcast up to this measured size, which counts some overhead for each.
@@ -44,13 +46,16 @@ class BusyKeys:
     """The values of the ``key`` columns that hold more rows than one task should get.
 
     In a join, each is divided into ``lanes`` parts. ``complete`` is false if there were more such
-    keys than can be listed.
+    keys than can be listed. ``busy_rows`` and ``ordinary_rows`` estimate the rows of these keys and
+    of all others; both are 0 for an input too small to have a busy key.
     """
 
     key: tuple[str, ...]
     hashes: tuple[int, ...] = ()
     lanes: int = 1
     complete: bool = True
+    busy_rows: float = 0
+    ordinary_rows: float = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -111,15 +116,20 @@ def find_busy_keys(rows: DataFrame, key: Sequence[str], max_rows: float = math.i
         .agg((F.count("*") / fraction).alias("rows"))
         .where(F.col("rows") >= min_rows)
         .orderBy(F.desc("rows"), "key_hash")
-        .take(min(shares, MAX_BUSY_KEYS) + 1)
+        .take(MAX_BUSY_KEYS + 1)
     )
-    share = max(min_rows, largest.pop(None, 0) / shares)
+    total = largest.pop(None, 0)
+    share = max(min_rows, min(total / shares, rows_per_task(spark)))
     busy = {key_hash: size for key_hash, size in largest.items() if size >= share}
+    complete = len(busy) < MAX_BUSY_KEYS
+    busy_rows = sum(busy.values()) if complete else total
     return BusyKeys(
         key=tuple(key),
         hashes=tuple(busy),
         lanes=math.ceil(_LANES_PER_SHARE * max(busy.values(), default=0) / share),
-        complete=len(busy) < MAX_BUSY_KEYS,
+        complete=complete,
+        busy_rows=busy_rows,
+        ordinary_rows=total - busy_rows,
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ringback.operators.sizing import partitioned, sized_for, width_for
 from ringback.operators.skew import BusyKeys, find_busy_keys
 from ringback.session import shuffle_partitions
 from ringback.sources.workspace import materialize, materialize_measuring
@@ -95,13 +96,15 @@ class Timeline:
     """Rows by ``key``, sorted by ``order`` ascending with nulls last.
 
     The first order column is the numeric position; the others break ties. ``whole`` holds the
-    ordinary keys and ``segmented`` the busy ones, if there are any.
+    ordinary keys and ``segmented`` the busy ones, if there are any. The row counts in ``busy``
+    decide how many tasks share each.
     """
 
     key: tuple[str, ...]
     order: tuple[str, ...]
     whole: DataFrame
     segmented: DataFrame | None
+    busy: BusyKeys
 
     @classmethod
     def of(
@@ -118,21 +121,24 @@ class Timeline:
         ``collapse`` step that merges them. It shares the one shuffle of the ordinary keys, and
         runs as a pre-aggregation for the busy ones.
         """
+        if busy is None:
+            busy = find_busy_keys(rows, key)
         ordinary, crowded = _divide(rows, key, busy)
-        segmented = None if crowded is None else _cut(collapse(crowded), order[0])
-        return cls(tuple(key), order, collapse(ordinary), segmented)
+        segmented = None if crowded is None else _cut(collapse(crowded), order[0], busy.busy_rows)
+        return cls(tuple(key), order, collapse(ordinary), segmented, busy)
 
     @classmethod
     def of_distinct(cls, rows: DataFrame, key: Sequence[str], *order: str) -> Timeline:
         """Arrange rows whose key is not null, keeping one of each set of identical rows."""
-        ordinary, crowded = _divide(rows, key, None)
-        segmented = None if crowded is None else _cut(crowded.distinct(), order[0])
+        busy = find_busy_keys(rows, key)
+        ordinary, crowded = _divide(rows, key, busy)
+        segmented = None if crowded is None else _cut(crowded.distinct(), order[0], busy.busy_rows)
         # Copies are neighbours in the sort that the measures need anyway; no hash table is built.
         others = [name for name in rows.columns if name not in (*key, *order)]
         in_order = Window.partitionBy(*key, *others).orderBy(*map(F.asc_nulls_last, order))
         is_first = F.row_number().over(in_order) == F.rank().over(in_order)
         whole = ordinary.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
-        return cls(tuple(key), order, whole, segmented)
+        return cls(tuple(key), order, whole, segmented, busy)
 
     def annotate(self, within: Sequence[str] = (), **measures: Measure) -> Timeline:
         """Add a column per measure, taken per key or, with ``within``, per part of a key."""
@@ -140,7 +146,7 @@ class Timeline:
         whole = self.whole.withColumns(_windowed(measures, key, self.order))
         if self.segmented is None:
             return replace(self, whole=whole)
-        segmented = annotate_segments(self.segmented, key, self.order, measures)
+        segmented = annotate_segments(self.segmented, key, self.order, measures, self.busy)
         return replace(self, whole=whole, segmented=segmented)
 
     def with_columns(self, **columns: Column) -> Timeline:
@@ -160,7 +166,8 @@ class Timeline:
         collapsed = self._each(collapse)
         if collapsed.segmented is None:
             return replace(collapsed, order=order)
-        return replace(collapsed, order=order, segmented=_cut(collapsed.segmented, order[0]))
+        segmented = _cut(collapsed.segmented, order[0], self.busy.busy_rows)
+        return replace(collapsed, order=order, segmented=segmented)
 
     def rows(self, per_key: Step = _unchanged) -> DataFrame:
         """All rows as one DataFrame.
@@ -179,7 +186,11 @@ class Timeline:
 
 
 def annotate_segments(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    measures: dict[str, Measure],
+    busy: BusyKeys,
 ) -> DataFrame:
     """``Timeline.annotate`` for the ``segmented`` rows alone."""
     segment = [*key, SEGMENT]
@@ -190,17 +201,18 @@ def annotate_segments(
     results = {name: F.col(carried[name]) for name in measures}
     for name, within_segment in _windowed(local, segment, order).items():
         results[name] = _COMBINE[measures[name].aggregate](within_segment, results[name])
+    if local and width_for(rows.sparkSession, busy.busy_rows) > 1:
+        rows = partitioned(rows, segment, busy.busy_rows)
     return rows.join(summaries, segment, "left").withColumns(results).drop(*carried.values())
 
 
 def _divide(
-    rows: DataFrame, key: Sequence[str], busy: BusyKeys | None
+    rows: DataFrame, key: Sequence[str], busy: BusyKeys
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, partitioned by key, and those of busy keys if there are any."""
-    if busy is None:
-        busy = find_busy_keys(rows, key)
     is_busy = busy.may_match()
-    return rows.where(~is_busy).repartition(*key), rows.where(is_busy) if busy else None
+    ordinary = partitioned(rows.where(~is_busy), key, busy.ordinary_rows)
+    return ordinary, rows.where(is_busy) if busy else None
 
 
 def _window(partition: Sequence[str], order: Sequence[str], reach: Reach) -> WindowSpec:
@@ -241,10 +253,13 @@ def _carried_into_segments(
     return totals.withColumns(_windowed(of_totals, key, [SEGMENT]))
 
 
-def _cut(rows: DataFrame, position: str) -> DataFrame:
+def _cut(rows: DataFrame, position: str, size: float) -> DataFrame:
     """Number evenly filled ranges of the position. Null positions form the last segment."""
-    stored, count = materialize_measuring(rows.drop(SEGMENT), F.count("*"))
-    segments = min(_SEGMENTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SEGMENTS)
+    spark = rows.sparkSession
+    with sized_for(spark, size):
+        stored, count = materialize_measuring(rows.drop(SEGMENT), F.count("*"))
+    width = max(shuffle_partitions(spark), width_for(spark, size))
+    segments = min(_SEGMENTS_PER_PARTITION * width, _MAX_SEGMENTS)
     fraction = min(1.0, segments * _SAMPLED_ROWS_PER_SEGMENT / max(count, 1))
     cuts = stored.sample(fraction, _SAMPLE_SEED).approxQuantile(
         position, [step / segments for step in range(1, segments)], 0.25 / segments

@@ -20,6 +20,7 @@ from ringback.operators.calls import (
     without_self_calls,
 )
 from ringback.operators.changes import marked_new
+from ringback.operators.sizing import sized_for
 from ringback.operators.skew import keep_keys
 from ringback.plans.ingest.captures import ingest_packets
 from ringback.plans.ingest.extracts import load_pending
@@ -141,7 +142,9 @@ def refresh_flags_after_load(
     if not unmerged:
         return repeats.read_batch()
     label = f"{version}-{len(loads)}"
-    repeats.append(added_repeats(old, store.rows_of(*unmerged), interval_seconds), label)
+    new = store.rows_of(*unmerged)
+    with sized_for(spark, old.count() + new.count()):
+        repeats.append(added_repeats(old, new, interval_seconds), label)
     return repeats.read_batch(label)
 
 

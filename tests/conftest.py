@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.stage.maxConsecutiveAttempts": "1000",
+            # Some tests read the metrics of their stages, and Spark forgets skipped ones first.
+            "spark.ui.retainedStages": "100000",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         }
