@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ringback.operators.sizing import TASK_ROWS_SETTING, sized_for
 from ringback.operators.skew import MIN_BUSY_ROWS_SETTING, find_busy_keys
+from ringback.plans.pairs import sql as pairs_sql
+from ringback.plans.pairs.runs import callback_delays
 from ringback.plans.reports import nightly
 from ringback.plans.reports import sql as reports_sql
 from ringback.session import shuffle_partitions
@@ -88,3 +90,7 @@ def test_settings_are_restored_after_a_failure(spark):
 def test_refreshing_flags(spark, tables):
     sql = reports_sql.REPEATS_ADDED_BY_LOAD
     assert_right_with_small_tasks(spark, tables, nightly.refresh_flags_after_load, sql)
+
+
+def test_callback_delays(spark, tables):
+    assert_right_with_small_tasks(spark, tables, callback_delays, pairs_sql.CALLBACK_DELAYS)
