@@ -66,12 +66,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scoped_scratch.reset(token)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute rows once into a scratch table, and read them from there, in ``reader`` if given."""
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, rows_per_file: int | None = None
+) -> DataFrame:
+    """Compute rows once into a scratch table, and read them from there, in ``reader`` if given.
+
+    With ``rows_per_file``, the table can be read by more tasks than have written it.
+    """
     spark = reader or rows.sparkSession
     scratch = _scoped_scratch.get() or _application_scratch(spark, shared_root(spark))
     path = f"{scratch}/{uuid4().hex}"
-    rows.write.parquet(path, compression="zstd")
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    writer.parquet(path, compression="zstd")
     stored = spark.read.schema(rows.schema).parquet(path)
     _scratch_paths[stored] = path
     return stored

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringback.operators.sizing import rows_per_task, sized_for
 from ringback.session import shuffle_partitions
 from ringback.sources.filesystem import create_marker, matching_names
 from ringback.sources.workspace import materialize, scratch_scope
@@ -24,13 +25,17 @@ def run_stream(
     The sink also gets a label, which is the same when a micro-batch is replayed after a failure.
     Batch tables ignore a label that they have seen, so a sink that writes under it is exactly-once.
     A new checkpoint would start the labels over, so a folder refuses all but its first one.
+    The sink's work is divided by the size of the batch, so a backlog makes more tasks, not larger.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _bind_to_checkpoint(rows.sparkSession, folder, name)
+        spark = rows.sparkSession
+        _bind_to_checkpoint(spark, folder, name)
         # Stored first: a sink may read the rows often or not at all, and state must update once.
         with scratch_scope(batch.sparkSession):
-            sink(materialize(batch, reader=rows.sparkSession), f"{name}-{batch_id}")
+            stored = materialize(batch, reader=spark, rows_per_file=rows_per_task(spark))
+            with sized_for(spark, stored.count()):
+                sink(stored, f"{name}-{batch_id}")
 
     writer = (
         rows.writeStream.outputMode("update")

@@ -10,6 +10,8 @@ from ringback.plans.pairs.runs import callback_delays
 from ringback.plans.reports import nightly
 from ringback.plans.reports import sql as reports_sql
 from ringback.session import shuffle_partitions
+from ringback.streaming import sql as streaming_sql
+from ringback.streaming.pairs import stream_repeat_flags
 from tests.comparing import assert_matches_sql
 from tests.tables import add_rows, attempt, call, extract, line, number, write_tables
 
@@ -94,3 +96,8 @@ def test_refreshing_flags(spark, tables):
 
 def test_callback_delays(spark, tables):
     assert_right_with_small_tasks(spark, tables, callback_delays, pairs_sql.CALLBACK_DELAYS)
+
+
+def test_streaming_repeat_flags(spark, tables):
+    sql = streaming_sql.REPEATS_WITH_PREDECESSOR
+    assert_right_with_small_tasks(spark, tables, stream_repeat_flags, sql)
