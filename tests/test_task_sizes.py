@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringback.operators.sizing import TASK_ROWS_SETTING, sized_for
 from ringback.operators.skew import MIN_BUSY_ROWS_SETTING, find_busy_keys
+from ringback.plans.models.predictions import predict_repeat_call
 from ringback.plans.pairs import sql as pairs_sql
 from ringback.plans.pairs.runs import callback_delays
 from ringback.plans.reports import nightly
@@ -101,3 +102,7 @@ def test_callback_delays(spark, tables):
 def test_streaming_repeat_flags(spark, tables):
     sql = streaming_sql.REPEATS_WITH_PREDECESSOR
     assert_right_with_small_tasks(spark, tables, stream_repeat_flags, sql)
+
+
+def test_predicting_repeat_calls(spark, tables):
+    assert_small_tasks(spark, lambda: predict_repeat_call(spark, tables).collect())
