@@ -12,6 +12,7 @@ from ringback.plans.reports import nightly
 from ringback.plans.reports import sql as reports_sql
 from ringback.session import shuffle_partitions
 from ringback.streaming import sql as streaming_sql
+from ringback.streaming.live_run import stream_packets_to_repeats
 from ringback.streaming.pairs import stream_repeat_flags
 from tests.comparing import assert_matches_sql
 from tests.tables import add_rows, attempt, call, extract, line, number, write_tables
@@ -106,3 +107,8 @@ def test_streaming_repeat_flags(spark, tables):
 
 def test_predicting_repeat_calls(spark, tables):
     assert_small_tasks(spark, lambda: predict_repeat_call(spark, tables).collect())
+
+
+def test_streaming_packets_to_repeats(spark, tables):
+    sql = streaming_sql.REPEATS_AFTER_PACKET_LOAD
+    assert_right_with_small_tasks(spark, tables, stream_packets_to_repeats, sql)
