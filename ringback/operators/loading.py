@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ringback.operators.parsing import COUNTERS, counter_columns, parse_lines
+from ringback.operators.sizing import sized_for
 from ringback.operators.skew import keep_keys, key_bytes
 from ringback.schemas import RECORD
 from ringback.sources.batch_table import BatchTable, new_label
@@ -81,7 +82,8 @@ def store_new_rows(
     skip = recorded if marked is None else recorded.union(marked).distinct()
     load = examine_files(store, lines, files, skip)
     if load.totals["accepted"]:
-        store.store_rows(load.records, load.label)
+        with sized_for(store.spark, load.totals["lines"]):
+            store.store_rows(load.records, load.label)
     return load
 
 

@@ -112,3 +112,8 @@ def test_predicting_repeat_calls(spark, tables):
 def test_streaming_packets_to_repeats(spark, tables):
     sql = streaming_sql.REPEATS_AFTER_PACKET_LOAD
     assert_right_with_small_tasks(spark, tables, stream_packets_to_repeats, sql)
+
+
+def test_the_daily_report(spark, tables):
+    sql = reports_sql.DAILY_REPEATS_AFTER_LOAD
+    assert_right_with_small_tasks(spark, tables, nightly.load_and_report_daily, sql)
