@@ -10,6 +10,7 @@ from ringback.plans.pairs import sql as pairs_sql
 from ringback.plans.pairs.runs import callback_delays
 from ringback.plans.reports import nightly
 from ringback.plans.reports import sql as reports_sql
+from ringback.plans.reports.requests import run_report_requests
 from ringback.session import shuffle_partitions
 from ringback.streaming import sql as streaming_sql
 from ringback.streaming.live_run import stream_packets_to_repeats
@@ -117,3 +118,7 @@ def test_streaming_packets_to_repeats(spark, tables):
 def test_the_daily_report(spark, tables):
     sql = reports_sql.DAILY_REPEATS_AFTER_LOAD
     assert_right_with_small_tasks(spark, tables, nightly.load_and_report_daily, sql)
+
+
+def test_report_requests(spark, tables):
+    assert_right_with_small_tasks(spark, tables, run_report_requests, reports_sql.REQUEST_ANSWERS)
