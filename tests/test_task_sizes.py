@@ -7,6 +7,7 @@ from ringback.operators.sizing import TASK_ROWS_SETTING, sized_for
 from ringback.operators.skew import MIN_BUSY_ROWS_SETTING, find_busy_keys
 from ringback.plans.models.predictions import predict_repeat_call
 from ringback.plans.pairs import sql as pairs_sql
+from ringback.plans.pairs.profiles import reciprocal_pair_summary
 from ringback.plans.pairs.runs import callback_delays
 from ringback.plans.reports import nightly
 from ringback.plans.reports import sql as reports_sql
@@ -122,3 +123,7 @@ def test_the_daily_report(spark, tables):
 
 def test_report_requests(spark, tables):
     assert_right_with_small_tasks(spark, tables, run_report_requests, reports_sql.REQUEST_ANSWERS)
+
+
+def test_pair_summaries(spark, tables):
+    assert_right_with_small_tasks(spark, tables, reciprocal_pair_summary, pairs_sql.PAIR_SUMMARIES)
