@@ -16,6 +16,7 @@ from ringback.session import shuffle_partitions
 from ringback.streaming import sql as streaming_sql
 from ringback.streaming.live_run import stream_packets_to_repeats
 from ringback.streaming.pairs import stream_repeat_flags
+from ringback.streaming.traffic import stream_hourly_calls
 from tests.comparing import assert_matches_sql
 from tests.tables import add_rows, attempt, call, extract, line, number, write_tables
 
@@ -127,3 +128,7 @@ def test_report_requests(spark, tables):
 
 def test_pair_summaries(spark, tables):
     assert_right_with_small_tasks(spark, tables, reciprocal_pair_summary, pairs_sql.PAIR_SUMMARIES)
+
+
+def test_streaming_hourly_calls(spark, tables):
+    assert_right_with_small_tasks(spark, tables, stream_hourly_calls, streaming_sql.HOURLY_CALLS)
