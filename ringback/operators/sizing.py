@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringback.session import overridden, shuffle_partitions
 
@@ -43,6 +44,16 @@ def partitioned(rows: DataFrame, key: Sequence[str], size: float) -> DataFrame:
     return rows.repartition(width, *key) if width > 1 else rows.repartition(*key)
 
 
+def dealt_out(rows: DataFrame, size: float) -> DataFrame:
+    """Share about ``size`` rows evenly among tasks, even if they all lie in one input split."""
+    width = width_for(rows.sparkSession, size)
+    if width == 1:
+        return rows
+    # The input partition keeps a mass of identical rows from gathering in one task.
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartition(width, *tagged.columns).drop("_origin")
+
+
 def sized_for(spark: SparkSession, size: float) -> AbstractContextManager[None]:
     """Fit the scans, groupings and joins that run inside a ``with`` block to ``size`` rows.
 

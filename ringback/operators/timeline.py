@@ -20,7 +20,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ringback.operators.sizing import partitioned, sized_for, width_for
+from ringback.operators.sizing import dealt_out, partitioned, sized_for, width_for
 from ringback.operators.skew import BusyKeys, find_busy_keys
 from ringback.session import shuffle_partitions
 from ringback.sources.workspace import materialize, materialize_measuring
@@ -119,12 +119,14 @@ class Timeline:
 
         Rows with one key and position cannot be divided. Where they may be many, pass a
         ``collapse`` step that merges them. It shares the one shuffle of the ordinary keys, and
-        runs as a pre-aggregation for the busy ones.
+        runs as a pre-aggregation for the busy ones, once their rows are dealt out.
         """
         if busy is None:
             busy = find_busy_keys(rows, key)
         ordinary, crowded = _divide(rows, key, busy)
-        segmented = None if crowded is None else _cut(collapse(crowded), order[0], busy.busy_rows)
+        if crowded is not None and collapse is not _unchanged:
+            crowded = collapse(dealt_out(crowded, busy.busy_rows))
+        segmented = None if crowded is None else _cut(crowded, order[0], busy.busy_rows)
         return cls(tuple(key), order, collapse(ordinary), segmented, busy)
 
     @classmethod

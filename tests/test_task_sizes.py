@@ -50,6 +50,13 @@ def tables(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def one_pair(make_tables):
+    """One file that holds nothing but a busy pair's calls, half a second apart."""
+    calls = [call(FIRST_SECOND + n / 2, 1 + n % 2, 2 - n % 2) for n in range(CALLS)]
+    return make_tables(call_events=calls + calls[:TASK_ROWS])
+
+
 @pytest.fixture(autouse=True)
 def narrow_session(configure):
     """Two partitions, and thresholds that are scaled down with the tables."""
@@ -60,22 +67,34 @@ def narrow_session(configure):
     configure(MIN_BUSY_ROWS_SETTING, 2 * TASK_ROWS)
 
 
-def assert_small_tasks(spark, action):
-    """No task that sorts or hashes may take in or put out far more rows than it should."""
+def tasks_using_memory(spark, action):
+    """The metrics of the tasks that sort or hash while an action runs."""
     context = spark._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    sizes = []
     for stage in range(first_stage, context.dagScheduler().nextStageId()):
         tasks = context.statusStore().taskList(stage, 0, 1000)
         for metrics in (tasks.apply(n).taskMetrics().get() for n in range(tasks.size())):
             if metrics.peakExecutionMemory():
-                sizes.append(metrics.shuffleReadMetrics().recordsRead())
-                sizes.append(metrics.outputMetrics().recordsWritten())
+                yield metrics
+
+
+def assert_small_tasks(spark, action):
+    """No task that sorts or hashes may take in or put out far more rows than it should."""
+    sizes = []
+    for metrics in tasks_using_memory(spark, action):
+        sizes.append(metrics.shuffleReadMetrics().recordsRead())
+        sizes.append(metrics.outputMetrics().recordsWritten())
     assert 0 < max(sizes) <= 3 * TASK_ROWS
 
 
+def assert_small_pre_aggregations(spark, action):
+    """No task may hold far more groups than it should before it shuffles them."""
+    tasks = tasks_using_memory(spark, action)
+    assert 0 < max(task.shuffleWriteMetrics().recordsWritten() for task in tasks) <= 3 * TASK_ROWS
+
+
 def assert_right_with_small_tasks(spark, tables, job, sql):
     assert_small_tasks(spark, lambda: assert_matches_sql(job(spark, tables), tables, sql))
 
@@ -132,3 +151,10 @@ def test_pair_summaries(spark, tables):
 
 def test_streaming_hourly_calls(spark, tables):
     assert_right_with_small_tasks(spark, tables, stream_hourly_calls, streaming_sql.HOURLY_CALLS)
+
+
+def test_callback_delays_of_a_pair_that_fills_a_file(spark, one_pair):
+    def check():
+        assert_matches_sql(callback_delays(spark, one_pair), one_pair, pairs_sql.CALLBACK_DELAYS)
+
+    assert_small_pre_aggregations(spark, check)
