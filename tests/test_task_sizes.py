@@ -158,3 +158,13 @@ def test_callback_delays_of_a_pair_that_fills_a_file(spark, one_pair):
         assert_matches_sql(callback_delays(spark, one_pair), one_pair, pairs_sql.CALLBACK_DELAYS)
 
     assert_small_pre_aggregations(spark, check)
+
+
+def test_predicting_for_a_pair_that_fills_a_file(spark, one_pair):
+    def check():
+        moments = predict_repeat_call(spark, one_pair).orderBy("ce_ts").collect()
+        assert [row.followed for row in moments] == [True, False]
+
+    week_later = FIRST_SECOND + 7 * 86_400
+    add_rows(one_pair, "call_events", [call(week_later, 1, 2), call(week_later + 5, 2, 1)])
+    assert_small_pre_aggregations(spark, check)
