@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ringback.operators.sizing import partitioned
 from ringback.operators.skew import keep_keys
 from ringback.sources.filesystem import create_marker, matching_names
 from ringback.sources.literals import literal_table
@@ -221,6 +222,9 @@ class KeyedTable(BatchTable):
         if narrow and live:
             rows = narrow(rows)
         if len(live) > 1:
+            if narrow is None:
+                # A key has one version per live batch at most, so none can overfill a task.
+                rows = partitioned(rows, self._key, rows.count())
             values = [name for name in self._columns if name not in self._key]
             newest = F.max_by(F.struct(*values, DELETED), "batch").alias("newest")
             rows = rows.groupBy(self._key).agg(newest).select(*self._key, "newest.*")

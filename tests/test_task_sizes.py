@@ -168,3 +168,12 @@ def test_predicting_for_a_pair_that_fills_a_file(spark, one_pair):
     week_later = FIRST_SECOND + 7 * 86_400
     add_rows(one_pair, "call_events", [call(week_later, 1, 2), call(week_later + 5, 2, 1)])
     assert_small_pre_aggregations(spark, check)
+
+
+def test_resuming_packets_to_repeats(spark, one_pair, tmp_path):
+    def job(spark, tables):
+        return stream_packets_to_repeats(spark, tables, store_dir=str(tmp_path))
+
+    job(spark, one_pair)
+    add_rows(one_pair, "packets", [attempt("/late", 1, FIRST_SECOND - 1790)])
+    assert_right_with_small_tasks(spark, one_pair, job, streaming_sql.REPEATS_AFTER_PACKET_LOAD)
