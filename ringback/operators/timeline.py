@@ -134,7 +134,9 @@ class Timeline:
         """Arrange rows whose key is not null, keeping one of each set of identical rows."""
         busy = find_busy_keys(rows, key)
         ordinary, crowded = _divide(rows, key, busy)
-        segmented = None if crowded is None else _cut(crowded.distinct(), order[0], busy.busy_rows)
+        if crowded is not None:
+            crowded = dealt_out(crowded, busy.busy_rows).distinct()
+        segmented = None if crowded is None else _cut(crowded, order[0], busy.busy_rows)
         # Copies are neighbours in the sort that the measures need anyway; no hash table is built.
         others = [name for name in rows.columns if name not in (*key, *order)]
         in_order = Window.partitionBy(*key, *others).orderBy(*map(F.asc_nulls_last, order))

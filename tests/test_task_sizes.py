@@ -177,3 +177,11 @@ def test_resuming_packets_to_repeats(spark, one_pair, tmp_path):
     job(spark, one_pair)
     add_rows(one_pair, "packets", [attempt("/late", 1, FIRST_SECOND - 1790)])
     assert_right_with_small_tasks(spark, one_pair, job, streaming_sql.REPEATS_AFTER_PACKET_LOAD)
+
+
+def test_the_summary_of_a_pair_that_fills_a_file(spark, one_pair):
+    def check():
+        summary = reciprocal_pair_summary(spark, one_pair)
+        assert_matches_sql(summary, one_pair, pairs_sql.PAIR_SUMMARIES)
+
+    assert_small_pre_aggregations(spark, check)
