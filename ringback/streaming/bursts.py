@@ -41,10 +41,11 @@ def stream_redial_bursts(
 
     def merge(batch: DataFrame, label: str) -> None:
         vicinity = Vicinity(batch, interval_seconds * SECOND_US, NUMBERS)
-        new_tries = merge_marked_copies(marked_new(batch, log.within(vicinity))).where("is_new")
-        in_range = vicinity.overlaps(F.col("start_us"), F.col("end_us"))
-        nearby = table.read_keys(batch.select(*NUMBERS).distinct(), in_range)
-        table.upsert(burst_changes(nearby, new_tries, interval_seconds), label)
+        with log.with_neighbours(batch, vicinity) as tries:
+            new_tries = merge_marked_copies(tries).where("is_new")
+            in_range = vicinity.overlaps(F.col("start_us"), F.col("end_us"))
+            nearby = table.read_keys(batch.select(*NUMBERS).distinct(), in_range)
+            table.upsert(burst_changes(nearby, new_tries, interval_seconds), label)
         log.append(batch, label)
 
     calls = directed_calls(without_self_calls(stream_table(spark, tables_dir, "call_events")))

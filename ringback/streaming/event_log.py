@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.functions.times import DAY_US, whole_units
+from ringback.operators.changes import marked_new
+from ringback.operators.sizing import rows_per_task, sized_for
 from ringback.operators.skew import keep_keys
 from ringback.sources.batch_table import BatchTable
+from ringback.sources.workspace import materialize
 
 # A filter gets at most this many time ranges; the closest ones are joined to keep to it.
 MAX_RANGES = 32
@@ -81,6 +85,21 @@ class EventLog:
             rows = vicinity.among(rows.where(vicinity.contains(F.col("epoch_day"), DAY_US)))
         return rows.drop("epoch_day")
 
+    @contextmanager
+    def with_neighbours(self, batch: DataFrame, vicinity: Vicinity) -> Iterator[DataFrame]:
+        """Give a ``with`` block the batch and the logged rows in its vicinity, ``marked_new``.
+
+        A few late rows can have any number of neighbours, so the block is sized for both together.
+        """
+        known = self.within(vicinity)
+        if not self.table.last_label():
+            yield marked_new(batch, known)
+            return
+        spark = self.table.spark
+        rows = marked_new(batch, materialize(known, rows_per_file=rows_per_task(spark)))
+        with sized_for(spark, rows.count()):
+            yield rows
+
     def append(self, batch: DataFrame, label: str) -> None:
         """Log a micro-batch, once."""
         day = whole_units(F.col("time_us"), DAY_US)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ringback.functions.numbers import PLACEHOLDER
 from ringback.functions.times import HOUR_US, SECOND_US, floor_to, whole_units
 from ringback.operators.calls import directed_calls
-from ringback.operators.changes import marked_new, merge_marked_copies
+from ringback.operators.changes import merge_marked_copies
 from ringback.operators.skew import keep_keys
 from ringback.schemas import CODE_FIELDS, NUMBER_FIELDS, NUMBERS
 from ringback.sources.batch_table import KeyedTable
@@ -54,20 +54,20 @@ def stream_hourly_calls(
 
     def add_gains(batch: DataFrame, label: str) -> None:
         is_new = F.col("is_new")
-        known = log.within(Vicinity(batch, HOUR_US, ["calling_number"]))
-        gains = (
-            merge_marked_copies(marked_new(batch, known))
-            .groupBy(hour_start, calling)
-            .agg(
-                F.bool_and(is_new).cast("bigint").alias("callers"),
-                *(F.count_if(is_new & counts).alias(name) for name, counts in counted.items()),
+        with log.with_neighbours(batch, Vicinity(batch, HOUR_US, ["calling_number"])) as calls:
+            gains = (
+                merge_marked_copies(calls)
+                .groupBy(hour_start, calling)
+                .agg(
+                    F.bool_and(is_new).cast("bigint").alias("callers"),
+                    *(F.count_if(is_new & counts).alias(name) for name, counts in counted.items()),
+                )
+                .where(F.col("calls") > 0)
+                .drop("calling_number")
             )
-            .where(F.col("calls") > 0)
-            .drop("calling_number")
-        )
-        stored = table.read(lambda rows: keep_keys(rows, batch.select(hour_start).distinct()))
-        totals = (F.sum(name).alias(name) for name in ("callers", *counted))
-        table.upsert(gains.unionByName(stored).groupBy("hour_start").agg(*totals), label)
+            stored = table.read(lambda rows: keep_keys(rows, batch.select(hour_start).distinct()))
+            totals = (F.sum(name).alias(name) for name in ("callers", *counted))
+            table.upsert(gains.unionByName(stored).groupBy("hour_start").agg(*totals), label)
         log.append(batch, label)
 
     calls = directed_calls(stream_table(spark, tables_dir, "call_events"))
@@ -100,20 +100,20 @@ def stream_caller_rate_alerts(
     )
 
     def restate(batch: DataFrame, label: str) -> None:
-        calls = marked_new(batch, log.within(Vicinity(batch, window_us, ["calling_number"])))
-        windows = (
-            merge_marked_copies(_near_rush(calls, window_us, min_calls))
-            .withColumn("window", window)
-            .groupBy(*NUMBERS, F.col("window.start").alias("window_start"))
-            .agg(F.bool_or("is_new").alias("is_new"), F.count("*").alias("calls"))
-            .groupBy(key)
-            .agg(
-                F.bool_or("is_new").alias("is_new"),
-                F.sum("calls").alias("calls"),
-                F.count("*").alias("callees"),
+        with log.with_neighbours(batch, Vicinity(batch, window_us, ["calling_number"])) as calls:
+            windows = (
+                merge_marked_copies(_near_rush(calls, window_us, min_calls))
+                .withColumn("window", window)
+                .groupBy(*NUMBERS, F.col("window.start").alias("window_start"))
+                .agg(F.bool_or("is_new").alias("is_new"), F.count("*").alias("calls"))
+                .groupBy(key)
+                .agg(
+                    F.bool_or("is_new").alias("is_new"),
+                    F.sum("calls").alias("calls"),
+                    F.count("*").alias("callees"),
+                )
             )
-        )
-        table.upsert(windows.where(F.col("is_new") & (F.col("calls") >= min_calls)), label)
+            table.upsert(windows.where(F.col("is_new") & (F.col("calls") >= min_calls)), label)
         log.append(batch, label)
 
     feed = directed_calls(stream_table(spark, tables_dir, "call_events"))

@@ -185,3 +185,17 @@ def test_the_summary_of_a_pair_that_fills_a_file(spark, one_pair):
         assert_matches_sql(summary, one_pair, pairs_sql.PAIR_SUMMARIES)
 
     assert_small_pre_aggregations(spark, check)
+
+
+def test_a_late_call_into_a_crowded_hour(spark, one_pair, tmp_path):
+    def check():
+        hours = stream_hourly_calls(spark, one_pair, output_dir=str(tmp_path))
+        assert_matches_sql(hours, one_pair, streaming_sql.HOURLY_CALLS)
+
+    check()
+    add_rows(one_pair, "call_events", [call(FIRST_SECOND + 0.1, 1, 2), call(FIRST_SECOND, 2, 1)])
+    grouped = [
+        max(task.shuffleReadMetrics().recordsRead(), task.shuffleWriteMetrics().recordsWritten())
+        for task in tasks_using_memory(spark, check)
+    ]
+    assert 0 < max(grouped) <= 3 * TASK_ROWS
