@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringback.operators.sizing import sized_for
 from ringback.sources.literals import literal_table
 
 log = logging.getLogger(__name__)
@@ -29,9 +30,14 @@ _CLUSTERING_STARTS = 4
 
 
 def fit_probability(examples: DataFrame, features: Features, label: Column) -> Column:
-    """Fit a logistic regression, and return its probability as an expression over the features."""
+    """Fit a logistic regression, and return its probability as an expression over the features.
+
+    The solver caches all examples of a task as one block. They are therefore read in tasks of
+    bounded size, for which they should be stored in files of about ``rows_per_task`` rows at most.
+    """
+    spark = examples.sparkSession
     # One example of each outcome keeps the fit finite when there is no history, or a one-sided one.
-    prior = literal_table(examples.sparkSession, [(0,), (1,)], "label double").withColumn(
+    prior = literal_table(spark, [(0,), (1,)], "label double").withColumn(
         "values", F.array_repeat(F.lit(0.0), len(features))
     )
     training = (
@@ -39,7 +45,8 @@ def fit_probability(examples: DataFrame, features: Features, label: Column) -> C
         .unionByName(prior)
         .select("label", array_to_vector(F.col("values")).alias("features"))
     )
-    model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
+    with sized_for(spark, examples.count()):
+        model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
     _warn_if_cut_short("The logistic regression", model.summary.totalIterations, model.getMaxIter())
 
     margin = F.lit(round(model.intercept, _WEIGHT_DECIMALS))

@@ -22,6 +22,7 @@ from ringback.operators.calls import (
     without_self_calls,
 )
 from ringback.operators.learning import Features, fit_probability
+from ringback.operators.sizing import rows_per_task
 from ringback.operators.skew import find_busy_keys
 from ringback.operators.timeline import Timeline, earlier, next_position, so_far
 from ringback.schemas import NUMBERS, PAIR
@@ -48,7 +49,7 @@ def predict_repeat_call(
     cut_off_us = midnight_micros(cut_off_day)
     followed = is_under(F.col("next_us") - time_us, interval_seconds).eqNullSafe(True)
     history = _history_features(interval_seconds)
-    moments = materialize(
+    moments = (
         moment_timeline(_subscriber_calls(spark, tables_dir))
         .annotate(
             last_from_low=earlier(F.max, F.when(F.col("low_called"), time_us)),
@@ -60,8 +61,8 @@ def predict_repeat_call(
             close_moments=so_far(F.sum, follows_within(interval_seconds).cast("int")),
         )
         .annotate(next_us=next_position(time_us))
-        .rows()
-        .select(*PAIR, time_us, followed.alias("followed"), *_named(history))
+        .with_columns(followed=followed)
+        .stored(lambda rows: rows.select(*PAIR, time_us, "followed", *_named(history)))
     )
 
     # Whether a later moment than these was followed would depend on calls after the cut-off.
@@ -104,7 +105,9 @@ def predict_reciprocation(
         lookup = habits.withColumnsRenamed({"number": number, "habits": role})
         described = find_busy_keys(one_way, ["as_of_us", number]).join(described, lookup)
     features = _one_way_features()
-    examples = materialize(described.select(*one_way.columns, *_named(features)))
+    examples = materialize(
+        described.select(*one_way.columns, *_named(features)), rows_per_file=rows_per_task(spark)
+    )
 
     is_current = F.col("as_of_us") == cut_off_us
     probability = fit_probability(
@@ -161,7 +164,7 @@ def _pairs_as_of(calls: DataFrame, *times_us: int) -> DataFrame:
     time_us, from_high, as_of = F.col("time_us"), F.col("from_high"), F.col("as_of_us")
     before = time_us < as_of
     week_after = ~before & (time_us < as_of + WEEK_US)
-    pairs = Timeline.of_distinct(calls, PAIR, *CALL_ORDER).rows(
+    return Timeline.of_distinct(calls, PAIR, *CALL_ORDER).stored(
         lambda rows: rows.withColumn("as_of_us", F.explode(F.lit(list(times_us))))
         .groupBy(*PAIR, as_of)
         .agg(
@@ -172,8 +175,8 @@ def _pairs_as_of(calls: DataFrame, *times_us: int) -> DataFrame:
             F.bool_or(week_after & ~from_high).alias("low_calls_next"),
             F.bool_or(week_after & from_high).alias("high_calls_next"),
         )
+        .dropna(subset="last_us")
     )
-    return materialize(pairs.dropna(subset="last_us"))
 
 
 def _habits(pairs: DataFrame) -> DataFrame:

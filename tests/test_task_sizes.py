@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringback.operators.sizing import TASK_ROWS_SETTING, sized_for
 from ringback.operators.skew import MIN_BUSY_ROWS_SETTING, find_busy_keys
-from ringback.plans.models.predictions import predict_repeat_call
+from ringback.plans.models.predictions import predict_reciprocation, predict_repeat_call
 from ringback.plans.pairs import sql as pairs_sql
 from ringback.plans.pairs.profiles import reciprocal_pair_summary
 from ringback.plans.pairs.runs import callback_delays
@@ -57,6 +57,17 @@ def one_pair(make_tables):
     return make_tables(call_events=calls + calls[:TASK_ROWS])
 
 
+@pytest.fixture
+def many_files(make_tables):
+    """Files of one task's rows each, with one early call of every pair."""
+    folder = make_tables()
+    for start in range(0, CALLS, TASK_ROWS):
+        serials = range(start, start + TASK_ROWS)
+        calls = [call(FIRST_SECOND - 7 * 86_400 + n, 2 * n, 2 * n + 1) for n in serials]
+        add_rows(folder, "call_events", calls)
+    return folder
+
+
 @pytest.fixture(autouse=True)
 def narrow_session(configure):
     """Two partitions, and thresholds that are scaled down with the tables."""
@@ -67,8 +78,8 @@ def narrow_session(configure):
     configure(MIN_BUSY_ROWS_SETTING, 2 * TASK_ROWS)
 
 
-def tasks_using_memory(spark, action):
-    """The metrics of the tasks that sort or hash while an action runs."""
+def tasks_of(spark, action):
+    """The stage name and metrics of each task while an action runs."""
     context = spark._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     action()
@@ -76,8 +87,12 @@ def tasks_using_memory(spark, action):
     for stage in range(first_stage, context.dagScheduler().nextStageId()):
         tasks = context.statusStore().taskList(stage, 0, 1000)
         for metrics in (tasks.apply(n).taskMetrics().get() for n in range(tasks.size())):
-            if metrics.peakExecutionMemory():
-                yield metrics
+            yield context.statusStore().lastStageAttempt(stage).name(), metrics
+
+
+def tasks_using_memory(spark, action):
+    """The metrics of the tasks that sort or hash while an action runs."""
+    return (metrics for _, metrics in tasks_of(spark, action) if metrics.peakExecutionMemory())
 
 
 def assert_small_tasks(spark, action):
@@ -170,6 +185,21 @@ def test_predicting_for_a_pair_that_fills_a_file(spark, one_pair):
     assert_small_pre_aggregations(spark, check)
 
 
+def test_predicting_shuffles_few_calls_from_each_task(spark, many_files):
+    tasks = tasks_of(spark, lambda: predict_repeat_call(spark, many_files))
+    shuffled = [task.shuffleWriteMetrics().recordsWritten() for _, task in tasks]
+    assert sum(shuffled) >= CALLS
+    assert max(shuffled) <= 3 * TASK_ROWS
+
+
+@pytest.mark.parametrize("job", [predict_repeat_call, predict_reciprocation])
+def test_a_fit_shares_all_examples_among_small_tasks(spark, many_files, job):
+    tasks = tasks_of(spark, lambda: job(spark, many_files))
+    read = [task.inputMetrics().recordsRead() for stage, task in tasks if "treeAggregate" in stage]
+    assert sum(read) >= CALLS
+    assert max(read) <= 3 * TASK_ROWS
+
+
 def test_resuming_packets_to_repeats(spark, one_pair, tmp_path):
     def job(spark, tables):
         return stream_packets_to_repeats(spark, tables, store_dir=str(tmp_path))
