Share one sample between the steps of refresh_flags_after_load

Symptom: refresh_flags_after_load scanned the call table eight times to build its repeats and merge one load.
Evidence: On 3.4 million calls it read 37,277,106 rows in 30 scans and 49 stages. Each step sampled for busy pairs and fetched their calls by itself, the merge ran its join three times, and two counts served only to size it.
Fix: Sample the old and new calls once, before the join, and divide and size both steps by that sample. The merge takes the busy pairs' old calls from the copy that the first step has stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1328 -> 924 s, shuffle 2.98 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.15 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 252 -> 201 MB; at 6 GB of input CPU 4304 -> 3806 s, shuffle 17.35 -> 14.07 GB, spill 0.00 -> 0.00 GB, read 28.09 -> 19.27 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1082 -> 980 s, shuffle 2.99 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.04 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 252 -> 137 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ringback.functions.numbers import PLACEHOLDER
 from ringback.functions.times import epoch_micros, is_under, is_valid_epoch
 from ringback.operators.changes import merge_marked_copies
+from ringback.operators.skew import BusyKeys
 from ringback.operators.timeline import Measure, Timeline, earlier, overall, so_far
 from ringback.schemas import CODE_FIELDS, CODES, NUMBERS, PAIR, PAIR_FIELDS
 
@@ -92,19 +93,27 @@ def stamp_from_high(stamp: Column) -> Column:
     return stamp % 2 == 1
 
 
-def pair_timeline(calls: DataFrame, **more: Measure) -> Timeline:
+def pair_timeline(calls: DataFrame, busy: BusyKeys | None = None, **more: Measure) -> Timeline:
     """Each pair's distinct calls in order, each related to its predecessor.
 
     Copies go first, so that a file which was loaded twice does not look like instant redials. Adds
     ``previous_us``, ``gap_us`` and ``turned`` (the predecessor went the other way), which are null
     for a pair's first call, ``reciprocal`` (the pair's calls ever go both ways), and any ``more``.
+    The calls are sampled for ``busy`` pairs unless those are given.
     """
-    return _with_predecessors(Timeline.of_distinct(calls, PAIR, *CALL_ORDER), **more)
+    return _with_predecessors(Timeline.of_distinct(calls, PAIR, *CALL_ORDER, busy=busy), **more)
 
 
-def changing_pair_timeline(calls: DataFrame, **more: Measure) -> Timeline:
+def changing_pair_timeline(
+    calls: DataFrame,
+    busy: BusyKeys | None = None,
+    busy_source: DataFrame | None = None,
+    **more: Measure,
+) -> Timeline:
     """The ``pair_timeline`` of calls that are ``marked_new`` or not."""
-    timeline = Timeline.of(calls, PAIR, *CALL_ORDER, collapse=merge_marked_copies)
+    timeline = Timeline.of(
+        calls, PAIR, *CALL_ORDER, collapse=merge_marked_copies, busy=busy, busy_source=busy_source
+    )
     return _with_predecessors(timeline, **more)
 
 
@@ -160,9 +169,12 @@ def moment_timeline(calls: DataFrame) -> Timeline:
     )
 
 
-def reciprocal_timeline(call_events: DataFrame, **more: Measure) -> Timeline:
+def reciprocal_timeline(
+    call_events: DataFrame, busy: BusyKeys | None = None, **more: Measure
+) -> Timeline:
     """The ``pair_timeline`` of just the pairs that call each other."""
-    return pair_timeline(paired_calls(without_self_calls(call_events)), **more).where("reciprocal")
+    calls = paired_calls(without_self_calls(call_events))
+    return pair_timeline(calls, busy, **more).where("reciprocal")
 
 
 def follows_within(interval_seconds: int) -> Column:
@@ -181,14 +193,22 @@ def with_run_start(timeline: Timeline, interval_seconds: int) -> Timeline:
     return timeline.annotate(run_start_us=so_far(F.max, opening_time))
 
 
-def repeats_before_and_after(calls: DataFrame, interval_seconds: int) -> DataFrame:
+def repeats_before_and_after(
+    calls: DataFrame,
+    interval_seconds: int,
+    busy: BusyKeys | None = None,
+    busy_source: DataFrame | None = None,
+) -> DataFrame:
     """Flag calls in pair form with and without those that are ``marked_new``, in one pass.
 
     Gives each distinct call with ``is_new``, ``is_repeat``, and ``was_repeat`` among the old alone.
+    ``busy`` and ``busy_source`` are those of ``Timeline.of``.
     """
     old, from_high = ~F.col("is_new"), F.col("from_high")
     timeline = changing_pair_timeline(
         calls,
+        busy,
+        busy_source,
         previous_old_us=earlier(F.max, F.when(old, F.col("time_us"))),
         old_from_high=overall(F.max, old & from_high),
         old_from_low=overall(F.max, old & ~from_high),

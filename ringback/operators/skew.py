@@ -139,30 +139,43 @@ def spread_join(
     key: Sequence[str],
     how: str = "inner",
     max_rows: float = math.inf,
+    busy: BusyKeys | None = None,
 ) -> DataFrame:
-    """Join ``rows`` with a lookup of one row per key, salting only the keys that are busy."""
-    return find_busy_keys(rows, key, max_rows).join(rows, lookup, how)
+    """Join ``rows`` with a lookup of one row per key, salting only the keys that are busy.
+
+    The rows are sampled for those keys unless the caller has them as ``busy``.
+    """
+    if busy is None:
+        busy = find_busy_keys(rows, key, max_rows)
+    return busy.join(rows, lookup, how)
 
 
-def keep_keys(rows: DataFrame, keys: DataFrame, size: int | None = None) -> DataFrame:
+def keep_keys(
+    rows: DataFrame, keys: DataFrame, size: int | None = None, busy: BusyKeys | None = None
+) -> DataFrame:
     """The rows that match one of the distinct ``keys`` in all of its columns.
 
     The keys are broadcast if they are small, so that the rows are not shuffled at all. Otherwise
     this is a ``spread_join``. Their ``size`` is measured here unless the caller has it from
     ``key_bytes``.
     """
-    return sized_join(rows, keys, keys.columns, "semi", size).select(rows.columns)
+    return sized_join(rows, keys, keys.columns, "semi", size, busy).select(rows.columns)
 
 
 def sized_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, size: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str,
+    size: int | None = None,
+    busy: BusyKeys | None = None,
 ) -> DataFrame:
     """A ``spread_join``, unless the measured ``size`` of the lookup allows a broadcast."""
     if size is None:
         lookup, size = materialize_measuring(lookup, F.sum(key_bytes(*lookup.columns)))
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(key), how)
-    return spread_join(rows, lookup, key, how)
+    return spread_join(rows, lookup, key, how, busy=busy)
 
 
 def key_bytes(*key: str) -> Column:

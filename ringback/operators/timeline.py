@@ -97,7 +97,8 @@ class Timeline:
 
     The first order column is the numeric position; the others break ties. ``whole`` holds the
     ordinary keys and ``segmented`` the busy ones, if there are any. The row counts in ``busy``
-    decide how many tasks share each.
+    decide how many tasks share each. ``set_aside`` is the stored copy of the busy keys' rows as
+    they were first arranged, which no later filter or measure changes.
     """
 
     key: tuple[str, ...]
@@ -105,6 +106,7 @@ class Timeline:
     whole: DataFrame
     segmented: DataFrame | None
     busy: BusyKeys
+    set_aside: DataFrame | None = None
 
     @classmethod
     def of(
@@ -114,25 +116,34 @@ class Timeline:
         *order: str,
         collapse: Step = _unchanged,
         busy: BusyKeys | None = None,
+        busy_source: DataFrame | None = None,
     ) -> Timeline:
         """Arrange rows whose key is not null.
 
         Rows with one key and position cannot be divided. Where they may be many, pass a
         ``collapse`` step that merges them. It shares the one shuffle of the ordinary keys, and
         runs as a pre-aggregation for the busy ones, once their rows are dealt out.
+
+        A ``busy_source`` is a part of the rows that has all those of the ``busy`` keys. They are
+        then taken from there, which spares a pass over the rest.
         """
         if busy is None:
             busy = find_busy_keys(rows, key)
         ordinary, crowded = _divide(rows, key, busy)
+        if busy and busy_source is not None:
+            crowded = busy_source.where(busy.may_match())
         if crowded is not None and collapse is not _unchanged:
             crowded = collapse(dealt_out(crowded, busy.busy_rows))
         segmented = None if crowded is None else _cut(crowded, order[0], busy.busy_rows)
-        return cls(tuple(key), order, collapse(ordinary), segmented, busy)
+        return cls(tuple(key), order, collapse(ordinary), segmented, busy, _uncut(segmented))
 
     @classmethod
-    def of_distinct(cls, rows: DataFrame, key: Sequence[str], *order: str) -> Timeline:
+    def of_distinct(
+        cls, rows: DataFrame, key: Sequence[str], *order: str, busy: BusyKeys | None = None
+    ) -> Timeline:
         """Arrange rows whose key is not null, keeping one of each set of identical rows."""
-        busy = find_busy_keys(rows, key)
+        if busy is None:
+            busy = find_busy_keys(rows, key)
         ordinary, crowded = _divide(rows, key, busy)
         if crowded is not None:
             crowded = dealt_out(crowded, busy.busy_rows).distinct()
@@ -142,7 +153,7 @@ class Timeline:
         in_order = Window.partitionBy(*key, *others).orderBy(*map(F.asc_nulls_last, order))
         is_first = F.row_number().over(in_order) == F.rank().over(in_order)
         whole = ordinary.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
-        return cls(tuple(key), order, whole, segmented, busy)
+        return cls(tuple(key), order, whole, segmented, busy, _uncut(segmented))
 
     def annotate(self, within: Sequence[str] = (), **measures: Measure) -> Timeline:
         """Add a column per measure, taken per key or, with ``within``, per part of a key."""
@@ -280,3 +291,7 @@ def _cut(rows: DataFrame, position: str, size: float) -> DataFrame:
     numbered = Bucketizer(splits=splits, inputCol=position, outputCol=SEGMENT).transform(stored)
     number = F.coalesce(F.col(SEGMENT).cast("int"), F.lit(len(splits)))
     return numbered.withColumn(SEGMENT, number)
+
+
+def _uncut(segmented: DataFrame | None) -> DataFrame | None:
+    return None if segmented is None else segmented.drop(SEGMENT)

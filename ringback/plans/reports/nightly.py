@@ -21,7 +21,7 @@ from ringback.operators.calls import (
 )
 from ringback.operators.changes import marked_new
 from ringback.operators.sizing import sized_for
-from ringback.operators.skew import keep_keys
+from ringback.operators.skew import BusyKeys, find_busy_keys, keep_keys, key_bytes
 from ringback.plans.ingest.captures import ingest_packets
 from ringback.plans.ingest.extracts import load_pending
 from ringback.plans.reports.requests import (
@@ -35,6 +35,7 @@ from ringback.sources.batch_table import BatchTable, KeyedTable, new_label
 from ringback.sources.call_store import CallStore
 from ringback.sources.literals import literal_table
 from ringback.sources.tables import read_table
+from ringback.sources.workspace import materialize_measuring
 
 DAILY_REPORT = """
     call_date date, calls bigint, repeats bigint, calls_before bigint, repeats_before bigint
@@ -135,25 +136,49 @@ def refresh_flags_after_load(
     earlier_loads = store.loaded.read_before(unmerged[0]) if unmerged else store.loaded.read()
     archived = store.archived().where(F.col("load_no") <= int(merged))
     old = store.inherited("call_events").union(earlier_loads.union(archived).select(*RECORD))
+    if merged_version == version and not unmerged:
+        return repeats.read_batch()
+    new = store.rows_of(*unmerged)
+
+    # One sample divides and sizes both steps, since each reads only a part of these calls.
+    all_calls = paired_calls(without_self_calls(old.union(new.select(*RECORD))))
+    busy = find_busy_keys(all_calls, PAIR)
+    busy_calls = None
     if merged_version != version:
-        before = reciprocal_timeline(old).where(follows_within(interval_seconds)).rows()
+        timeline = reciprocal_timeline(old, busy)
+        before = timeline.where(follows_within(interval_seconds)).rows()
         initial = before.select(*event_columns(), F.lit(False).alias("is_new"))
         repeats.replace(initial, f"{version}-{merged}")
+        busy_calls = timeline.set_aside
     if not unmerged:
         return repeats.read_batch()
     label = f"{version}-{len(loads)}"
-    new = store.rows_of(*unmerged)
-    with sized_for(spark, old.count() + new.count()):
-        repeats.append(added_repeats(old, new, interval_seconds), label)
+    with sized_for(spark, busy.ordinary_rows + busy.busy_rows):
+        repeats.append(added_repeats(old, new, interval_seconds, busy, busy_calls), label)
     return repeats.read_batch(label)
 
 
-def added_repeats(old: DataFrame, new: DataFrame, interval_seconds: int) -> DataFrame:
-    """The calls that are repeats once the call rows ``new`` join ``old``, and were not before."""
+def added_repeats(
+    old: DataFrame,
+    new: DataFrame,
+    interval_seconds: int,
+    busy: BusyKeys | None = None,
+    busy_calls: DataFrame | None = None,
+) -> DataFrame:
+    """The calls that are repeats once the call rows ``new`` join ``old``, and were not before.
+
+    ``busy`` may give the busy pairs of both together, and ``busy_calls`` the old calls of those
+    pairs in pair form. Each spares a pass over ``old``.
+    """
     old_calls, new_calls = (paired_calls(without_self_calls(rows)) for rows in (old, new))
-    touched = keep_keys(old_calls, new_calls.select(*PAIR).distinct())
+    pairs, size = materialize_measuring(new_calls.select(*PAIR).distinct(), F.sum(key_bytes(*PAIR)))
+    calls = marked_new(new_calls, keep_keys(old_calls, pairs, size, busy))
+    busy_source = None
+    if busy and busy_calls is not None:
+        busy_pairs = pairs.where(busy.may_match())
+        busy_source = marked_new(new_calls, keep_keys(busy_calls, busy_pairs, size, busy))
     return (
-        repeats_before_and_after(marked_new(new_calls, touched), interval_seconds)
+        repeats_before_and_after(calls, interval_seconds, busy, busy_source)
         .where(F.col("is_repeat") & ~F.col("was_repeat"))
         .select(*event_columns(), "is_new")
     )
