Find directions and repeats in one pass in stream_repeat_flags

Symptom: stream_repeat_flags grouped each micro-batch by pair twice, and ran the same join for two of its tables.
Evidence: On 3.4 million calls it read 30,731,063 rows in 18 scans and 31 stages and shuffled 305 MB. Of those, 126 MB went into the separate grouping for directions, the two joins of it with the close calls, and a regrouping of all repeats.
Fix: The window that finds close calls also gives each pair's directions, reading the logged neighbours from one stored copy. Its result is stored by kind, so each table reads only its own rows. Repeats of pairs seen both ways in new calls alone go straight to the table; only the rest meets the stored directions, in one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 875 -> 757 s, shuffle 3.14 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.48 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4097 -> 3123 s, shuffle 18.81 -> 10.43 GB, spill 0.00 -> 0.00 GB, read 18.68 -> 14.90 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 865 -> 778 s, shuffle 2.97 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.30 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -20,6 +20,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 import ringback
+from ringback.session import overridden
 from ringback.sources.filesystem import (
     create_file,
     folder_until_exit,
@@ -28,6 +29,9 @@ from ringback.sources.filesystem import (
     temporary_folder,
 )
 
+# A task writes up to so many parts of a table side by side; only for more does it sort its rows.
+_MAX_OPEN_PARTS = 8
+
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 _application_scratch = cache(folder_until_exit)
 _scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -83,6 +87,19 @@ def materialize(
     return stored
 
 
+def materialize_parts(rows: DataFrame, by: str) -> DataFrame:
+    """Like ``materialize``, with a folder for each of the few values of the column ``by``.
+
+    A filter on that column then reads only the rows that it keeps.
+    """
+    spark = rows.sparkSession
+    scratch = _scoped_scratch.get() or _application_scratch(spark, shared_root(spark))
+    path = f"{scratch}/{uuid4().hex}"
+    with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": _MAX_OPEN_PARTS}):
+        rows.write.parquet(path, partitionBy=by, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def release(stored: DataFrame) -> None:
     """Free the scratch table behind a result of ``materialize``. Any other rows are left alone."""
     if path := _scratch_paths.pop(stored, None):

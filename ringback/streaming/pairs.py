@@ -17,13 +17,12 @@ from ringback.operators.calls import (
     paired_calls,
     without_self_calls,
 )
-from ringback.operators.changes import marked_new
-from ringback.operators.skew import spread_join
-from ringback.operators.timeline import so_far
+from ringback.operators.skew import BusyKeys, spread_join
+from ringback.operators.timeline import overall, so_far
 from ringback.schemas import EVENT, EVENT_FIELDS, PAIR, PAIR_FIELDS
 from ringback.sources.batch_table import DELETED, KeyedTable
 from ringback.sources.tables import stream_table
-from ringback.sources.workspace import job_folder, materialize
+from ringback.sources.workspace import job_folder, materialize_parts
 from ringback.streaming.event_log import EventLog, Vicinity
 from ringback.streaming.runner import run_stream
 
@@ -114,8 +113,10 @@ class RepeatTracker:
 
     def merge(self, batch: DataFrame, label: str) -> None:
         """Take in a batch of calls in pair form."""
-        pairs = self._touched_pairs(batch)
-        close = spread_join(self._newly_close(batch), pairs, PAIR)
+        found, busy = self._examine(batch)
+        kind = F.col("kind")
+        unsettled = self._with_directions(found.where(kind != "repeat"), busy)
+        pairs, close = unsettled.where(kind == "first"), unsettled.where(kind == "close")
         reciprocal, changed = F.bit_count("ways") == 2, F.col("ways") != F.col("ways_before")
         turned = pairs.where(reciprocal & changed).select(*PAIR)
         released = self._waiting.read_keys(turned)
@@ -124,8 +125,9 @@ class RepeatTracker:
         self.repeats.upsert(
             released.unionByName(close.where(reciprocal).select(released.columns))
             .groupBy(*CALL)
-            .agg(F.timestamp_micros(F.max("previous_us")).alias("previous_ts"))
-            .select(*event_columns(), "previous_ts"),
+            .agg(F.max("previous_us").alias("previous_us"))
+            .unionByName(found.where(kind == "repeat").select(released.columns))
+            .select(*event_columns(), F.timestamp_micros("previous_us").alias("previous_ts")),
             label,
         )
         held_back = close.where(~reciprocal).select(*released.columns, F.lit(False).alias(DELETED))
@@ -133,25 +135,39 @@ class RepeatTracker:
         self._directions.upsert(pairs.where(changed), label)
         self._log.append(batch, label)
 
-    def _touched_pairs(self, batch: DataFrame) -> DataFrame:
-        way = F.when(F.col("from_high"), 2).otherwise(1)
-        seen = batch.groupBy(*PAIR).agg(F.bit_or(way).alias("seen"))
-        known = self._directions.read_keys(seen.select(*PAIR))
-        before = F.zeroifnull("ways")
-        return materialize(
-            seen.join(known, list(PAIR), "left").select(
-                *PAIR, before.alias("ways_before"), before.bitwiseOR(F.col("seen")).alias("ways")
-            )
-        )
-
-    def _newly_close(self, batch: DataFrame) -> DataFrame:
-        """The close calls that are new or have a new predecessor."""
-        nearby = self._log.within(Vicinity(batch, self._interval_seconds * SECOND_US, PAIR))
-        last_new = so_far(F.max, F.when(F.col("is_new"), F.col("time_us")))
+    def _examine(self, batch: DataFrame) -> tuple[DataFrame, BusyKeys]:
+        """What one pass over a batch and its logged neighbours finds, and their busy pairs.
+
+        Gives three kinds of call, each with the ways in which its pair was ``seen`` to call. The
+        ``first`` of a pair stands for that pair. A ``repeat`` is close, and its pair is seen both
+        ways and in new calls only, so it cannot be waiting. Any other ``close`` call is new or has
+        a new predecessor, and what becomes of it depends on the stored tables.
+        """
+        vicinity = Vicinity(batch, self._interval_seconds * SECOND_US, PAIR)
+        # Both measures read one value, which keeps the sorted rows narrow. No time is negative.
+        new_us = F.when(F.col("is_new"), F.col("time_us")).otherwise(-1)
+        measures = {"last_new_us": so_far(F.max, new_us), "least_new_us": overall(F.min, new_us)}
+        all_new = F.col("least_new_us") >= 0
         affected = F.col("last_new_us") >= F.col("previous_us")
-        return materialize(
-            changing_pair_timeline(marked_new(batch, nearby), last_new_us=last_new)
-            .where(follows_within(self._interval_seconds) & affected)
-            .rows()
-            .select(*CALL, "previous_us")
+        newly_close = follows_within(self._interval_seconds) & affected
+        kind = (
+            F.when(F.col("previous_us").isNull(), "first")
+            .when(newly_close & F.col("reciprocal") & all_new, "repeat")
+            .when(newly_close, "close")
+        )
+        seen = F.when(F.col("reciprocal"), 3).when(F.col("from_high"), 2).otherwise(1)
+        with self._log.with_neighbours(batch, vicinity) as calls:
+            timeline = changing_pair_timeline(calls, **measures)
+            rows = timeline.with_columns(seen=seen, kind=kind).rows().dropna(subset="kind")
+            found = materialize_parts(rows.select(*CALL, "previous_us", "seen", "kind"), "kind")
+        return found, timeline.busy
+
+    def _with_directions(self, found: DataFrame, busy: BusyKeys) -> DataFrame:
+        """Add the ``ways_before`` and the ``ways`` after the batch of each call's pair."""
+        known = self._directions.read_keys(found.where(F.col("kind") == "first").select(*PAIR))
+        before = F.zeroifnull("ways")
+        rows = spread_join(found, known, PAIR, "left", busy=busy).withColumns(
+            {"ways_before": before, "ways": before.bitwiseOR(F.col("seen"))}
         )
+        # Spark drops a join with a table that was never written, which leaves nothing to store.
+        return materialize_parts(rows, "kind") if self._directions.last_label() else rows

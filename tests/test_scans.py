@@ -7,6 +7,8 @@ from ringback.operators.skew import MIN_BUSY_ROWS_SETTING
 from ringback.plans.reports.nightly import refresh_flags_after_load
 from ringback.plans.reports.sql import REPEATS_ADDED_BY_LOAD
 from ringback.sources.batch_table import BatchTable
+from ringback.streaming.pairs import stream_repeat_flags
+from ringback.streaming.sql import REPEATS_WITH_PREDECESSOR
 from tests.comparing import assert_matches_sql, rows_of
 from tests.tables import add_rows, call, extract, line, number
 
@@ -82,3 +84,42 @@ def test_a_pair_is_busy_in_the_load_alone(spark, tmp_path):
     store = str(tmp_path / "store")
     added = refresh_flags_after_load(spark, store, landing_dir=str(tmp_path), store_dir=store)
     assert rows_of(added.select("is_new")) == [(True,)] * (BUSY_CALLS - 1)
+
+
+def test_streamed_calls_are_shuffled_once_by_pair_and_once_by_day(spark, make_tables, either_join):
+    def check():
+        repeats = stream_repeat_flags(spark, tables_dir)
+        assert_matches_sql(repeats, tables_dir, REPEATS_WITH_PREDECESSOR)
+
+    tables_dir = make_tables(call_events=history())
+    shuffled = [stage.shuffleWriteRecords() for stage in stages_of(spark, check)]
+    assert sum(rows > CALLS / 2 for rows in shuffled) == 2
+
+
+def test_a_late_batch_reads_the_log_once(spark, make_tables, tmp_path):
+    def run():
+        return stream_repeat_flags(spark, tables_dir, output_dir=str(tmp_path))
+
+    tables_dir = make_tables(call_events=history())
+    run()
+    add_rows(tables_dir, "call_events", [call(0.5, 0, 1), call(CALLS, 60, 61)])
+    assert full_scans(spark, run) == 1
+    assert_matches_sql(run(), tables_dir, REPEATS_WITH_PREDECESSOR)
+
+
+def test_waiting_calls_are_released_once_among_odd_rows(spark, make_tables, tmp_path):
+    tables_dir = make_tables()
+
+    def after(*rows):
+        add_rows(tables_dir, "call_events", rows)
+        repeats = stream_repeat_flags(spark, tables_dir, output_dir=str(tmp_path))
+        assert_matches_sql(repeats, tables_dir, REPEATS_WITH_PREDECESSOR)
+        table = BatchTable(spark, f"{tmp_path}/repeats", "ce_ts timestamp")
+        return sorted(at / 1e6 for (at,) in rows_of(table.read_batch(table.last_label())))
+
+    no_codes = (300, number(1), number(2), None, None, None)
+    unusable = [call(None, 2, 1), call(5, 1, 1), (5, number(2), None, 2, 2, 17), (None,) * 6]
+    assert after(*unusable) == []
+    assert after(call(100, 1, 2), call(200, 1, 2), no_codes, no_codes, *unusable) == []
+    assert after(call(150, 2, 1), call(200, 1, 2), no_codes) == [150, 200, 300]
+    assert after(call(90_000, 1, 2), call(90_001, 1, 2)) == [90_001]
