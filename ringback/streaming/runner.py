@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ringback.operators.sizing import rows_per_task, sized_for
 from ringback.session import shuffle_partitions
@@ -33,8 +34,10 @@ def run_stream(
         _bind_to_checkpoint(spark, folder, name)
         # Stored first: a sink may read the rows often or not at all, and state must update once.
         with scratch_scope(batch.sparkSession):
-            stored = materialize(batch, reader=spark, rows_per_file=rows_per_task(spark))
-            with sized_for(spark, stored.count()):
+            size = Observation()
+            counted = batch.observe(size, F.count("*").alias("rows"))
+            stored = materialize(counted, reader=spark, rows_per_file=rows_per_task(spark))
+            with sized_for(spark, size.get["rows"]):
                 sink(stored, f"{name}-{batch_id}")
 
     writer = (

@@ -3,14 +3,19 @@
 import pytest
 
 from ringback.operators import skew
+from ringback.operators.sizing import TASK_ROWS_SETTING, width_for
 from ringback.operators.skew import MIN_BUSY_ROWS_SETTING
 from ringback.plans.reports.nightly import refresh_flags_after_load
 from ringback.plans.reports.sql import REPEATS_ADDED_BY_LOAD
+from ringback.session import shuffle_partitions
 from ringback.sources.batch_table import BatchTable
+from ringback.sources.tables import stream_table
+from ringback.streaming.live_run import stream_packets_to_repeats
 from ringback.streaming.pairs import stream_repeat_flags
-from ringback.streaming.sql import REPEATS_WITH_PREDECESSOR
+from ringback.streaming.runner import run_stream
+from ringback.streaming.sql import REPEATS_AFTER_PACKET_LOAD, REPEATS_WITH_PREDECESSOR
 from tests.comparing import assert_matches_sql, rows_of
-from tests.tables import add_rows, call, extract, line, number
+from tests.tables import add_rows, attempt, call, extract, line, number
 
 CALLS = 4000
 BUSY_CALLS = 200
@@ -123,3 +128,27 @@ def test_waiting_calls_are_released_once_among_odd_rows(spark, make_tables, tmp_
     assert after(call(100, 1, 2), call(200, 1, 2), no_codes, no_codes, *unusable) == []
     assert after(call(150, 2, 1), call(200, 1, 2), no_codes) == [150, 200, 300]
     assert after(call(90_000, 1, 2), call(90_001, 1, 2)) == [90_001]
+
+
+def test_a_micro_batch_is_sized_without_being_read_again(spark, make_tables, tmp_path, configure):
+    def sink(rows, label):
+        widths.append(shuffle_partitions(spark))
+
+    configure(TASK_ROWS_SETTING, 100)
+    feed, widths = stream_table(spark, make_tables(call_events=history()), "call_events"), []
+    assert full_scans(spark, lambda: run_stream(feed, sink, str(tmp_path), "all", None)) == 1
+    assert widths == [width_for(spark, CALLS)]
+
+
+def test_the_live_run_gets_past_batches_without_a_call(spark, make_tables, tmp_path):
+    tables_dir = make_tables(call_events=[call(10, 2, 1), call(10, 2, 1), (None,) * 6])
+
+    def after(*packets):
+        add_rows(tables_dir, "packets", packets)
+        repeats = stream_packets_to_repeats(spark, tables_dir, store_dir=str(tmp_path))
+        assert_matches_sql(repeats, tables_dir, REPEATS_AFTER_PACKET_LOAD)
+        return repeats.count()
+
+    assert after(attempt("/a", 1, 20, service_key=None)) == 0
+    assert after(attempt("/a", 2, 30, called_bcd_num=[None])) == 0
+    assert after(attempt("/a", 3, 40), attempt("/b", 3, 40)) == 1
